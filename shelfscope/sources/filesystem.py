@@ -1,0 +1,63 @@
+"""The few file-system calls that the DataFrame API lacks. They work wherever Spark can read and write."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARK = "_SUCCESS"
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARK}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of one of the files that ``DataFrame.inputFiles`` lists."""
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
+class OwnFolders:
+    """Folders that this process created. They are the only ones that it ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def create(self, path: str) -> str:
+        file_system, location = _resolve(self._spark, path)
+        if file_system.exists(location):
+            raise FileExistsError(path)
+        file_system.mkdirs(location)
+        self._paths.append(path)
+        return path
+
+    def remove_all_but(self, keep: list[str]) -> None:
+        for path in [path for path in self._paths if path not in keep]:
+            file_system, location = _resolve(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)

@@ -1,0 +1,79 @@
+"""Working storage that outlives any executor, and the folder layout of a job."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfscope.errors import StorageError
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shelfscope-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the process.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+        folder = _local_scratch().name
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and cut its lineage, for summaries that are read more than once."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for large tables: as Parquet, each reader scans only the columns it needs."""
+    folder = _new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The folders of a job below its base folder. Running again with the same base replaces or resumes."""
+
+    base: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, base_dir: str | None) -> Workspace:
+        """The workspace at ``base_dir``, or a new one in the shared folder if that is None."""
+        return cls(base_dir.rstrip("/") if base_dir else _new_folder(spark, "run"))
+
+    def input(self, name: str) -> str:
+        return f"{self.base}/input/{name}"
+
+    def output(self, name: str) -> str:
+        return f"{self.base}/output/{name}"
+
+    def model(self, name: str) -> str:
+        return f"{self.base}/models/{name}"
+
+    def quarantine(self, name: str) -> str:
+        return f"{self.base}/quarantine/{name}"
+
+    def state(self, name: str) -> str:
+        return f"{self.base}/state/{name}"
