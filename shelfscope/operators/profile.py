@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StringType, StructField
+from pyspark.sql.types import AtomicType, DoubleType, FloatType, NumericType, StringType, StructField
 
 from shelfscope.functions.formatting import fixed, with_thousands
 from shelfscope.functions.numbers import finite, finite_positive, is_finite, prose_to_number, to_number
@@ -144,5 +144,8 @@ def failed_coercions(df: DataFrame, columns: Sequence[str], row_id: str) -> Data
 
 
 def _cell_text(field: StructField) -> Column:
+    """A text that is equal for equal values of the column, and only for those."""
     cell = column(field.name)
+    if isinstance(field.dataType, (FloatType, DoubleType)):
+        return F.when(cell == 0, "0.0").otherwise(cell.cast("string"))
     return cell.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(cell)

@@ -15,9 +15,10 @@ from shelfscope.operators.analysis import analysis_rows, analyze, center_lists
 from shelfscope.operators.groups import attach, join_on, union_all
 from shelfscope.operators.prepare import drop_copies
 from shelfscope.operators.reports import centers_text, result_documents
-from shelfscope.plans.analyses import LISTINGS, catalog_facts, publish, rating_range
+from shelfscope.plans.analyses import LISTINGS, RESULT_DOCUMENT, catalog_facts, publish, rating_range
 from shelfscope.plans.inputs import RATING, REVIEWS
 from shelfscope.plans.uploads import REJECTION_COLUMNS
+from shelfscope.sources import filesystem
 from shelfscope.sources.sinks import replace_documents, replace_table
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.uploads import OK, inspect_files, layouts_of, parse_files, records_of
@@ -61,7 +62,7 @@ def serve_requests(spark: SparkSession, data_dir: str, base_dir: str | None = No
     """Answer every analysis request, and publish the results of the latest one that succeeded.
 
     The catalogue box wins over an attached file. Each input is analysed once, however many requests name it.
-    Without a successful request, the stored result document is left alone.
+    Failed requests, and those older than the one already published, leave the stored result document alone.
     """
     source, upload_id = F.col("source"), F.col("upload_id")
     requests = _read_requests(spark, data_dir)
@@ -83,9 +84,10 @@ def serve_requests(spark: SparkSession, data_dir: str, base_dir: str | None = No
     answers = answers.withColumn("status", F.coalesce("status", not_found))
 
     successes = answers.where(is_ok).orderBy(F.desc("requested_at"), F.desc("request_id"))
-    latest = successes.select("request_id", upload_id).first()
-    if latest:
-        publish(_document_for(latest, results, rows, parsed), Workspace.at(spark, base_dir))
+    latest = successes.limit(1).select(F.col("requested_at").cast("string"), "request_id", upload_id).first()
+    workspace = Workspace.at(spark, base_dir)
+    if latest and not _is_superseded(spark, workspace, latest):
+        publish(_document_for(latest, results, rows, parsed), workspace)
     is_published = F.col("request_id") == latest.request_id if latest else F.lit(False)
     return answers.select(
         "request_id",
@@ -123,5 +125,14 @@ def _document_for(request: Row, results: DataFrame, rows: DataFrame, parsed: Dat
     if request.upload_id is not None:
         layout = layouts_of(parsed.where(is_input)).drop(*_BY_FILE)
         result = attach(result.drop(*layout.columns), layout)
-    result = result.withColumn("request_id", F.lit(request.request_id).cast("bigint"))
-    return result_documents(result, LISTINGS, time.ctime(), ["request_id"])
+    origin = {"request_id": F.lit(request.request_id), "requested_at": F.lit(request.requested_at)}
+    return result_documents(result.withColumns(origin), LISTINGS, time.ctime(), list(origin))
+
+
+def _is_superseded(spark: SparkSession, workspace: Workspace, request: Row) -> bool:
+    """Whether an earlier run has published a later request."""
+    folder = workspace.output(RESULT_DOCUMENT)
+    if not filesystem.is_complete(spark, folder):
+        return False
+    published = spark.read.json(folder, "requested_at string, request_id bigint").dropna().first()
+    return published is not None and tuple(published) > (request.requested_at, request.request_id)

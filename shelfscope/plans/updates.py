@@ -12,8 +12,7 @@ from shelfscope.operators.ridge import moments, pool_moments, with_line
 from shelfscope.operators.versions import monthly_spans
 from shelfscope.plans.inputs import POINT, RATING, REVIEWS, is_removed, with_measures
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.sinks import replace_table
-from shelfscope.sources.tables import read_table
+from shelfscope.sources.tables import STREAM_SCHEMAS, read_table
 from shelfscope.sources.workspace import Workspace, materialize
 
 __all__ = ["merge_listing_updates", "monthly_snapshot_trend"]
@@ -43,6 +42,12 @@ def undated_updates(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("crawled_at").isNull()).withColumn("reason", F.lit("The time of the fetch is missing."))
 
 
+def quarantined_updates(spark: SparkSession, workspace: Workspace, name: str = "undated_updates") -> KeyedTable:
+    """The table that gathers :func:`undated_updates` over all runs, each once."""
+    schema = f"{STREAM_SCHEMAS['listing_updates']}, reason string"
+    return KeyedTable(spark, workspace.quarantine(name), schema, ["update_id"])
+
+
 def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated version of every listing, from the catalogue and from the updates."""
     updates = _as_versions(read_table(spark, data_dir, "listing_updates"))
@@ -60,7 +65,7 @@ def merge_listing_updates(spark: SparkSession, data_dir: str, base_dir: str | No
     if not table.exists():
         table.upsert(_catalog_versions(spark, data_dir))
     updates = read_table(spark, data_dir, "listing_updates")
-    replace_table(undated_updates(updates).distinct(), workspace.quarantine("undated_updates"))
+    quarantined_updates(spark, workspace).upsert(undated_updates(updates))
     table.upsert(_as_versions(updates))
     return table.read().where(~F.col("is_removed")).drop("is_removed")
 

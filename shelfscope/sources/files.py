@@ -12,8 +12,14 @@ from shelfscope.sources.sinks import replace_files
 
 BYTES_PER_MB = 1024 * 1024
 
-# RFC 4180 quoting. Spark's default escape is the backslash, and its writer trims cells unless told not to.
-_DELIMITED = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting. By default Spark gives the backslash and NUL a meaning as escapes, and its writer trims cells.
+_DELIMITED = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

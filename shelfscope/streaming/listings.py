@@ -12,9 +12,9 @@ from shelfscope.operators.prepare import has_basket
 from shelfscope.operators.profile import positive_range
 from shelfscope.plans.inputs import POINT, PRICE_SUPPORT, RATING, is_removed, with_measures
 from shelfscope.plans.mining import itemset_text
-from shelfscope.plans.updates import VERSION_ORDER, undated_updates
+from shelfscope.plans.updates import VERSION_ORDER, quarantined_updates, undated_updates
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.tables import STREAM_SCHEMAS, stream_table
+from shelfscope.sources.tables import stream_table
 from shelfscope.sources.workspace import Workspace, materialize
 from shelfscope.streaming.runner import catch_up
 
@@ -26,7 +26,6 @@ _CURRENT_SCHEMA = (
     "app_id bigint, update_id bigint, developer string, pricing_hint string, rating_num double, reviews_num double, "
     "is_removed boolean, crawled_at timestamp_ntz"
 )
-_REJECTED_SCHEMA = f"{STREAM_SCHEMAS['listing_updates']}, reason string"
 _DAILY_SCHEMA = (
     "crawl_date date, total_rows bigint, removed_rows bigint, late_rows bigint, rated_rows bigint, "
     "min_rating double, max_rating double"
@@ -49,7 +48,7 @@ def stream_current_listings(spark: SparkSession, data_dir: str, base_dir: str |
     """Keep the latest known state of every app. An older update never overwrites a newer one."""
     workspace = Workspace.at(spark, base_dir)
     current = KeyedTable(spark, workspace.output("current_listings"), _CURRENT_SCHEMA, ["app_id"], VERSION_ORDER)
-    rejected = KeyedTable(spark, workspace.quarantine("undated_stream_updates"), _REJECTED_SCHEMA, ["update_id"])
+    rejected = quarantined_updates(spark, workspace, "undated_stream_updates")
 
     def store(updates: DataFrame, _batch_id: int) -> None:
         rejected.upsert(undated_updates(updates))

@@ -1,5 +1,6 @@
 """Building input tables and comparing results."""
 
+import json
 import math
 import uuid
 from pathlib import Path
@@ -89,7 +90,7 @@ def assert_matches_sql(df, sql, data_dir):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{round(value, 6) + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
@@ -97,3 +98,7 @@ def _is_close(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return type(a) is type(b) and a == b
+
+
+def stored_documents(folder):
+    return [json.loads(line) for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().splitlines()]

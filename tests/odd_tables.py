@@ -8,14 +8,14 @@ _random = random.Random(7)
 _START = datetime(2025, 1, 1)
 
 RATINGS = ["4.5", " 4.25 ", "5", "1", "3.3", "4f", "2D", ".5", "0", "-0", "-1", "9.95", "\t4.35\n", "2.", "3e0"]
-BAD_NUMBERS = [None, "", " ", "NaN", "nan", "inf", "-Infinity", "4,5", "1.2k", "(12)", "４", "4.5 ", "1_000"]
+BAD_NUMBERS = [None, "", " ", "NaN", "nan", "inf", "-Infinity", "4,5", "1.2k", "(12)", "\uff14", "4.5\u00a0", "1_000"]
 COUNTS = ["0", "0", "-0.0", "1", "+12", "12.0", "1.2e+03", "7", "40", "300", "-1", "15000", "2", "3", "0.5"]
-NAMES = [None, "", " ", "Acme Apps", "Acme  Acme", "acme Apps ", "Apps Acme Ltd", "a\tb", "Café", "Café"]
+NAMES = [None, "", " ", "Acme Apps", "Acme  Acme", "acme Apps ", "Apps Acme Ltd", "a\tb", "Café", "Cafe\u0301"]
 # The first sorts after the second by code point, but before it in UTF-16.
-NAMES += ["\U0001f680 Ａ Apps"]
+NAMES += ["\U0001f680 \uff21 Apps"]
 HINTS = [None, "", "Free", "Free plan", "Free  plan", "free trial", "Free plan Free plan", "it's 100%"]
 CATEGORIES = [None, "", "Tax", "Tax", "Tax", "tax", "Gift: cards"]
-TEXTS = [None, "", " ", 'say "hi", then\\ go', "a b\r\nc d", "a b c\nd", "#a b c ", "\\", '"', "x\ry", "﻿a b"]
+TEXTS = [None, "", " ", 'say "hi", then\\ go', "a b\r\nc d", "a b c\nd", "#a b c ", "\\", '"', "x\ry", "\ufeffa b"]
 
 
 def _listing():
@@ -111,7 +111,7 @@ DELIMITED_LINES = [
     "9223372036854775807,largest id,Acme,Tax,4,4,Free",
     "9223372036854775808,id too large,Acme,Tax,4,4,Free",
     "7.0,id with a point,Acme,Tax,4,4,back\\slash",
-    '"8",#quoted id, ,Tax,4,NaN, ',
+    '"8",#quoted id,\u00a0,Tax,4,NaN, ',
     "id,title,developer,category,rating,reviews_count,pricing_hint",
     "fetch timed out",
     "\t",
