@@ -10,21 +10,21 @@ from shelfscope.functions.binding import let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(line: Column) -> Column:
-    """``line`` as a ``map<string, variant>``, or null unless it is exactly one complete JSON object.
+def parse_object(line: Column, value_type: str = "string") -> Column:
+    """``line`` as a map from its keys, or null unless it is exactly one complete JSON object.
+
+    As ``string``, a value is a decoded string or else its JSON text. As ``variant``, which is slower, it keeps
+    its type.
 
     Spark stops reading after the first value, so it would accept ``{"a": 1} trailing text``. The line is
     therefore parsed inside a list, followed by an end mark that has to come out as the second element.
     The mark is the line's own hash, which the line cannot very well contain.
     """
     mark = F.xxhash64(line).cast("string")
-    marked = F.concat(F.lit("["), line, F.lit(',{"'), mark, F.lit('":0}]'))
+    marked = F.concat(F.lit("["), line, F.lit(',{"'), mark, F.lit('":""}]'))
+    # Most bad lines are cut off. Seeing that is far cheaper than the parser's exception.
+    is_closed = F.rtrim(line, F.lit(" \t\r\n")).endswith("}")
     return let(
-        F.from_json(marked, "array<map<string, variant>>", _STRICT),
+        F.from_json(F.when(is_closed, marked), f"array<map<string, {value_type}>>", _STRICT),
         lambda parsed: F.when(F.get(F.map_keys(F.get(parsed, 1)), 0) == mark, F.get(parsed, 0)),
     )
-
-
-def as_text(value: Column) -> Column:
-    """A JSON value as text: a string decoded, a number with its value kept, and null for null."""
-    return value.try_cast("string")

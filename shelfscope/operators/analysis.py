@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.formatting import top_pattern_message
 from shelfscope.functions.numbers import to_number
 from shelfscope.operators.baskets import to_baskets, top_pattern
+from shelfscope.operators.concurrency import concurrently
 from shelfscope.operators.groups import side_by_side
 from shelfscope.operators.isotonic import fit_isotonic, training_rmse
 from shelfscope.operators.kmeans import CLUSTERS, SEED, fit_kmeans
@@ -70,16 +72,8 @@ def analyze(
     ``facts`` are further frames of one row per group, whose columns are added. A group that occurs only there
     gets the results of an empty table.
     """
-    profile = rows.groupBy(*by).agg(
-        F.count("*").alias("total_rows"), *positive_range(F.col("y"), "measure", spec.fallback_range), moments("x", "y")
-    )
-    parts = [
-        with_line(profile, spec.penalty).drop("moments"),
-        training_rmse(fit_isotonic(rows, "x", "y", by), by).select(*by, F.col("rmse").alias("isotonic_rmse")),
-        top_pattern(to_baskets(rows, "text", by), spec.min_support, by),
-    ]
-    if with_centers:
-        parts.append(center_lists(rows, spec, by))
+    steps = [_profile_and_line, _curve_error, _leading_word, *([center_lists] if with_centers else [])]
+    parts = concurrently(rows.sparkSession, *(functools.partial(step, rows, spec, by) for step in steps))
     message = top_pattern_message(F.col("baskets"), F.col("pattern"), F.col("freq"))
     low, high = spec.fallback_range
     return (
@@ -95,3 +89,17 @@ def center_lists(rows: DataFrame, spec: AnalysisSpec, by: Sequence[str] = ()) ->
     center = F.struct("cluster", F.col("center")[1].alias("measure"), F.col("center")[0].alias("feature"))
     model = fit_kmeans(rows, ["x", "y"], by, spec.clusters, spec.seed)
     return model.groupBy(*by).agg(F.sort_array(F.collect_list(center)).alias("centers")).where(F.size("centers") > 0)
+
+
+def _profile_and_line(rows: DataFrame, spec: AnalysisSpec, by: Sequence[str]) -> DataFrame:
+    measure_range = positive_range(F.col("y"), "measure", spec.fallback_range)
+    figures = rows.groupBy(*by).agg(F.count("*").alias("total_rows"), *measure_range, moments("x", "y"))
+    return with_line(figures, spec.penalty).drop("moments")
+
+
+def _curve_error(rows: DataFrame, _spec: AnalysisSpec, by: Sequence[str]) -> DataFrame:
+    return training_rmse(fit_isotonic(rows, "x", "y", by), by).select(*by, F.col("rmse").alias("isotonic_rmse"))
+
+
+def _leading_word(rows: DataFrame, spec: AnalysisSpec, by: Sequence[str]) -> DataFrame:
+    return top_pattern(to_baskets(rows, "text", by), spec.min_support, by)

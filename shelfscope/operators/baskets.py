@@ -27,10 +27,10 @@ def to_baskets(
 def to_counted_baskets(
     df: DataFrame, text: str, by: Sequence[str] = (), keep_empty: bool = False, delimiter: str = " "
 ) -> DataFrame:
-    """One materialized basket per distinct text: for much repeated phrases whose baskets are read several times."""
+    """One basket per distinct text, for names and phrases that recur: each is then split only once."""
     phrases = df.where(has_basket(text, keep_empty)).groupBy(*by, column(text).cast("string").alias("phrase"))
     counted = phrases.agg(F.count("*").alias("weight"))
-    return materialize(counted.select(*by, distinct_words(F.col("phrase"), delimiter).alias("items"), "weight"))
+    return counted.select(*by, distinct_words(F.col("phrase"), delimiter).alias("items"), "weight")
 
 
 def is_frequent(freq: Column, baskets: Column, min_support: float) -> Column:
@@ -44,7 +44,7 @@ def is_frequent(freq: Column, baskets: Column, min_support: float) -> Column:
 def frequent_words(baskets: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:
     """Each group's frequent words: ``word``, ``freq`` and the group's number of ``baskets``."""
     totals = baskets.groupBy(*by).agg(F.sum("weight").alias("baskets"))
-    counts = _count_words(baskets, F.col("items"), by)
+    counts = _count_words(baskets, F.col("items"), by).where(F.col("word").isNotNull())
     return attach(counts, totals, by).where(is_frequent(F.col("freq"), F.col("baskets"), min_support))
 
 
@@ -77,5 +77,6 @@ def match_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
 
 
 def _count_words(baskets: DataFrame, words: Column, by: Sequence[str]) -> DataFrame:
-    occurrences = baskets.select(*by, "weight", F.explode(words).alias("word"))
+    # The outer form keeps Catalyst from adding a non-empty filter, which would split every text twice more.
+    occurrences = baskets.select(*by, "weight", F.explode_outer(words).alias("word"))
     return occurrences.groupBy(*by, "word").agg(F.sum("weight").alias("freq"))

@@ -3,23 +3,14 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-import shelfscope
 from shelfscope.session import max_broadcast_bytes, max_rows_per_task
 from shelfscope.sources.workspace import materialize
 
-# The small functions that run in tasks travel with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(shelfscope)
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -42,10 +33,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a materialized frame, and mark it for a broadcast join if it is small or a shuffle join if not."""
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a materialized or stored frame against the broadcast limit."""
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return stored.hint("broadcast" if size <= max_broadcast_bytes(stored.sparkSession) else "merge")
+    return size <= max_broadcast_bytes(stored.sparkSession)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a materialized frame for a broadcast join if it is measured to be small, or else for a shuffle join."""
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def attach(rows: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,25 +73,6 @@ def by_group_size(
     return small(join_on(stored, hot_keys, by, "anti")).unionByName(large(join_on(stored, hot_keys, by, "semi")))
 
 
-def apply_per_group(
-    df: DataFrame, by: Sequence[str], solve: Callable[[pa.Table], Mapping[str, Any]], schema: str
-) -> DataFrame:
-    """Run ``solve`` on each group, whose size the caller has bounded. Returns ``by`` and the columns of ``schema``."""
-    keys = list(by)
-    result_type = StructType([*df.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
-    arrow_schema = to_arrow_schema(result_type)
-
-    def solve_group(group: pa.Table) -> pa.Table:
-        columns = solve(group)
-        length = len(next(iter(columns.values())))
-        return pa.table({**{key: pa.repeat(group[key][0], length) for key in keys}, **columns}, schema=arrow_schema)
-
-    if keys:
-        # Few bytes can mean much work here, so the partitions are not left to be coalesced by size.
-        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-    return df.groupBy(*keys).applyInArrow(solve_group, result_type)
-
-
 def ranked(df: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The ``limit`` least rows by ``order``, numbered from 1 in ``rank``. No task sends on more than that many."""
     keyed = df.select(F.struct(F.struct(*order).alias("position"), F.struct("*").alias("row")).alias("entry"))

@@ -14,13 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import clamp
-from shelfscope.operators.groups import apply_per_group, attach_in_place, by_group_size
+from shelfscope.functions.numbers import clamp, finite
+from shelfscope.operators.groups import attach_in_place, by_group_size
+from shelfscope.operators.in_task import Group, apply_per_group
 from shelfscope.operators.ordered import SLICE, running_sums, slice_in_order
 from shelfscope.operators.prepare import column, keep_usable
 from shelfscope.sources.workspace import materialize
@@ -39,20 +38,20 @@ def fit_isotonic(df: DataFrame, feature: str, label: str, by: Sequence[str] = ()
     One row per distinct feature value: ``boundary`` (the value), ``n`` (its rows), ``prediction``,
     ``squared_error`` (summed over its rows) and ``is_knot`` (whether it starts or ends a flat run).
     """
-    y = column(label).cast("double")
+    y = F.col("y")
     # Equal labels keep their exact value, so that a perfect fit has an error of exactly zero.
     is_uniform = F.min(y) == F.max(y)
-    levels = (
-        keep_usable(df, [feature, label])
-        .groupBy(*by, column(feature).cast("double").alias("lo"))
+    levels = materialize(
+        df.select(*by, column(feature).cast("double").alias("lo"), finite(column(label).cast("double")).alias("y"))
+        .groupBy(*by, "lo")
         .agg(
-            F.count("*").alias("n"),
+            F.count(y).alias("n"),
             F.when(is_uniform, F.min(y)).otherwise(F.avg(y)).alias("mean"),
-            F.when(is_uniform, 0.0).otherwise(F.var_pop(y) * F.count("*")).alias("scatter"),
+            F.when(is_uniform, 0.0).otherwise(F.var_pop(y) * F.count(y)).alias("scatter"),
         )
     )
     fitted = by_group_size(
-        materialize(levels.withColumn("hi", F.col("lo"))),
+        keep_usable(levels, ["lo", "mean"]).withColumn("hi", F.col("lo")),
         by,
         small=lambda blocks: _pool_in_tasks(blocks, by),
         large=lambda blocks: _fit_many_levels(blocks, by),
@@ -74,26 +73,27 @@ def training_rmse(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return curve.groupBy(*by).agg(F.sum("n").alias("n"), rmse.alias("rmse")).where(F.col("n") > 0)
 
 
-def _pool_adjacent_violators(blocks: pa.Table) -> dict[str, np.ndarray]:
+def _pool_adjacent_violators(blocks: Group) -> dict[str, Sequence]:
     """``blocks`` in feature order, each with the range and the mean of the pool that it ends up in."""
-    order = np.argsort(blocks["lo"].to_numpy())
-    columns = {name: blocks[name].to_numpy()[order] for name in _BLOCK}
-    pools: list[tuple[int, int, float]] = []
-    for start, (weight, mean) in enumerate(zip(columns["n"].tolist(), columns["mean"].tolist())):
-        while pools and pools[-1][2] >= mean:
-            start, left_weight, left_mean = pools.pop()
+    order = blocks["lo"].argsort()
+    columns = {name: blocks[name][order].tolist() for name in _BLOCK}
+    pools: list[tuple[int, int, int, float]] = []
+    for last, (weight, mean) in enumerate(zip(columns["n"], columns["mean"])):
+        first = last
+        while pools and pools[-1][-1] >= mean:
+            first, _, left_weight, left_mean = pools.pop()
             weight += left_weight
             mean += (left_mean - mean) * (left_weight / weight)
-        pools.append((start, weight, mean))
+        pools.append((first, last, weight, mean))
 
-    starts, _, means = map(np.array, zip(*pools))
-    ends = np.append(starts[1:], len(order))
-    pooled = (columns["lo"][starts], columns["hi"][ends - 1], means)
-    return columns | {name: np.repeat(values, ends - starts) for name, values in zip(_POOL, pooled)}
+    per_block = []
+    for first, last, _, mean in pools:
+        per_block += [(columns["lo"][first], columns["hi"][last], mean)] * (last - first + 1)
+    return columns | dict(zip(_POOL, zip(*per_block)))
 
 
 def _pool_in_tasks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return apply_per_group(blocks, keys, _pool_adjacent_violators, _POOLED_SCHEMA)
+    return apply_per_group(blocks, keys, _BLOCK, _pool_adjacent_violators, _POOLED_SCHEMA)
 
 
 def _fit_many_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:

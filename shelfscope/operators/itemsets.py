@@ -12,19 +12,12 @@ import itertools
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.baskets import frequent_words, is_frequent
-from shelfscope.operators.groups import (
-    apply_per_group,
-    attach_in_place,
-    broadcast_if_small,
-    by_group_size,
-    join_on,
-    union_all,
-)
+from shelfscope.operators.groups import attach_in_place, broadcast_if_small, by_group_size, join_on, union_all
+from shelfscope.operators.in_task import Group, apply_per_group
 from shelfscope.sources.workspace import materialize
 
 _Words = tuple[str, ...]
@@ -35,7 +28,8 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every word set, of up to ``max_size`` words, in at least the share ``min_support`` of a group's baskets.
 
-    Returns ``items`` in code point order, ``freq`` and the group's number of ``baskets``.
+    Returns ``items`` in code point order, ``freq`` and the group's number of ``baskets``. The baskets are read
+    three times, so materialize them if they are costly to compute.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}.")
@@ -104,13 +98,14 @@ def _branch(branches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _mine_in_tasks(baskets: DataFrame, by: Sequence[str], min_support: float, max_size: int | None) -> DataFrame:
-    def mine(group: pa.Table) -> dict:
-        total = group["baskets"][0].as_py()
-        weights = dict(zip(map(tuple, group["items"].to_pylist()), group["weight"].to_pylist()))
+    def mine(group: Group) -> dict:
+        total = int(group["baskets"][0])
+        weights = dict(zip(map(tuple, group["items"]), group["weight"].tolist()))
         found = dict(_grow((), weights, lambda freq: freq / total >= min_support, max_size))
         return {"baskets": [total] * len(found), "items": list(found), "freq": list(found.values())}
 
-    return apply_per_group(baskets, by, mine, "baskets bigint, items array<string>, freq bigint")
+    schema = "baskets bigint, items array<string>, freq bigint"
+    return apply_per_group(baskets, by, ["baskets", "items", "weight"], mine, schema)
 
 
 def _grow(

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.json_lines import parse_object
-from shelfscope.functions.value_kinds import ARRAY, NO_VALUE, OBJECT, json_kind, type_name
-from shelfscope.operators.groups import union_all
+from shelfscope.functions.value_kinds import ARRAY, BOOLEAN, DOUBLE, INTEGER, NO_VALUE, OBJECT, STRING, type_name
+from shelfscope.operators.in_task import map_batches
 from shelfscope.operators.prepare import column
 from shelfscope.sources.workspace import materialize
 
-_LEVELS_PER_PASS = 3
+_KINDS = {type(None): NO_VALUE, int: INTEGER, float: DOUBLE, bool: BOOLEAN, list: ARRAY, dict: OBJECT, str: STRING}
+
+# The way to a value: the keys that lead to it, and None for each step into the elements of a list.
+_Steps = tuple[str | None, ...]
 
 
 def infer_nested_schema(df: DataFrame, line: str) -> DataFrame:
@@ -20,66 +27,53 @@ def infer_nested_schema(df: DataFrame, line: str) -> DataFrame:
     A path joins keys with ``.`` and appends ``[]`` for the elements of a list. ``records`` counts the lines with
     a non-null value at the path. Paths below a field of mixed kinds are left out, as that field reads as text.
 
-    A *node* is one line's values at one path, so lines are counted by counting nodes and no record is ever
-    shuffled. One pass covers the usual depth of nesting; only what lies deeper is kept for a further one.
+    No column expression can descend to an unknown depth, so lines are walked in Python. Each batch of them is
+    reduced to one row per path before anything is shuffled.
     """
-    fields = df.select(F.explode(parse_object(column(line))).alias("path", "value"))
-    nodes = fields.select(
-        "path",
-        F.array().cast("array<string>").alias("ancestors"),
-        json_kind(F.col("value")).alias("kinds"),
-        F.array("value").alias("values"),
+    tallies = map_batches(df.select(column(line)), _tally, "steps array<string>, kinds int, records bigint")
+    fields = materialize(
+        tallies.groupBy("steps").agg(type_name(F.bit_or("kinds")).alias("inferred_type"), F.sum("records").alias("records"))
     )
-    tallies = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_containers(nodes)
-        tally = materialize(
-            nodes.groupBy("path", "ancestors").agg(
-                F.bit_or("kinds").alias("kinds"),
-                F.count_if(F.col("kinds") != NO_VALUE).alias("records"),
-                F.bool_or(_is_closed_container()).alias("goes_deeper"),
-            )
-        )
-        tallies.append(tally)
-        if tally.where("goes_deeper").isEmpty():
-            break
-        nodes = materialize(nodes.where(_is_closed_container()).select(F.inline(_children())))
-
-    typed = union_all(tallies).withColumn("inferred_type", type_name(F.col("kinds")))
-    text_paths = typed.where(F.col("inferred_type") == "string").select(F.col("path").alias("ancestor"))
-    hidden = typed.select("path", F.explode("ancestors").alias("ancestor")).join(text_paths, "ancestor", "semi")
-    return typed.join(hidden, "path", "anti").select(F.col("path").alias("field_path"), "inferred_type", "records")
-
-
-def _is_closed_container() -> Column:
-    """A node of objects only or lists only, whose children have not been listed yet."""
-    return F.col("values").isNotNull() & F.col("kinds").isin(OBJECT, ARRAY)
-
-
-def _open_containers(nodes: DataFrame) -> DataFrame:
-    """All nodes without their values, and the children of the containers among them."""
-    itself = F.array(F.struct("path", "ancestors", "kinds", F.lit(None).cast("array<variant>").alias("values")))
-    return nodes.select(F.inline(F.when(_is_closed_container(), F.concat(itself, _children())).otherwise(itself)))
-
-
-def _children() -> Column:
-    def child(step: Column, values: Column) -> Column:
-        kinds = F.aggregate(values, F.lit(NO_VALUE), lambda seen, value: seen.bitwiseOR(json_kind(value)))
-        return F.struct(
-            F.concat("path", step).alias("path"),
-            F.array_append("ancestors", F.col("path")).alias("ancestors"),
-            kinds.alias("kinds"),
-            values.alias("values"),
-        )
-
-    def members(objects: Column) -> Column:
-        keys = F.array_distinct(F.flatten(F.transform(objects, lambda one: F.map_keys(one))))
-        return F.transform(keys, lambda key: child(F.concat(F.lit("."), key), F.transform(objects, lambda one: one[key])))
-
-    def containers(data_type: str) -> Column:
-        return F.array_compact(F.transform("values", lambda value: value.try_cast(data_type)))
-
-    of_objects = F.flatten(F.transform(F.array(containers("map<string, variant>")), members))
-    of_lists = F.transform(F.array(F.flatten(containers("array<variant>"))), lambda values: child(F.lit("[]"), values))
-    return F.when(F.col("kinds") == OBJECT, of_objects).otherwise(of_lists)
+    text_fields = fields.where(F.col("inferred_type") == "string").select(F.col("steps").alias("ancestor"))
+    ancestors = F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))
+    hidden = fields.select("steps", F.explode(ancestors).alias("ancestor")).join(text_fields, "ancestor", "semi")
+    pieces = F.transform("steps", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+    path = F.substr(F.array_join(pieces, ""), F.lit(2))
+    return fields.join(hidden, "steps", "anti").select(path.alias("field_path"), "inferred_type", "records")
+
+
+def _tally(lines: pa.RecordBatch) -> dict[str, Iterable]:
+    kinds: defaultdict[_Steps, int] = defaultdict(int)
+    records: Counter[_Steps] = Counter()
+    for line in lines.column(0).to_pylist():
+        filled = set()
+        for steps, kind in _walk(_parse_object(line)):
+            kinds[steps] |= kind
+            if kind != NO_VALUE:
+                filled.add(steps)
+        records.update(filled)
+    # A key can spell half of a surrogate pair, which UTF-8 cannot hold.
+    encoded = [[None if key is None else key.encode(errors="replace") for key in steps] for steps in kinds]
+    return {"steps": encoded, "kinds": list(kinds.values()), "records": [records[steps] for steps in kinds]}
+
+
+def _parse_object(line: str | None) -> dict:
+    """``line`` as an object, or an empty one if it is anything else."""
+    try:
+        # JSON has no NaN or Infinity. Handing those words to int() rejects them.
+        parsed = json.loads(line or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return {}
+    return parsed if isinstance(parsed, dict) else {}
+
+
+def _walk(record: dict) -> Iterator[tuple[_Steps, int]]:
+    pending = [((key,), value) for key, value in record.items()]
+    while pending:
+        steps, value = pending.pop()
+        kind = _KINDS[type(value)]
+        yield steps, kind
+        if kind == OBJECT:
+            pending += [((*steps, key), member) for key, member in value.items()]
+        elif kind == ARRAY:
+            pending += [((*steps, None), element) for element in value]

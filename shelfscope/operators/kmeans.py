@@ -13,23 +13,17 @@ from __future__ import annotations
 import functools
 import itertools
 import operator
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators import kmeans_steps as steps
-from shelfscope.operators.groups import (
-    apply_per_group,
-    attach,
-    attach_in_place,
-    by_group_size,
-    side_by_side,
-    union_all,
-)
+from shelfscope.operators.groups import attach_in_place, by_group_size
+from shelfscope.operators.in_task import map_batches
+from shelfscope.operators.kmeans_solver import FIT_SCHEMA, Solver, center_list, with_nearest
+from shelfscope.operators.kmeans_steps import for_iterations, seed_centers, silhouette_sums, until_settled
 from shelfscope.operators.prepare import column, is_usable, keep_usable
 from shelfscope.session import max_rows_per_task
 from shelfscope.sources.sinks import empty_table
@@ -43,7 +37,6 @@ _IN_TASK_TOLERANCE = 1e-10
 _CLUSTER_WIDE_TOLERANCE = 1e-4
 
 _MODEL = ("cluster", "center", "size", "cost")
-_FIT_SCHEMA = "cluster int, center array<double>, size bigint, cost double, shift array<double>, is_final boolean"
 
 
 def fit_kmeans(
@@ -64,34 +57,35 @@ def fit_kmeans(
     scale = np.ones(len(features))
     if standardize and (spread := _mean_and_deviation(points, len(features))):
         scale = np.where(spread[1] > 0, spread[1], 1.0)
-    return _fit_seeded(points.withColumn("k", F.lit(k)), by, scale, seed).select(*by, *_MODEL)
+    return _fit_seeded(points, by, [k], scale, seed).select(*by, *_MODEL)
 
 
-def compare_cluster_counts(df: DataFrame, features: Sequence[str], counts: Sequence[int], seed: int = SEED) -> DataFrame:
+def compare_cluster_counts(
+    df: DataFrame, features: Sequence[str], counts: Sequence[int], seed: int = SEED
+) -> DataFrame:
     """A model for each ``k`` of ``counts`` that the distinct points allow, with each cluster's mean ``silhouette``.
 
-    All are fitted side by side. The silhouette uses squared distances, for which a row's mean distance to a
-    cluster follows from that cluster's mean and scatter. No two rows are ever compared.
+    All models are fitted side by side, and one more pass over the points scores them all.
     """
-    points = _distinct_points(df, features, ()).withColumn("k", F.explode(F.array(*map(F.lit, counts))))
-    scale = np.ones(len(features))
-    model = materialize(_fit_seeded(points, ["k"], scale, seed))
-
-    moved = F.col("size") * _squared_length([F.col("shift")[axis] for axis in range(len(features))])
-    shape = F.struct(
-        "cluster",
-        "size",
-        F.zip_with("center", "shift", lambda center, shift: center + shift).alias("mean"),
-        F.greatest(F.col("cost") - moved, F.lit(0.0)).alias("scatter"),
-    )
-    shapes = model.groupBy("k").agg(_center_list(), F.sort_array(F.collect_list(shape)).alias("shapes"))
-    members = _with_nearest(attach_in_place(points, shapes, ["k"]).where(F.size("shapes") == F.col("k")), scale)
+    points = _distinct_points(df, features, ())
+    fitted = materialize(_fit_seeded(points, ["k"], counts, np.ones(len(features)), seed))
+    rows = sorted(fitted.select("k", "cluster", "center", "size", "cost", "shift").take(sum(counts)))
+    models = {k: [np.array(field) for field in zip(*own)][2:] for k, own in itertools.groupby(rows, lambda row: row.k)}
+
+    def score(batch: pa.RecordBatch) -> dict:
+        coordinates = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+        weights = batch["weight"].to_numpy()
+        return {"k": list(models), "sums": [silhouette_sums(coordinates, weights, *model) for model in models.values()]}
+
     scores = (
-        _with_silhouette(members, scale)
+        map_batches(points, score, "k int, sums array<double>")
+        .where(F.size("sums") == F.col("k"))
+        .select("k", F.posexplode("sums").alias("cluster", "score"))
         .groupBy("k", "cluster")
-        .agg((F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight")).alias("silhouette"))
+        .agg(F.sum("score").alias("score"))
     )
-    return model.join(scores, ["k", "cluster"]).select("k", *_MODEL, "silhouette")
+    silhouette = (F.col("score") / F.col("size")).alias("silhouette")
+    return fitted.join(scores, ["k", "cluster"]).select("k", *_MODEL, silhouette)
 
 
 def fit_kmeans_from_fixed_start(
@@ -105,113 +99,55 @@ def fit_kmeans_from_fixed_start(
     points = _distinct_points(df, features, ()).withColumn("k", F.lit(k))
     spread = _mean_and_deviation(points, len(features))
     if spread is None:
-        return empty_table(df.sparkSession, _FIT_SCHEMA).select(*_MODEL)
+        return empty_table(df.sparkSession, FIT_SCHEMA).select(*_MODEL)
     mean, deviation = spread
     start = np.tile(mean, (k, 1))
     start[:, 0] += np.arange(k) * deviation[0]
+    start_rows = pa.table({"cluster": pa.array(range(k), pa.int32()), "center": start.tolist()})
+
     scale = np.ones(len(features))
-    solver = _Solver((), scale, lambda _k: steps.for_iterations(iterations, scale))
-    start_row = df.sparkSession.range(1, numPartitions=1).select(F.lit(start.tolist()).alias("centers"))
+    solver = Solver((), scale, lambda _k: for_iterations(iterations, scale))
     return by_group_size(
         points,
         (),
         small=lambda few: solver.in_tasks(few, lambda _points, _weights, _k: start),
-        large=lambda many: solver.cluster_wide(many, start_row.select(F.posexplode("centers").alias("cluster", "center"))),
+        large=lambda many: solver.cluster_wide(many, df.sparkSession.createDataFrame(start_rows)),
     ).select(*_MODEL)
 
 
 def assign_clusters(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Append each row's nearest ``cluster`` and its ``center``; null without centres or finite features."""
     point = F.when(is_usable(features), F.array(*(column(name).cast("double") for name in features)))
-    located = attach_in_place(rows.withColumn("point", point), model.groupBy(*by).agg(_center_list()), by)
-    nearest = _with_nearest(located, np.ones(len(features)))
+    located = attach_in_place(rows.withColumn("point", point), model.groupBy(*by).agg(center_list()), by)
+    nearest = with_nearest(located, np.ones(len(features)))
     return nearest.withColumn("center", F.get("centers", "cluster")).drop("point", "centers", "distance")
 
 
-@dataclass(frozen=True)
-class _Solver:
-    """Lloyd's algorithm on groups of rows with the columns ``point``, ``weight`` and ``k``."""
-
-    keys: Sequence[str]
-    scale: np.ndarray
-    rule_for: Callable[[int], steps.Rule]
-
-    def in_tasks(self, points: DataFrame, start: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> DataFrame:
-        def solve(group: pa.Table) -> dict:
-            coordinates, k = _to_numpy(group["point"]), group["k"][0].as_py()
-            order = steps.point_order(coordinates)
-            coordinates, weights = coordinates[order], _to_numpy(group["weight"])[order].astype(float)
-            centers = start(coordinates, weights, k)
-            return _final_rows(steps.iterate(coordinates, weights, centers, self.scale, self.rule_for(k)))
-
-        return apply_per_group(points, self.keys, solve, _FIT_SCHEMA)
-
-    def cluster_wide(self, points: DataFrame, centers: DataFrame) -> DataFrame:
-        finished = []
-        for moves in itertools.count():
-            advance = functools.partial(self._advance, moves=moves)
-            state = materialize(apply_per_group(self._assign(points, centers), self.keys, advance, _FIT_SCHEMA))
-            finished.append(state.where("is_final"))
-            centers = state.where("not is_final")
-            if centers.isEmpty():
-                break
-        return union_all(finished)
-
-    def _assign(self, points: DataFrame, centers: DataFrame) -> DataFrame:
-        """One pass over the points of the groups that have ``centers``: the fields of ``Clusters`` per centre."""
-        keys, axes, weight = self.keys, range(len(self.scale)), F.col("weight")
-        located = attach_in_place(points, centers.groupBy(*keys).agg(_center_list()), keys)
-        point, center = F.col("point"), F.get("centers", "cluster")
-        measured = (
-            _with_nearest(located.where(F.col("centers").isNotNull()), self.scale)
-            .groupBy(*keys, "cluster")
-            .agg(
-                F.max("k").alias("wanted"),
-                F.sum(weight).alias("size"),
-                F.sum(weight * F.col("distance")).alias("cost"),
-                F.array(*(F.sum(weight * (point[axis] - center[axis])) / F.sum(weight) for axis in axes)).alias("shift"),
-                # One aggregate per axis keeps this a hash aggregate; an array in the buffer would force a sort.
-                F.array(*(F.max_by(point[axis], "distance") for axis in axes)).alias("farthest"),
-                F.max("distance").alias("reach"),
-            )
-        )
-        return (
-            side_by_side([centers.select(*keys, "cluster", "center"), measured], [*keys, "cluster"])
-            .fillna(0, ["wanted", "size", "cost", "reach"])
-            .withColumn("shift", F.coalesce("shift", F.array_repeat(F.lit(0.0), len(axes))))
-            .withColumn("farthest", F.coalesce("farthest", "center"))
-        )
-
-    def _advance(self, measured: pa.Table, moves: int) -> dict:
-        measured = measured.sort_by("cluster")
-        clusters = steps.Clusters(*(_to_numpy(measured[name]) for name in steps.Clusters._fields))
-        centers = self.rule_for(_to_numpy(measured["wanted"]).max())(clusters, moves)
-        if centers is None:
-            return _final_rows(clusters)
-        unknown = dict.fromkeys(("size", "cost", "shift"), [None] * len(centers))
-        return {"cluster": range(len(centers)), "center": centers.tolist(), **unknown, "is_final": [False] * len(centers)}
-
-
-def _fit_seeded(points: DataFrame, keys: Sequence[str], scale: np.ndarray, seed: int) -> DataFrame:
-    def solver(tolerance: float) -> _Solver:
-        return _Solver(keys, scale, lambda k: steps.until_settled(k, scale, tolerance))
+def _fit_seeded(points: DataFrame, keys: Sequence[str], counts: Sequence[int], scale: np.ndarray, seed: int) -> DataFrame:
+    if min(counts) < 1:
+        raise ValueError(f"The number of clusters must be at least 1, not {min(counts)}.")
+    draws = np.random.default_rng(seed).random(max(counts))
+
+    def solver(tolerance: float) -> Solver:
+        return Solver(keys, scale, lambda k: until_settled(k, scale, tolerance))
 
     def fit_few(few: DataFrame) -> DataFrame:
-        return solver(_IN_TASK_TOLERANCE).in_tasks(few, functools.partial(steps.seed_centers, scale=scale, seed=seed))
+        return solver(_IN_TASK_TOLERANCE).in_tasks(few, lambda xs, weights, k: seed_centers(xs, weights, scale, draws[:k]))
 
     def fit_many(many: DataFrame) -> DataFrame:
         # The sample only supplies a good start, which saves passes. Every pass uses all points.
-        start = materialize(fit_few(_weighted_sample(many, keys, seed)))
+        start = materialize(fit_few(_weighted_sample(many, keys, scale, seed)))
         return solver(_CLUSTER_WIDE_TOLERANCE).cluster_wide(many, start)
 
-    return by_group_size(points, keys, fit_few, fit_many)
+    return by_group_size(points.withColumn("k", F.explode(F.lit(list(counts)))), keys, fit_few, fit_many)
 
 
 def _distinct_points(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     axes = [f"axis_{index}" for index in range(len(features))]
     coordinates = [column(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
-    counted = keep_usable(df, features).groupBy(*by, *coordinates).agg(F.count("*").alias("weight"))
-    return materialize(counted.select(*by, F.array(*axes).alias("point"), "weight"))
+    counted = df.groupBy(*by, *coordinates).agg(F.count("*").alias("weight"))
+    # Filtering after the count spares a second parse of every row's text.
+    return keep_usable(materialize(counted), axes).select(*by, F.array(*axes).alias("point"), "weight")
 
 
 def _mean_and_deviation(points: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray] | None:
@@ -225,73 +161,25 @@ def _mean_and_deviation(points: DataFrame, dimensions: int) -> tuple[np.ndarray,
     return np.array(mean), np.sqrt(variance)
 
 
-def _weighted_sample(points: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """A sample of about half a task's worth per group, favouring heavy points and reweighted to be unbiased."""
-    drawn = points.withColumn("draw", F.xxhash64("point", F.lit(seed)) / 2.0**64 + 0.5)
-    totals = drawn.groupBy(*keys).agg(
-        F.sum("weight").alias("all_weight"), F.count("*").alias("all_points"), F.min("draw").alias("first_draw")
-    )
-    share = (F.col("weight") / F.col("all_weight") + 1 / F.col("all_points")) / 2
-    chance = F.least(share * (max_rows_per_task(points.sparkSession) / 2), F.lit(1.0))
-    return (
-        attach_in_place(drawn, totals, keys)
-        .where(F.col("draw") <= F.greatest(chance, "first_draw"))
-        .withColumn("weight", F.col("weight") / chance)
-        .select(*points.columns)
-    )
-
-
-def _center_list() -> Column:
-    """Aggregate: a group's ``centers`` in cluster order."""
-    return F.sort_array(F.collect_list(F.struct("cluster", "center"))).center.alias("centers")
-
-
-def _squared_length(components: Sequence[Column]) -> Column:
-    return functools.reduce(operator.add, (component * component for component in components))
-
-
-def _squared_distance(other: Column, scale: np.ndarray) -> Column:
-    return _squared_length([(F.col("point")[axis] - other[axis]) / float(unit) for axis, unit in enumerate(scale)])
+def _weighted_sample(points: DataFrame, keys: Sequence[str], scale: np.ndarray, seed: int) -> DataFrame:
+    """At most about half a task's worth of points per group, reweighted to stand for all of them.
 
-
-def _with_nearest(located: DataFrame, scale: np.ndarray) -> DataFrame:
-    """Add the ``cluster`` among ``centers`` that is nearest to ``point``, and the squared ``distance`` to it."""
-    least = F.array_min("distances")
+    Heavy points and those far from the mean decide most of the cost, so they are favoured, as in a lightweight
+    coreset (Bachem, Lucic and Krause, 2018).
+    """
+    weight, axes = F.col("weight"), [F.col("point")[axis] / float(unit) for axis, unit in enumerate(scale)]
+    means = points.groupBy(*keys).agg(F.array(*(F.sum(weight * x) / F.sum(weight) for x in axes)).alias("mean"))
+    distance = functools.reduce(operator.add, ((x - F.col("mean")[axis]) ** 2 for axis, x in enumerate(axes)))
+    drawn = attach_in_place(points, means, keys).withColumn("draw", F.xxhash64("point", F.lit(seed)) / 2.0**64 + 0.5)
+
+    merits = {"all_points": F.lit(1), "all_weight": weight, "all_cost": weight * distance}
+    totals = [F.sum(merit).alias(total) for total, merit in merits.items()]
+    shares = [F.coalesce(F.try_divide(merit, F.col(total)), F.lit(0.0)) for total, merit in merits.items()]
+    per_merit = max_rows_per_task(points.sparkSession) / 2 / len(merits)
     return (
-        located.withColumn("distances", F.transform("centers", lambda center: _squared_distance(center, scale)))
-        .withColumns({"distance": least, "cluster": (F.array_position("distances", least) - 1).cast("int")})
-        .drop("distances")
+        attach_in_place(drawn, drawn.groupBy(*keys).agg(*totals, F.min("draw").alias("first_draw")), keys)
+        .withColumn("chance", F.least(functools.reduce(operator.add, shares) * per_merit, F.lit(1.0)))
+        .where(F.col("draw") <= F.greatest("chance", "first_draw"))
+        .withColumn("weight", weight / F.col("chance"))
+        .select(*points.columns)
     )
-
-
-def _with_silhouette(members: DataFrame, scale: np.ndarray) -> DataFrame:
-    def summed_distance(shape: Column) -> Column:
-        return shape["size"] * _squared_distance(shape["mean"], scale) + shape["scatter"]
-
-    own = F.get("shapes", "cluster")
-    others = F.filter("shapes", lambda shape: shape["cluster"] != F.col("cluster"))
-    within, between = F.col("within"), F.col("between")
-    return members.withColumns(
-        {
-            "within": F.try_divide(summed_distance(own), own["size"] - 1),
-            "between": F.array_min(F.transform(others, lambda shape: summed_distance(shape) / shape["size"])),
-        }
-    ).withColumn("silhouette", F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0)))
-
-
-def _to_numpy(values: pa.ChunkedArray) -> np.ndarray:
-    """A column of numbers as a vector, or one of equally long lists as a matrix."""
-    array = values.combine_chunks()
-    return array.flatten().to_numpy().reshape(len(array), -1) if pa.types.is_list(array.type) else array.to_numpy()
-
-
-def _final_rows(clusters: steps.Clusters) -> dict:
-    count = len(clusters.center)
-    return {
-        "cluster": range(count),
-        "center": clusters.center.tolist(),
-        "size": clusters.size.round().astype(np.int64),
-        "cost": clusters.cost,
-        "shift": clusters.shift.tolist(),
-        "is_final": [True] * count,
-    }

@@ -69,15 +69,15 @@ def sort_points(points: np.ndarray) -> np.ndarray:
     return points[point_order(points)]
 
 
-def seed_centers(points: np.ndarray, weights: np.ndarray, k: int, scale: np.ndarray, seed: int) -> np.ndarray:
-    """Up to ``k`` distinct points, drawn by k-means++ (Arthur and Vassilvitskii, 2007)."""
+def seed_centers(points: np.ndarray, weights: np.ndarray, scale: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """A distinct point per uniform random draw, while they last, by k-means++ (Arthur and Vassilvitskii, 2007)."""
     chosen: list[int] = []
     odds = weights
-    for draw in np.random.default_rng(seed).random(k):
-        cumulative = np.cumsum(odds)
+    for draw in draws:
+        cumulative = odds.cumsum()
         if not 0 < cumulative[-1] < np.inf:
             break
-        chosen.append(int(np.searchsorted(cumulative, draw * cumulative[-1], side="right")))
+        chosen.append(cumulative.searchsorted(draw * cumulative[-1], side="right"))
         odds = weights * _squared_distances(points, points[chosen], scale).min(axis=0)
     return sort_points(points[chosen])
 
@@ -92,6 +92,26 @@ def iterate(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, scale:
     return clusters
 
 
+def silhouette_sums(
+    points: np.ndarray, weights: np.ndarray, center: np.ndarray, size: np.ndarray, cost: np.ndarray, shift: np.ndarray
+) -> np.ndarray:
+    """Per cluster, the summed silhouettes of those rows of a fit that ``points`` and ``weights`` stand for.
+
+    With squared distances, a row's total distance to a cluster follows from that cluster's mean and scatter,
+    so no two rows are ever compared. A row alone in its cluster scores 0.
+    """
+    unscaled = np.ones(points.shape[1])
+    is_member = _squared_distances(points, center, unscaled).argmin(axis=0) == np.arange(len(center))[:, None]
+    scatter = np.maximum(cost - size * (shift**2).sum(axis=1), 0)
+    totals = size[:, None] * _squared_distances(points, center + shift, unscaled) + scatter[:, None]
+    others = size @ is_member - 1
+    within = (totals * is_member).sum(axis=0) / np.maximum(others, 1)
+    between = np.where(is_member, np.inf, totals / size[:, None]).min(axis=0)
+    is_scored = (others > 0) & (between < np.inf)
+    scores = np.divide(between - within, np.maximum(within, between), out=np.zeros(len(points)), where=is_scored)
+    return (is_member * (weights * scores)).sum(axis=1)
+
+
 def _squared_distances(points: np.ndarray, centers: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return sum(((axis - center[:, None]) / unit) ** 2 for axis, center, unit in zip(points.T, centers.T, scale))
 

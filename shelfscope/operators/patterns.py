@@ -73,6 +73,7 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
 
 def itemsets_with_lift(baskets: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:
     """Each group's frequent sets, with ``lift``: their support in the group over that in all ``baskets``."""
+    baskets = materialize(baskets)
     itemsets = materialize(frequent_itemsets(baskets, min_support, by))
     overall = (
         match_itemsets(baskets, itemsets).groupBy("itemset").agg(F.sum("weight").alias("overall_freq"))
@@ -85,7 +86,7 @@ def itemsets_with_lift(baskets: DataFrame, min_support: float, by: Sequence[str]
 def pattern_shift(old: DataFrame, new: DataFrame, min_support: float) -> DataFrame:
     """The sets that are frequent in either basket table, with exact figures on both sides and their ``trend``."""
     sides = {"old": old, "new": new}
-    baskets = union_all(frame.select("items", "weight", F.lit(side).alias("side")) for side, frame in sides.items())
+    baskets = materialize(union_all(frame.withColumn("side", F.lit(side)) for side, frame in sides.items()))
 
     def per_side(name: str) -> list[Column]:
         weights = {side: F.when(F.col("side") == side, F.col("weight")).otherwise(0) for side in sides}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.analysis import AnalysisSpec, analysis_rows, analyze
+from shelfscope.operators.concurrency import concurrently
 from shelfscope.operators.groups import attach
 from shelfscope.operators.prepare import require_columns
 from shelfscope.operators.profile import schema_profile
@@ -57,9 +58,9 @@ def analyze_files(
 def publish_result_document(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Replace the stored result document with the catalogue's, and return it as read back, flattened to one row."""
     catalog = read_table(spark, data_dir, "app_listings")
-    results = analyze(analysis_rows(catalog, LISTINGS), LISTINGS).withColumns(catalog_facts(catalog))
-    results = attach(results, performance_list(_line_timings(spark, data_dir)))
-    stored = publish(result_documents(results, LISTINGS, time.ctime()), Workspace.at(spark, base_dir))
+    results = _analyze_with_timings(analysis_rows(catalog, LISTINGS), LISTINGS, _line_timings(spark, data_dir))
+    document = result_documents(results.withColumns(catalog_facts(catalog)), LISTINGS, time.ctime())
+    stored = publish(document, Workspace.at(spark, base_dir))
 
     def joined(records: str, separator: str, *fields: str) -> Column:
         def text(record: Column) -> Column:
@@ -121,6 +122,10 @@ def _line_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_timings(spark, data_dir, ["workload"]).where(F.col("workload") == LINE_WORKLOAD)
 
 
+def _analyze_with_timings(rows: DataFrame, spec: AnalysisSpec, timings: DataFrame) -> DataFrame:
+    return attach(*concurrently(rows.sparkSession, lambda: analyze(rows, spec), lambda: performance_list(timings)))
+
+
 def _report_on(
     loaded: DataFrame, path: str, workspace: Workspace, spec: AnalysisSpec, timings: DataFrame | None
 ) -> DataFrame:
@@ -129,7 +134,7 @@ def _report_on(
     rows = materialize_columns(spread(analysis_rows(loaded, spec)))
     if timings is None:
         timings = time_refits(to_training_set(rows, ["x"], "y"), penalty=spec.penalty)
-    results = analyze(rows, spec).withColumns({**_layout(loaded), "file_type": F.lit(file_type_of(path))})
-    results = attach(attach(results, dataset_size(loaded.sparkSession, path)), performance_list(timings))
+    results = attach(_analyze_with_timings(rows, spec, timings), dataset_size(loaded.sparkSession, path))
+    results = results.withColumns({**_layout(loaded), "file_type": F.lit(file_type_of(path))})
     document = publish(result_documents(results, spec, time.ctime()), workspace)
     return replace_table(report_rows(document, spec), workspace.output(REPORT_TABLE))

@@ -13,7 +13,7 @@ from shelfscope.operators.groups import union_all
 from shelfscope.operators.isotonic import fit_isotonic
 from shelfscope.operators.prepare import has_basket
 from shelfscope.plans.inputs import DESCRIPTION_SUPPORT, NAME_SUPPORT, RATING, REVIEWS, read_listings
-from shelfscope.plans.mining import itemset_text, name_baskets
+from shelfscope.plans.mining import itemset_text
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.workspace import Workspace
@@ -59,7 +59,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_developer_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the frequent name patterns from a random sample, with supports to within 0.002."""
-    itemsets = sketches.sampled_itemsets(name_baskets(spark, data_dir), NAME_SUPPORT, SUPPORT_ERROR)
+    baskets = to_baskets(read_table(spark, data_dir, "app_listings"), "developer")
+    itemsets = sketches.sampled_itemsets(baskets, NAME_SUPPORT, SUPPORT_ERROR)
     return itemsets.select(itemset_text(), "baskets", "support_estimate")
 
 

@@ -56,12 +56,20 @@ def itemset_text() -> Column:
     return join_words(F.col("items")).alias("itemset")
 
 
-def name_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_baskets(read_table(spark, data_dir, "app_listings"), "developer")
+def _name_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_counted_baskets(read_table(spark, data_dir, "app_listings"), "developer")
 
 
 def _price_baskets(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    return to_baskets(read_table(spark, data_dir, "app_listings"), "pricing_hint", by, keep_empty=True)
+    return to_counted_baskets(read_table(spark, data_dir, "app_listings"), "pricing_hint", by, keep_empty=True)
+
+
+def _name_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequent_itemsets(materialize(_name_baskets(spark, data_dir)), NAME_SUPPORT)
+
+
+def _price_itemsets(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    return frequent_itemsets(materialize(_price_baskets(spark, data_dir, by)), PRICE_SUPPORT, by)
 
 
 def _listed(itemsets: DataFrame, *extra: Column | str) -> DataFrame:
@@ -71,29 +79,28 @@ def _listed(itemsets: DataFrame, *extra: Column | str) -> DataFrame:
 def developer_top_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent pattern in developer names. The message tells no input from no frequent pattern."""
     message = top_pattern_message(F.col("baskets"), F.col("pattern"), F.col("freq"))
-    return top_pattern(name_baskets(spark, data_dir), NAME_SUPPORT).withColumn("message", message)
+    return top_pattern(_name_baskets(spark, data_dir), NAME_SUPPORT).withColumn("message", message)
 
 
 def developer_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word sets found in at least 1% of the developer names."""
-    return _listed(frequent_itemsets(name_baskets(spark, data_dir), NAME_SUPPORT), patterns.support().alias("support"))
+    return _listed(_name_itemsets(spark, data_dir), patterns.support().alias("support"))
 
 
 def top_developer_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent word sets in developer names, ranked and labelled."""
-    top = patterns.top_itemsets(name_baskets(spark, data_dir), NAME_SUPPORT, TOP_ITEMSETS)
+    top = patterns.top_itemsets(materialize(_name_baskets(spark, data_dir)), NAME_SUPPORT, TOP_ITEMSETS)
     return top.select("rank", itemset_text(), "freq", itemset_label(F.col("items"), F.col("freq")).alias("label"))
 
 
 def closed_developer_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent name patterns that are more than a fragment of a longer one."""
-    itemsets = frequent_itemsets(name_baskets(spark, data_dir), NAME_SUPPORT)
-    return _listed(patterns.closed_itemsets(itemsets), "is_maximal")
+    return _listed(patterns.closed_itemsets(_name_itemsets(spark, data_dir)), "is_maximal")
 
 
 def developer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Association rules between the words of developer names, at 1% support and 50% confidence."""
-    rules = patterns.association_rules(frequent_itemsets(name_baskets(spark, data_dir), NAME_SUPPORT), MIN_CONFIDENCE)
+    rules = patterns.association_rules(_name_itemsets(spark, data_dir), MIN_CONFIDENCE)
     return rules.withColumn("antecedent", join_words(F.col("antecedent")))
 
 
@@ -105,13 +112,12 @@ def pricing_top_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pricing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word sets found in at least 20% of the price phrases."""
-    itemsets = frequent_itemsets(_price_baskets(spark, data_dir), PRICE_SUPPORT)
-    return _listed(itemsets, patterns.support().alias("support"))
+    return _listed(_price_itemsets(spark, data_dir), patterns.support().alias("support"))
 
 
 def pricing_itemsets_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word sets found in at least 20% of a category's price phrases."""
-    itemsets = frequent_itemsets(_price_baskets(spark, data_dir, ["category"]), PRICE_SUPPORT, ["category"])
+    itemsets = _price_itemsets(spark, data_dir, ["category"])
     return itemsets.select("category", itemset_text(), "freq", patterns.support().alias("support"))
 
 

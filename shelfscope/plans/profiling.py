@@ -53,5 +53,5 @@ def developer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("app_id").alias("apps"),
         *positive_range(F.col(RATING), "rating"),
     )
-    medians = trimmed_median(listings, REVIEWS, by).select(*by, F.col("median").alias("median_reviews"))
-    return side_by_side([counts, medians], by)
+    medians = trimmed_median(listings.groupBy(*by, REVIEWS).count(), REVIEWS, by, weight=F.col("count"))
+    return side_by_side([counts, medians.select(*by, F.col("median").alias("median_reviews"))], by)

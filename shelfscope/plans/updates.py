@@ -61,7 +61,7 @@ def merge_listing_updates(spark: SparkSession, data_dir: str, base_dir: str | No
     stale update cannot bring it back. Updates may thus come in any batches, in any order, or twice.
     """
     workspace = Workspace.at(spark, base_dir)
-    table = KeyedTable(spark, workspace.output("catalog"), _CATALOG_SCHEMA, ["app_id"], VERSION_ORDER, max_deltas=0)
+    table = KeyedTable(spark, workspace.output("catalog"), _CATALOG_SCHEMA, ["app_id"], VERSION_ORDER)
     if not table.exists():
         table.upsert(_catalog_versions(spark, data_dir))
     updates = read_table(spark, data_dir, "listing_updates")

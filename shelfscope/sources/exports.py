@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.binding import once
 from shelfscope.functions.delimited import cell_at, has_broken_quoting, is_blank, split_cells
 from shelfscope.functions.file_names import SEPARATORS, by_separator, suffix, supported_type
-from shelfscope.functions.json_lines import as_text, parse_object
+from shelfscope.functions.json_lines import parse_object
 from shelfscope.functions.numbers import to_integer, to_number
 from shelfscope.sources.files import BYTES_PER_MB, stored_files
 from shelfscope.sources.sinks import replace_files
@@ -43,7 +43,7 @@ def parse_lines(classified: DataFrame) -> DataFrame:
     parsed = split.withColumn("fields", once(F.when(is_json, parse_object(line))))
 
     values = {
-        name: F.when(is_json, as_text(fields[name])).otherwise(cell_at(cells, index))
+        name: F.when(is_json, fields[name]).otherwise(cell_at(cells, index))
         for index, name in enumerate(EXPORT_COLUMNS)
     }
     raw_id = F.col("id")
@@ -86,10 +86,6 @@ def measure_as_files(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _nested_values(fields: Column) -> list[Column]:
-    plans = fields["plans"].try_cast("array<variant>")
-    return [
-        F.try_variant_get(fields["support"], "$.site", "string"),
-        F.array_size(F.try_variant_get(fields["support"], "$.languages", "array<variant>")),
-        F.array_size(plans),
-        F.array_max(F.transform(plans, lambda plan: F.try_variant_get(plan, "$.price", "double"))),
-    ]
+    support = F.from_json(fields["support"], "site string, languages array<string>")
+    plans = F.from_json(fields["plans"], "array<struct<price double>>")
+    return [support.site, F.array_size(support.languages), F.array_size(plans), F.array_max(plans.price)]

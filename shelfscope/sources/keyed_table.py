@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscope.operators.groups import fits_broadcast, join_on
 from shelfscope.operators.versions import latest_per_key
 from shelfscope.sources import filesystem
 from shelfscope.sources.sinks import MARK_SUCCESS, empty_table
@@ -52,9 +53,17 @@ class KeyedTable:
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
+        """The current rows. While the deltas are small, only the snapshot's rows for their keys are shuffled."""
         live = self._live_folders()
-        rows = self._scan(live)
-        return (self._winners(rows) if len(live) > 1 else rows).drop(_COMMIT_NO)
+        snapshot = self._scan(live[-1:])
+        if len(live) < 2:
+            return snapshot.drop(_COMMIT_NO)
+        changes = self._scan(live[:-1])
+        changed_keys = changes.select(*self._keys)
+        if not fits_broadcast(changed_keys):
+            return self._winners(snapshot.unionByName(changes)).drop(_COMMIT_NO)
+        kept, contested = (join_on(snapshot, F.broadcast(changed_keys), self._keys, how) for how in ("anti", "semi"))
+        return kept.unionByName(self._winners(contested.unionByName(changes))).drop(_COMMIT_NO)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and update the others. ``rows`` may hold a key any number of times."""

@@ -19,8 +19,8 @@ STREAM_SCHEMAS = {
     ),
 }
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_TASKS_PER_CORE_AND_BATCH = 8
+_SMALL_BYTES_PER_CORE = 16 * 1024**2
+_BATCH_BYTES_PER_CORE = 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,18 +33,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if filesystem.exists(spark, path) and not filesystem.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    batch_bytes = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE_AND_BATCH * _BYTES_PER_TASK
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     return spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores ahead of costly per-row work.
-
-    An input with enough files or bytes to occupy the cluster by itself is left alone, so it is not shuffled.
-    """
+def is_small_input(df: DataFrame) -> bool:
+    """Whether ``df`` reads too few files and bytes for its scan to occupy all cores."""
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if 0 < len(files) < cores and sum(filesystem.file_size(spark, uri) for uri in files) < cores * _BYTES_PER_TASK:
-        return df.repartition(cores)
-    return df
+    cores, files = spark.sparkContext.defaultParallelism, df.inputFiles()
+    if not 0 < len(files) < cores:
+        return False
+    return sum(filesystem.file_size(spark, uri) for uri in files) < cores * _SMALL_BYTES_PER_CORE
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out to all cores ahead of costly per-row work. A large one is not shuffled."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small_input(df) else df

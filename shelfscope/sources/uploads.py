@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shelfscope.functions.binding import let, once
 from shelfscope.functions.delimited import cell_at, first_record, split_cells, split_lines, split_records
 from shelfscope.functions.file_names import by_separator, supported_type
-from shelfscope.functions.json_lines import as_text, parse_object
+from shelfscope.functions.json_lines import parse_object
 from shelfscope.functions.numbers import to_number
 from shelfscope.functions.value_kinds import NO_VALUE, NUMERIC_TYPES, cell_kind, json_kind, type_name
 from shelfscope.operators.profile import type_class
 from shelfscope.sources.files import BYTES_PER_MB
-from shelfscope.sources.tables import spread
+from shelfscope.sources.tables import is_small_input, spread
 
 # A file loads if it has the measures, and can be fully analysed if it also has the text column.
 MEASURE_COLUMNS = ("rating", "reviews_count")
@@ -27,6 +27,8 @@ REQUIRED_COLUMNS = ("developer", *MEASURE_COLUMNS)
 
 OK, NO_DEVELOPER, UNLOADABLE, UNSUPPORTED = "ok", "no_developer", "unloadable", "unsupported_format"
 
+_LARGE_FILE_BYTES = 1024 * 1024
+
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
     """Add each file's ``file_type``, ``size_mb``, ``missing_columns``, ``status``, ``is_loadable`` and ``reason``.
@@ -80,41 +82,33 @@ def parse_files(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     their values; and ``developer``, ``pricing_hint``, ``rating_num`` and ``reviews_num``. A JSON line that is no
     complete object is a record without values. Parsing that the selected columns do not need is left out.
     """
-    file_type, text, line = F.col("file_type"), F.col("file_text"), F.col("line")
-    header, cells, fields = F.col("header"), F.col("cells"), F.col("fields")
+    file_type, line, header, cells, fields = map(F.col, ("file_type", "line", "header", "cells", "fields"))
     is_json = file_type == "json"
-
-    records = F.when(is_json, split_lines(text)).otherwise(by_separator(file_type, lambda sep: split_records(text, sep)))
-    lines = (
-        _typed(uploads)
-        .withColumn("header", _header())
-        .select("upload_id", *keep, "file_type", "header", F.posexplode(records).alias("position", "line"))
-    )
     parsed = (
-        spread(lines)
+        _balanced_lines(_typed(uploads), keep)
         .withColumn("is_record", is_json | (F.col("position") > 0))
         .withColumns(
             {
                 "cells": F.when(F.col("is_record"), by_separator(file_type, lambda sep: split_cells(line, sep))),
                 "fields": F.when(is_json, parse_object(line)),
+                "typed_fields": F.when(is_json, parse_object(line, "variant")),
             }
         )
-        .withColumn("names", F.when(is_json, F.map_keys(fields)).otherwise(header))
-        .withColumn("folded", _folded(F.col("names")))
+        .withColumn("folded", _folded(F.coalesce(header, F.map_keys(fields))))
     )
 
     def value(name: str) -> Column:
         index = (F.array_position("folded", name) - 1).cast("int")
-        return F.when(is_json, as_text(F.get(F.map_values(fields), index))).otherwise(cell_at(cells, index))
+        return F.when(is_json, F.get(F.map_values(fields), index)).otherwise(cell_at(cells, index))
 
-    kinds = F.when(is_json, F.transform(F.map_values(fields), json_kind)).otherwise(
+    kinds = F.when(is_json, F.transform(F.map_values("typed_fields"), json_kind)).otherwise(
         F.transform(header, lambda _, index: cell_kind(F.get(cells, index)))
     )
     return parsed.select(
         "upload_id",
         *keep,
         "is_record",
-        "names",
+        F.coalesce(header, F.map_keys("typed_fields")).alias("names"),
         kinds.alias("kinds"),
         value("developer").alias("developer"),
         value("pricing_hint").alias("pricing_hint"),
@@ -149,13 +143,30 @@ def layouts_of(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _balanced_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The files cut into lines, dealt out so that no task is left to parse a large file alone."""
+    file_type, text = F.col("file_type"), F.col("file_text")
+    records = by_separator(file_type, lambda separator: split_records(text, separator))
+    lines = F.posexplode(F.when(file_type == "json", split_lines(text)).otherwise(records)).alias("position", "line")
+    columns = ["upload_id", *keep, "file_type", "header", lines]
+    headed = files.withColumn("header", _header())
+    if is_small_input(files):
+        return spread(headed.select(*columns))
+    is_large = F.octet_length(text) > _LARGE_FILE_BYTES
+    return headed.where(~is_large).select(*columns).union(headed.where(is_large).select(*columns).hint("rebalance"))
+
+
 def _typed(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("file_type", once(supported_type(F.col("file_path"))))
 
 
 def _header() -> Column:
     """The header cells of a delimited file; null for JSON and for a file without a record."""
-    return by_separator(F.col("file_type"), lambda sep: let(first_record(F.col("file_text"), sep), lambda record: split_cells(record, sep)))
+
+    def cells(separator: str) -> Column:
+        return let(first_record(F.col("file_text"), separator), lambda record: split_cells(record, separator))
+
+    return by_separator(F.col("file_type"), cells)
 
 
 def _folded(names: Column) -> Column:

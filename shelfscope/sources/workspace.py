@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from shelfscope.errors import StorageError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SETUP = threading.Lock()
+
 
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -25,13 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = _local_scratch().name
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _SETUP:
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+            folder = _local_scratch().name
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
