@@ -16,7 +16,7 @@ from shelfscope.operators.analysis import AnalysisSpec
 from shelfscope.plans.analyses import analyze_files
 from shelfscope.session import build_session
 from shelfscope.sources.sinks import replace_table
-from shelfscope.sources.workspace import Workspace
+from shelfscope.workspace import Workspace
 
 _SPEC_HELP = {
     "measure": "the column that the models explain",
@@ -47,8 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     spec = AnalysisSpec(**{name: getattr(args, name) for name in _SPEC_HELP})
-    options = {"multiLine": False} if args.single_line else {}
-    report = analyze_files(spark, args.path, args.base, spec, schema=args.schema, **options)
+    report = analyze_files(spark, args.path, args.base, spec, args.schema, multi_line=not args.single_line)
     return report.orderBy("position").drop("report_time", "position")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARK = "_SUCCESS"
@@ -17,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.isDirectory(location)
@@ -56,7 +63,7 @@ class OwnFolders:
         self._paths.append(path)
         return path
 
-    def remove_all_but(self, keep: list[str]) -> None:
+    def remove(self, keep: Collection[str] = ()) -> None:
         for path in [path for path in self._paths if path not in keep]:
             file_system, location = _resolve(self._spark, path)
             file_system.delete(location, True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.words import contains_all, distinct_words
 from shelfscope.operators.groups import attach, broadcast_if_small, join_on
 from shelfscope.operators.prepare import column, has_basket
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 
 def to_baskets(

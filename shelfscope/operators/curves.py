@@ -13,7 +13,7 @@ from shelfscope.operators.groups import attach, attach_in_place, union_all
 from shelfscope.operators.ordered import nearest_marks, slice_in_order
 from shelfscope.operators.prepare import column
 from shelfscope.session import max_rows_per_task
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 _MAX_KNOTS_IN_PLAN = 20_000
 

@@ -5,15 +5,22 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.session import max_broadcast_bytes, max_rows_per_task
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -31,7 +31,11 @@ def map_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Mapping[str
 
 
 def apply_per_group(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], solve: Callable[[Group], Mapping[str, Sequence]], schema: str
+    df: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    solve: Callable[[Group], Mapping[str, Sequence]],
+    schema: str,
 ) -> DataFrame:
     """Run ``solve`` on the ``columns`` of each group. Returns ``by`` and what it returns, as named by ``schema``.
 

@@ -22,7 +22,7 @@ from shelfscope.operators.groups import attach_in_place, by_group_size
 from shelfscope.operators.in_task import Group, apply_per_group
 from shelfscope.operators.ordered import SLICE, running_sums, slice_in_order
 from shelfscope.operators.prepare import column, keep_usable
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 # A block is a level or a pooled run of levels: its feature range, rows, mean label and squared deviations.
 _BLOCK = ("lo", "hi", "n", "mean", "scatter")

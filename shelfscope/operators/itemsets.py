@@ -12,13 +12,13 @@ import itertools
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.baskets import frequent_words, is_frequent
 from shelfscope.operators.groups import attach_in_place, broadcast_if_small, by_group_size, join_on, union_all
 from shelfscope.operators.in_task import Group, apply_per_group
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 _Words = tuple[str, ...]
 
@@ -49,10 +49,20 @@ def frequent_itemsets(
         by,
         small=lambda few: _mine_in_tasks(few, by, min_support, max_size),
         large=lambda many: _mine_level_by_level(many, by, min_support, max_size),
-        size=F.size("items"),
+        size=F.size("items") + _most_sets_from(min_support, max_size),
     ).select(*by, "items", "freq", "baskets")
 
 
+def _most_sets_from(min_support: float, max_size: int | None) -> Column:
+    """A basket's part in a bound on the number of frequent sets, which a few long baskets can make huge.
+
+    Every frequent set uses up at least ``min_support * baskets`` of all the subsets of all the baskets.
+    """
+    words = F.size("items")
+    subsets = F.least(F.pow(2, words), F.pow(words, F.lit(max_size)))
+    return F.col("weight") * subsets / (min_support * F.col("baskets"))
+
+
 def _mine_level_by_level(baskets: DataFrame, by: Sequence[str], min_support: float, max_size: int | None) -> DataFrame:
     """One pass per set size. A row stands for a frequent ``prefix`` and the later ``items`` of one basket."""
     keys = [*by, "baskets", "prefix"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.value_kinds import ARRAY, BOOLEAN, DOUBLE, INTEGER, NO_VALUE, OBJECT, STRING, type_name
 from shelfscope.operators.in_task import map_batches
 from shelfscope.operators.prepare import column
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 _KINDS = {type(None): NO_VALUE, int: INTEGER, float: DOUBLE, bool: BOOLEAN, list: ARRAY, dict: OBJECT, str: STRING}
 
@@ -32,7 +32,9 @@ def infer_nested_schema(df: DataFrame, line: str) -> DataFrame:
     """
     tallies = map_batches(df.select(column(line)), _tally, "steps array<string>, kinds int, records bigint")
     fields = materialize(
-        tallies.groupBy("steps").agg(type_name(F.bit_or("kinds")).alias("inferred_type"), F.sum("records").alias("records"))
+        tallies.groupBy("steps").agg(
+            type_name(F.bit_or("kinds")).alias("inferred_type"), F.sum("records").alias("records")
+        )
     )
     text_fields = fields.where(F.col("inferred_type") == "string").select(F.col("steps").alias("ancestor"))
     ancestors = F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))

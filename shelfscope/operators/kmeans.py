@@ -20,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.groups import attach_in_place, by_group_size
+from shelfscope.operators.groups import attach_in_place, by_group_size, empty_table
 from shelfscope.operators.in_task import map_batches
 from shelfscope.operators.kmeans_solver import FIT_SCHEMA, Solver, center_list, with_nearest
 from shelfscope.operators.kmeans_steps import for_iterations, seed_centers, silhouette_sums, until_settled
 from shelfscope.operators.prepare import column, is_usable, keep_usable
 from shelfscope.session import max_rows_per_task
-from shelfscope.sources.sinks import empty_table
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 CLUSTERS = 3
 SEED = 1
@@ -123,16 +122,21 @@ def assign_clusters(rows: DataFrame, model: DataFrame, features: Sequence[str],
     return nearest.withColumn("center", F.get("centers", "cluster")).drop("point", "centers", "distance")
 
 
-def _fit_seeded(points: DataFrame, keys: Sequence[str], counts: Sequence[int], scale: np.ndarray, seed: int) -> DataFrame:
+def _fit_seeded(
+    points: DataFrame, keys: Sequence[str], counts: Sequence[int], scale: np.ndarray, seed: int
+) -> DataFrame:
     if min(counts) < 1:
         raise ValueError(f"The number of clusters must be at least 1, not {min(counts)}.")
     draws = np.random.default_rng(seed).random(max(counts))
 
+    def random_start(coordinates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        return seed_centers(coordinates, weights, scale, draws[:k])
+
     def solver(tolerance: float) -> Solver:
         return Solver(keys, scale, lambda k: until_settled(k, scale, tolerance))
 
     def fit_few(few: DataFrame) -> DataFrame:
-        return solver(_IN_TASK_TOLERANCE).in_tasks(few, lambda xs, weights, k: seed_centers(xs, weights, scale, draws[:k]))
+        return solver(_IN_TASK_TOLERANCE).in_tasks(few, random_start)
 
     def fit_many(many: DataFrame) -> DataFrame:
         # The sample only supplies a good start, which saves passes. Every pass uses all points.

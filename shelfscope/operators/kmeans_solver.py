@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.groups import attach_in_place, union_all
 from shelfscope.operators.in_task import Group, apply_per_group
 from shelfscope.operators.kmeans_steps import Clusters, Rule, iterate, point_order
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 FIT_SCHEMA = "cluster int, center array<double>, size bigint, cost double, shift array<double>, is_final boolean"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import clamp, finite
 from shelfscope.operators.groups import attach_in_place, by_group_size
 from shelfscope.operators.prepare import column
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 _HISTOGRAM_CELLS = 16384
 

@@ -15,7 +15,9 @@ from shelfscope.operators.kmeans import assign_clusters
 from shelfscope.operators.prepare import column, keep_usable
 
 
-def absorb_points(state: DataFrame, rows: DataFrame, features: Sequence[str], day: str, half_life_days: float) -> DataFrame:
+def absorb_points(
+    state: DataFrame, rows: DataFrame, features: Sequence[str], day: str, half_life_days: float
+) -> DataFrame:
     """The state after assigning ``rows`` to their nearest centres and moving each to its age-weighted mean.
 
     Age is counted in days of the data, not in batches, so how fast the centres forget does not depend on how

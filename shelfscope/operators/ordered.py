@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.groups import attach_in_place
 from shelfscope.session import max_rows_per_task
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 SLICE = "slice_no"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.baskets import is_frequent, match_itemsets
 from shelfscope.operators.groups import attach, ranked, union_all
 from shelfscope.operators.itemsets import frequent_itemsets
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 
 def support() -> Column:

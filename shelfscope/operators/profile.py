@@ -12,8 +12,6 @@ from shelfscope.functions.formatting import fixed, with_thousands
 from shelfscope.functions.numbers import finite, finite_positive, is_finite, prose_to_number, to_number
 from shelfscope.operators.groups import attach, union_all
 from shelfscope.operators.prepare import column
-from shelfscope.sources import filesystem
-from shelfscope.sources.files import dataset_size
 
 # The range that is reported when there is no real rating: the ends of the five-star scale.
 FALLBACK_RANGE = (0.0, 5.0)
@@ -29,6 +27,11 @@ def positive_range(measure: Column, name: str, fallback: tuple[float, float] = F
     ]
 
 
+def pooled_range(name: str) -> list[Column]:
+    """Aggregates: :func:`positive_range` over parts whose own ``min_<name>`` and ``max_<name>`` may be null."""
+    return [positive_range(F.col(f"min_{name}"), name)[0], positive_range(F.col(f"max_{name}"), name)[1]]
+
+
 def type_class(numeric_columns: Column, all_columns: Column) -> Column:
     """Whether none, all or some of a table's columns are numeric."""
     return (
@@ -65,20 +68,16 @@ def describe(
     measure: str,
     measure_label: str = "Rating",
     derived: Sequence[str] = (),
-    path: str | None = None,
+    size: DataFrame | None = None,
     fallback: tuple[float, float] = FALLBACK_RANGE,
 ) -> DataFrame:
     """The summary of a table in one pass: ``position``, ``metric`` and ``value``.
 
-    It starts with the size of the files at ``path``, if that is given and exists. The columns ``derived`` on
+    It starts with the ``size`` from ``dataset_size``, if that is given and known. The columns ``derived`` on
     loading are counted, but have no say in the kind of columns.
     """
-    spark = df.sparkSession
     figures = df.agg(F.count("*").alias("total_rows"), *positive_range(column(measure), "measure", fallback))
-    if path and filesystem.exists(spark, path):
-        figures = attach(figures, dataset_size(spark, path))
-    else:
-        figures = figures.withColumn("size_mb", F.lit(None).cast("double"))
+    figures = figures.withColumn("size_mb", F.lit(None).cast("double")) if size is None else attach(figures, size)
     figures = figures.withColumns(schema_profile(df.drop(*derived), len(derived)))
     entries = figures.select(F.posexplode(summary_entries(measure_label)))
     return entries.select((F.col("pos") + 1).alias("position"), "col.*")

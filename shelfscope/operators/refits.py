@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.ridge import PENALTY, moments, pool_moments, with_line
 from shelfscope.operators.training import feature_at
-from shelfscope.sources.workspace import materialize_columns
+from shelfscope.workspace import temporary_table
 
 CORE_COUNTS = (1, 2, 4, 8)
 REPEATS = 3
@@ -42,24 +42,25 @@ def time_refits(
     One row per fit: ``step_no``, ``cores``, ``repeat_no``, ``elapsed_s``, ``finished_at`` and the fitted
     ``n``, ``slope`` and ``intercept``, which agree between all rows.
     """
-    spark = training.sparkSession
-    prepared = materialize_columns(training.select(feature_at(0).alias("x"), F.col("label").alias("y")))
-    files = sorted(prepared.inputFiles())
     aggregate = moments("x", "y")
-
-    def fit(cores: int) -> pa.Table:
-        size = cores * _FILES_PER_TASK
-        waves = (spark.read.schema(prepared.schema).parquet(*files[at : at + size]) for at in range(0, len(files), size))
-        return pa.concat_tables(wave.coalesce(cores).agg(aggregate).toArrow() for wave in waves)
-
-    fit(max(core_counts))
+    fits = itertools.product(enumerate(core_counts, start=1), range(1, repeats + 1))
     log = []
-    for (step_no, cores), repeat_no in itertools.product(enumerate(core_counts, start=1), range(1, repeats + 1)):
-        started = time.perf_counter()
-        parts = fit(cores)
-        timing = (step_no, cores, repeat_no, time.perf_counter() - started, datetime.now(timezone.utc))
-        log.append(parts.append_column("timing", pa.array([timing] * parts.num_rows, _TIMING)))
+    with temporary_table(training.select(feature_at(0).alias("x"), F.col("label").alias("y"))) as prepared:
+        _fit_in_waves(prepared, aggregate, max(core_counts))
+        for (step_no, cores), repeat_no in fits:
+            started = time.perf_counter()
+            waves = _fit_in_waves(prepared, aggregate, cores)
+            timing = (step_no, cores, repeat_no, time.perf_counter() - started, datetime.now(timezone.utc))
+            log.append(waves.append_column("timing", pa.array([timing] * waves.num_rows, _TIMING)))
 
-    lines = with_line(pool_moments(spark.createDataFrame(pa.concat_tables(log)), ["timing"]), penalty)
+    lines = with_line(pool_moments(training.sparkSession.createDataFrame(pa.concat_tables(log)), ["timing"]), penalty)
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("finished_at").cast("timestamp_ntz"))
     return lines.select("timing.*", "n", "slope", "intercept").withColumn("finished_at", in_utc)
+
+
+def _fit_in_waves(prepared: DataFrame, aggregate: Column, cores: int) -> pa.Table:
+    """The moments of each wave of ``cores`` tasks."""
+    reader, files = prepared.sparkSession.read.schema(prepared.schema), sorted(prepared.inputFiles())
+    size = cores * _FILES_PER_TASK
+    waves = (reader.parquet(*files[first : first + size]) for first in range(0, len(files), size))
+    return pa.concat_tables(wave.coalesce(cores).agg(aggregate).toArrow() for wave in waves)

@@ -31,7 +31,8 @@ def centers_text(centers: Column) -> Column:
     def text(center: Column) -> Column:
         return F.concat_ws("/", fixed(center.measure, _MEASURE_DECIMALS), fixed(center.feature, _FEATURE_DECIMALS))
 
-    return F.array_join(F.transform(centers.cast("array<struct<cluster int, measure double, feature double>>"), text), ";")
+    by_position = centers.cast("array<struct<cluster int, measure double, feature double>>")
+    return F.array_join(F.transform(by_position, text), ";")
 
 
 def result_documents(results: DataFrame, spec: AnalysisSpec, report_time: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import double_array
 from shelfscope.functions.words import distinct_words
 from shelfscope.operators.baskets import frequent_words
+from shelfscope.operators.groups import empty_table
 from shelfscope.operators.prepare import column, keep_usable
 from shelfscope.operators.ridge import PENALTY, moments
-from shelfscope.sources.sinks import empty_table
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 _TERM_SCHEMA = "kind string, name string, coefficient double"
 
@@ -80,9 +80,9 @@ def fit_ridge_terms(
     ]
     products = F.zip_with("mean", double_array(weights), lambda value, weight: value * weight)
     unexplained = F.aggregate(products, F.lit(0.0), lambda total, product: total - product)
-    category_terms = levels.dropna(subset="level").select(_term("category", F.col("level"), F.col("kept") * unexplained))
+    category_term = _term("category", F.col("level"), F.col("kept") * unexplained)
     dense = spark.range(1, numPartitions=1).select(F.explode(F.array(*dense_terms)))
-    return dense.union(category_terms).toDF("term").select("term.*")
+    return dense.union(levels.dropna(subset="level").select(category_term)).toDF("term").select("term.*")
 
 
 def _term(kind: str, name: Column, coefficient: Column) -> Column:

@@ -14,7 +14,7 @@ from shelfscope.functions.formatting import as_factor, as_percent, fixed
 from shelfscope.functions.numbers import is_finite
 from shelfscope.operators.groups import attach
 from shelfscope.operators.medians import trimmed_median
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 # Below this many seconds on one core, a serial fraction would be a ratio of rounding errors.
 _LEAST_TOTAL_SECONDS = 1e-6

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.baskets import frequent_words, is_frequent
 from shelfscope.operators.itemsets import frequent_itemsets
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 # 2**15 registers give a standard error of about 0.6%.
 _HLL_PRECISION = 15

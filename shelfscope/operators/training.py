@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import double_array, is_finite
+from shelfscope.operators.groups import empty_table
 from shelfscope.operators.prepare import column, drop_incomplete
 from shelfscope.operators.ridge import PENALTY
-from shelfscope.sources.sinks import empty_table
 
 
 def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:

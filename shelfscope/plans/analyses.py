@@ -21,7 +21,7 @@ from shelfscope.plans.timings import LINE_WORKLOAD
 from shelfscope.sources.files import dataset_size, file_type_of, land_files, read_files
 from shelfscope.sources.sinks import replace_documents, replace_table
 from shelfscope.sources.tables import read_table, spread
-from shelfscope.sources.workspace import Workspace, materialize, materialize_columns
+from shelfscope.workspace import Workspace, materialize, temporary_table
 
 __all__ = ["full_analysis", "publish_result_document", "category_analysis", "analyze_any_table"]
 
@@ -29,7 +29,7 @@ RESULT_DOCUMENT = "result.json"
 REPORT_TABLE = "report"
 
 LISTINGS = AnalysisSpec()
-PARTS = AnalysisSpec(measure="p_retailprice", feature="p_size", text="p_name", measure_label="Price", feature_label="Size")
+PARTS = AnalysisSpec(measure="p_retailprice", feature="p_size", text="p_name")
 
 _MODEL_COLUMNS = ("n", "slope", "intercept", "isotonic_rmse", "top_pattern")
 
@@ -46,13 +46,20 @@ def full_analysis(spark: SparkSession, data_dir: str, base_dir: str | None = Non
 
 
 def analyze_files(
-    spark: SparkSession, path: str, base_dir: str | None = None, spec: AnalysisSpec = LISTINGS, **options: str | bool
+    spark: SparkSession,
+    path: str,
+    base_dir: str | None = None,
+    spec: AnalysisSpec = LISTINGS,
+    schema: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Analyse CSV, JSON Lines or tab-separated files, and store the report and the result document.
 
-    The performance section comes from timing the fit on these files. ``options`` go to ``read_files``.
+    The performance section comes from timing the fit on these files. For ``schema`` and ``multi_line``, see
+    ``read_files``.
     """
-    return _report_on(read_files(spark, path, **options), path, Workspace.at(spark, base_dir), spec, timings=None)
+    loaded = read_files(spark, path, schema, multi_line=multi_line)
+    return _report_on(loaded, path, Workspace.at(spark, base_dir), spec, timings=None)
 
 
 def publish_result_document(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -130,11 +137,11 @@ def _report_on(
     loaded: DataFrame, path: str, workspace: Workspace, spec: AnalysisSpec, timings: DataFrame | None
 ) -> DataFrame:
     """Analyse the table ``loaded`` from ``path``. Without logged ``timings``, the fit is timed now."""
-    # Text is parsed once. The models then scan only the columns that they need.
-    rows = materialize_columns(spread(analysis_rows(loaded, spec)))
-    if timings is None:
-        timings = time_refits(to_training_set(rows, ["x"], "y"), penalty=spec.penalty)
-    results = attach(_analyze_with_timings(rows, spec, timings), dataset_size(loaded.sparkSession, path))
-    results = results.withColumns({**_layout(loaded), "file_type": F.lit(file_type_of(path))})
-    document = publish(result_documents(results, spec, time.ctime()), workspace)
+    facts = {**_layout(loaded), "file_type": F.lit(file_type_of(path))}
+    # The text is parsed once, not once per model.
+    with temporary_table(spread(analysis_rows(loaded, spec))) as rows:
+        if timings is None:
+            timings = time_refits(to_training_set(rows, ["x"], "y"), penalty=spec.penalty)
+        results = attach(_analyze_with_timings(rows, spec, timings), dataset_size(loaded.sparkSession, path))
+        document = publish(result_documents(results.withColumns(facts), spec, time.ctime()), workspace)
     return replace_table(report_rows(document, spec), workspace.output(REPORT_TABLE))

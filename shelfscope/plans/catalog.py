@@ -11,7 +11,7 @@ from shelfscope.operators.training import feature_at, to_training_set
 from shelfscope.plans.inputs import RATING, REVIEWS, read_listings
 from shelfscope.sources.files import land_files
 from shelfscope.sources.tables import read_table, spread
-from shelfscope.sources.workspace import Workspace
+from shelfscope.workspace import Workspace
 
 __all__ = ["land_catalog_csv", "coerce_measures", "rated_listings", "training_set", "word_baskets"]
 

@@ -16,7 +16,7 @@ from shelfscope.plans.inputs import POINT, PRICE_SUPPORT, RATING, REVIEWS, is_re
 from shelfscope.plans.mining import itemset_text
 from shelfscope.plans.updates import VERSION_ORDER, read_versions
 from shelfscope.sources.sinks import replace_table
-from shelfscope.sources.workspace import Workspace, materialize
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = [
     "kmeans_centers",

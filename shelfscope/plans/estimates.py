@@ -16,7 +16,7 @@ from shelfscope.plans.inputs import DESCRIPTION_SUPPORT, NAME_SUPPORT, RATING, R
 from shelfscope.plans.mining import itemset_text
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.workspace import Workspace
+from shelfscope.workspace import Workspace
 
 __all__ = [
     "approx_measure_quantiles",

@@ -11,7 +11,7 @@ from shelfscope.plans.inputs import POINT, RATING, REVIEWS
 from shelfscope.sources.exports import EXPORT_COLUMNS, NESTED_COLUMNS, classify_lines, measure_as_files, parse_lines
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table, spread
-from shelfscope.sources.workspace import Workspace, materialize
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = ["scan_csv", "scan_tsv", "scan_json_lines", "infer_json_schema", "input_size", "ingest_exports"]
 

@@ -31,7 +31,7 @@ from shelfscope.plans.inputs import (
     read_updates,
 )
 from shelfscope.sources.tables import read_table, spread
-from shelfscope.sources.workspace import materialize
+from shelfscope.workspace import materialize
 
 __all__ = [
     "developer_top_pattern",

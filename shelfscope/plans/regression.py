@@ -21,7 +21,7 @@ from shelfscope.operators.ridge_terms import fit_ridge_terms
 from shelfscope.operators.training import fit_linear_model, to_training_set
 from shelfscope.plans.inputs import POINT, PRICE_SUPPORT, RATING, REVIEWS, read_listings, read_updates
 from shelfscope.sources.sinks import replace_table
-from shelfscope.sources.workspace import Workspace, materialize
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = [
     "ridge_regression",

@@ -8,25 +8,24 @@ from __future__ import annotations
 import time
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope import filesystem
 from shelfscope.operators.analysis import analysis_rows, analyze, center_lists
-from shelfscope.operators.groups import attach, join_on, union_all
+from shelfscope.operators.groups import attach, union_all
 from shelfscope.operators.prepare import drop_copies
 from shelfscope.operators.reports import centers_text, result_documents
 from shelfscope.plans.analyses import LISTINGS, RESULT_DOCUMENT, catalog_facts, publish, rating_range
 from shelfscope.plans.inputs import RATING, REVIEWS
 from shelfscope.plans.uploads import REJECTION_COLUMNS
-from shelfscope.sources import filesystem
 from shelfscope.sources.sinks import replace_documents, replace_table
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.uploads import OK, inspect_files, layouts_of, parse_files, records_of
-from shelfscope.sources.workspace import Workspace, materialize, materialize_columns
+from shelfscope.sources.uploads import OK, inspect_files, parse_files, profiles_of
+from shelfscope.workspace import Workspace, materialize, temporary_table
 
 __all__ = ["upload_analysis", "serve_requests"]
 
-_UPLOADS = replace(LISTINGS, measure=RATING, feature=REVIEWS)
 _BY_FILE = ["upload_id"]
 
 
@@ -37,15 +36,14 @@ def upload_analysis(spark: SparkSession, data_dir: str, base_dir: str | None = N
     """
     workspace = Workspace.at(spark, base_dir)
     verdicts, parsed = _check_and_parse(read_table(spark, data_dir, "uploads"))
-    is_ok = F.col("status") == OK
-    replace_table(verdicts.where(~is_ok).select(*REJECTION_COLUMNS), workspace.output("failed_uploads"))
-
-    facts = [verdicts.where(is_ok).select(*_BY_FILE, "status", "file_type", "size_mb"), layouts_of(parsed)]
-    rows = analysis_rows(records_of(parsed), _UPLOADS, _BY_FILE)
-    results = materialize(analyze(rows, _UPLOADS, _BY_FILE, facts=facts))
-    replace_documents(result_documents(results, _UPLOADS, time.ctime(), _BY_FILE), workspace.output("upload_results.json"))
-
-    return union_all([results, verdicts.where(~is_ok).select(*_BY_FILE, "status")]).select(
+    with temporary_table(parsed.drop("pricing_hint")) as stored:
+        facts = [verdicts.where(_is_ok()).drop("file_path", "reason"), _layouts(stored)]
+        results = materialize(analyze(_upload_rows(stored), LISTINGS, _BY_FILE, facts=facts))
+    failures = verdicts.where(~_is_ok()).select(*REJECTION_COLUMNS)
+    documents = result_documents(results, LISTINGS, time.ctime(), _BY_FILE)
+    replace_documents(documents, workspace.output("upload_results.json"))
+    replace_table(failures, workspace.output("failed_uploads"))
+    return union_all([results, failures]).select(
         *_BY_FILE,
         "status",
         "total_rows",
@@ -64,30 +62,23 @@ def serve_requests(spark: SparkSession, data_dir: str, base_dir: str | None = No
     The catalogue box wins over an attached file. Each input is analysed once, however many requests name it.
     Failed requests, and those older than the one already published, leave the stored result document alone.
     """
-    source, upload_id = F.col("source"), F.col("upload_id")
-    requests = _read_requests(spark, data_dir)
-    wanted = requests.where(source == "upload").select(*_BY_FILE).distinct()
-    verdicts, parsed = _check_and_parse(read_table(spark, data_dir, "uploads").join(wanted, _BY_FILE, "semi"))
-
+    workspace = Workspace.at(spark, base_dir)
+    requests, catalog = _read_requests(spark, data_dir), read_table(spark, data_dir, "app_listings")
+    wanted = read_table(spark, data_dir, "uploads").join(requests.select(*_BY_FILE).distinct(), _BY_FILE, "semi")
     # The catalogue is analysed as one more input: the one without an upload id.
-    catalog = read_table(spark, data_dir, "app_listings")
-    catalog_input = spark.range(1, numPartitions=1).withColumns(
-        {"source": F.lit("catalog"), "status": F.lit(OK), **catalog_facts(catalog)}
-    )
-    inputs = union_all([verdicts.withColumn("source", F.lit("upload")), catalog_input.drop("id")])
-    rows = union_all([analysis_rows(records_of(parsed), _UPLOADS, _BY_FILE), analysis_rows(catalog, LISTINGS)])
-    is_ok = F.col("status") == OK
-    results = materialize(analyze(rows, LISTINGS, _BY_FILE, with_centers=False, facts=[inputs.where(is_ok)]))
+    catalog_verdict = spark.range(1, numPartitions=1).drop("id")
+    catalog_verdict = catalog_verdict.withColumns({"status": F.lit(OK), **catalog_facts(catalog)})
+
+    verdicts, parsed = _check_and_parse(wanted)
+    with temporary_table(_upload_rows(parsed)) as upload_rows:
+        rows = union_all([upload_rows, analysis_rows(catalog, LISTINGS)])
+        facts = [verdicts.where(_is_ok()).drop("file_path", "reason"), catalog_verdict]
+        results = materialize(analyze(rows, LISTINGS, _BY_FILE, with_centers=False, facts=facts))
+        answers = _answers(requests, union_all([results, verdicts.where(~_is_ok())]))
+        latest = _latest_success(answers)
+        if latest and not _is_superseded(spark, workspace, latest):
+            publish(_document_for(latest, results, rows, parsed), workspace)
 
-    not_found = F.when(source == "none", "no_input").otherwise("file_not_found")
-    answers = join_on(requests, union_all([results, inputs.where(~is_ok)]), ["source", *_BY_FILE], "left")
-    answers = answers.withColumn("status", F.coalesce("status", not_found))
-
-    successes = answers.where(is_ok).orderBy(F.desc("requested_at"), F.desc("request_id"))
-    latest = successes.limit(1).select(F.col("requested_at").cast("string"), "request_id", upload_id).first()
-    workspace = Workspace.at(spark, base_dir)
-    if latest and not _is_superseded(spark, workspace, latest):
-        publish(_document_for(latest, results, rows, parsed), workspace)
     is_published = F.col("request_id") == latest.request_id if latest else F.lit(False)
     return answers.select(
         "request_id",
@@ -102,11 +93,22 @@ def serve_requests(spark: SparkSession, data_dir: str, base_dir: str | None = No
     )
 
 
+def _is_ok() -> Column:
+    return F.col("status") == OK
+
+
 def _check_and_parse(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The verdict on every file, and the parsed rows of those that can be analysed."""
+    """The materialized verdict on every file, and the parsed rows of those that can be analysed."""
     files = inspect_files(uploads)
-    verdicts = materialize(files.select(*REJECTION_COLUMNS, "file_type", "size_mb"))
-    return verdicts, materialize_columns(parse_files(files.where(F.col("status") == OK)))
+    return materialize(files.select(*REJECTION_COLUMNS, "file_type", "size_mb")), parse_files(files.where(_is_ok()))
+
+
+def _upload_rows(parsed: DataFrame) -> DataFrame:
+    return analysis_rows(parsed.where("is_record"), replace(LISTINGS, measure=RATING, feature=REVIEWS), _BY_FILE)
+
+
+def _layouts(parsed: DataFrame) -> DataFrame:
+    return profiles_of(parsed).select(*_BY_FILE, "data_types", "total_columns")
 
 
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +120,25 @@ def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_copies(resolved, "request_id", ["requested_at", "source", "upload_id"])
 
 
+def _answers(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each request with the status and results of its input."""
+    source = F.when(F.col("upload_id").isNull(), "catalog").otherwise("upload")
+    answers = attach(requests, outcomes.withColumn("source", source), ["source", *_BY_FILE])
+    not_found = F.when(F.col("source") == "none", "no_input").otherwise("file_not_found")
+    return answers.withColumn("status", F.coalesce("status", not_found))
+
+
+def _latest_success(answers: DataFrame) -> Row | None:
+    latest = answers.where(_is_ok()).orderBy(F.desc("requested_at"), F.desc("request_id")).limit(1)
+    return latest.select(F.col("requested_at").cast("string"), "request_id", *_BY_FILE).first()
+
+
 def _document_for(request: Row, results: DataFrame, rows: DataFrame, parsed: DataFrame) -> DataFrame:
     """The full result document of one request. Only its input is clustered, as no answer shows centres."""
     is_input = F.col("upload_id").eqNullSafe(F.lit(request.upload_id))
     result = attach(results.where(is_input), center_lists(rows.where(is_input), LISTINGS))
     if request.upload_id is not None:
-        layout = layouts_of(parsed.where(is_input)).drop(*_BY_FILE)
+        layout = _layouts(parsed.where(is_input)).drop(*_BY_FILE)
         result = attach(result.drop(*layout.columns), layout)
     origin = {"request_id": F.lit(request.request_id), "requested_at": F.lit(request.requested_at)}
     return result_documents(result.withColumns(origin), LISTINGS, time.ctime(), list(origin))

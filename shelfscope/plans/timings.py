@@ -13,7 +13,7 @@ from shelfscope.operators.training import to_training_set
 from shelfscope.plans.inputs import POINT, RATING, REVIEWS, read_listings, read_timings
 from shelfscope.sources.sinks import BatchTable
 from shelfscope.sources.tables import STREAM_SCHEMAS, spread
-from shelfscope.sources.workspace import Workspace
+from shelfscope.workspace import Workspace
 
 __all__ = ["timed_refits", "scaling_metrics", "performance_report", "serial_fraction_fit", "weekly_timing_trend"]
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import finite_positive
 from shelfscope.operators.groups import attach
-from shelfscope.operators.profile import FALLBACK_RANGE
+from shelfscope.operators.profile import pooled_range
 from shelfscope.operators.ridge import moments, pool_moments, with_line
 from shelfscope.operators.versions import monthly_spans
 from shelfscope.plans.inputs import POINT, RATING, REVIEWS, is_removed, with_measures
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.tables import STREAM_SCHEMAS, read_table
-from shelfscope.sources.workspace import Workspace, materialize
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = ["merge_listing_updates", "monthly_snapshot_trend"]
 
@@ -97,11 +97,5 @@ def monthly_snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("month", F.explode_outer("months"))
         .where((F.col("from_month") <= month) & (until.isNull() | (month < until)))
     )
-    pooled = pool_moments(
-        covering,
-        ["month"],
-        F.sum("apps").alias("apps"),
-        F.coalesce(F.min("min_rating"), F.lit(FALLBACK_RANGE[0])).alias("min_rating"),
-        F.coalesce(F.max("max_rating"), F.lit(FALLBACK_RANGE[1])).alias("max_rating"),
-    )
+    pooled = pool_moments(covering, ["month"], F.sum("apps").alias("apps"), *pooled_range("rating"))
     return with_line(pooled).select("month", "apps", "min_rating", "max_rating", "n", "slope", "intercept")

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.file_names import base_name
-from shelfscope.operators.groups import side_by_side
-from shelfscope.operators.profile import positive_range
-from shelfscope.plans.inputs import RATING
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.uploads import OK, columns_of, inspect_files, layouts_of, parse_files, records_of
-from shelfscope.sources.workspace import Workspace, materialize_columns
+from shelfscope.sources.uploads import OK, columns_of, inspect_files, parse_files, profiles_of, records_of
+from shelfscope.workspace import Workspace
 
 __all__ = ["stage_uploads", "validate_uploads", "load_uploads", "describe_uploads", "infer_upload_schemas"]
 
@@ -56,15 +53,7 @@ def load_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = None
 def describe_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, kind of columns, rating range, and row and column counts of every upload that loads."""
     files = inspect_files(read_table(spark, data_dir, "uploads")).where("is_loadable")
-    parsed = materialize_columns(parse_files(files, keep=["size_mb"]).drop("developer", "pricing_hint", "reviews_num"))
-    profiles = parsed.groupBy("upload_id").agg(
-        F.max("size_mb").alias("size_mb"),
-        *positive_range(F.col(RATING), "rating"),
-        F.count_if("is_record").alias("total_rows"),
-    )
-    return side_by_side([profiles, layouts_of(parsed)], ["upload_id"]).select(
-        "upload_id", "size_mb", "data_types", "min_rating", "max_rating", "total_rows", "total_columns"
-    )
+    return profiles_of(parse_files(files, keep=["size_mb"]), keep=["size_mb"])
 
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

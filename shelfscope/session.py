@@ -28,7 +28,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def max_rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold in memory. Larger groups are spread over the cluster."""
-    return int(spark.conf.get(MAX_ROWS_PER_TASK, "200000"))
+    rows = int(spark.conf.get(MAX_ROWS_PER_TASK, "200000"))
+    if rows < 10:
+        raise ValueError(f"{MAX_ROWS_PER_TASK} must be at least 10, not {rows}.")
+    return rows
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

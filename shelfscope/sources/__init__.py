@@ -1 +1 @@
-"""Reading and writing: input tables, raw files, working storage and result tables."""
+"""Reading and writing: input tables, raw files and result tables."""

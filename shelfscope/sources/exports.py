@@ -75,7 +75,8 @@ def measure_as_files(lines: DataFrame, folder: str) -> DataFrame:
     """
     typed = lines.withColumn("file_type", suffix(F.col("file_name")))
     keyed = typed.withColumn("type_key", F.concat(F.lit("t"), F.sha2("file_type", 256)))
-    replace_files(keyed.select("type_key", F.coalesce("raw_line", F.lit(""))), folder, "text", "type_key", compression="none")
+    texts = keyed.select("type_key", F.coalesce("raw_line", F.lit("")))
+    replace_files(texts, folder, "text", partition_by="type_key", compression="none")
 
     type_key = F.regexp_extract("path", r"/type_key=(\w+)/[^/]+\z", 1).alias("type_key")
     sizes = stored_files(lines.sparkSession, folder).groupBy(type_key).agg(F.sum("length").alias("size_bytes"))

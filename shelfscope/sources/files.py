@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscope import filesystem
 from shelfscope.errors import UnsupportedFormatError
 from shelfscope.functions.file_names import FILE_TYPES, SEPARATORS
+from shelfscope.operators.groups import empty_table
 from shelfscope.sources.sinks import replace_files
 
 BYTES_PER_MB = 1024 * 1024
@@ -36,12 +38,12 @@ def file_type_of(path: str) -> str:
     raise UnsupportedFormatError(f"Cannot tell the format of {path}: its name must end in .csv, .json or .txt.")
 
 
-def _format_and_options(file_type: str) -> tuple[str, dict[str, str | bool]]:
+def _format_and_options(file_type: str, multi_line: bool = True) -> tuple[str, dict[str, str | bool]]:
     if file_type not in FILE_TYPES:
         raise UnsupportedFormatError(f"Unknown file type {file_type!r}: use one of {', '.join(FILE_TYPES)}.")
     if file_type == "json":
         return "json", {}
-    return "csv", {**_DELIMITED, "sep": SEPARATORS[file_type], "multiLine": True}
+    return "csv", {**_DELIMITED, "sep": SEPARATORS[file_type], "multiLine": multi_line}
 
 
 def read_files(
@@ -49,14 +51,16 @@ def read_files(
     path: str,
     schema: StructType | str | None = None,
     file_type: str | None = None,
+    multi_line: bool = True,
     **options: str | bool,
 ) -> DataFrame:
     """Read a file, folder or pattern in the format that its suffix names, unless ``file_type`` does.
 
     Without ``schema``, types are inferred in an extra pass. Quoted cells may span lines, so a delimited file is
-    read by one task; pass ``multiLine=False`` to have large files split that hold no such cells.
+    read by one task; pass ``multi_line=False`` to have large files split that hold no such cells.
+    Further ``options`` go to Spark's reader.
     """
-    file_format, defaults = _format_and_options(file_type or file_type_of(path))
+    file_format, defaults = _format_and_options(file_type or file_type_of(path), multi_line)
     return spark.read.load(path, file_format, schema, **{**defaults, "inferSchema": schema is None, **options})
 
 
@@ -77,5 +81,7 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dataset_size(spark: SparkSession, path: str) -> DataFrame:
-    """One row: ``size_mb``, the size of all files of a data set."""
+    """One row: ``size_mb``, the size of all files of a data set. No row if there is nothing at ``path``."""
+    if not filesystem.matches_anything(spark, path):
+        return empty_table(spark, "size_mb double")
     return stored_files(spark, path).agg((F.coalesce(F.sum("length"), F.lit(0)) / BYTES_PER_MB).alias("size_mb"))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscope import filesystem
 from shelfscope.operators.groups import fits_broadcast, join_on
 from shelfscope.operators.versions import latest_per_key
-from shelfscope.sources import filesystem
 from shelfscope.sources.sinks import MARK_SUCCESS, empty_table
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(snapshot|delta)")
@@ -83,7 +83,7 @@ class KeyedTable:
         folder = self._own_folders.create(f"{self._folder}/{number:010d}-{kind}")
         rows.write.options(**MARK_SUCCESS).parquet(folder, mode="append")
         # The previous state stays for readers that are still scanning it.
-        self._own_folders.remove_all_but([*previous, folder])
+        self._own_folders.remove(keep=[*previous, folder])
 
     def _commits(self) -> list[re.Match]:
         matches = map(_COMMIT_NAME.fullmatch, filesystem.list_names(self._spark, self._folder))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscope import filesystem
 from shelfscope.errors import StorageError
-from shelfscope.sources import filesystem
+from shelfscope.operators.groups import empty_table
 
 # Complete output is told from partial output by its success mark, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -42,12 +42,6 @@ def replace_documents(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(folder, mode="FAILFAST")
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """What a table reads as before its first write."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
-
-
 class BatchTable:
     """A Parquet table that grows by one partition per micro-batch. A replayed batch is not added again."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.sources import filesystem
+from shelfscope import filesystem
 
 STREAM_SCHEMAS = {
     "listing_updates": (

@@ -15,9 +15,9 @@ from shelfscope.functions.binding import let, once
 from shelfscope.functions.delimited import cell_at, first_record, split_cells, split_lines, split_records
 from shelfscope.functions.file_names import by_separator, supported_type
 from shelfscope.functions.json_lines import parse_object
-from shelfscope.functions.numbers import to_number
+from shelfscope.functions.numbers import finite_positive, to_number
 from shelfscope.functions.value_kinds import NO_VALUE, NUMERIC_TYPES, cell_kind, json_kind, type_name
-from shelfscope.operators.profile import type_class
+from shelfscope.operators.profile import pooled_range, type_class
 from shelfscope.sources.files import BYTES_PER_MB
 from shelfscope.sources.tables import is_small_input, spread
 
@@ -41,11 +41,10 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
     def without(wanted: Column, names: Column) -> Column:
         return F.coalesce(F.array_except(wanted, _folded(names)), wanted)
 
-    missing_keys = F.aggregate(
-        split_lines(F.coalesce(text, F.lit(""))),
-        required,
-        lambda wanted, line: F.when(F.size(wanted) > 0, without(wanted, F.map_keys(parse_object(line)))).otherwise(wanted),
-    )
+    def without_keys_of(wanted: Column, line: Column) -> Column:
+        return F.when(F.size(wanted) > 0, without(wanted, F.map_keys(parse_object(line)))).otherwise(wanted)
+
+    missing_keys = F.aggregate(split_lines(F.coalesce(text, F.lit(""))), required, without_keys_of)
     lacking = F.when(file_type == "json", missing_keys).when(file_type.isNotNull(), without(required, _header()))
     status = (
         F.when(file_type.isNull(), UNSUPPORTED)
@@ -130,16 +129,26 @@ def columns_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def layouts_of(parsed: DataFrame) -> DataFrame:
-    """Per file: ``data_types`` of its own columns, and ``total_columns``, which also counts the numeric copies."""
-    own, numeric = F.count("*"), F.count_if(F.col("inferred_type").isin(*NUMERIC_TYPES))
-    return (
-        columns_of(parsed)
-        .groupBy("upload_id")
-        .agg(
-            type_class(numeric, own).alias("data_types"),
-            (own + len(MEASURE_COLUMNS)).cast("int").alias("total_columns"),
-        )
+def profiles_of(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per file: ``keep``, ``data_types``, ``min_rating``, ``max_rating``, ``total_rows`` and ``total_columns``.
+
+    The column count includes the two numeric copies. Cells are summed up by column and then by file, in one pass.
+    """
+    file, kinds = ["upload_id", *keep], F.col("kinds")
+    cells = parsed.select(*file, "is_record", "rating_num", F.posexplode_outer(F.arrays_zip("names", "kinds")))
+    rating = finite_positive(F.col("rating_num"))
+    columns = cells.groupBy(*file, F.col("col.names").alias("name")).agg(
+        F.bit_or("col.kinds").alias("kinds"),
+        # A record counts at its first cell, or under the null name if it has none.
+        F.count_if(F.col("is_record") & (F.coalesce("pos", F.lit(0)) == 0)).alias("records"),
+        F.min(rating).alias("min_rating"),
+        F.max(rating).alias("max_rating"),
+    )
+    return columns.groupBy(*file).agg(
+        type_class(F.count_if(type_name(kinds).isin(*NUMERIC_TYPES)), F.count("name")).alias("data_types"),
+        *pooled_range("rating"),
+        F.sum("records").alias("total_rows"),
+        (F.count("name") + len(MEASURE_COLUMNS)).cast("int").alias("total_columns"),
     )
 
 

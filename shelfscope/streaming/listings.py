@@ -15,8 +15,8 @@ from shelfscope.plans.mining import itemset_text
 from shelfscope.plans.updates import VERSION_ORDER, quarantined_updates, undated_updates
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.tables import stream_table
-from shelfscope.sources.workspace import Workspace, materialize
 from shelfscope.streaming.runner import catch_up
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = ["stream_current_listings", "stream_daily_profile", "stream_pricing_itemsets"]
 

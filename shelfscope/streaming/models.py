@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope import filesystem
 from shelfscope.operators.curves import knots_of, predict_curve
 from shelfscope.operators.evaluation import rmse
 from shelfscope.operators.groups import attach
@@ -17,12 +18,11 @@ from shelfscope.operators.prepare import keep_usable
 from shelfscope.operators.ridge import fit_line, moments, predict_line, with_line
 from shelfscope.plans.clustering import center_columns
 from shelfscope.plans.inputs import POINT, RATING, REVIEWS, is_removed, read_listings
-from shelfscope.sources import filesystem
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import BatchTable, replace_table
-from shelfscope.sources.workspace import Workspace, materialize
 from shelfscope.streaming.listings import first_deliveries, stream_updates
 from shelfscope.streaming.runner import catch_up
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = ["stream_ridge", "stream_model_error", "stream_online_kmeans"]
 
@@ -95,4 +95,5 @@ def stream_online_kmeans(spark: SparkSession, data_dir: str, base_dir: str | Non
 
     dated = _usable_updates(spark, data_dir).withColumn("day", F.coalesce("crawled_at", "received_at").cast("date"))
     catch_up(first_deliveries(dated, "day", *POINT), workspace, "moving_centers", store)
-    return steps.read().select("step", "cluster", *center_columns(), "weight", "as_of", F.col("absorbed").alias("updates"))
+    path = steps.read().withColumnRenamed("absorbed", "updates")
+    return path.select("step", "cluster", *center_columns(), "weight", "as_of", "updates")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.sources.workspace import Workspace
+from shelfscope.workspace import Workspace
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State that grows with the stream belongs on disk, and a batch should upload only what it changed.
@@ -15,6 +16,7 @@ _DISK_BACKED_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def catch_up(
@@ -35,7 +37,7 @@ def catch_up(
         .foreachBatch(store_batch)
         .trigger(availableNow=True)
     )
-    with _defaults(stream.sparkSession, _DISK_BACKED_STATE):
+    with _STARTING, _defaults(stream.sparkSession, _DISK_BACKED_STATE):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -10,8 +10,8 @@ from shelfscope.operators.scaling import step_metrics
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import BatchTable
 from shelfscope.sources.tables import stream_table
-from shelfscope.sources.workspace import Workspace, materialize
 from shelfscope.streaming.runner import catch_up
+from shelfscope.workspace import Workspace, materialize
 
 __all__ = ["stream_scaling_metrics"]
 

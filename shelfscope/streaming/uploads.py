@@ -10,8 +10,8 @@ from shelfscope.plans.inputs import POINT
 from shelfscope.sources.sinks import BatchTable
 from shelfscope.sources.tables import stream_table
 from shelfscope.sources.uploads import inspect_files, parse_files, records_of
-from shelfscope.sources.workspace import Workspace
 from shelfscope.streaming.runner import catch_up
+from shelfscope.workspace import Workspace
 
 __all__ = ["stream_upload_ingest"]
 
@@ -37,5 +37,5 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str, base_dir: str | Non
     counts = records.read().groupBy("upload_id").agg(
         F.count("*").alias("records"), F.count_if(is_usable(POINT)).alias("usable")
     )
-    files = loaded.read().withColumn("status", F.lit("loaded")).unionByName(rejected.read().select("upload_id", "status"))
+    files = rejected.read().select("upload_id", "status").union(loaded.read().select("upload_id", F.lit("loaded")))
     return files.join(counts, "upload_id", "left").fillna(0, ["records", "usable"])

@@ -6,11 +6,14 @@ import functools
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.errors import StorageError
+from shelfscope.filesystem import OwnFolders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -49,11 +52,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_columns(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for large tables: as Parquet, each reader scans only the columns it needs."""
-    folder = _new_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Hold a large intermediate result as Parquet, so that each reader scans only the columns it needs.
+
+    The table is removed at the end of the block, so whatever is derived from it must be stored by then.
+    """
+    spark = df.sparkSession
+    own_folders = OwnFolders(spark)
+    try:
+        folder = own_folders.create(_new_folder(spark, "table"))
+        df.write.parquet(folder, mode="append")
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        own_folders.remove()
 
 
 @dataclass(frozen=True)

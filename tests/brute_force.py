@@ -42,7 +42,7 @@ def grouped(rows, key):
 
 
 def usable(listings):
-    return [row for row in listings if is_finite(number(row.get("rating"))) and is_finite(number(row.get("reviews_count")))]
+    return [row for row in listings if all(is_finite(number(row.get(name))) for name in ("rating", "reviews_count"))]
 
 
 def points(listings):

@@ -72,7 +72,7 @@ def _updates():
             }
         )
     first_ever = datetime(2024, 10, 5)
-    only_a_removal = {"update_id": 999, "app_id": 5, "is_removed": True, "crawled_at": first_ever, "received_at": _START}
+    only_a_removal = {**rows[0], "update_id": 999, "app_id": 5, "is_removed": True, "crawled_at": first_ever}
     return [*_with_copies(rows), only_a_removal]
 
 
@@ -194,7 +194,8 @@ def _uploads():
 
 
 def _requests():
-    choices = [(False, upload_id) for upload_id in (*range(1, 21), 3, 404, None)] + [(True, 13), (None, None), (None, 2)]
+    choices = [(False, upload_id) for upload_id in (*range(1, 21), 3, 404, None)]
+    choices += [(True, 13), (None, None), (None, 2)]
     rows = [
         {
             "request_id": request_id,

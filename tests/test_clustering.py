@@ -39,7 +39,8 @@ def test_centres_have_settled(spark, data_dir, listings):
 
 def test_standardized_centres_have_settled(spark, data_dir, listings):
     xy = brute_force.points(listings)
-    assert_settled(clustering.kmeans_standardized(spark, data_dir).collect(), xy, scale=xy.std(axis=0) if len(xy) else 1)
+    deviations = xy.std(axis=0) if len(xy) else 1
+    assert_settled(clustering.kmeans_standardized(spark, data_dir).collect(), xy, scale=deviations)
 
 
 @pytest.mark.parametrize("task_rows", [None, 40])
@@ -74,7 +75,8 @@ def test_assignments_label_every_usable_row_and_replace_the_stored_table(spark,
     clustering.cluster_assignments(spark, data_dir, str(tmp_path))
     labelled = clustering.cluster_assignments(spark, data_dir, str(tmp_path))
 
-    centers = [row.center for row in spark.read.parquet(f"{tmp_path}/models/listing_centers").orderBy("cluster").collect()]
+    saved = spark.read.parquet(f"{tmp_path}/models/listing_centers")
+    centers = [row.center for row in saved.orderBy("cluster").collect()]
     xy = brute_force.points(listings)
     labels = brute_force.assign(xy, centers)[0].tolist() if centers else []
     expected = [

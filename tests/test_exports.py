@@ -1,7 +1,6 @@
 """Reading and loading the bulk exports."""
 
 import csv
-import json
 import random
 from collections import Counter, defaultdict
 
@@ -21,13 +20,15 @@ def is_record(line):
 
 
 def record_lines(data_dir, kind):
-    return [line for line in table_rows(data_dir, "export_lines") if is_record(line) and file_type(line["file_name"]) == kind]
+    lines = filter(is_record, table_rows(data_dir, "export_lines"))
+    return [line for line in lines if file_type(line["file_name"]) == kind]
 
 
 def delimited_row(line):
     cells = next(csv.reader([line["raw_line"]], delimiter=brute_force.SEPARATORS[file_type(line["file_name"])]))
     raw_id, *others = [cell or None for cell in [*cells, *[""] * 7][:7]]
-    return line["file_name"], integer(raw_id), *others, len(cells) != 7 or (raw_id is not None and integer(raw_id) is None)
+    is_malformed = len(cells) != 7 or (raw_id is not None and integer(raw_id) is None)
+    return line["file_name"], integer(raw_id), *others, is_malformed
 
 
 def json_row(line):
@@ -99,7 +100,8 @@ def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, data_dir
             counts["usable"] += not row[-1] and all(map(is_finite, measures))
             bad_lines += [(name, line["line_no"], line["raw_line"])] * row[-1]
         status = "loaded" if file_type(name) else "unsupported_format"
-        expected.append((name, status, len(lines), *(counts[key] for key in ("skipped", "quarantined", "loaded", "usable"))))
+        outcomes = [counts[key] for key in ("skipped", "quarantined", "loaded", "usable")]
+        expected.append((name, status, len(lines), *outcomes))
 
     exports.ingest_exports(spark, data_dir, str(tmp_path))
     ledger = exports.ingest_exports(spark, data_dir, str(tmp_path))
@@ -113,7 +115,7 @@ def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, data_dir
 def test_ingest_quarantines_broken_quoting(spark, tmp_path):
     # Made-up lines, each but the last corrupted on purpose.
     lines = ["header", '1,"open,a,b,4,4,x', '2,"closed"early,a,b,4,4,x', '3,in"side,a,b,4,4,x', '4,"fine",a,b,4,4,x']
-    rows = [{"line_id": n, "file_name": "a.csv", "line_no": n, "raw_line": line} for n, line in enumerate(lines, start=1)]
+    rows = [{"line_id": n, "file_name": "a.csv", "line_no": n, "raw_line": line} for n, line in enumerate(lines, 1)]
     write_table(tmp_path, "export_lines", rows)
 
     assert tuples(exports.ingest_exports(spark, str(tmp_path))) == [("a.csv", "loaded", 5, 1, 3, 1, 1)]

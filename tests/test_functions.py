@@ -18,9 +18,9 @@ from tests.helpers import assert_same_rows, frame, tuples
 def test_numbers_are_read_from_exactly_the_documented_spellings(spark):
     texts = ["".join(letters) for size in range(5) for letters in itertools.product("1.+-efd ,", repeat=size)]
     texts += [*odd_tables.RATINGS, *odd_tables.BAD_NUMBERS, "INFINITY", "+Inf", " nAn\x01", "1e999", "1\n", str(2**63)]
-    text = F.col("text")
+    df = frame(spark, "text string", zip(texts))
 
-    parsed = frame(spark, "text string", zip(texts)).select(text, to_number(text), prose_to_number(text), to_integer(text))
+    parsed = df.select(df.text, to_number(df.text), prose_to_number(df.text), to_integer(df.text))
 
     expected = [(text, brute_force.number(text), brute_force.number(text), brute_force.integer(text)) for text in texts]
     assert_same_rows(tuples(parsed), expected, tolerance=0)

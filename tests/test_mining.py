@@ -28,7 +28,7 @@ def as_dict(itemsets):
 @pytest.mark.parametrize(("task_rows", "broadcast_bytes"), [(None, None), (30, None), (30, 0)])
 def test_every_group_gets_exactly_its_frequent_sets(spark, limits, task_rows, broadcast_bytes):
     limits(task_rows, broadcast_bytes)
-    groups = {None: random_texts(300, 1), "": random_texts(100, 2), "tiny": ["a b c d e f"], "rare": list("abcdefghijkl")}
+    groups = {None: random_texts(300, 1), "": random_texts(100, 2), "tiny": ["a b c d e f"], "rare": [*"abcdefghijkl"]}
     df = frame(spark, "name string, text string", [(name, text) for name, texts in groups.items() for text in texts])
 
     found = frequent_itemsets(to_counted_baskets(df, "text", ["name"]), 0.1, ["name"]).collect()
@@ -47,7 +47,8 @@ def test_mining_stops_at_the_given_size(spark, limits, task_rows, max_size):
 
     found = frequent_itemsets(baskets_of(spark, texts), 0.05, max_size=max_size).collect()
 
-    assert as_dict(found) == {items: n for items, n in brute_force.itemsets(texts, 0.05).items() if len(items) <= max_size}
+    of_any_size = brute_force.itemsets(texts, 0.05)
+    assert as_dict(found) == {items: freq for items, freq in of_any_size.items() if len(items) <= max_size}
 
 
 def test_sets_and_rules_equal_mllibs(spark):

@@ -60,7 +60,8 @@ def test_the_closed_form_line_equals_mllibs(spark):
     ours = fit_line(df, "x", "y", penalty=0.5).first()
 
     theirs = fit_linear_model(to_training_set(df, ["x"], "y"), penalty=0.5).first()
-    assert (ours.slope, ours.intercept, ours.rmse) == pytest.approx((*theirs.coefficients, theirs.intercept, theirs.rmse))
+    assert [ours.slope] == pytest.approx(theirs.coefficients)
+    assert (ours.intercept, ours.rmse) == pytest.approx((theirs.intercept, theirs.rmse))
 
 
 def test_a_training_set_of_several_features_keeps_their_order(spark):
@@ -90,7 +91,8 @@ def test_cross_validation_needs_two_folds_and_breaks_ties_towards_the_smaller_pe
 
     scores = cross_validate(df, "x", "y", "unit", [1.0, 0.0, 0.1]).collect()
 
-    assert {(row.penalty, row.folds, row.is_best) for row in scores} == {(0.0, 5, True), (0.1, 5, False), (1.0, 5, False)}
+    assert {row.penalty: row.is_best for row in scores} == {0.0: True, 0.1: False, 1.0: False}
+    assert {row.folds for row in scores} == {5}
     assert cross_validate(df.where("unit % 5 = 0"), "x", "y", "unit", [0.0]).isEmpty()
 
 

@@ -1,6 +1,7 @@
 """Files, result tables and working storage."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from shelfscope.plans import updates, updates_sql
 from shelfscope.sources.files import dataset_size, land_files, read_files
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import BatchTable, replace_table
-from shelfscope.sources.workspace import Workspace, shared_folder
+from shelfscope.workspace import Workspace, shared_folder, temporary_table
 from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, tuples, write_table
 
@@ -55,7 +56,7 @@ def test_the_size_covers_all_files_and_is_left_out_without_any(spark, tmp_path):
     df = frame(spark, "price decimal(5, 2), stars double", [(None, 0.0)])
 
     assert tuples(dataset_size(spark, f"{tmp_path}/*.csv")) == [(1.5,)]
-    assert tuples(describe(df, "stars", path=str(tmp_path))) == [
+    assert tuples(describe(df, "stars", size=dataset_size(spark, str(tmp_path)))) == [
         (1, "Dataset Size (MB)", "1.50"),
         (2, "Data Types", "Numeric"),
         (3, "Min Rating", "0.0"),
@@ -63,7 +64,7 @@ def test_the_size_covers_all_files_and_is_left_out_without_any(spark, tmp_path):
         (5, "Total Rows", "1"),
         (6, "Total Columns", "2"),
     ]
-    assert describe(df, "stars", path=f"{tmp_path}/gone.csv").first().metric == "Data Types"
+    assert describe(df, "stars", size=dataset_size(spark, f"{tmp_path}/gone.csv")).first().metric == "Data Types"
 
 
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
@@ -83,6 +84,14 @@ def test_working_storage_is_the_sessions_shared_folder(spark):
     assert first.base.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_table_lasts_as_long_as_its_block(spark):
+    with temporary_table(spark.range(5)) as table:
+        assert table.count() == 5
+        folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

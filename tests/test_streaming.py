@@ -69,7 +69,12 @@ def test_batches_order_and_stops_do_not_change_the_result(feed, odd_dir, tmp_pat
 
 def ingest_ledger(data_dir):
     return [
-        (file.upload_id, "loaded" if file.loads else file.status, len(file.records), len(brute_force.usable(file.records)))
+        (
+            file.upload_id,
+            "loaded" if file.loads else file.status,
+            len(file.records),
+            len(brute_force.usable(file.records)),
+        )
         for file in map(Upload.read, table_rows(data_dir, "uploads"))
     ]
 
@@ -129,7 +134,8 @@ def test_centres_follow_the_updates_and_forget_by_half_lives(feed, tmp_path):
         (1, 3.0, 50.0, 4.0, date(2025, 1, 31), 2),
         (2, 4.0, 100.0, 4.0, date(2025, 3, 2), 4),
     ]
-    assert sorted(tuples(path.where("step = 3").select("center_reviews", "updates"))) == [(100, 4), (1204, 1), (9000, 0)]
+    after_late_update = path.where("step = 3").select("center_reviews", "updates")
+    assert sorted(tuples(after_late_update)) == [(100, 4), (1204, 1), (9000, 0)]
 
 
 def test_online_centres_take_in_every_usable_update_once(spark, data_dir):

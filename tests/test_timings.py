@@ -52,7 +52,8 @@ def test_a_weight_counts_as_that_many_rows(spark, limits, task_rows):
     values, weights = RANDOM.normal(size=80), RANDOM.integers(1, 50, 80)
     df = frame(spark, "v double, w bigint", zip(values.tolist(), weights.tolist()))
 
-    assert tuples(trimmed_median(df, "v", weight=F.col("w"))) == [(weights.sum(), np.median(np.repeat(values, weights)))]
+    repeated = np.repeat(values, weights)
+    assert tuples(trimmed_median(df, "v", weight=F.col("w"))) == [(len(repeated), np.median(repeated))]
     assert tuples(trimmed_median(df.where("v > 99"), "v")) == [(0, None)]
 
 

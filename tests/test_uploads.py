@@ -101,13 +101,15 @@ def test_any_text_survives_being_written_and_uploaded(spark, pairs):
         return text.getvalue()
 
     as_json = "\n".join(
-        json.dumps({"developer": name or None, "pricing_hint": hint or None}, ensure_ascii=False) for name, hint in pairs
+        json.dumps({"developer": name or None, "pricing_hint": hint or None}, ensure_ascii=False)
+        for name, hint in pairs
     )
     texts = [("a.csv", delimited(",", "\n")), ("a.csv", delimited(",", "\r\n")), ("a.txt", delimited("\t", "\n"))]
     files = frame(spark, FILES, [(index, *file) for index, file in enumerate([*texts, ("a.json", as_json)])])
 
     loaded = records_of(parse_files(files)).select("upload_id", "developer", "pricing_hint")
-    assert_same_rows(tuples(loaded), [(index, name or None, hint or None) for index in range(4) for name, hint in pairs])
+    expected = [(index, name or None, hint or None) for index in range(4) for name, hint in pairs]
+    assert_same_rows(tuples(loaded), expected)
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
