@@ -23,7 +23,7 @@ def parse_object(line: Column, value_type: str = "string") -> Column:
     mark = F.xxhash64(line).cast("string")
     marked = F.concat(F.lit("["), line, F.lit(',{"'), mark, F.lit('":""}]'))
     # Most bad lines are cut off. Seeing that is far cheaper than the parser's exception.
-    is_closed = F.rtrim(line, F.lit(" \t\r\n")).endswith("}")
+    is_closed = F.btrim(line, F.lit(" \t\r\n")).endswith("}")
     return let(
         F.from_json(F.when(is_closed, marked), f"array<map<string, {value_type}>>", _STRICT),
         lambda parsed: F.when(F.get(F.map_keys(F.get(parsed, 1)), 0) == mark, F.get(parsed, 0)),

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -17,6 +17,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     All steps have ended by the time a failure is raised. They inherit the caller's job group and tags.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+
+    def run(step: Callable[[], T], outcome: Future[T]) -> None:
+        try:
+            outcome.set_result(step())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    outcomes: list[Future[T]] = [Future() for _ in steps]
+    threads = [InheritableThread(run, args=pair, session=spark) for pair in zip(steps, outcomes)]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    return [outcome.result(timeout=0) for outcome in outcomes]

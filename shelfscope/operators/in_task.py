@@ -20,14 +20,14 @@ cloudpickle.register_pickle_by_value(shelfscope)
 Group = Mapping[str, np.ndarray]
 
 
-def map_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Mapping[str, Iterable]], schema: str) -> DataFrame:
-    """Replace each batch of rows by the columns that ``summarize`` returns for it, as named by ``schema``."""
+def map_batches(df: DataFrame, reduce: Callable[[pa.RecordBatch], Mapping[str, Iterable]], schema: str) -> DataFrame:
+    """Replace each batch of rows by the columns that ``reduce`` returns for it, as named by ``schema``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def summarize_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(summarize(batch), schema=arrow_schema) for batch in filter(len, batches))
+    def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(reduce(batch), schema=arrow_schema) for batch in filter(len, batches))
 
-    return df.mapInArrow(summarize_partition, schema)
+    return df.mapInArrow(reduce_partition, schema)
 
 
 def apply_per_group(

@@ -77,7 +77,7 @@ def seed_centers(points: np.ndarray, weights: np.ndarray, scale: np.ndarray, dra
         cumulative = odds.cumsum()
         if not 0 < cumulative[-1] < np.inf:
             break
-        chosen.append(cumulative.searchsorted(draw * cumulative[-1], side="right"))
+        chosen.append((cumulative / cumulative[-1]).searchsorted(draw, side="right"))
         odds = weights * _squared_distances(points, points[chosen], scale).min(axis=0)
     return sort_points(points[chosen])
 

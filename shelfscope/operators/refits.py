@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import time
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -43,24 +42,29 @@ def time_refits(
     ``n``, ``slope`` and ``intercept``, which agree between all rows.
     """
     aggregate = moments("x", "y")
-    fits = itertools.product(enumerate(core_counts, start=1), range(1, repeats + 1))
     log = []
     with temporary_table(training.select(feature_at(0).alias("x"), F.col("label").alias("y"))) as prepared:
-        _fit_in_waves(prepared, aggregate, max(core_counts))
-        for (step_no, cores), repeat_no in fits:
-            started = time.perf_counter()
-            waves = _fit_in_waves(prepared, aggregate, cores)
-            timing = (step_no, cores, repeat_no, time.perf_counter() - started, datetime.now(timezone.utc))
-            log.append(waves.append_column("timing", pa.array([timing] * waves.num_rows, _TIMING)))
+        _fit(_waves(prepared, max(core_counts)), aggregate)
+        for step_no, cores in enumerate(core_counts, start=1):
+            waves = _waves(prepared, cores)
+            for repeat_no in range(1, repeats + 1):
+                started = time.perf_counter()
+                parts = _fit(waves, aggregate)
+                timing = (step_no, cores, repeat_no, time.perf_counter() - started, datetime.now(timezone.utc))
+                log.append(parts.append_column("timing", pa.array([timing] * len(waves), _TIMING)))
 
     lines = with_line(pool_moments(training.sparkSession.createDataFrame(pa.concat_tables(log)), ["timing"]), penalty)
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("finished_at").cast("timestamp_ntz"))
     return lines.select("timing.*", "n", "slope", "intercept").withColumn("finished_at", in_utc)
 
 
-def _fit_in_waves(prepared: DataFrame, aggregate: Column, cores: int) -> pa.Table:
-    """The moments of each wave of ``cores`` tasks."""
+def _waves(prepared: DataFrame, cores: int) -> list[DataFrame]:
+    """The stored table in parts that are each read by at most ``cores`` tasks."""
     reader, files = prepared.sparkSession.read.schema(prepared.schema), sorted(prepared.inputFiles())
     size = cores * _FILES_PER_TASK
-    waves = (reader.parquet(*files[first : first + size]) for first in range(0, len(files), size))
-    return pa.concat_tables(wave.coalesce(cores).agg(aggregate).toArrow() for wave in waves)
+    return [reader.parquet(*files[first : first + size]).coalesce(cores) for first in range(0, len(files), size)]
+
+
+def _fit(waves: Sequence[DataFrame], aggregate: Column) -> pa.Table:
+    """One row of moments per wave, computed one wave after the other."""
+    return pa.concat_tables(wave.agg(aggregate).toArrow() for wave in waves)

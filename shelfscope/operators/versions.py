@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the columns ``newest``, where null is least.
 
-    This is an aggregate, so every task reduces a hot key to one row before the shuffle.
+    Spark runs a filter on the first row of a window as a group limit on both sides of the shuffle, so every task
+    sends on one row of a hot key. ``max_by`` would too, but it copies the leading row anew for each rival, which
+    is ruinous when a row holds a large file.
     """
-    others = [name for name in df.columns if name not in keys]
-    winners = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*newest)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(*df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, newest))
+    return df.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") == 1).drop("recency")
 
 
 def monthly_spans(versions: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfscope.functions.file_names import base_name
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.uploads import OK, columns_of, inspect_files, parse_files, profiles_of, records_of
+from shelfscope.sources.uploads import OK, columns_of, inspect_files, parse_files, profiles_of, records_of, verdicts_of
 from shelfscope.workspace import Workspace
 
 __all__ = ["stage_uploads", "validate_uploads", "load_uploads", "describe_uploads", "infer_upload_schemas"]
@@ -36,10 +36,11 @@ def stage_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = Non
 
 def validate_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Check each upload's format and columns, and quarantine the files that cannot be fully analysed."""
-    files = inspect_files(read_table(spark, data_dir, "uploads"))
-    failed = files.where(F.col("status") != OK).select(*REJECTION_COLUMNS, "file_text")
+    is_invalid = F.col("status") != OK
+    verdicts = verdicts_of(inspect_files(read_table(spark, data_dir, "uploads")), with_text=is_invalid)
+    failed = verdicts.where(is_invalid).select(*REJECTION_COLUMNS, "file_text")
     replace_table(failed, Workspace.at(spark, base_dir).quarantine("invalid_uploads"))
-    return files.select("upload_id", "file_type", "missing_columns", "status")
+    return verdicts.select("upload_id", "file_type", "missing_columns", "status")
 
 
 def load_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:

@@ -26,6 +26,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def max_rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold in memory. Larger groups are spread over the cluster."""
     rows = int(spark.conf.get(MAX_ROWS_PER_TASK, "200000"))

@@ -27,7 +27,8 @@ def replace_files(
         foreign = [name for name in filesystem.list_names(spark, folder) if not name.startswith(partial)]
         if foreign:
             raise StorageError(f"Will not replace {folder}: it holds {foreign[0]}, which is not earlier output.")
-    df.write.options(**MARK_SUCCESS, **options).save(folder, file_format, "overwrite", partition_by)
+    writer = df.write.options(**MARK_SUCCESS, partitionOverwriteMode="static", **options)
+    writer.save(folder, file_format, "overwrite", partition_by)
 
 
 def replace_table(df: DataFrame, folder: str) -> DataFrame:

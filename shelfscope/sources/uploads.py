@@ -20,6 +20,7 @@ from shelfscope.functions.value_kinds import NO_VALUE, NUMERIC_TYPES, cell_kind,
 from shelfscope.operators.profile import pooled_range, type_class
 from shelfscope.sources.files import BYTES_PER_MB
 from shelfscope.sources.tables import is_small_input, spread
+from shelfscope.workspace import materialize
 
 # A file loads if it has the measures, and can be fully analysed if it also has the text column.
 MEASURE_COLUMNS = ("rating", "reviews_count")
@@ -74,6 +75,11 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
     )
 
 
+def verdicts_of(files: DataFrame, with_text: Column) -> DataFrame:
+    """The result of :func:`inspect_files`, materialized. Only the files that match ``with_text`` keep their text."""
+    return materialize(files.withColumn("file_text", F.when(with_text, F.col("file_text"))))
+
+
 def parse_files(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of every supported file, and one for each header, which has ``is_record`` false.
 

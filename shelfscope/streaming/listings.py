@@ -15,6 +15,7 @@ from shelfscope.plans.mining import itemset_text
 from shelfscope.plans.updates import VERSION_ORDER, quarantined_updates, undated_updates
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.tables import stream_table
+from shelfscope.streaming.copies import first_deliveries
 from shelfscope.streaming.runner import catch_up
 from shelfscope.workspace import Workspace, materialize
 
@@ -39,11 +40,6 @@ def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_measures(stream_table(spark, data_dir, "listing_updates"))
 
 
-def first_deliveries(updates: DataFrame, *columns: str) -> DataFrame:
-    """``update_id`` and ``columns``, once per update. A copy can come at any time, so all ids are remembered."""
-    return updates.select("update_id", *columns).dropDuplicates(["update_id"])
-
-
 def stream_current_listings(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Keep the latest known state of every app. An older update never overwrites a newer one."""
     workspace = Workspace.at(spark, base_dir)

@@ -20,7 +20,8 @@ from shelfscope.plans.clustering import center_columns
 from shelfscope.plans.inputs import POINT, RATING, REVIEWS, is_removed, read_listings
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import BatchTable, replace_table
-from shelfscope.streaming.listings import first_deliveries, stream_updates
+from shelfscope.streaming.copies import first_deliveries
+from shelfscope.streaming.listings import stream_updates
 from shelfscope.streaming.runner import catch_up
 from shelfscope.workspace import Workspace, materialize
 

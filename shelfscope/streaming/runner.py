@@ -8,8 +8,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.session import is_local
 from shelfscope.workspace import Workspace
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State that grows with the stream belongs on disk, and a batch should upload only what it changed.
 _DISK_BACKED_STATE = {
@@ -37,7 +39,7 @@ def catch_up(
         .foreachBatch(store_batch)
         .trigger(availableNow=True)
     )
-    with _STARTING, _defaults(stream.sparkSession, _DISK_BACKED_STATE):
+    with _STARTING, _applied(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -45,14 +47,27 @@ def catch_up(
         query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Disk-backed state unless the session's owner has chosen otherwise, in no more stores than are of use."""
+    settings = {key: value for key, value in _DISK_BACKED_STATE.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # State partitions are never coalesced, and each costs a store and a commit per batch.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of ``settings`` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for a moment. A stream that starts meanwhile keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,7 +9,7 @@ from shelfscope.operators.prepare import is_usable
 from shelfscope.plans.inputs import POINT
 from shelfscope.sources.sinks import BatchTable
 from shelfscope.sources.tables import stream_table
-from shelfscope.sources.uploads import inspect_files, parse_files, records_of
+from shelfscope.sources.uploads import inspect_files, parse_files, records_of, verdicts_of
 from shelfscope.streaming.runner import catch_up
 from shelfscope.workspace import Workspace
 
@@ -27,10 +27,11 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str, base_dir: str | Non
     rejected = BatchTable(spark, workspace.quarantine("rejected_uploads"), _REJECTED_SCHEMA)
 
     def store(files: DataFrame, batch_id: int) -> None:
-        loadable = files.where("is_loadable")
-        records.append(records_of(parse_files(loadable)), batch_id)
-        loaded.append(loadable, batch_id)
-        rejected.append(files.where(~F.col("is_loadable")), batch_id)
+        is_loadable = F.col("is_loadable")
+        records.append(records_of(parse_files(files.where(is_loadable))), batch_id)
+        verdicts = verdicts_of(files, with_text=~is_loadable)
+        loaded.append(verdicts.where(is_loadable), batch_id)
+        rejected.append(verdicts.where(~is_loadable), batch_id)
 
     catch_up(inspect_files(stream_table(spark, data_dir, "uploads")), workspace, "uploaded_records", store)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.errors import StorageError
 from shelfscope.filesystem import OwnFolders
+from shelfscope.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _SETUP:
         folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
         if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
+            if not is_local(spark):
                 raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
             folder = _local_scratch().name
         if not context.getCheckpointDir():

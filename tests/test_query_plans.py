@@ -9,6 +9,7 @@ from shelfscope.jobs import JOBS
 from shelfscope.operators.groups import attach_in_place
 from shelfscope.operators.in_task import apply_per_group
 from shelfscope.operators.ordered import SLICE, running_sums, slice_in_order
+from shelfscope.operators.versions import latest_per_key
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.uploads import parse_files
 from tests.helpers import frame, tuples
@@ -84,6 +85,12 @@ def test_a_hot_null_key_is_split_when_facts_are_too_large_to_broadcast(spark, li
     assert "skew=true" in plan_of(joined)
 
 
+def test_versions_of_a_hot_key_are_reduced_before_the_shuffle(spark, plan_of):
+    plan = plan_of(latest_per_key(spark.range(1000).withColumn("key", F.col("id") % 3), ["key"], ["id"]))
+
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_a_running_sum_never_brings_a_large_group_into_one_task(spark, limits):
     limits(rows=100)
     sliced = slice_in_order(spark.range(1000).withColumn("key", F.when(F.col("id") % 10 == 0, 1)), ["key"], "id")

@@ -92,6 +92,14 @@ def test_a_stop_neither_loses_nor_repeats_an_upload(spark, feed, odd_dir, tmp_pa
     assert rejected.count() == sum(status != "loaded" for _, status, _, _ in expected)
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, odd_dir):
+    before = spark.conf.getAll
+
+    JOBS["stream_ridge"](spark, odd_dir)
+
+    assert spark.conf.getAll == before
+
+
 def test_faded_patterns_go_and_late_risers_keep_their_early_counts(feed):
     def run(first_id, hints, month=1):
         rows = [update(first_id + index, month=month, pricing_hint=hint) for index, hint in enumerate(hints)]
