@@ -20,6 +20,12 @@ class Clusters(NamedTuple):
     farthest: np.ndarray
     reach: np.ndarray
 
+    def mean(self) -> np.ndarray:
+        """The mean of each cluster's rows, or its centre if it has none."""
+        mean = self.center + self.shift
+        # What cancellation leaves of a mean of zero would show in reports as -0.0.
+        return np.where(np.abs(mean) > 1e-13 * np.abs(self.center), mean, 0.0)
+
     def gain(self, scale: np.ndarray) -> np.ndarray:
         """How much each cluster's cost falls if its centre moves to the mean."""
         return self.size * ((self.shift / scale) ** 2).sum(axis=1)
@@ -41,7 +47,7 @@ def until_settled(k: int, scale: np.ndarray, tolerance: float) -> Rule:
             return sort_points(np.vstack([in_use, clusters.farthest[clusters.reach.argmax()]]))
         if len(in_use) < len(clusters.center):
             return in_use
-        moved = sort_points(clusters.center + clusters.shift)
+        moved = sort_points(clusters.mean())
         is_worthwhile = clusters.gain(scale).sum() > tolerance * clusters.cost.sum()
         return moved if is_worthwhile and not np.array_equal(moved, clusters.center) else None
 
@@ -56,7 +62,7 @@ def for_iterations(iterations: int, scale: np.ndarray) -> Rule:
         is_moving = clusters.gain(scale) > 1e-24 * clusters.cost
         if moves == iterations or not is_moving.any():
             return None
-        return clusters.center + clusters.shift * is_moving[:, None]
+        return np.where(is_moving[:, None], clusters.mean(), clusters.center)
 
     return advance
 

@@ -136,3 +136,12 @@ def test_a_centre_that_loses_all_rows_is_replaced():
     clusters = kmeans_steps.iterate(points, np.ones(5), start, scale, kmeans_steps.until_settled(3, scale, 1e-9))
 
     assert clusters.center.ravel().tolist() == [0.5, 10.5, 30.0]
+
+
+def test_a_centre_that_moves_to_the_origin_lands_exactly_on_it():
+    points, scale = np.array([[0.0], [50.0]]), np.ones(1)
+    rule = kmeans_steps.until_settled(2, scale, 1e-9)
+
+    clusters = kmeans_steps.iterate(np.vstack([points, [[51.0]]]), np.full(3, 3.0), points + 0.1, scale, rule)
+
+    assert clusters.center[0, 0] == 0.0

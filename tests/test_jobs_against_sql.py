@@ -1,5 +1,7 @@
 """Every job that SQL can state must return what DuckDB returns for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfscope.jobs import JOBS
@@ -85,9 +87,23 @@ WITH_LARGE_GROUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The outcomes of the selected comparisons. They spend their time planning, so several are run at once."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(JOBS[name](spark, folders[tables]), EXPECTED[name], folders[tables])
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job_matches_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), EXPECTED[name], data_dir)
+def test_job_matches_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_GROUPS)
