@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARK = "_SUCCESS"
 
@@ -42,10 +42,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of one of the files that ``DataFrame.inputFiles`` lists."""
-    file_system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(location).getLen()
+def input_sizes(df: DataFrame, most_files: int) -> list[int] | None:
+    """The length in bytes of each file that ``df`` reads, or None if there are more than ``most_files``."""
+    # Left in the JVM, as fetching the names of a million files one by one would take minutes.
+    uris, spark = df._jdf.inputFiles(), df.sparkSession
+    if len(uris) > most_files:
+        return None
+    located = (_resolve(spark, spark._jvm.java.net.URI(uri)) for uri in uris)
+    return [file_system.getFileStatus(location).getLen() for file_system, location in located]
 
 
 class OwnFolders:

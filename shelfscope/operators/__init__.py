@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame operators that work on any table.
 
 Column names and model settings are arguments. Most operators take ``by``, a list of key columns, and then
-treat every group as a data set of its own. A null key is a group like any other.
+treat every group as a data set of its own. A null key is a group like any other. Key columns must not
+share a name with a column that the operator adds, such as ``n``, ``weight`` or ``value``.
 """

@@ -18,6 +18,7 @@ import shelfscope
 cloudpickle.register_pickle_by_value(shelfscope)
 
 Group = Mapping[str, np.ndarray]
+Solve = Callable[[Group], Mapping[str, Sequence]]
 
 
 def map_batches(df: DataFrame, reduce: Callable[[pa.RecordBatch], Mapping[str, Iterable]], schema: str) -> DataFrame:
@@ -30,38 +31,37 @@ def map_batches(df: DataFrame, reduce: Callable[[pa.RecordBatch], Mapping[str, I
     return df.mapInArrow(reduce_partition, schema)
 
 
-def apply_per_group(
-    df: DataFrame,
-    by: Sequence[str],
-    columns: Sequence[str],
-    solve: Callable[[Group], Mapping[str, Sequence]],
-    schema: str,
-) -> DataFrame:
+def apply_per_group(df: DataFrame, by: Sequence[str], columns: Sequence[str], solve: Solve, schema: str) -> DataFrame:
     """Run ``solve`` on the ``columns`` of each group. Returns ``by`` and what it returns, as named by ``schema``.
 
     The caller must have bounded the size of the groups. Unlike with ``applyInPandas``, groups cross over to Python
     many to a batch, which matters when most of them have a handful of rows.
     """
+    return apply_per_part(df.repartition(*by) if by else df.repartition(1), by, columns, solve, schema)
+
+
+def apply_per_part(df: DataFrame, by: Sequence[str], columns: Sequence[str], solve: Solve, schema: str) -> DataFrame:
+    """Like :func:`apply_per_group` without its shuffle: each partition's part of a group is solved on its own."""
     keys = list(by)
     result_type = StructType([*df.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(result_type)
+    outputs = arrow_schema.names[len(keys) :]
 
     def solve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_groups(batches, keys):
             values = {name: table[name].to_numpy() for name in columns}
-            solved = {name: [] for name in arrow_schema.names[len(keys) :]}
+            solved = {name: [] for name in outputs}
             owners = []
             for start, end in itertools.pairwise([*starts, table.num_rows]):
                 result = solve({name: column[start:end] for name, column in values.items()})
-                for name, column in solved.items():
-                    column.extend(result[name])
-                owners += [start] * (len(column) - len(owners))
+                owners += [start] * len(result[outputs[0]])
+                for name in outputs:
+                    solved[name].extend(result[name])
             own_keys = {key: table[key].take(pa.array(owners, pa.int64())) for key in keys}
             yield from pa.table(own_keys | solved, schema=arrow_schema).to_batches()
 
     needed = df.select(*dict.fromkeys([*keys, *columns]))
-    together = needed.repartition(*keys).sortWithinPartitions(*keys) if keys else needed.repartition(1)
-    return together.mapInArrow(solve_partition, result_type)
+    return (needed.sortWithinPartitions(*keys) if keys else needed).mapInArrow(solve_partition, result_type)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[int]]]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import clamp, finite
 from shelfscope.operators.groups import attach_in_place, by_group_size
-from shelfscope.operators.in_task import Group, apply_per_group
-from shelfscope.operators.ordered import SLICE, running_sums, slice_in_order
+from shelfscope.operators.in_task import Group, apply_per_group, apply_per_part
+from shelfscope.operators.ordered import partition_in_order, running_sums, slice_in_order
 from shelfscope.operators.prepare import column, keep_usable
 from shelfscope.workspace import materialize
 
@@ -97,8 +97,9 @@ def _pool_in_tasks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _fit_many_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pool within task-sized slices, which leaves few blocks of noisy data, and then fit those blocks."""
-    local = materialize(_pool_in_tasks(slice_in_order(levels, by, "lo"), [*by, SLICE]))
+    """Pool within task-sized runs of levels, which leaves few blocks of noisy data, and then fit those blocks."""
+    runs = partition_in_order(levels, by, "lo")
+    local = materialize(apply_per_part(runs, by, _BLOCK, _pool_adjacent_violators, _POOLED_SCHEMA))
     blocks = local.groupBy(*by, *_POOL).agg(F.sum("n").alias("n"))
     whole_groups = blocks.withColumnsRenamed({"pool_lo": "lo", "pool_hi": "hi", "prediction": "mean"}).withColumns(
         {"scatter": F.lit(0.0), "after": F.lit(-math.inf), "floor": F.lit(-math.inf), "ceiling": F.lit(math.inf)}

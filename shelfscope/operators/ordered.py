@@ -15,14 +15,22 @@ from shelfscope.workspace import materialize
 SLICE = "slice_no"
 
 
+def partition_in_order(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Repartition ``df`` so that each task gets a task-sized run of consecutive ``order`` values.
+
+    ``df`` is read more than once. The values of ``order`` should be distinct within a group, or nearly so.
+    """
+    spark = df.sparkSession
+    partitions = max(math.ceil(df.count() / max_rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(partitions, *by, order)
+
+
 def slice_in_order(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Cut ``df`` into task-sized runs of consecutive ``order`` values, numbered in ascending ``slice_no``.
+    """The runs of :func:`partition_in_order`, numbered in ascending ``slice_no``.
 
-    The values of ``order`` should be distinct within a group, or nearly so. The result is materialized, which
-    fixes the cuts: all readers see the same slices, whichever executors are lost.
+    The result is materialized, which fixes the cuts: all readers see the same slices, whichever executors are lost.
     """
-    slices = max(1, math.ceil(df.count() / max_rows_per_task(df.sparkSession)))
-    return materialize(df.repartitionByRange(slices, *by, order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(partition_in_order(df, by, order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_sums(sliced: DataFrame, by: Sequence[str], order: str, terms: Mapping[str, Column]) -> DataFrame:

@@ -112,6 +112,7 @@ def cross_validate(
     The data is read once: every fit and every score follows from the moments of the folds.
     """
     per_fold = df.groupBy(F.pmod(column(unit), F.lit(folds)).alias("fold")).agg(moments(feature, label))
+    # From here on there is one row per fold, for which further shuffles would be all overhead.
     roles = (
         per_fold.where(F.col("moments.n") > 0)
         .coalesce(1)

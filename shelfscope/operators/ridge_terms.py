@@ -8,9 +8,10 @@ into the normal equations leaves a small dense system whose size does not depend
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import double_array
@@ -34,55 +35,70 @@ def fit_ridge_terms(
     """
     if penalty <= 0:
         raise ValueError("The penalty must be above 0, or the categories and the intercept have no single solution.")
-    spark = df.sparkSession
     cells = materialize(
         keep_usable(df, [feature, label])
         .groupBy(column(category).cast("string").alias("level"), column(text).alias("text"))
         .agg(moments(feature, label))
         .select("level", distinct_words(F.col("text")).alias("items"), F.col("moments.n").alias("weight"), "moments")
     )
-    # At most (mean words per text / min_support) rows, whatever the size of the input.
-    word_freqs = dict(frequent_words(cells.dropna(subset="items"), min_support).select("word", "freq").collect())
     overall = cells.agg(*_overall_figures()).first()
     if overall.n is None:
-        return empty_table(spark, _TERM_SCHEMA)
+        return empty_table(df.sparkSession, _TERM_SCHEMA)
+    # At most (mean words per text / min_support) rows, whatever the size of the input.
+    word_freqs = dict(frequent_words(cells.dropna(subset="items"), min_support).select("word", "freq").collect())
+
+    means, centred = _dense_vector(overall, word_freqs)
+    covariance = _outer_product_sum(cells, F.array(*centred), F.col("weight") / overall.n, len(means))
+    covariance[np.ix_([1, -1], [1, -1])] += [[overall.var_x, overall.cov], [overall.cov, overall.var_y]]
+    strength = penalty / math.sqrt(covariance[-1, -1]) if overall.label_varies else 0.0
+
+    levels = _levels(cells, centred, overall, strength)
+    explained = _outer_product_sum(levels, F.col("mean"), F.col("share") * F.col("kept"), len(means))
+    varies = np.array([overall.feature_varies, *(freq < overall.n for freq in word_freqs.values())])
+    weights = _solve(covariance - explained, strength * covariance.diagonal(), varies & overall.label_varies)
+
+    dense_terms = [
+        _term("intercept", F.lit(None), F.lit(float(weights[0] - weights @ means))),
+        _term("feature", F.lit(feature), F.lit(float(weights[1]))),
+        *(_term("word", F.lit(word), F.lit(float(weight))) for word, weight in zip(word_freqs, weights[2:])),
+    ]
+    dense = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.array(*dense_terms)))
+    return dense.union(_category_terms(levels, weights)).toDF("term").select("term.*")
+
 
-    # Dense vectors are laid out as (1, feature, words..., label), with all but the 1 centred.
+def _dense_vector(overall: Row, word_freqs: Mapping[str, int]) -> tuple[np.ndarray, list[Column]]:
+    """A cell as the vector (1, feature, words..., label), and the means that are taken off all but the 1."""
     means = np.array([0.0, overall.mean_x, *(freq / overall.n for freq in word_freqs.values()), overall.mean_y])
     has_word = [F.when(F.array_contains("items", word), 1.0).otherwise(0.0) for word in word_freqs]
     values = [F.lit(1.0), F.col("moments.mean_x"), *has_word, F.col("moments.mean_y")]
-    centred = [value - float(mean) for value, mean in zip(values, means)]
-    share = F.col("weight") / overall.n
+    return means, [value - float(mean) for value, mean in zip(values, means)]
 
-    covariance = _outer_product_sum(cells, F.array(*centred), share, len(means))
-    covariance[np.ix_([1, -1], [1, -1])] += [[overall.var_x, overall.cov], [overall.cov, overall.var_y]]
-    strength = penalty / math.sqrt(covariance[-1, -1]) if overall.label_varies else 0.0
 
-    is_free = F.col("level").isNotNull() & (F.sum("weight") < overall.n) & F.lit(overall.label_varies)
-    levels = cells.groupBy("level").agg(
+def _levels(cells: DataFrame, centred: Sequence[Column], overall: Row, strength: float) -> DataFrame:
+    """Per category: its ``share`` of the rows, its ``mean`` vector, and how much of its mean residual is ``kept``."""
+    share = F.col("weight") / overall.n
+    has_term = F.col("level").isNotNull() & (F.sum("weight") < overall.n) & F.lit(overall.label_varies)
+    return cells.groupBy("level").agg(
         F.sum(share).alias("share"),
         F.array(*(F.sum(share * value) / F.sum(share) for value in centred)).alias("mean"),
-        F.when(is_free, 1 / (1 + strength * (1 - F.sum(share)))).otherwise(0.0).alias("kept"),
+        F.when(has_term, 1 / (1 + strength * (1 - F.sum(share)))).otherwise(0.0).alias("kept"),
     )
-    system = covariance - _outer_product_sum(levels, F.col("mean"), F.col("share") * F.col("kept"), len(means))
 
-    varies = [overall.feature_varies, *(freq < overall.n for freq in word_freqs.values())]
-    penalised = 1 + np.flatnonzero(np.logical_and(varies, overall.label_varies))
-    system[penalised, penalised] += strength * covariance[penalised, penalised]
-    solved = np.append(0, penalised)
-    weights = np.append(np.zeros(len(means) - 1), -1.0)
-    weights[solved] = np.linalg.solve(system[np.ix_(solved, solved)], system[solved, -1])
 
-    dense_terms = [
-        _term("intercept", F.lit(None), F.lit(float(weights[0] - weights @ means))),
-        _term("feature", F.lit(feature), F.lit(float(weights[1]))),
-        *(_term("word", F.lit(word), F.lit(float(weight))) for word, weight in zip(word_freqs, weights[2:])),
-    ]
+def _solve(products: np.ndarray, penalties: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """Weights for the dense vector, ending in -1 for the label. A feature or word that is not free gets 0."""
+    free = 1 + np.flatnonzero(is_free)
+    unknowns = np.append(0, free)
+    system = products[np.ix_(unknowns, unknowns)] + np.diag(np.append(0, penalties[free]))
+    weights = np.append(np.zeros(len(products) - 1), -1.0)
+    weights[unknowns] = np.linalg.solve(system, products[unknowns, -1])
+    return weights
+
+
+def _category_terms(levels: DataFrame, weights: np.ndarray) -> DataFrame:
     products = F.zip_with("mean", double_array(weights), lambda value, weight: value * weight)
-    unexplained = F.aggregate(products, F.lit(0.0), lambda total, product: total - product)
-    category_term = _term("category", F.col("level"), F.col("kept") * unexplained)
-    dense = spark.range(1, numPartitions=1).select(F.explode(F.array(*dense_terms)))
-    return dense.union(levels.dropna(subset="level").select(category_term)).toDF("term").select("term.*")
+    mean_residual = F.aggregate(products, F.lit(0.0), lambda total, product: total - product)
+    return levels.dropna(subset="level").select(_term("category", F.col("level"), F.col("kept") * mean_residual))
 
 
 def _term(kind: str, name: Column, coefficient: Column) -> Column:

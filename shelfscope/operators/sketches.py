@@ -17,14 +17,16 @@ _HLL_PRECISION = 15
 
 # A frequent-items sketch with room for m words overcounts by at most this many times (occurrences / m).
 _OVERCOUNT_FACTOR = 3.5
-_FIRST_SKETCH_WORDS = 90_000
+_FIRST_SKETCH_WORDS = 49_000
 _MAX_SKETCH_WORDS = 1_000_000
 
+_MOST_PARTIAL_SKETCHES = 4096
+
 
 def distinct_summaries(df: DataFrame, by: Sequence[str], counted: Mapping[str, Column]) -> DataFrame:
     """Per group, exact ``total_rows`` and a HyperLogLog sketch of the non-null values of each of ``counted``."""
     sketches = [F.hll_sketch_agg(value, _HLL_PRECISION).alias(name) for name, value in counted.items()]
-    return df.groupBy(*by).agg(F.count("*").alias("total_rows"), *sketches)
+    return _in_few_tasks(df).groupBy(*by).agg(F.count("*").alias("total_rows"), *sketches)
 
 
 def distinct_estimates(summaries: DataFrame, by: Sequence[str], counted: Sequence[str]) -> DataFrame:
@@ -55,7 +57,8 @@ def quantile_estimates(
         for name, value in measures.items()
     ]
     return (
-        df.groupBy(*by)
+        _in_few_tasks(df)
+        .groupBy(*by)
         .agg(F.array(*summaries).alias("summaries"))
         .select(*by, F.inline("summaries"))
         .select(*by, "measure", "n", F.posexplode("estimates").alias("position", "estimate"))
@@ -71,11 +74,12 @@ def heavy_words(baskets: DataFrame, min_support: float, error: float) -> DataFra
     fixed size, and no word is shuffled. If baskets turn out too long for that size to guarantee the error, the
     pass is repeated with the size that does; beyond the largest sketch, words are counted exactly.
     """
+    words = _in_few_tasks(baskets).select(F.posexplode_outer("items").alias("position", "word"))
     room = _FIRST_SKETCH_WORDS
     while room <= _MAX_SKETCH_WORDS:
         most_reported = min(room, math.ceil(room * error / _OVERCOUNT_FACTOR / (min_support - error)))
         sketch = materialize(
-            baskets.select(F.posexplode_outer("items").alias("position", "word")).agg(
+            words.agg(
                 F.count_if(F.col("position") == 0).alias("baskets"),
                 F.count("*").alias("occurrences"),
                 F.call_function("approx_top_k", F.col("word"), F.lit(most_reported), F.lit(room)).alias("leaders"),
@@ -113,3 +117,8 @@ def sampled_itemsets(
         F.lit(total).cast("bigint").alias("baskets"),
         (F.col("freq") / F.col("baskets")).alias("support_estimate"),
     )
+
+
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """Every task sends its sketch to the one that merges them, so their number must not grow with the input."""
+    return df.coalesce(max(_MOST_PARTIAL_SKETCHES, df.sparkSession.sparkContext.defaultParallelism))

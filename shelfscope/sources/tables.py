@@ -20,7 +20,7 @@ STREAM_SCHEMAS = {
 }
 
 _SMALL_BYTES_PER_CORE = 16 * 1024**2
-_BATCH_BYTES_PER_CORE = 1024**3
+_BATCH_FILES_PER_CORE = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,17 +33,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if filesystem.exists(spark, path) and not filesystem.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    batch_files = spark.sparkContext.defaultParallelism * _BATCH_FILES_PER_CORE
+    return spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(path)
 
 
 def is_small_input(df: DataFrame) -> bool:
     """Whether ``df`` reads too few files and bytes for its scan to occupy all cores."""
-    spark = df.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, df.inputFiles()
-    if not 0 < len(files) < cores:
-        return False
-    return sum(filesystem.file_size(spark, uri) for uri in files) < cores * _SMALL_BYTES_PER_CORE
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    sizes = filesystem.input_sizes(df, most_files=cores - 1)
+    return bool(sizes) and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
 
 
 def spread(df: DataFrame) -> DataFrame:
