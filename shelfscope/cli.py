@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     spec = AnalysisSpec(**{name: getattr(args, name) for name in _SPEC_HELP})
-    report = analyze_files(spark, args.path, args.base, spec, args.schema, multi_line=not args.single_line)
+    report = analyze_files(spark, args.path, args.base, spec, args.schema, not args.single_line, args.time_cores)
     return report.orderBy("position").drop("report_time", "position")
 
 
@@ -78,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("path", help="a file, folder or pattern that ends in .csv, .json or .txt")
     analyze.add_argument("--schema", help="the columns in DDL, which saves the pass that infers them")
     analyze.add_argument("--single-line", action="store_true", help="no cell spans lines, so large files can be split")
+    analyze.add_argument(
+        "--time-cores", type=int, nargs="+", default=(), metavar="N", help="also time the fit on these core counts"
+    )
     defaults = {field.name: field.default for field in fields(AnalysisSpec)}
     for name, purpose in _SPEC_HELP.items():
         option, default = f"--{name.replace('_', '-')}", defaults[name]

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.formatting import top_pattern_message
-from shelfscope.functions.numbers import to_number
 from shelfscope.operators.baskets import to_baskets, top_pattern
 from shelfscope.operators.concurrency import concurrently
 from shelfscope.operators.groups import side_by_side
 from shelfscope.operators.isotonic import fit_isotonic, training_rmse
 from shelfscope.operators.kmeans import CLUSTERS, SEED, fit_kmeans
-from shelfscope.operators.prepare import column, require_columns
+from shelfscope.operators.prepare import column, number_in, require_columns
 from shelfscope.operators.profile import FALLBACK_RANGE, positive_range
 from shelfscope.operators.ridge import PENALTY, moments, with_line
 
@@ -50,8 +49,8 @@ def analysis_rows(df: DataFrame, spec: AnalysisSpec, by: Sequence[str] = ()) ->
     require_columns(df, [*by, *spec.columns])
     return df.select(
         *by,
-        to_number(column(spec.measure)).alias("y"),
-        to_number(column(spec.feature)).alias("x"),
+        number_in(df, spec.measure).alias("y"),
+        number_in(df, spec.feature).alias("x"),
         column(spec.text).cast("string").alias("text"),
     )
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from shelfscope.errors import MissingColumnError
 from shelfscope.functions.numbers import is_finite, to_number
@@ -26,10 +27,17 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnError(f"Missing column(s): {', '.join(missing)}. The table has: {', '.join(df.columns)}.")
 
 
+def number_in(df: DataFrame, name: str) -> Column:
+    """The column ``name`` as a double. Dates, lists and the like, which a reader may have inferred, give null."""
+    value = column(name)
+    has_cast = isinstance(df.select(value).schema[0].dataType, (NumericType, StringType, BooleanType))
+    return to_number(value if has_cast else value.cast("string"))
+
+
 def coerce_numeric(df: DataFrame, copies: Mapping[str, str]) -> DataFrame:
     """Append a double copy of each key of ``copies``, named by its value. What is no number becomes null."""
     require_columns(df, copies)
-    return df.withColumns({copy: to_number(column(source)) for source, copy in copies.items()})
+    return df.withColumns({copy: number_in(df, source) for source, copy in copies.items()})
 
 
 def drop_copies(df: DataFrame, message_id: str, columns: Sequence[str]) -> DataFrame:

@@ -74,6 +74,8 @@ def heavy_words(baskets: DataFrame, min_support: float, error: float) -> DataFra
     fixed size, and no word is shuffled. If baskets turn out too long for that size to guarantee the error, the
     pass is repeated with the size that does; beyond the largest sketch, words are counted exactly.
     """
+    if not 0 < error < min_support:
+        raise ValueError(f"The error must lie between 0 and min_support, not at {error}.")
     words = _in_few_tasks(baskets).select(F.posexplode_outer("items").alias("position", "word"))
     room = _FIRST_SKETCH_WORDS
     while room <= _MAX_SKETCH_WORDS:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +53,15 @@ def analyze_files(
     spec: AnalysisSpec = LISTINGS,
     schema: str | None = None,
     multi_line: bool = True,
+    core_counts: Sequence[int] = (),
 ) -> DataFrame:
     """Analyse CSV, JSON Lines or tab-separated files, and store the report and the result document.
 
-    The performance section comes from timing the fit on these files. For ``schema`` and ``multi_line``, see
-    ``read_files``.
+    For ``schema`` and ``multi_line``, see ``read_files``. The performance section comes from timing the fit at each
+    of ``core_counts``. There are none by default, as a large input takes very long on few cores.
     """
     loaded = read_files(spark, path, schema, multi_line=multi_line)
-    return _report_on(loaded, path, Workspace.at(spark, base_dir), spec, timings=None)
+    return _report_on(loaded, path, Workspace.at(spark, base_dir), spec, core_counts=core_counts)
 
 
 def publish_result_document(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -129,19 +131,26 @@ def _line_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_timings(spark, data_dir, ["workload"]).where(F.col("workload") == LINE_WORKLOAD)
 
 
-def _analyze_with_timings(rows: DataFrame, spec: AnalysisSpec, timings: DataFrame) -> DataFrame:
+def _analyze_with_timings(rows: DataFrame, spec: AnalysisSpec, timings: DataFrame | None) -> DataFrame:
+    if timings is None:
+        return analyze(rows, spec)
     return attach(*concurrently(rows.sparkSession, lambda: analyze(rows, spec), lambda: performance_list(timings)))
 
 
 def _report_on(
-    loaded: DataFrame, path: str, workspace: Workspace, spec: AnalysisSpec, timings: DataFrame | None
+    loaded: DataFrame,
+    path: str,
+    workspace: Workspace,
+    spec: AnalysisSpec,
+    timings: DataFrame | None = None,
+    core_counts: Sequence[int] = (),
 ) -> DataFrame:
-    """Analyse the table ``loaded`` from ``path``. Without logged ``timings``, the fit is timed now."""
+    """Analyse what was ``loaded`` from ``path``, with logged ``timings`` or new ones at ``core_counts``."""
     facts = {**_layout(loaded), "file_type": F.lit(file_type_of(path))}
     # The text is parsed once, not once per model.
     with temporary_table(spread(analysis_rows(loaded, spec))) as rows:
-        if timings is None:
-            timings = time_refits(to_training_set(rows, ["x"], "y"), penalty=spec.penalty)
+        if core_counts:
+            timings = time_refits(to_training_set(rows, ["x"], "y"), core_counts, penalty=spec.penalty)
         results = attach(_analyze_with_timings(rows, spec, timings), dataset_size(loaded.sparkSession, path))
         document = publish(result_documents(results.withColumns(facts), spec, time.ctime()), workspace)
     return replace_table(report_rows(document, spec), workspace.output(REPORT_TABLE))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope import filesystem
-from shelfscope.operators.groups import fits_broadcast, join_on
+from shelfscope.operators.groups import empty_table, fits_broadcast, join_on
 from shelfscope.operators.versions import latest_per_key
-from shelfscope.sources.sinks import MARK_SUCCESS, empty_table
+from shelfscope.sources.sinks import MARK_SUCCESS
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(snapshot|delta)")
 _COMMIT_NO = "commit_no"

@@ -92,8 +92,9 @@ def test_own_files_are_analysed_under_their_own_column_names(spark, tmp_path):
     lines = ["unit.price\tweight `kg`\tname", *(f"{n}\t{n}\tsteel bolt {n}" for n in range(1, 6)), "n/a\t\t"]
     (tmp_path / "parts.TXT").write_text("\r\n".join(lines))
     columns = ["--measure", "unit.price", "--feature", "weight `kg`", "--text", "NAME", "--measure-label", "Price"]
+    settings = ["--clusters", "2", "--time-cores", "1", "2", "4", "8"]
 
-    assert cli.main(["analyze", f"{tmp_path}/parts.TXT", "--base", str(tmp_path), "--clusters", "2", *columns]) == 0
+    assert cli.main(["analyze", f"{tmp_path}/parts.TXT", "--base", str(tmp_path), *columns, *settings]) == 0
 
     [document] = stored_documents(tmp_path / "output/result.json")
     models = document["machine_learning"]
@@ -113,6 +114,21 @@ def test_own_files_are_analysed_under_their_own_column_names(spark, tmp_path):
     assert document["performance"][0]["speedup"] == "1.00x"
 
 
+def test_files_without_a_usable_row_still_get_a_summary_and_a_pattern(spark, tmp_path):
+    (tmp_path / "apps.json").write_text('{"rating": {"stars": 4}, "reviews_count": [1], "developer": 7}\n')
+
+    report = analyses.analyze_files(spark, f"{tmp_path}/apps.json").orderBy("position").select("metric", "value")
+
+    assert tuples(report)[1:] == [
+        ("Data Types", "Numeric & Text"),
+        ("Min Rating", "0.0"),
+        ("Max Rating", "5.0"),
+        ("Total Rows", "1"),
+        ("Total Columns", "5"),
+        ("fpgrowth", "Top Pattern: 7 (Freq: 1)"),
+    ]
+
+
 def test_unsupported_suffixes_and_missing_columns_fail_clearly_before_anything_is_written(spark, odd_dir, tmp_path):
     (tmp_path / "data.csv").write_text("rating,title\n4,a\n")
 
