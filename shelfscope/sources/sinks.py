@@ -64,9 +64,14 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(self._partition(batch_id))
 
     def read(self) -> DataFrame:
+        return self.read_with_batch_ids().drop("batch")
+
+    def read_with_batch_ids(self) -> DataFrame:
+        """All rows with their ``batch``. A filter on that column leaves the files of other batches unread."""
+        schema = f"{self._schema}, batch bigint"
         if not filesystem.exists(self._spark, self._folder):
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder).drop("batch")
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._folder)
 
     def _partition(self, batch_id: int) -> str:
         return f"{self._folder}/batch={batch_id}"

@@ -33,10 +33,10 @@ def stream_scaling_metrics(spark: SparkSession, data_dir: str, base_dir: str | N
 
     def store(timings: DataFrame, batch_id: int) -> None:
         runs = materialize(log.append(timings, batch_id).select("run_id").distinct())
-        # The range reaches the scan, which skips the stored files that hold none of these runs.
-        in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
-        touched = join_on(log.read().where(in_range), broadcast_if_small(runs), ["run_id"], "semi")
-        metrics.upsert(step_metrics(touched.distinct(), ["run_id"], ["step_no"]))
+        touched = join_on(log.read_with_batch_ids(), broadcast_if_small(runs), ["run_id"], "semi")
+        # A run lies in a few batches. Finding them reads only the ids, and the rest of the log is then skipped.
+        in_batches = F.col("batch").isin(touched.agg(F.collect_set("batch")).first()[0])
+        metrics.upsert(step_metrics(touched.where(in_batches).drop("batch").distinct(), ["run_id"], ["step_no"]))
 
     catch_up(stream_table(spark, data_dir, "fit_timings"), workspace, "scaling_metrics", store)
     return metrics.read()
