@@ -51,7 +51,7 @@ def fit_isotonic(df: DataFrame, feature: str, label: str, by: Sequence[str] = ()
         )
     )
     fitted = by_group_size(
-        keep_usable(levels, ["lo", "mean"]).withColumn("hi", F.col("lo")),
+        keep_usable(levels, ["lo"]).where(F.col("n") > 0).withColumn("hi", F.col("lo")),
         by,
         small=lambda blocks: _pool_in_tasks(blocks, by),
         large=lambda blocks: _fit_many_levels(blocks, by),

@@ -105,6 +105,12 @@ def test_a_small_curve_its_error_and_its_predictions(spark):
     assert [row.prediction for row in predict_curve(asked, knots_of(curve), "x").collect()] == [1, 2, 4, 5, None, None]
 
 
+def test_rows_whose_sum_overflows_are_not_silently_dropped(spark):
+    curve = fit_isotonic(frame(spark, XY, [(1, 1.0), (2, 1e308), (2, 1.5e308), (3, None)]), "x", "y")
+
+    assert sorted(tuples(curve.select("boundary", "n"))) == [(1, 1), (2, 2)]
+
+
 def test_predictions_equal_mllibs(spark):
     df = frame(spark, XY, [(round(x, 1), x + noise) for x, noise in RANDOM.normal(size=(400, 2)).tolist()])
     asked = frame(spark, "x double", zip(np.linspace(-5, 5, 301).tolist()))
