@@ -48,7 +48,7 @@ def apply_per_part(df: DataFrame, by: Sequence[str], columns: Sequence[str], sol
     outputs = arrow_schema.names[len(keys) :]
 
     def solve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_groups(batches, keys):
+        for table, starts in whole_groups(batches, keys):
             values = {name: table[name].to_numpy() for name in columns}
             solved = {name: [] for name in outputs}
             owners = []
@@ -64,7 +64,7 @@ def apply_per_part(df: DataFrame, by: Sequence[str], columns: Sequence[str], sol
     return (needed.sortWithinPartitions(*keys) if keys else needed).mapInArrow(solve_partition, result_type)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[int]]]:
     """Recut batches that are sorted by ``keys`` so that none ends inside a group, and say where its groups start."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
