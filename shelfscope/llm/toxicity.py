@@ -10,7 +10,6 @@ from __future__ import annotations
 import itertools
 import math
 import string
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,13 +24,15 @@ from shelfscope.llm.documents import labelled_sample
 from shelfscope.llm.tasks import Columns, map_groups, over_texts, text_chunks
 from shelfscope.workspace import temporary_table
 
-# A feature's hash and the number of its text share 64 bits, so that one sort counts the features of all texts.
+# A feature's hash and the number of its text share 64 bits, so that one sort lists the features of all texts.
 _ROW_BITS = np.uint64(20)
 _ROW_MASK = np.uint64(2**20 - 1)
 _BIAS = -1
 _FILTER_MASK = 2**20 - 1
 _IS_WORD_BYTE = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 
+Patterns = tuple[tuple[int, ...], ...]
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -43,12 +44,12 @@ class FtrlSettings:
     them, and the model keeps at most the ``max_weights`` largest weights, which bounds the broadcast.
     """
 
-    patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
-    alpha: float = 1.0
+    patterns: Patterns = ((0,), (0, 1), (0, 2))
+    alpha: float = 10.0
     beta: float = 1.0
-    l1: float = 0.1
+    l1: float = 0.5
     l2: float = 0.0
-    epochs: int = 20
+    epochs: int = 10
     rows_per_label: int = 10_000
     shard_bytes: int = 12 * 1024**2
     max_weights: int = 200_000
@@ -58,18 +59,17 @@ class FtrlSettings:
 class ToxicityModel:
     """The ascending hashes of the features whose weight is not zero, and those weights."""
 
-    patterns: tuple[tuple[int, ...], ...]
+    patterns: Patterns
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
 
 class _Examples(NamedTuple):
-    """A sparse matrix by rows. ``columns`` index into ``features``."""
+    """For each text, a row of the ragged array ``columns``: the places in ``features`` of those that it has."""
 
     features: np.ndarray
     columns: np.ndarray
-    values: np.ndarray
     offsets: np.ndarray
 
 
@@ -106,17 +106,17 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str
 
 
 def _margins(
-    texts: pa.Array, patterns: Sequence[Sequence[int]], may_have_weight: np.ndarray, known: np.ndarray, weights: np.ndarray
+    texts: pa.Array, patterns: Patterns, may_have_weight: np.ndarray, known: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    occurrences, lengths = _occurrences(texts, patterns)
+    occurrences = _occurrences(texts, patterns)
     likely = occurrences[may_have_weight[(occurrences >> _ROW_BITS).astype(np.int64) & _FILTER_MASK]]
-    features, rows, values = _cells(likely, lengths)
+    features, rows = _distinct(likely)
     places = np.searchsorted(known, features).clip(max=len(known) - 1)
-    return np.bincount(rows, values * weights[places] * (known[places] == features), len(texts))
+    return np.bincount(rows, weights[places] * (known[places] == features), len(texts))
 
 
-def _occurrences(texts: pa.Array, patterns: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a feature, as its hash above the number of its text, and each text's length in words."""
+def _occurrences(texts: pa.Array, patterns: Patterns) -> np.ndarray:
+    """Every occurrence of a feature, as its hash above the number of its text."""
     words, offsets = word_hashes(pc.utf8_lower(texts), _IS_WORD_BYTE)
     rows = row_numbers(offsets, np.uint64)
     found = []
@@ -124,35 +124,26 @@ def _occurrences(texts: pa.Array, patterns: Sequence[Sequence[int]]) -> tuple[np
         reach = min(max(pattern), len(rows))
         starts = np.flatnonzero(rows[: len(rows) - reach] == rows[reach:])
         found.append(gram_hashes(words, starts, pattern) & ~_ROW_MASK | rows[starts])
-    return np.concatenate(found), np.diff(offsets)
+    return np.concatenate(found)
 
 
-def _cells(occurrences: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature, text and value of each distinct occurrence, by feature. Sorts ``occurrences`` in place."""
+def _distinct(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature, in ascending order, once for each text that has it. Sorts ``occurrences`` in place."""
     occurrences.sort()
-    starts, counts = runs(occurrences)
-    rows = (occurrences[starts] & _ROW_MASK).astype(np.int32)
-    return (occurrences[starts] >> _ROW_BITS).view(np.int64), rows, _value(counts, lengths[rows])
-
-
-def _value(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The root of a feature's density, so that a stray word in a long text weighs less than one in a short post."""
-    return np.sqrt(np.minimum(counts, 2) * 400 / (lengths + 100), dtype=np.float32)
+    distinct = occurrences[runs(occurrences)[0]]
+    return (distinct >> _ROW_BITS).view(np.int64), (distinct & _ROW_MASK).astype(np.int32)
 
 
-def _examples(texts: pa.Array, patterns: Sequence[Sequence[int]]) -> _Examples:
+def _examples(texts: pa.Array, patterns: Patterns) -> _Examples:
     """The features of each text, less those that occur only once in all of them and so could teach nothing."""
-    found = [(rows.start, *_occurrences(chunk, patterns)) for rows, chunk in text_chunks(texts)]
-    lengths = np.concatenate([lengths for _, _, lengths in found])
-    occurrences = np.concatenate([np.add(part, np.uint64(first), out=part) for first, part, _ in found])
-    found.clear()
+    occurrences = np.concatenate([_occurrences(chunk, patterns) + rows.start for rows, chunk in text_chunks(texts)])
     occurrences.sort()
     recurs = (occurrences[1:] ^ occurrences[:-1]) <= _ROW_MASK
     occurrences = occurrences[(np.append(recurs, False) | np.insert(recurs, 0, False))[: len(occurrences)]]
-    features, rows, values = _cells(occurrences, lengths)
+    features, rows = _distinct(occurrences)
     starts, counts = runs(features)
-    columns, by_row = row_numbers(offsets_of(counts)), np.argsort(rows, kind="stable")
-    return _Examples(features[starts], columns[by_row], values[by_row], offsets_of(np.bincount(rows, minlength=len(texts))))
+    columns = row_numbers(offsets_of(counts))[np.argsort(rows, kind="stable")]
+    return _Examples(features[starts], columns, offsets_of(np.bincount(rows, minlength=len(texts))))
 
 
 def _train_shard(shard: pa.Table, settings: FtrlSettings) -> Columns:
@@ -165,10 +156,10 @@ def _train_shard(shard: pa.Table, settings: FtrlSettings) -> Columns:
         # Gradients pile up over the epochs, so the penalty that they must overcome has to grow with them.
         l1 = settings.l1 * (epoch + 1)
         for row in order.permutation(len(labels)):
-            columns, values = examples.columns[spans[row]], examples.values[spans[row]]
+            columns = examples.columns[spans[row]]
             weights, intercept = learner.weights(columns, l1), bias.weights(everything, 0.0)
-            error = _sigmoid(intercept + weights @ values) - labels[row]
-            learner.update(columns, weights, error * values)
+            error = _sigmoid(intercept + weights.sum()) - labels[row]
+            learner.update(columns, weights, error)
             bias.update(everything, intercept, error)
     weights = learner.weights(everything, settings.l1 * settings.epochs)
     return {
