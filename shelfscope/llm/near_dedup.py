@@ -1,9 +1,12 @@
 """Groups of near copies, found by banding SetSketch registers and confirmed on the full sets of shingles.
 
-Each distinct text is a node, and nodes that agree in a band share a bucket. A bucket's pairs are never listed.
-First each member is compared with the bucket's least node, its pivot, which settles a family of any size in linear
-work. What may remain are links between members that are not yet connected. Those members are cut into blocks, and
-each pair of blocks is searched by a task of its own, so no link is lost and no task holds more than two blocks.
+Each distinct text is a node, and nodes that agree in a band share a bucket. A bucket's pairs are never listed. Its
+least node is its pivot, and all buckets of one pivot form a circle, so that a family which agrees in most bands is
+handled a few times and not once per band.
+
+First each member of a circle is compared with the pivot, which settles a family of any size in linear work. What
+may remain are links between members that are not yet connected. Those members are cut into blocks, and each pair
+of blocks is searched on its own, so no link is lost and no task holds more than two blocks at a time.
 
 Both searches look at sketches first. Only a node with a plausible partner has its text sent after it.
 """
@@ -15,14 +18,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.documents import IDENTITY, identity, keep_documents, whole_text
-from shelfscope.llm.shingles import ANY_BAND, SKETCH_TYPE, Similarity, Tile, sketch_texts
+from shelfscope.llm.shingles import ALL_BANDS, SKETCH_TYPE, Similarity, Tile, sketch_texts
 from shelfscope.llm.tasks import map_groups, over_texts
 from shelfscope.workspace import materialize, temporary_table
 
 BLOCK_SHINGLES = 100_000
 
-_TILE = ("bucket", "left_block", "right_block")
-_BAND_MASK = 0xFF
+_TILE = ("pivot", "left_block", "right_block")
+_BAND_MASK = 0x3F
 # What a member weighs in a block besides its shingles, which bounds the members of a block of short texts.
 _MEMBER_SHINGLES = 100
 
@@ -40,7 +43,7 @@ def find_near_copies(
     sketch = over_texts("text", lambda texts: sketch_texts(texts, similarity), SKETCH_TYPE)
     sketched = docs.select(*identity(), _digest(), sketch.alias("set")).select(*IDENTITY, "digest", "set.*")
     with temporary_table(sketched) as rows, temporary_table(_distinct_texts(rows)) as nodes:
-        members = materialize(_shared_buckets(nodes, similarity))
+        members = materialize(_circles(nodes, similarity))
         with temporary_table(_with_texts(nodes, members, docs)) as candidates:
             pivot_tiles = _pivot_tiles(members, block_shingles)
             roots = connected_components(_search(pivot_tiles, candidates, similarity))
@@ -66,8 +69,8 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return named.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``pivot``, ``node`` and its ``weight``, for each node in a bucket with a lesser one."""
+def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``pivot`` with each other ``node`` of its buckets, that node's ``weight``, and a bit for their ``bands``."""
     band, width = F.col("band"), 2 * similarity.band_registers
     values = F.xxhash64(F.col("sketch").substr(band * width + 1, F.lit(width)))
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))).select(
@@ -78,7 +81,9 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ends = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     pivots = ends.where(F.col("size") > 1).select("bucket", "pivot")
     # Joining the stored pivots, and not their aggregate, lets adaptive execution split a hot bucket.
-    return banded.join(materialize(pivots), "bucket").where(F.col("node") != F.col("pivot"))
+    members = banded.join(materialize(pivots), "bucket").where(F.col("node") != F.col("pivot"))
+    bands = F.bit_or(F.expr(f"shiftleft(1L, int(bucket & {_BAND_MASK}))"))
+    return members.groupBy("pivot", "node", "weight").agg(bands.alias("bands"))
 
 
 def _with_texts(nodes: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -93,27 +98,26 @@ def _blocks(weight: Column, block_shingles: int) -> Column:
 
 
 def _pivot_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles of a pivot and one block of the nodes that share any bucket with it."""
-    pairs = materialize(members.select(F.col("pivot").alias("bucket"), "node", "weight").distinct())
-    stars = materialize(pairs.groupBy("bucket").agg(_blocks(F.sum("weight"), block_shingles).alias("blocks")))
-    partners = pairs.join(stars, "bucket").select("bucket", "node", F.pmod(F.hash("node"), "blocks").alias("right_block"))
-    pivots = stars.select("bucket", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    node = F.col("node")
-    is_pivot = node == F.col("bucket")
+    """Tiles of a pivot and one block of its circle."""
+    node, blocks = F.col("node"), F.col("blocks")
+    circles = materialize(members.groupBy("pivot").agg(_blocks(F.sum("weight"), block_shingles).alias("blocks")))
+    partners = members.join(circles, "pivot").select("pivot", node, F.pmod(F.hash(node), blocks).alias("right_block"))
+    pivots = circles.select("pivot", "pivot", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    is_pivot = node == F.col("pivot")
     return partners.union(pivots).withColumns(
-        {"left_block": F.lit(0), "band": F.lit(ANY_BAND), "root": node, "is_left": is_pivot, "is_right": ~is_pivot}
+        {"left_block": F.lit(0), "bands": F.lit(ALL_BANDS), "root": node, "is_left": is_pivot, "is_right": ~is_pivot}
     )
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles that bring together any two members of a bucket, but for its pivot, that are not yet connected.
+    """Tiles that bring together any two members of a circle, but for its pivot, that are not yet connected.
 
-    The bucket's heaviest component need not meet itself. The others are therefore kept to the first few blocks, and
+    The circle's heaviest component need not meet itself. The others are therefore kept to the first few blocks, and
     only those are paired with every block: a huge family with a few strangers costs linear work.
     """
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    parts = rooted.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
-    plans = parts.groupBy("bucket").agg(
+    parts = rooted.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
+    plans = parts.groupBy("pivot").agg(
         F.max_by("root", "weight").alias("heaviest"),
         _blocks(F.max("weight"), block_shingles).alias("family_blocks"),
         _blocks(F.sum("weight") - F.max("weight"), block_shingles).alias("other_blocks"),
@@ -121,16 +125,16 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_shingles: int)
     block, partner, other_blocks = F.col("block"), F.col("partner"), F.col("other_blocks")
     own_blocks = F.when(F.col("root") == F.col("heaviest"), F.col("family_blocks")).otherwise(other_blocks)
     partner_blocks = F.when(block < other_blocks, F.greatest("family_blocks", other_blocks)).otherwise(other_blocks)
-    placed = rooted.join(materialize(plans.where(other_blocks > 0)), "bucket").withColumn(
+    placed = rooted.join(materialize(plans.where(other_blocks > 0)), "pivot").withColumn(
         "block", F.pmod(F.hash("node"), own_blocks)
     )
     return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partner_blocks - 1))).select(
-        "bucket",
+        "pivot",
         "node",
         "root",
+        "bands",
         F.least(block, partner).alias("left_block"),
         F.greatest(block, partner).alias("right_block"),
-        F.col("bucket").bitwiseAND(_BAND_MASK).cast("int").alias("band"),
         (block <= partner).alias("is_left"),
         (block >= partner).alias("is_right"),
     )

@@ -16,7 +16,7 @@ from shelfscope.llm.set_sketch import REGISTER, JointLikelihood, sketch_sets
 from shelfscope.llm.tasks import Columns
 
 SKETCH_TYPE = "struct<n_shingles long, sketch binary>"
-ANY_BAND = -1
+ALL_BANDS = -1
 
 _IS_WORD_BYTE = ~byte_set(b" \t\n\v\f\r")
 _PAIRS_AT_ONCE = 16_384
@@ -39,8 +39,10 @@ class Similarity:
     deviations: float = 5.0
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.band_registers) < 1 or not 0 < self.percent <= 100 or not 0 < self.bands <= 256:
-            raise ValueError(f"Sizes must be positive, percent at most 100 and bands at most 256: {self}")
+        if min(self.shingle_words, self.percent, self.bands, self.band_registers) < 1:
+            raise ValueError(f"All sizes must be positive: {self}")
+        if self.percent > 100 or self.bands > 64:
+            raise ValueError(f"percent must be at most 100, and bands at most 64: {self}")
 
     @property
     def registers(self) -> int:
@@ -76,13 +78,13 @@ def sketch_texts(texts: pa.Array, similarity: Similarity) -> pa.Array:
 class Tile:
     """A bounded set of texts, in which those marked ``is_left`` are to be compared with those marked ``is_right``.
 
-    Texts with the same ``root`` are already connected and need no comparing. A tile of one ``band`` leaves out the
-    pairs that agree in an earlier band, as they meet in a tile of that band too.
+    Texts with the same ``root`` are already connected and need no comparing. ``bands`` has a bit for each band that
+    brought a text here. A pair may meet in several tiles, and is left to that of the first band in which it agrees.
     """
 
     def __init__(self, members: pa.Table, similarity: Similarity) -> None:
         self._members, self._similarity = members, similarity
-        self._band = members["band"][0].as_py()
+        self._bands = members["bands"].to_numpy()
         self._roots, self._sizes = members["root"].to_numpy().copy(), members["n_shingles"].to_numpy()
         self._sketches = to_ragged(members["sketch"].combine_chunks())[0].view(REGISTER).reshape(len(members), -1)
 
@@ -115,20 +117,21 @@ class Tile:
         similarity, sizes, sketches = self._similarity, self._sizes, self._sketches
         is_left, is_right = (self._members[side].to_numpy() for side in ("is_left", "is_right"))
         all_left, all_right = np.flatnonzero(is_left), np.flatnonzero(is_right)
-        # By Hoeffding's bound, true links have fewer equal registers less often than the likelihood test rejects one.
-        least_equal = similarity.registers * similarity.percent / 100 - similarity.deviations * math.sqrt(similarity.registers / 3)
+        # A looser and far cheaper form of the likelihood test: the count of equal registers varies by less than this.
+        spread = math.sqrt(similarity.registers / 3)
+        least_equal = similarity.registers * similarity.percent / 100 - similarity.deviations * spread
         step = max(1, _PAIRS_AT_ONCE // max(1, len(all_right)))
         for start in range(0, len(all_left), step):
             left, right = all_left[start : start + step, None], all_right
+            smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
             is_open = (self._roots[left] != self._roots[right]) & ((left < right) | ~is_right[left])
-            is_open &= 100 * np.minimum(sizes[left], sizes[right]) >= similarity.percent * np.maximum(sizes[left], sizes[right])
+            is_open &= (self._bands[left] & self._bands[right] != 0) & (100 * smaller >= similarity.percent * larger)
             rows, columns = np.nonzero(is_open)
             left, right = left[rows, 0], right[columns]
             equal = sketches[left] == sketches[right]
             near = np.flatnonzero(equal.sum(axis=1, dtype=np.uint16) >= least_equal)
-            if self._band != ANY_BAND:
-                by_band = equal[near].reshape(len(near), similarity.bands, similarity.band_registers)
-                near = near[~by_band[:, : self._band].all(axis=2).any(axis=1)]
+            by_band = equal[near].reshape(len(near), similarity.bands, similarity.band_registers).all(axis=2)
+            near = near[self._bands[left[near]] >> by_band.argmax(axis=1) & 1 == 1]
             if len(near):
                 left, right = left[near], right[near]
                 joint = JointLikelihood(sketches[left], sketches[right], sizes[left], sizes[right])
