@@ -74,10 +74,10 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(df, sql, data_dir):
+def assert_matches_sql(df, sql, data_dir, tables=tuple(SCHEMAS)):
     """Compare a result with DuckDB's in column names, column types and rows."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
