@@ -6,10 +6,12 @@ wherever the pre-tokenizer is certain to cut, and the ids of its fragments put e
 
 from __future__ import annotations
 
+import array
 import itertools
 import json
 import os
 import string
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 * 1024**2
 
 _CACHE_BYTES = 48 * 1024**2
-_BYTES_PER_CALL = 32 * 1024
+_BYTES_PER_CALL = 4096
 
 # The normalizers and pre-tokenizers for which the cuts of `_fragment_starts` are known to change no id.
 _CUTTABLE = (
@@ -55,11 +57,18 @@ _CUTTABLE = (
 
 _MARKS = ".,;:!?)\"#$%&*"
 _VISIBLE = string.ascii_letters + string.digits + string.punctuation
-_IS_LETTER = byte_set(string.ascii_letters.encode())
-_IS_MARK = byte_set(_MARKS.encode())
-_IS_VISIBLE = byte_set(_VISIBLE.encode())
 # In UTF-8, white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-_STARTS_VISIBLE = byte_set(_VISIBLE.encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+_VISIBLE_LEADS = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# The pairs of bytes at which a text is cut: before the first pair, and in the middle of the others.
+_CUTS = (
+    (b" ", _VISIBLE.encode() + _VISIBLE_LEADS),
+    (_VISIBLE.encode(), b"\n"),
+    (string.ascii_letters.encode(), _MARKS.encode()),
+)
+# For each byte, a bit for each pair that it can be the first, or the second, of.
+_AS_FIRST, _AS_SECOND = (
+    sum(byte_set(pair[side]) << bit for bit, pair in enumerate(_CUTS)).astype(np.uint8).tobytes() for side in (0, 1)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -120,24 +129,40 @@ class _Encoder:
         wanted_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._fragments) + np.arange(len(new))
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        self._fragment_ids = pa.concat_arrays([self._fragment_ids, *self._tokenize(new)])
-        self._idle_calls = np.pad(np.where(wanted_as >= 0, 0, self._idle_calls + 1), (0, len(new)))
+        missing = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(distinct.take(missing).cast(pa.large_string()), r"^ \pL+$")
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._is_cuttable
+        words, others = missing[is_word], missing[~is_word]
+        places[np.concatenate([words, others])] = len(self._fragments) + np.arange(len(missing))
+        words, others = distinct.take(words), distinct.take(others)
+        ids = [*map(self._tokenize_words, _portions(words)), *map(self._tokenize_each, _portions(others))]
+        self._fragments = pa.concat_arrays([self._fragments, words, others])
+        self._fragment_ids = pa.concat_arrays([self._fragment_ids, *ids])
+        self._idle_calls = np.pad(np.where(wanted_as >= 0, 0, self._idle_calls + 1), (0, len(missing)))
         return self._fragment_ids.take(places)
 
-    def _tokenize(self, fragments: pa.Array) -> list[pa.Array]:
-        """Call the library on a little text at a time, as its results are many times the size of the ids."""
-        _, offsets = to_ragged(fragments)
-        starts = np.flatnonzero(np.diff(offsets[1:] // _BYTES_PER_CALL, prepend=-1))
-        encoded = []
-        for start, end in itertools.pairwise([*starts.tolist(), len(fragments)]):
-            texts = fragments[start:end].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat = np.fromiter(itertools.chain.from_iterable(ids), TOKEN_ID)
-            encoded.append(to_binaries(flat, offsets_of(list(map(len, ids)))))
-        return encoded
+    def _tokenize_each(self, texts: list[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return to_binaries(_to_array(list(itertools.chain.from_iterable(ids))), offsets_of(list(map(len, ids))))
+
+    def _tokenize_words(self, words: list[str]) -> pa.Array:
+        """Words that each start with a space, as one text, which costs half as much as a text for each."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        lengths = np.bincount(_to_array(encoding.word_ids))
+        if len(lengths) != len(words):
+            return self._tokenize_each(words)
+        return to_binaries(_to_array(encoding.ids), offsets_of(lengths))
+
+
+def _to_array(numbers: list[int]) -> np.ndarray:
+    return np.asarray(array.array("I", numbers), TOKEN_ID)
+
+
+def _portions(fragments: pa.Array) -> Iterator[list[str]]:
+    """A little text at a time, as the library's results are many times the size of the ids."""
+    starts = np.flatnonzero(np.diff(to_ragged(fragments)[1][1:] // _BYTES_PER_CALL, prepend=-1))
+    texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    return (texts[start:end] for start, end in itertools.pairwise([*starts.tolist(), len(texts)]))
 
 
 def _is_cuttable(definition: dict) -> bool:
@@ -151,8 +176,10 @@ def _is_cuttable(definition: dict) -> bool:
 
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
     """Mark a space before a visible character, a line feed after one, and a punctuation mark after a letter."""
-    before, after = data[:-1], data[1:]
+    raw = data.tobytes()
+    as_first, as_second = (np.frombuffer(raw.translate(table), np.uint8) for table in (_AS_FIRST, _AS_SECOND))
+    pairs = as_first[:-1] & as_second[1:]
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[: len(before)] = (before == ord(" ")) & _STARTS_VISIBLE[after]
-    is_start[1 : len(data)] |= (_IS_VISIBLE[before] & (after == ord("\n"))) | (_IS_LETTER[before] & _IS_MARK[after])
+    is_start[: len(pairs)] = pairs == 1
+    is_start[1 : len(data)] |= pairs > 1
     return is_start
