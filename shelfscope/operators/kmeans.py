@@ -2,7 +2,8 @@
 
 Rows are first reduced to their distinct points with weights, which have the same clustering, so the input is
 read only once. A group with few such points iterates inside one task. A group with many iterates on the whole
-cluster: each pass aggregates the points where they lie, and only one row per task and centre is shuffled.
+cluster: each pass aggregates the points where they lie, and only one row per task and centre is shuffled. Both
+routes start from the same centres and stop by the same rule, so they find the same ones.
 
 A *model* has one row per centre: ``cluster``, ``center`` (an array in the order of the features), ``size``
 (the rows nearest to it, ties going to the lower cluster) and ``cost`` (their summed squared distance).
@@ -10,9 +11,7 @@ A *model* has one row per centre: ``cluster``, ``center`` (an array in the order
 
 from __future__ import annotations
 
-import functools
 import itertools
-import operator
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,17 +22,15 @@ from pyspark.sql import functions as F
 from shelfscope.operators.groups import attach_in_place, by_group_size, empty_table
 from shelfscope.operators.in_task import map_batches
 from shelfscope.operators.kmeans_solver import FIT_SCHEMA, Solver, center_list, with_nearest
-from shelfscope.operators.kmeans_steps import for_iterations, seed_centers, silhouette_sums, until_settled
+from shelfscope.operators.kmeans_steps import for_iterations, silhouette_sums, until_settled
 from shelfscope.operators.prepare import column, is_usable, keep_usable
-from shelfscope.session import max_rows_per_task
 from shelfscope.workspace import materialize
 
 CLUSTERS = 3
 SEED = 1
 
-# The share of the cost that a move must save. Passes in memory are cheap enough to run to the end.
-_IN_TASK_TOLERANCE = 1e-10
-_CLUSTER_WIDE_TOLERANCE = 1e-4
+# The share of the cost that a move must save.
+_TOLERANCE = 1e-10
 
 _MODEL = ("cluster", "center", "size", "cost")
 
@@ -109,7 +106,7 @@ def fit_kmeans_from_fixed_start(
     return by_group_size(
         points,
         (),
-        small=lambda few: solver.in_tasks(few, lambda _points, _weights, _k: start),
+        small=lambda few: solver.in_tasks(few, start),
         large=lambda many: solver.cluster_wide(many, df.sparkSession.createDataFrame(start_rows)),
     ).select(*_MODEL)
 
@@ -127,23 +124,13 @@ def _fit_seeded(
 ) -> DataFrame:
     if min(counts) < 1:
         raise ValueError(f"The number of clusters must be at least 1, not {min(counts)}.")
-    draws = np.random.default_rng(seed).random(max(counts))
-
-    def random_start(coordinates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        return seed_centers(coordinates, weights, scale, draws[:k])
-
-    def solver(tolerance: float) -> Solver:
-        return Solver(keys, scale, lambda k: until_settled(k, scale, tolerance))
-
-    def fit_few(few: DataFrame) -> DataFrame:
-        return solver(_IN_TASK_TOLERANCE).in_tasks(few, random_start)
-
-    def fit_many(many: DataFrame) -> DataFrame:
-        # The sample only supplies a good start, which saves passes. Every pass uses all points.
-        start = materialize(fit_few(_weighted_sample(many, keys, scale, seed)))
-        return solver(_CLUSTER_WIDE_TOLERANCE).cluster_wide(many, start)
-
-    return by_group_size(points.withColumn("k", F.explode(F.lit(list(counts)))), keys, fit_few, fit_many)
+    solver = Solver(keys, scale, lambda k: until_settled(k, scale, _TOLERANCE), seed)
+    return by_group_size(
+        points.withColumn("k", F.explode(F.lit(list(counts)))),
+        keys,
+        small=solver.in_tasks,
+        large=lambda many: solver.cluster_wide(many, solver.seed_cluster_wide(many, max(counts))),
+    )
 
 
 def _distinct_points(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -163,27 +150,3 @@ def _mean_and_deviation(points: DataFrame, dimensions: int) -> tuple[np.ndarray,
         return None
     variance = points.agg(*(F.sum(weight * (x - m) * (x - m)) / F.sum(weight) for x, m in zip(axes, mean))).first()
     return np.array(mean), np.sqrt(variance)
-
-
-def _weighted_sample(points: DataFrame, keys: Sequence[str], scale: np.ndarray, seed: int) -> DataFrame:
-    """At most about half a task's worth of points per group, reweighted to stand for all of them.
-
-    Heavy points and those far from the mean decide most of the cost, so they are favoured, as in a lightweight
-    coreset (Bachem, Lucic and Krause, 2018).
-    """
-    weight, axes = F.col("weight"), [F.col("point")[axis] / float(unit) for axis, unit in enumerate(scale)]
-    means = points.groupBy(*keys).agg(F.array(*(F.sum(weight * x) / F.sum(weight) for x in axes)).alias("mean"))
-    distance = functools.reduce(operator.add, ((x - F.col("mean")[axis]) ** 2 for axis, x in enumerate(axes)))
-    drawn = attach_in_place(points, means, keys).withColumn("draw", F.xxhash64("point", F.lit(seed)) / 2.0**64 + 0.5)
-
-    merits = {"all_points": F.lit(1), "all_weight": weight, "all_cost": weight * distance}
-    totals = [F.sum(merit).alias(total) for total, merit in merits.items()]
-    shares = [F.coalesce(F.try_divide(merit, F.col(total)), F.lit(0.0)) for total, merit in merits.items()]
-    per_merit = max_rows_per_task(points.sparkSession) / 2 / len(merits)
-    return (
-        attach_in_place(drawn, drawn.groupBy(*keys).agg(*totals, F.min("draw").alias("first_draw")), keys)
-        .withColumn("chance", F.least(functools.reduce(operator.add, shares) * per_merit, F.lit(1.0)))
-        .where(F.col("draw") <= F.greatest("chance", "first_draw"))
-        .withColumn("weight", weight / F.col("chance"))
-        .select(*points.columns)
-    )

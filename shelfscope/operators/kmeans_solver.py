@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.groups import attach_in_place, union_all
 from shelfscope.operators.in_task import Group, apply_per_group
-from shelfscope.operators.kmeans_steps import Clusters, Rule, iterate, point_order
+from shelfscope.operators.kmeans_steps import Clusters, Rule, iterate, point_order, seed_centers
 from shelfscope.workspace import materialize
 
 FIT_SCHEMA = "cluster int, center array<double>, size bigint, cost double, shift array<double>, is_final boolean"
 
-Start = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Solver:
@@ -32,11 +30,28 @@ class Solver:
     keys: Sequence[str]
     scale: np.ndarray
     rule_for: Callable[[int], Rule]
+    seed: int = 0
 
-    def in_tasks(self, points: DataFrame, start: Start) -> DataFrame:
-        """For groups that fit in a task. ``start`` picks the first centres from points, weights and ``k``."""
+    def in_tasks(self, points: DataFrame, start: np.ndarray | None = None) -> DataFrame:
+        """For groups that fit in a task, from the centres ``start`` or else from seeded ones."""
         solve = functools.partial(_solve, start=start, scale=self.scale, rule_for=self.rule_for)
-        return apply_per_group(points, self.keys, ["point", "weight", "k"], solve, FIT_SCHEMA)
+        racing = points.withColumn("waits", F.transform(F.sequence(F.lit(0), F.col("k") - 1), self._wait))
+        return apply_per_group(racing, self.keys, ["point", "weight", "k", "waits"], solve, FIT_SCHEMA)
+
+    def seed_cluster_wide(self, points: DataFrame, most_centers: int) -> DataFrame:
+        """The centres that :meth:`in_tasks` would start from, for groups of any size. Each takes one pass."""
+        centers = None
+        for draw in range(most_centers):
+            racing = points.where(F.col("k") > draw).withColumn("distance", F.lit(1.0))
+            if centers is not None:
+                racing = with_nearest(self._located(racing, centers), self.scale)
+            pace = F.col("weight") * F.col("distance") / self._wait(F.lit(draw))
+            winner = F.array(*(F.max_by(F.col("point")[axis], "pace") for axis in range(len(self.scale))))
+            races = racing.withColumn("pace", pace).groupBy(*self.keys, F.lit(draw).alias("cluster"))
+            drawn = races.agg(winner.alias("center"), F.max("pace").alias("pace")).where("pace > 0").drop("pace")
+            centers = materialize(drawn if centers is None else centers.union(drawn))
+        in_order = centers.groupBy(*self.keys).agg(F.sort_array(F.collect_list("center")).alias("centers"))
+        return in_order.select(*self.keys, F.posexplode("centers").alias("cluster", "center"))
 
     def cluster_wide(self, points: DataFrame, centers: DataFrame) -> DataFrame:
         """For groups of any size, starting from rows of ``cluster`` and ``center``. A finished group drops out."""
@@ -51,13 +66,22 @@ class Solver:
                 break
         return union_all(finished)
 
+    def _wait(self, draw: Column) -> Column:
+        """An exponentially distributed number that is fixed by the seed, the draw and the point."""
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), draw, "point"), 12)
+        return -F.log((bits + 0.5) / float(2**52))
+
+    def _located(self, points: DataFrame, centers: DataFrame) -> DataFrame:
+        """The points of the groups that have ``centers``, each with the list of them."""
+        located = attach_in_place(points, centers.groupBy(*self.keys).agg(center_list()), self.keys)
+        return located.where(F.col("centers").isNotNull())
+
     def _measure(self, points: DataFrame, centers: DataFrame) -> DataFrame:
         """One pass over the points: a row with each ``center``, and one with the figures of each cluster in use."""
         axes, weight = range(len(self.scale)), F.col("weight")
         point, center = F.col("point"), F.get("centers", "cluster")
-        located = attach_in_place(points, centers.groupBy(*self.keys).agg(center_list()), self.keys)
         figures = (
-            with_nearest(located.where(F.col("centers").isNotNull()), self.scale)
+            with_nearest(self._located(points, centers), self.scale)
             .groupBy(*dict.fromkeys([*self.keys, "k"]), "cluster")
             .agg(
                 F.sum(weight).alias("size"),
@@ -91,12 +115,14 @@ def with_nearest(located: DataFrame, scale: np.ndarray) -> DataFrame:
     )
 
 
-def _solve(group: Group, start: Start, scale: np.ndarray, rule_for: Callable[[int], Rule]) -> dict:
+def _solve(group: Group, start: np.ndarray | None, scale: np.ndarray, rule_for: Callable[[int], Rule]) -> dict:
     points, k = np.array(group["point"].tolist()), group["k"][0]
-    # A fixed order makes both the random start and the floating-point sums repeatable.
+    # A fixed order makes the floating-point sums repeatable.
     order = point_order(points)
     points, weights = points[order], group["weight"][order].astype(float)
-    return _final_rows(iterate(points, weights, start(points, weights, k), scale, rule_for(k)))
+    if start is None:
+        start = seed_centers(points, weights, scale, np.array(group["waits"].tolist())[order])
+    return _final_rows(iterate(points, weights, start, scale, rule_for(k)))
 
 
 def _advance(measured: Group, moves: int, rule_for: Callable[[int], Rule]) -> dict:

@@ -75,15 +75,18 @@ def sort_points(points: np.ndarray) -> np.ndarray:
     return points[point_order(points)]
 
 
-def seed_centers(points: np.ndarray, weights: np.ndarray, scale: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """A distinct point per uniform random draw, while they last, by k-means++ (Arthur and Vassilvitskii, 2007)."""
+def seed_centers(points: np.ndarray, weights: np.ndarray, scale: np.ndarray, waits: np.ndarray) -> np.ndarray:
+    """A distinct point per column of ``waits``, while they last, by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    Each draw is a race. Every point has an exponentially distributed wait, and the greatest ratio of odds to wait
+    wins, which it does in proportion to its odds. Being a maximum, a race can be run in any order or in parts.
+    """
     chosen: list[int] = []
     odds = weights
-    for draw in draws:
-        cumulative = odds.cumsum()
-        if not 0 < cumulative[-1] < np.inf:
+    for wait in waits.T:
+        if not odds.max() > 0:
             break
-        chosen.append((cumulative / cumulative[-1]).searchsorted(draw, side="right"))
+        chosen.append((odds / wait).argmax())
         odds = weights * _squared_distances(points, points[chosen], scale).min(axis=0)
     return sort_points(points[chosen])
 

@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, frame, table_rows, tuples
 XY = "x double, y double"
 
 
-def assert_settled(rows, xy, k=3, scale=1.0, slack=1e-9):
+def assert_settled(rows, xy, k=3, scale=1.0):
     """``rows`` are distinct, ordered centres with the right sizes and costs, which a further move hardly improves."""
     rows = sorted(rows, key=lambda row: row.cluster)
     centers = [(row.center_reviews, row.center_rating) for row in rows]
@@ -25,7 +25,7 @@ def assert_settled(rows, xy, k=3, scale=1.0, slack=1e-9):
         assert [row.listings for row in rows] == np.bincount(labels).tolist()
         assert min(row.listings for row in rows) > 0
         assert [row.cost for row in rows] == pytest.approx(np.bincount(labels, distances))
-        assert brute_force.cost_after_one_move(xy, centers, scale) >= distances.sum() * (1 - slack)
+        assert brute_force.cost_after_one_move(xy, centers, scale) >= distances.sum() * (1 - 1e-9)
 
 
 @pytest.fixture
@@ -49,10 +49,29 @@ def test_each_category_has_its_own_settled_centres(spark, data_dir, listings, li
     found = brute_force.grouped(clustering.kmeans_by_category(spark, data_dir).collect(), "category")
 
     for category, members in brute_force.grouped(listings, "category").items():
-        assert_settled(found.pop(category, []), brute_force.points(members), slack=1e-3 if task_rows else 1e-9)
+        assert_settled(found.pop(category, []), brute_force.points(members))
     assert not found
 
 
+@pytest.mark.parametrize("job", [clustering.kmeans_centers, clustering.kmeans_standardized])
+def test_the_size_limit_does_not_pick_the_centres(spark, sample_dir, limits, job):
+    in_one_task = tuples(job(spark, sample_dir))
+    limits(rows=40)
+
+    assert_same_rows(tuples(job(spark, sample_dir)), in_one_task)
+
+
+def test_both_routes_find_the_same_of_many_local_optima(spark, limits):
+    df = frame(spark, XY, np.random.default_rng(2).random((120, 2)).tolist())
+
+    def models():
+        return tuples(compare_cluster_counts(df, ["x", "y"], [2, 5]).selectExpr("*", "center[0]").drop("center"))
+
+    in_one_task = models()
+    limits(rows=40)
+    assert_same_rows(models(), in_one_task)
+
+
 def test_silhouettes_equal_those_from_all_pairs_of_rows(spark, data_dir, listings):
     xy = brute_force.points(listings)
     models = brute_force.grouped(clustering.kmeans_choose_k(spark, data_dir).orderBy("cluster").collect(), "k")
