@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.baskets import frequent_words, is_frequent
+from shelfscope.operators.baskets import frequent_words, is_frequent, match_itemsets
 from shelfscope.operators.groups import attach_in_place, broadcast_if_small, by_group_size, join_on, union_all
 from shelfscope.operators.in_task import Group, apply_per_group
 from shelfscope.workspace import materialize
@@ -31,6 +31,48 @@ def frequent_itemsets(
     Returns ``items`` in code point order, ``freq`` and the group's number of ``baskets``. The baskets are read
     three times, so materialize them if they are costly to compute.
     """
+    return by_group_size(
+        _reduced(baskets, min_support, by),
+        by,
+        small=lambda few: _mine_in_tasks(few, by, min_support, max_size),
+        large=lambda many: _mine_level_by_level(many, by, min_support, max_size),
+        size=F.size("items") + _most_sets_from(min_support, max_size),
+    ).select(*by, "items", "freq", "baskets")
+
+
+def closed_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
+    """The frequent ``items`` that no larger set matches in ``freq``; ``is_maximal`` if no larger one is frequent.
+
+    No other set is ever listed, so a long name that recurs costs no more than a short one. Each pass takes sets
+    that extend a closed one by a word, and counts the words that occur with them: those that always do complete the
+    closure, and the other frequent ones are the next extensions. As in LCM (Uno et al., 2004), a closure is accepted
+    only from the extension by the least of its new words, so each is found once.
+    """
+    reduced = _reduced(baskets, min_support, ())
+    words = reduced.select(F.explode("items").alias("added")).distinct()
+    seeds, found = materialize(words.withColumn("items", F.array("added"))), []
+    while not (found and seeds.isEmpty()):
+        together = (
+            match_itemsets(reduced, seeds)
+            .select("itemset", "baskets", "weight", F.explode("items").alias("word"))
+            .groupBy(F.col("itemset").alias("items"), "baskets", "word")
+            .agg(F.sum("weight").alias("freq"))
+            .where(is_frequent(F.col("freq"), F.col("baskets"), min_support))
+            .groupBy("items")
+            .agg(F.max("freq").alias("freq"), F.sort_array(F.collect_list(F.struct("word", "freq"))).alias("words"))
+        )
+        closure = F.filter("words", lambda word: word.freq == F.col("freq")).word
+        is_accepted = F.forall(F.array_except(closure, "items"), lambda word: word > F.col("added"))
+        closed = materialize(seeds.join(together, "items").where(is_accepted).withColumn("items", closure))
+        found.append(closed.select("items", "freq", (F.size("words") == F.size("items")).alias("is_maximal")))
+        later = F.filter(F.array_except("words.word", "items"), lambda word: word > F.col("added"))
+        extended = F.sort_array(F.array_append("items", F.col("added")))
+        seeds = closed.select("items", F.explode(later).alias("added")).withColumn("items", extended)
+    return union_all(found)
+
+
+def _reduced(baskets: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:
+    """The distinct baskets of frequent words, materialized, each with its group's number of ``baskets``."""
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}.")
     # A group has at most (mean basket size / min_support) frequent words, however many baskets it has.
@@ -44,13 +86,7 @@ def frequent_itemsets(
         .groupBy(*by, "baskets", F.sort_array(F.array_intersect("vocabulary", "items")).alias("items"))
         .agg(F.sum("weight").alias("weight"))
     )
-    return by_group_size(
-        materialize(reduced).where(F.size("items") > 0),
-        by,
-        small=lambda few: _mine_in_tasks(few, by, min_support, max_size),
-        large=lambda many: _mine_level_by_level(many, by, min_support, max_size),
-        size=F.size("items") + _most_sets_from(min_support, max_size),
-    ).select(*by, "items", "freq", "baskets")
+    return materialize(reduced).where(F.size("items") > 0)
 
 
 def _most_sets_from(min_support: float, max_size: int | None) -> Column:

@@ -1,4 +1,4 @@
-"""What can be read off frequent itemsets: rankings, rules, closed sets and differences between groups.
+"""What can be read off frequent itemsets: rankings, rules and differences between groups.
 
 An itemset table is the result of ``frequent_itemsets``: sorted ``items``, ``freq`` and ``baskets``.
 """
@@ -54,23 +54,6 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The sets that no larger set matches in ``freq``. ``is_maximal`` marks those with no frequent superset.
-
-    Frequency never grows with the set, so it is enough to look at the supersets of one more word.
-    """
-    stored = materialize(itemsets.select("items", "freq"))
-    supersets = _without_one_word(stored).select(F.col("subset").alias("items"), F.col("freq").alias("superset_freq"))
-    best_superset = F.col("superset_freq")
-    return (
-        union_all([stored, supersets])
-        .groupBy("items")
-        .agg(F.max("freq").alias("freq"), F.max("superset_freq").alias("superset_freq"))
-        .where(~best_superset.eqNullSafe(F.col("freq")))
-        .select("items", "freq", best_superset.isNull().alias("is_maximal"))
-    )
-
-
 def itemsets_with_lift(baskets: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:
     """Each group's frequent sets, with ``lift``: their support in the group over that in all ``baskets``."""
     baskets = materialize(baskets)

@@ -17,7 +17,7 @@ from shelfscope.functions.words import distinct_words, join_words
 from shelfscope.operators import patterns
 from shelfscope.operators.baskets import match_itemsets, to_baskets, to_counted_baskets, top_pattern
 from shelfscope.operators.groups import side_by_side
-from shelfscope.operators.itemsets import frequent_itemsets
+from shelfscope.operators.itemsets import closed_itemsets, frequent_itemsets
 from shelfscope.operators.medians import trimmed_median
 from shelfscope.operators.prepare import has_basket
 from shelfscope.plans.inputs import (
@@ -95,7 +95,7 @@ def top_developer_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_developer_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent name patterns that are more than a fragment of a longer one."""
-    return _listed(patterns.closed_itemsets(_name_itemsets(spark, data_dir)), "is_maximal")
+    return _listed(closed_itemsets(materialize(_name_baskets(spark, data_dir)), NAME_SUPPORT), "is_maximal")
 
 
 def developer_rules(spark: SparkSession, data_dir: str) -> DataFrame:

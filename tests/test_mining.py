@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 
 from shelfscope.operators.baskets import to_baskets, to_counted_baskets, top_pattern
-from shelfscope.operators.itemsets import frequent_itemsets
+from shelfscope.operators.itemsets import closed_itemsets, frequent_itemsets
 from shelfscope.operators.patterns import association_rules, pattern_shift, top_itemsets
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, tuples
@@ -102,3 +102,23 @@ def test_shift_counts_a_set_also_where_it_is_rare_or_there_are_no_baskets(spark)
         (["b"], 1, 2, 0.25, 2 / 3, "emerging"),
     ]
     assert tuples(pattern_shift(baskets_of(spark, [None]), new, 0.5)) == [(["b"], 0, 2, None, 2 / 3, "emerging")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [None, 0])
+def test_closed_sets_are_those_that_no_larger_set_matches(spark, limits, broadcast_bytes):
+    limits(broadcast_bytes=broadcast_bytes)
+    texts = [f"{text} everywhere".replace("b", "b twin") for text in random_texts(40, 3)]
+    frequent = brute_force.itemsets(texts, 0.1)
+
+    found = closed_itemsets(baskets_of(spark, texts), 0.1).collect()
+
+    larger = {items: [n for other, n in frequent.items() if set(items) < set(other)] for items in frequent}
+    expected = [(items, freq, not larger[items]) for items, freq in frequent.items() if freq not in larger[items]]
+    assert sorted((tuple(items), *rest) for items, *rest in found) == sorted(expected)
+
+
+def test_a_long_recurring_name_is_one_closed_set_and_its_subsets_are_never_listed(spark):
+    words = [f"word{number:02d}" for number in range(40)]
+    texts = [" ".join(words)] * 20 + [f"other{number}" for number in range(980)]
+
+    assert tuples(closed_itemsets(baskets_of(spark, texts), 0.01)) == [(words, 20, True)]
