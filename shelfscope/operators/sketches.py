@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.baskets import frequent_words, is_frequent
+from shelfscope.operators.baskets import is_frequent
+from shelfscope.operators.groups import attach
 from shelfscope.operators.itemsets import frequent_itemsets
 from shelfscope.workspace import materialize
 
 # 2**15 registers give a standard error of about 0.6%.
 _HLL_PRECISION = 15
 
-# A frequent-items sketch with room for m words overcounts by at most this many times (occurrences / m).
-_OVERCOUNT_FACTOR = 3.5
-_FIRST_SKETCH_WORDS = 49_000
-_MAX_SKETCH_WORDS = 1_000_000
-
 _MOST_PARTIAL_SKETCHES = 4096
 
 
@@ -70,31 +68,36 @@ def heavy_words(baskets: DataFrame, min_support: float, error: float) -> DataFra
     """The common words of unweighted ``baskets``: ``word``, the exact number of ``baskets`` and ``freq_estimate``.
 
     Estimates are never too low, and too high by at most the share ``error`` of the baskets. So every frequent
-    word is reported, and none whose support is below ``min_support - error``. Each task keeps one sketch of
-    fixed size, and no word is shuffled. If baskets turn out too long for that size to guarantee the error, the
-    pass is repeated with the size that does; beyond the largest sketch, words are counted exactly.
+    word is reported, and none whose support is below ``min_support - error``.
+
+    Each task counts lossily (Manku and Motwani, 2002): for every ``1 / error`` baskets it takes one off each count,
+    and forgets the words that reach zero. Its memory and output thus depend on the length of a basket, but not on
+    the vocabulary. What is left is added up by word, and what was taken off is given back.
     """
     if not 0 < error < min_support:
         raise ValueError(f"The error must lie between 0 and min_support, not at {error}.")
-    words = _in_few_tasks(baskets).select(F.posexplode_outer("items").alias("position", "word"))
-    room = _FIRST_SKETCH_WORDS
-    while room <= _MAX_SKETCH_WORDS:
-        most_reported = min(room, math.ceil(room * error / _OVERCOUNT_FACTOR / (min_support - error)))
-        sketch = materialize(
-            words.agg(
-                F.count_if(F.col("position") == 0).alias("baskets"),
-                F.count("*").alias("occurrences"),
-                F.call_function("approx_top_k", F.col("word"), F.lit(most_reported), F.lit(room)).alias("leaders"),
-            )
-        )
-        mean_size = sketch.select(F.try_divide("occurrences", "baskets")).first()[0] or 0
-        needed = math.ceil(_OVERCOUNT_FACTOR * mean_size / error)
-        if needed <= room:
-            leaders = sketch.select(F.inline("leaders").alias("word", "freq_estimate"), "baskets")
-            frequent = leaders.where(is_frequent(F.col("freq_estimate"), F.col("baskets"), min_support))
-            return frequent.select("word", "baskets", "freq_estimate")
-        room = needed
-    return frequent_words(baskets, min_support).select("word", "baskets", F.col("freq").alias("freq_estimate"))
+    counts_schema = pa.schema({"word": pa.string(), "freq": pa.int64()})
+
+    def count_lossily(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, seen, taken = counts_schema.empty_table(), 0, 0
+        for batch in batches:
+            new = pa.table(batch["items"].flatten().value_counts().flatten(), schema=counts_schema)
+            summed = pa.concat_tables([counts, new]).group_by("word", use_threads=False).aggregate([("freq", "sum")])
+            seen += len(batch)
+            due = math.floor(seen * error) - taken
+            counts = pa.table([summed["word"], pc.subtract(summed["freq_sum"], due)], schema=counts_schema)
+            counts, taken = counts.filter(pc.greater(counts["freq"], 0)), taken + due
+        yield from counts.append_column("seen", pa.nulls(len(counts), pa.int64())).to_batches()
+        yield pa.record_batch({"word": pa.nulls(1, pa.string()), "freq": [taken], "seen": [seen]})
+
+    partial = baskets.select("items").mapInArrow(count_lossily, "word string, freq long, seen long")
+    summed = materialize(partial.groupBy("word").agg(F.sum("freq").alias("freq"), F.sum("seen").alias("baskets")))
+    totals = summed.where(F.col("word").isNull()).select("baskets", F.col("freq").alias("taken"))
+    estimate = F.col("freq") + F.col("taken")
+    words = attach(summed.select("word", "freq").dropna(), totals)
+    return words.where(is_frequent(estimate, F.col("baskets"), min_support)).select(
+        "word", "baskets", estimate.alias("freq_estimate")
+    )
 
 
 def sample_size(error: float, failure_chance: float) -> int:

@@ -74,15 +74,14 @@ def test_frequent_words_are_all_reported(spark, data_dir, listings):
         assert_heavy_words(found[name], [row[name] for row in listings if row[name]], 0.01, 0.001)
 
 
-@pytest.mark.parametrize("rare_words", [11, 15, 60, 400])
+@pytest.mark.parametrize("rare_words", [8, 15, 60, 400, 1000])
 def test_frequent_words_keep_their_error_in_a_huge_vocabulary(spark, rare_words):
-    """The shortest baskets suit the first sketch, the next two need a larger one, and the longest an exact count."""
     texts = [
         " ".join([*(f"{row}:{index}" for index in range(rare_words)), f"a{row % 99}", f"b{row % 125}"])
-        for row in range(400_000 // rare_words)
+        for row in range(max(2500, 400_000 // rare_words))
     ]
 
-    found = sketches.heavy_words(to_baskets(frame(spark, "text string", zip(texts)), "text"), 0.01, 0.001)
+    found = sketches.heavy_words(to_baskets(frame(spark, "text string", zip(texts)).coalesce(2), "text"), 0.01, 0.001)
 
     assert_heavy_words(found.collect(), texts, 0.01, 0.001)
 
