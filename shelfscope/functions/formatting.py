@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscope.functions.binding import let
+from shelfscope.functions.numbers import is_finite
 from shelfscope.functions.words import join_words
 
 # Wording of the model results, which readers of the stored reports match on.
@@ -17,19 +19,55 @@ PHRASE_PATTERN = "Pattern: ['%s'] (Freq: %d)"
 NO_PHRASE_PATTERN = "No patterns found"
 
 LABEL_WORDS = 3
+LINE_DECIMALS = 4
+
+# The largest double has 309 digits, which fit in this many limbs of this many digits.
+_LIMBS = _LIMB_DIGITS = 18
 
 
 def fixed(number: Column, decimals: int) -> Column:
     """``number`` with ``decimals`` decimals and no thousands separators.
 
     The exact binary value is rounded, ties to even, so 4.25 gives 4.2 and 4.35 gives 4.3. A negative
-    number keeps its sign even if it shows as zero. Digits beyond a double's precision show as zeros.
+    number keeps its sign even if it shows as zero. A large number shows all digits of its exact value.
     """
     # Java takes half of the last place for an exact tie even where the double lies just above it.
     half_place = float(f"5e-{decimals + 1}")
     shown = float(f"{half_place:.{decimals}f}")
-    corrected = F.when(F.abs(number) == half_place, F.signum(number) * shown).otherwise(number)
-    return F.replace(F.format_number(corrected, decimals), F.lit(","))
+
+    def text(value: Column) -> Column:
+        # Java shows only some 17 digits exactly, so it is given just what lies above the last even number.
+        size, rest = F.abs(value), F.abs(value) % 2
+        tail = F.format_number(F.when(rest == half_place, shown).otherwise(rest), decimals)
+        whole = (size - rest).cast("long") + F.substring(tail, 1, 1).cast("long")
+        digits = F.when(size < 2.0**62, whole.cast("string")).otherwise(_all_digits(size))
+        sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+        exact = F.concat(sign, digits, F.substr(tail, F.lit(2)))
+        return F.when(is_finite(value), exact).otherwise(F.format_number(value, decimals))
+
+    return let(number.cast("double"), text)
+
+
+def _all_digits(size: Column) -> Column:
+    """A double of 2**62 or more in decimal: its leading bits as an integer, doubled as often as needed."""
+    base, doublings = 10**_LIMB_DIGITS, F.floor(F.log2(size)) - 56
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), (size / F.pow(2, doublings)).cast("long"))
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        return F.transform(
+            limbs, lambda limb, at: limb * 2 % base + F.when(F.get(limbs, at + 1) >= base // 2, 1).otherwise(0)
+        )
+
+    limbs = F.aggregate(F.sequence(F.lit(1), doublings), start.cast("array<long>"), doubled)
+    return F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb, _LIMB_DIGITS, "0")), ""), F.lit("0"))
+
+
+def settle_rounding(number: Column, decimals: int, noise: float = 1e-10) -> Column:
+    """``number``, but already rounded, ties to even, where ``noise`` could decide the last digit or the sign of 0."""
+    scaled = number * 10**decimals
+    tie = F.rint(scaled - 0.5) + 0.5
+    is_tie = (F.abs(scaled - tie) <= noise * 10**decimals) & (F.abs(scaled) < 2.0**51)
+    return F.when(F.abs(number) <= noise, 0.0).when(is_tie, F.rint(tie) / 10**decimals).otherwise(number)
 
 
 def rounded(number: Column, decimals: int) -> Column:
@@ -54,7 +92,8 @@ def as_percent(fraction: Column) -> Column:
 
 def line_summary(slope: Column, intercept: Column) -> Column:
     """A fitted line as text, or null if none was fitted."""
-    return F.when(slope.isNotNull(), F.format_string(LINE_SUMMARY, fixed(slope, 4), fixed(intercept, 4)))
+    terms = (fixed(term, LINE_DECIMALS) for term in (slope, intercept))
+    return F.when(slope.isNotNull(), F.format_string(LINE_SUMMARY, *terms))
 
 
 def itemset_label(items: Column, freq: Column) -> Column:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.functions.formatting import fixed, line_summary
+from shelfscope.functions.formatting import fixed, line_summary, settle_rounding
 from shelfscope.functions.numbers import prose_to_number, to_integer, to_number
 from shelfscope.operators.prepare import coerce_numeric, drop_incomplete, has_basket, keep_positive, keep_usable
 from shelfscope.operators.profile import profile_columns
@@ -31,12 +31,23 @@ def test_formatting_goes_by_the_exact_binary_value(spark, decimals):
     chance = random.Random(decimals)
     values = [4.25, 4.35, 0.0625, -1e-9, 1234567.5, *(sign * 5 / 10**power for power in range(7) for sign in (1, -1))]
     values += [chance.randrange(-99999, 99999) / 10 ** chance.randrange(7) for _ in range(5000)]
+    values += [1e23, -0.0, 1.99999, 2.0**62, 2.0**62 - 512, -(2.0**63), 1.7976931348623157e308]
+    values += [chance.uniform(-10, 10) * 10.0**power for power in [*range(25)] * 20 + [*range(25, 308, 5)]]
 
     shown = frame(spark, "v double", zip(values)).select(fixed(F.col("v"), decimals))
 
     assert [text for (text,) in shown.collect()] == [f"{value:.{decimals}f}" for value in values]
 
 
+def test_noise_decides_neither_a_tie_nor_the_sign_of_zero(spark):
+    values = [0.00005 + 1e-12, 0.00015 - 1e-12, -2.03125 - 1e-13, 0.00005 + 1e-9, -1e-12, -1e-9, 1e300, None]
+
+    shown = frame(spark, "v double", zip(values)).select(fixed(settle_rounding(F.col("v"), 4), 4))
+
+    expected = ["0.0000", "0.0002", "-2.0312", "0.0001", "0.0000", "-0.0000", f"{1e300:.4f}", None]
+    assert [text for (text,) in shown.collect()] == expected
+
+
 def test_a_line_that_was_not_fitted_has_no_summary(spark):
     lines = frame(spark, "slope double, intercept double", [(-1e-7, 1500.0), (None, None)])
 
