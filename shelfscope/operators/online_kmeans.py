@@ -1,7 +1,8 @@
 """K-means centres that follow new points and gradually forget old ones.
 
 The state has one row per centre: ``cluster``, ``center``, ``weight`` (its points, each counting half as much
-per half-life of age), ``as_of`` (the day of its newest point) and ``absorbed`` (the points added since the start).
+per half-life of age), ``as_of`` (the day of its newest point), ``absorbed`` (the points added since the start) and
+``anchor`` (where the centre stood when the current period began).
 """
 
 from __future__ import annotations
@@ -15,15 +16,21 @@ from shelfscope.operators.kmeans import assign_clusters
 from shelfscope.operators.prepare import column, keep_usable
 
 
+def begin_period(state: DataFrame) -> DataFrame:
+    """The state from which points are assigned by where the centres stand now."""
+    return state.withColumn("anchor", F.col("center"))
+
+
 def absorb_points(
     state: DataFrame, rows: DataFrame, features: Sequence[str], day: str, half_life_days: float
 ) -> DataFrame:
-    """The state after assigning ``rows`` to their nearest centres and moving each to its age-weighted mean.
+    """The state after assigning ``rows`` to their nearest anchors and moving each centre to its age-weighted mean.
 
-    Age is counted in days of the data, not in batches, so how fast the centres forget does not depend on how
-    often the job runs, and a point that arrives late counts as old.
+    Anchors stay put, so the rows of a period may come in any number of calls. Age is counted in days of the data,
+    so how fast the centres forget does not depend on the calls either, and a point that arrives late counts as old.
     """
-    labelled = assign_clusters(keep_usable(rows, features), state, features)
+    anchors = state.select("cluster", F.col("anchor").alias("center"))
+    labelled = assign_clusters(keep_usable(rows, features), anchors, features)
     daily = (
         labelled.groupBy("cluster", column(day).alias("as_of"))
         .agg(
@@ -34,7 +41,7 @@ def absorb_points(
         .where(F.col("cluster").isNotNull())
     )
     age = F.datediff(F.max("as_of").over(Window.partitionBy("cluster")), "as_of")
-    parts = state.select(*daily.columns).unionByName(daily)
+    parts = state.select(*daily.columns, "anchor").unionByName(daily, allowMissingColumns=True)
     weight = F.col("weight")
     moved = [F.sum(weight * F.col("center")[axis]) / F.sum(weight) for axis in range(len(features))]
     return (
@@ -45,5 +52,6 @@ def absorb_points(
             F.sum(weight).alias("weight"),
             F.max("as_of").alias("as_of"),
             F.sum("absorbed").alias("absorbed"),
+            F.max("anchor").alias("anchor"),
         )
     )

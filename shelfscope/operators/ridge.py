@@ -17,6 +17,10 @@ from shelfscope.operators.groups import attach, ranked
 from shelfscope.operators.prepare import column, is_usable
 
 PENALTY = 0.01
+MOMENTS_TYPE = (
+    "struct<n bigint, mean_x double, mean_y double, var_x double, var_y double, cov double, "
+    "min_x double, max_x double, min_y double, max_y double>"
+)
 
 
 def moments(feature: str, label: str) -> Column:
@@ -38,20 +42,16 @@ def moments(feature: str, label: str) -> Column:
     ).alias("moments")
 
 
-def pool_moments(parts: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The ``moments`` of each group from those of its few parts, and any further ``aggregates`` over them."""
+def pooled_moments(mean_x: Column, mean_y: Column) -> Column:
+    """Aggregate: the ``moments`` of a whole from those of its parts, given the whole's means."""
     part = F.col("moments")
+    dx, dy = part.mean_x - mean_x, part.mean_y - mean_y
 
     def mean(value: Column) -> Column:
         return F.try_divide(F.sum(part.n * value), F.sum(part.n))
 
-    def off_centre(value: Column) -> Column:
-        group = Window.partitionBy(*by)
-        return value - F.try_divide(F.sum(part.n * value).over(group), F.sum(part.n).over(group))
-
-    dx, dy = F.col("dx"), F.col("dy")
-    pooled = F.struct(
-        F.sum(part.n).alias("n"),
+    return F.struct(
+        F.coalesce(F.sum(part.n), F.lit(0)).alias("n"),
         mean(part.mean_x).alias("mean_x"),
         mean(part.mean_y).alias("mean_y"),
         mean(part.var_x + dx * dx).alias("var_x"),
@@ -61,9 +61,17 @@ def pool_moments(parts: DataFrame, by: Sequence[str], *aggregates: Column) -> Da
         F.max(part.max_x).alias("max_x"),
         F.min(part.min_y).alias("min_y"),
         F.max(part.max_y).alias("max_y"),
-    )
-    centred = parts.withColumns({"dx": off_centre(part.mean_x), "dy": off_centre(part.mean_y)})
-    return centred.groupBy(*by).agg(pooled.alias("moments"), *aggregates)
+    ).alias("moments")
+
+
+def pool_moments(parts: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The ``moments`` of each group from those of its few parts, and any further ``aggregates`` over them."""
+    part, group = F.col("moments"), Window.partitionBy(*by)
+    means = {
+        f"group_{name}": F.try_divide(F.sum(part.n * part[name]).over(group), F.sum(part.n).over(group))
+        for name in ("mean_x", "mean_y")
+    }
+    return parts.withColumns(means).groupBy(*by).agg(pooled_moments(*map(F.col, means)), *aggregates)
 
 
 def with_line(df: DataFrame, penalty: float | Column = PENALTY) -> DataFrame:

@@ -57,16 +57,14 @@ def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_listing_updates(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Merge the updates into the stored catalogue, and return the apps that are alive in it.
 
-    The first run stores the catalogue with one row per app. A removed app keeps a marked row there, so that a
-    stale update cannot bring it back. Updates may thus come in any batches, in any order, or twice.
+    The stored table has one row per app, and each run writes to it the catalogue rows and updates that are new or
+    newer. A removed app keeps a marked row there, so that a stale row cannot bring it back. Both inputs may thus
+    come in any batches, in any order, or twice.
     """
     workspace = Workspace.at(spark, base_dir)
     table = KeyedTable(spark, workspace.output("catalog"), _CATALOG_SCHEMA, ["app_id"], VERSION_ORDER)
-    if not table.exists():
-        table.upsert(_catalog_versions(spark, data_dir))
-    updates = read_table(spark, data_dir, "listing_updates")
-    quarantined_updates(spark, workspace).upsert(undated_updates(updates))
-    table.upsert(_as_versions(updates))
+    quarantined_updates(spark, workspace).upsert(undated_updates(read_table(spark, data_dir, "listing_updates")))
+    table.upsert_newer(read_versions(spark, data_dir))
     return table.read().where(~F.col("is_removed")).drop("is_removed")
 
 

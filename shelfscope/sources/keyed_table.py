@@ -3,33 +3,45 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope import filesystem
 from shelfscope.operators.groups import empty_table, fits_broadcast, join_on
 from shelfscope.operators.versions import latest_per_key
+from shelfscope.session import is_local
 from shelfscope.sources.sinks import MARK_SUCCESS
 
-_COMMIT_NAME = re.compile(r"(\d{10})-(snapshot|delta)")
+_COMMIT_NAME = re.compile(r"(\d{10})-(?:delta|(all|some)-of-(\d+))")
 _COMMIT_NO = "commit_no"
+_PART = "part_no"
+
+
+class _State(NamedTuple):
+    """The number of parts, the current folder of each that has rows, and the deltas written since."""
+
+    parts: int
+    folders: dict[int, str]
+    deltas: list[str]
 
 
 class KeyedTable:
-    """A stored table with one row per key, for one writer at a time.
+    """A stored table with one row per key, in parts by a hash of the key, for one writer at a time.
 
-    Every write goes to a new numbered folder and counts once it is complete, so a stop at any moment leaves
-    the table as it was before or after that write. A *snapshot* holds the whole table. A *delta* holds only
-    the rows of one upsert, so that a small batch does not rewrite a large table; after ``max_deltas`` of them
-    the next upsert folds everything into a snapshot again.
+    Every write goes to a new numbered folder and counts once it is complete, so a stop at any moment leaves the
+    table as it was before or after that write. An upsert writes only its own rows, as a *delta*. Once there are
+    more than ``max_deltas``, or their keys are too many to broadcast, they are folded into the parts that they
+    touch. The other parts stay as they are, and neither a read nor a small fold shuffles an unchanged row.
 
     Among the rows of a key, the greatest ``newest`` wins, and then the later write. Upserting rows twice thus
     changes nothing, and if ``newest`` orders a key's rows fully, neither does the order of the upserts.
 
-    Superseded folders are removed only if this object wrote them. Those of earlier runs are left in place.
+    The first write fixes the number of ``parts``, by default at that of the session's shuffle partitions.
+    Superseded folders are removed only if this object wrote them; :meth:`superseded` names those of earlier runs.
     """
 
     def __init__(
@@ -40,50 +52,56 @@ class KeyedTable:
         keys: Sequence[str],
         newest: Sequence[str] = (),
         max_deltas: int = 32,
+        parts: int | None = None,
     ) -> None:
+        self.keys = keys
         self._spark = spark
         self._folder = folder
         self._stored_schema = f"{schema}, {_COMMIT_NO} int"
-        self._keys = keys
-        self._newest = [*newest, _COMMIT_NO]
+        self._newest = newest
         self._max_deltas = max_deltas
+        self._first_parts = parts or _default_parts(spark)
         self._own_folders = filesystem.OwnFolders(spark)
 
-    def exists(self) -> bool:
-        return bool(self._live_folders())
-
     def read(self) -> DataFrame:
-        """The current rows. While the deltas are small, only the snapshot's rows for their keys are shuffled."""
-        live = self._live_folders()
-        snapshot = self._scan(live[-1:])
-        if len(live) < 2:
-            return snapshot.drop(_COMMIT_NO)
-        changes = self._scan(live[:-1])
-        changed_keys = changes.select(*self._keys)
-        if not fits_broadcast(changed_keys):
-            return self._winners(snapshot.unionByName(changes)).drop(_COMMIT_NO)
-        kept, contested = (join_on(snapshot, F.broadcast(changed_keys), self._keys, how) for how in ("anti", "semi"))
-        return kept.unionByName(self._winners(contested.unionByName(changes))).drop(_COMMIT_NO)
+        state = self._state()
+        return self._merged(state.folders.values(), state.deltas).drop(_COMMIT_NO)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and update the others. ``rows`` may hold a key any number of times."""
-        live, number = self._live_folders(), self._next_number()
-        changes = self._stamped(rows, number)
-        if 0 < len(live) <= self._max_deltas:
-            self._commit(self._winners(changes), number, "delta", live)
-        else:
-            self._commit(self._winners(self._scan(live).unionByName(changes)), number, "snapshot", live)
+        state, changes = self._state(), self._winners(self._stamped(rows))
+        if not state.folders and not state.deltas:
+            self._commit(changes, "all", state)
+            return
+        deltas = [*state.deltas, self._commit(changes, "delta", state)]
+        if len(deltas) > self._max_deltas or not fits_broadcast(self._scan(deltas).select(*self.keys)):
+            touched = self._scan(deltas).agg(F.collect_set(self._part(state))).first()[0]
+            folders = [state.folders[part] for part in touched if part in state.folders]
+            self._commit(self._merged(folders, deltas), "some", state)
+
+    def upsert_newer(self, rows: DataFrame) -> None:
+        """Like :meth:`upsert`, for a source that is read again and again: only rows that beat ours are written."""
+        stored = self.read().select(*self.keys, F.struct(*self._newest).alias("stored_version"))
+        is_newer = F.coalesce(F.struct(*self._newest) > F.col("stored_version"), F.lit(True))
+        self.upsert(join_on(rows, stored, self.keys, "left").where(is_newer))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once and may be derived from :meth:`read`, the whole table."""
-        number = self._next_number()
-        self._commit(self._stamped(rows, number), number, "snapshot", self._live_folders())
-
-    def _commit(self, rows: DataFrame, number: int, kind: str, previous: list[str]) -> None:
-        folder = self._own_folders.create(f"{self._folder}/{number:010d}-{kind}")
-        rows.write.options(**MARK_SUCCESS).parquet(folder, mode="append")
+        self._commit(self._stamped(rows), "all", self._state())
+
+    def superseded(self) -> list[str]:
+        """The folders that hold nothing current, which their owner may delete while no reader is running."""
+        current = self._commits_in_use(self._state())
+        return [folder for commit in self._commits() if (folder := f"{self._folder}/{commit[0]}") not in current]
+
+    def _commit(self, rows: DataFrame, kind: str, before: _State) -> str:
+        name = kind if kind == "delta" else f"{kind}-of-{before.parts}"
+        folder = self._own_folders.create(f"{self._folder}/{self._next_number():010d}-{name}")
+        writer = rows.write if kind == "delta" else rows.withColumn(_PART, self._part(before)).write.partitionBy(_PART)
+        writer.options(**MARK_SUCCESS).parquet(folder, mode="append")
         # The previous state stays for readers that are still scanning it.
-        self._own_folders.remove(keep=[*previous, folder])
+        self._own_folders.remove(keep={*self._commits_in_use(before), folder})
+        return folder
 
     def _commits(self) -> list[re.Match]:
         matches = map(_COMMIT_NAME.fullmatch, filesystem.list_names(self._spark, self._folder))
@@ -92,24 +110,53 @@ class KeyedTable:
     def _next_number(self) -> int:
         return max((int(commit[1]) for commit in self._commits()), default=0) + 1
 
-    def _live_folders(self) -> list[str]:
-        """The last complete snapshot and the complete deltas after it."""
-        live = []
+    def _state(self) -> _State:
+        """Go back through the complete writes until every part has been found."""
+        parts, folders, deltas = 0, {}, []
         for commit in reversed(self._commits()):
             folder = f"{self._folder}/{commit[0]}"
-            if filesystem.is_complete(self._spark, folder):
-                live.append(folder)
-                if commit[2] == "snapshot":
-                    break
-        return live
+            if (parts and not commit[2]) or not filesystem.is_complete(self._spark, folder):
+                continue
+            if not commit[2]:
+                deltas.append(folder)
+                continue
+            parts = int(commit[3])
+            for name in filesystem.list_names(self._spark, folder):
+                if name.startswith(f"{_PART}="):
+                    folders.setdefault(int(name.partition("=")[2]), f"{folder}/{name}")
+            if commit[2] == "all" or len(folders) == parts:
+                break
+        return _State(parts or self._first_parts, folders, deltas)
+
+    @staticmethod
+    def _commits_in_use(state: _State) -> set[str]:
+        return {*state.deltas, *(folder.rpartition("/")[0] for folder in state.folders.values())}
+
+    def _merged(self, folders: Iterable[str], deltas: Sequence[str]) -> DataFrame:
+        stored, changes = self._scan(list(folders)), self._scan(deltas)
+        if not deltas:
+            return stored
+        changed_keys = changes.select(*self.keys)
+        if not fits_broadcast(changed_keys):
+            return self._winners(stored.unionByName(changes))
+        kept, contested = (join_on(stored, F.broadcast(changed_keys), self.keys, how) for how in ("anti", "semi"))
+        return kept.unionByName(self._winners(contested.unionByName(changes)))
+
+    def _part(self, state: _State) -> Column:
+        return F.pmod(F.hash(*self.keys), state.parts)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(_COMMIT_NO, F.lit(number)).to(StructType.fromDDL(self._stored_schema))
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_COMMIT_NO, F.lit(self._next_number())).to(StructType.fromDDL(self._stored_schema))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._newest)
+        return latest_per_key(rows, self.keys, [*self._newest, _COMMIT_NO])
+
+
+def _default_parts(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions

@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope import filesystem
 from shelfscope.errors import StorageError
-from shelfscope.operators.groups import empty_table
+from shelfscope.operators.groups import Transform, empty_table
+from shelfscope.workspace import temporary_table
 
 # Complete output is told from partial output by its success mark, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def replace_files(
-    df: DataFrame, folder: str, file_format: str, partition_by: str | None = None, **options: str | bool
+    df: DataFrame,
+    folder: str,
+    file_format: str,
+    partition_by: str | None = None,
+    arrange: Transform = lambda rows: rows,
+    **options: str | bool,
 ) -> None:
-    """Write ``df`` to ``folder`` in place of earlier output.
+    """Write ``df`` to ``folder`` in place of earlier output, from which it may be derived.
+
+    ``arrange`` is the last step before the write, for rows that must be in a certain order in the files.
 
-    Raises ``StorageError`` if the folder holds something other than the whole or partial output of a write,
-    so that a mistyped path costs nobody their files.
+    Earlier output is not touched until all new rows have been computed and stored in the shared folder, so a job
+    that fails leaves it readable. Raises ``StorageError`` if the folder holds something other than the whole or
+    partial output of a write, so that a mistyped path costs nobody their files.
     """
     spark = df.sparkSession
-    if not filesystem.is_complete(spark, folder):
+    has_output = filesystem.is_complete(spark, folder)
+    if not has_output:
         partial = ("_temporary", ".spark-staging", "part-", *([f"{partition_by}="] if partition_by else []))
         foreign = [name for name in filesystem.list_names(spark, folder) if not name.startswith(partial)]
         if foreign:
             raise StorageError(f"Will not replace {folder}: it holds {foreign[0]}, which is not earlier output.")
-    writer = df.write.options(**MARK_SUCCESS, partitionOverwriteMode="static", **options)
-    writer.save(folder, file_format, "overwrite", partition_by)
+    with temporary_table(df) if has_output else nullcontext(df) as rows:
+        writer = arrange(rows).write.options(**MARK_SUCCESS, partitionOverwriteMode="static", **options)
+        writer.save(folder, file_format, "overwrite", partition_by)
 
 
-def replace_table(df: DataFrame, folder: str) -> DataFrame:
+def replace_table(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Store ``df`` as a Parquet table in place of the earlier one, and return the stored rows."""
-    replace_files(df, folder, "parquet")
+    replace_files(df, folder, "parquet", partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -43,6 +57,14 @@ def replace_documents(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(folder, mode="FAILFAST")
 
 
+def replace_rows(df: DataFrame, keys: DataFrame, folder: str, file_format: str) -> None:
+    """Store ``df`` in place of the earlier rows that match a row of ``keys``. The other earlier rows stay."""
+    spark = df.sparkSession
+    if filesystem.is_complete(spark, folder):
+        df = spark.read.load(folder, file_format, df.schema).join(keys, keys.columns, "anti").unionByName(df)
+    replace_files(df, folder, file_format, ignoreNullFields=False)
+
+
 class BatchTable:
     """A Parquet table that grows by one partition per micro-batch. A replayed batch is not added again."""
 
@@ -67,7 +89,6 @@ class BatchTable:
         return self.read_with_batch_ids().drop("batch")
 
     def read_with_batch_ids(self) -> DataFrame:
-        """All rows with their ``batch``. A filter on that column leaves the files of other batches unread."""
         schema = f"{self._schema}, batch bigint"
         if not filesystem.exists(self._spark, self._folder):
             return empty_table(self._spark, schema)
@@ -75,3 +96,30 @@ class BatchTable:
 
     def _partition(self, batch_id: int) -> str:
         return f"{self._folder}/batch={batch_id}"
+
+
+class PartitionedLog:
+    """What a stream has seen, filed by the integer column ``PART`` so that a batch reads only the parts it concerns.
+
+    There must be no more than some thousand parts. A replayed batch logs its rows again, so readers see a set.
+    """
+
+    PART = "log_part"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = f"{schema}, batch bigint"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        logged = rows.withColumn("batch", F.lit(batch_id)).to(StructType.fromDDL(f"{self._schema}, {self.PART} int"))
+        logged.hint("rebalance", self.PART).write.partitionBy(self.PART).parquet(self._folder, mode="append")
+
+    def read_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What batches before ``batch_id`` have logged in the parts of ``rows``. Other parts are not even listed."""
+        parts = rows.agg(F.collect_set(self.PART)).first()[0] if filesystem.exists(self._spark, self._folder) else []
+        wanted = (f"{self._folder}/{self.PART}={part}" for part in parts)
+        folders = [folder for folder in wanted if filesystem.exists(self._spark, folder)]
+        if not folders:
+            return empty_table(self._spark, self._schema).drop("batch")
+        return self._spark.read.schema(self._schema).parquet(*folders).where(F.col("batch") < batch_id).drop("batch")

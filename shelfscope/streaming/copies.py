@@ -1,24 +1,50 @@
-"""Dropping the updates that the feed delivers again."""
+"""Dropping the updates that the feed delivers again, and keeping running figures over the others."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscope.operators.groups import broadcast_if_small, join_on
+from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.sinks import PartitionedLog
+from shelfscope.streaming.runner import StoreBatch, catch_up
+from shelfscope.workspace import Workspace, materialize
 
-from shelfscope.operators.in_task import map_batches
+LAST_BATCH = "last_batch"
 
 
-def first_deliveries(updates: DataFrame, *columns: str) -> DataFrame:
-    """``update_id`` and ``columns``, once per update. A copy can come at any time, so all ids are remembered.
+def follow_first_deliveries(
+    updates: DataFrame, columns: list[str], workspace: Workspace, name: str, store: StoreBatch
+) -> None:
+    """Catch up with the feed, handing ``store`` the ``update_id`` and ``columns`` of each update exactly once.
 
-    A stream's ``dropDuplicates`` shuffles every row, which would send a storm of retries of one message to one
-    task. Copies that lie close together are therefore dropped first, where they are read.
+    A copy can come at any time, so a watermark would not do. But it is exact, and so has the original's day of
+    receipt. Seen ids are therefore filed by that day, and a batch reads only the days that it holds.
     """
-    narrow = updates.select("update_id", *columns)
-    return map_batches(narrow, _first_of_each_id, narrow.schema.toDDL()).dropDuplicates(["update_id"])
+    seen = PartitionedLog(updates.sparkSession, workspace.state(f"{name}/seen"), "update_id bigint")
+    day = F.unix_date(F.col("received_at").cast("date")).alias(PartitionedLog.PART)
+
+    def store_unseen(batch: DataFrame, batch_id: int) -> None:
+        delivered = materialize(batch.distinct())
+        unseen = delivered.join(seen.read_earlier(delivered, batch_id), "update_id", "anti")
+        seen.append(unseen, batch_id)
+        store(unseen.drop(PartitionedLog.PART), batch_id)
 
+    catch_up(updates.select("update_id", *columns, day), workspace, name, store_unseen)
 
-def _first_of_each_id(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    _, firsts = np.unique(batch["update_id"].to_numpy(), return_index=True)
-    return dict(zip(batch.schema.names, batch.take(firsts).columns))
+
+def accumulate(
+    totals: KeyedTable, figures: DataFrame, batch_id: int, pool: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a batch's ``figures`` into ``totals``, unless an earlier attempt at the batch already has.
+
+    ``pool`` reduces the stored and the new row of each key to one. ``totals`` has the column ``last_batch``.
+    """
+    figures = materialize(figures)
+    stored = join_on(totals.read(), broadcast_if_small(figures.select(*totals.keys)), totals.keys, "semi")
+    if stored.where(F.col(LAST_BATCH) == batch_id).isEmpty():
+        pooled = pool(stored.select(*figures.columns).unionByName(figures))
+        totals.upsert(pooled.withColumn(LAST_BATCH, F.lit(batch_id)))

@@ -9,13 +9,13 @@ from shelfscope.functions.numbers import finite, finite_positive
 from shelfscope.functions.words import distinct_words
 from shelfscope.operators.itemsets import frequent_itemsets
 from shelfscope.operators.prepare import has_basket
-from shelfscope.operators.profile import positive_range
+from shelfscope.operators.profile import pooled_range, positive_range
 from shelfscope.plans.inputs import POINT, PRICE_SUPPORT, RATING, is_removed, with_measures
 from shelfscope.plans.mining import itemset_text
 from shelfscope.plans.updates import VERSION_ORDER, quarantined_updates, undated_updates
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.tables import stream_table
-from shelfscope.streaming.copies import first_deliveries
+from shelfscope.streaming.copies import LAST_BATCH, accumulate, follow_first_deliveries
 from shelfscope.streaming.runner import catch_up
 from shelfscope.workspace import Workspace, materialize
 
@@ -29,9 +29,9 @@ _CURRENT_SCHEMA = (
 )
 _DAILY_SCHEMA = (
     "crawl_date date, total_rows bigint, removed_rows bigint, late_rows bigint, rated_rows bigint, "
-    "min_rating double, max_rating double"
+    f"min_rating double, max_rating double, {LAST_BATCH} bigint"
 )
-_PHRASE_SCHEMA = "month date, pricing_hint string, weight bigint"
+_PHRASE_SCHEMA = f"month date, pricing_hint string, weight bigint, {LAST_BATCH} bigint"
 _PATTERN_SCHEMA = "month date, itemset string, freq bigint, baskets bigint"
 
 
@@ -58,21 +58,29 @@ def stream_current_listings(spark: SparkSession, data_dir: str, base_dir: str |
 def stream_daily_profile(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Keep each crawl day's counts of all, removed, late and rated updates, and its range of real ratings."""
     workspace = Workspace.at(spark, base_dir)
-    days = KeyedTable(spark, workspace.output("daily_profile"), _DAILY_SCHEMA, ["crawl_date"], max_deltas=0)
+    days = KeyedTable(spark, workspace.output("daily_profile"), _DAILY_SCHEMA, ["crawl_date"], parts=1)
     rating = F.when(~is_removed(), F.col(RATING))
-    figures = (
-        first_deliveries(stream_updates(spark, data_dir), RATING, "is_removed", "crawled_at", "received_at")
-        .groupBy(F.col("crawled_at").cast("date").alias("crawl_date"))
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.count_if(is_removed()).alias("removed_rows"),
-            F.count_if(F.col("received_at") > F.col("crawled_at") + F.expr(LATE_AFTER)).alias("late_rows"),
-            F.count(finite_positive(rating)).alias("rated_rows"),
-            *positive_range(rating, "rating"),
+    counts = {
+        "total_rows": F.count("*"),
+        "removed_rows": F.count_if(is_removed()),
+        "late_rows": F.count_if(F.col("received_at") > F.col("crawled_at") + F.expr(LATE_AFTER)),
+        "rated_rows": F.count(finite_positive(rating)),
+    }
+
+    def pool(parts: DataFrame) -> DataFrame:
+        real_ends = {end: F.when(F.col("rated_rows") > 0, F.col(end)) for end in ("min_rating", "max_rating")}
+        sums = (F.sum(name).alias(name) for name in counts)
+        return parts.withColumns(real_ends).groupBy("crawl_date").agg(*sums, *pooled_range("rating"))
+
+    def store(updates: DataFrame, batch_id: int) -> None:
+        figures = updates.groupBy(F.col("crawled_at").cast("date").alias("crawl_date")).agg(
+            *(count.alias(name) for name, count in counts.items()), *positive_range(rating, "rating")
         )
-    )
-    catch_up(figures, workspace, "daily_profile", lambda changed, _batch_id: days.upsert(changed), "update")
-    return days.read()
+        accumulate(days, figures, batch_id, pool)
+
+    columns = [RATING, "is_removed", "crawled_at", "received_at"]
+    follow_first_deliveries(stream_updates(spark, data_dir), columns, workspace, "daily_profile", store)
+    return days.read().drop(LAST_BATCH)
 
 
 def stream_pricing_itemsets(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -83,21 +91,20 @@ def stream_pricing_itemsets(spark: SparkSession, data_dir: str, base_dir: str |
     """
     workspace = Workspace.at(spark, base_dir)
     phrases = KeyedTable(spark, workspace.state("pricing_patterns/phrases"), _PHRASE_SCHEMA, ["month", "pricing_hint"])
-    patterns = KeyedTable(spark, workspace.output("pricing_patterns"), _PATTERN_SCHEMA, ["month", "itemset"])
+    patterns = KeyedTable(spark, workspace.output("pricing_patterns"), _PATTERN_SCHEMA, ["month", "itemset"], parts=1)
+
+    def pool(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*phrases.keys).agg(F.sum("weight").alias("weight"))
 
-    def store(changed_counts: DataFrame, _batch_id: int) -> None:
-        changed = materialize(changed_counts)
-        phrases.upsert(changed)
-        is_touched = F.col("month").isin(changed.agg(F.collect_set("month")).first()[0])
+    def store(updates: DataFrame, batch_id: int) -> None:
+        accumulate(phrases, pool(updates.withColumn("weight", F.lit(1))), batch_id, pool)
+        is_touched = F.col("month").isin(updates.agg(F.collect_set("month")).first()[0])
         baskets = phrases.read().where(is_touched).withColumn("items", distinct_words(F.col("pricing_hint")))
         mined = frequent_itemsets(baskets, PRICE_SUPPORT, ["month"]).select("month", itemset_text(), "freq", "baskets")
         patterns.replace(patterns.read().where(~is_touched).unionByName(mined))
 
     is_basket = has_basket("pricing_hint", keep_empty=True) & F.col("crawled_at").isNotNull() & ~is_removed()
-    counts = (
-        first_deliveries(stream_updates(spark, data_dir).where(is_basket), "pricing_hint", "crawled_at")
-        .groupBy(F.trunc(F.col("crawled_at").cast("date"), "month").alias("month"), "pricing_hint")
-        .agg(F.count("*").alias("weight"))
-    )
-    catch_up(counts, workspace, "pricing_patterns", store, "update")
+    month = F.trunc(F.col("crawled_at").cast("date"), "month")
+    monthly = stream_updates(spark, data_dir).where(is_basket).withColumn("month", month)
+    follow_first_deliveries(monthly, ["month", "pricing_hint"], workspace, "pricing_patterns", store)
     return patterns.read()

@@ -10,28 +10,31 @@ from pyspark.sql import functions as F
 from shelfscope import filesystem
 from shelfscope.operators.curves import knots_of, predict_curve
 from shelfscope.operators.evaluation import rmse
-from shelfscope.operators.groups import attach
+from shelfscope.operators.groups import attach, union_all
 from shelfscope.operators.isotonic import fit_isotonic
 from shelfscope.operators.kmeans import fit_kmeans
-from shelfscope.operators.online_kmeans import absorb_points
+from shelfscope.operators.online_kmeans import absorb_points, begin_period
 from shelfscope.operators.prepare import keep_usable
-from shelfscope.operators.ridge import fit_line, moments, predict_line, with_line
+from shelfscope.operators.ridge import MOMENTS_TYPE, fit_line, moments, pool_moments, predict_line, with_line
+from shelfscope.operators.versions import latest_per_key
 from shelfscope.plans.clustering import center_columns
 from shelfscope.plans.inputs import POINT, RATING, REVIEWS, is_removed, read_listings
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import BatchTable, replace_table
-from shelfscope.streaming.copies import first_deliveries
+from shelfscope.streaming.copies import LAST_BATCH, accumulate, follow_first_deliveries
 from shelfscope.streaming.listings import stream_updates
-from shelfscope.streaming.runner import catch_up
 from shelfscope.workspace import Workspace, materialize
 
 __all__ = ["stream_ridge", "stream_model_error", "stream_online_kmeans"]
 
 HALF_LIFE_DAYS = 30
 
-_LINE_SCHEMA = "category string, n bigint, slope double, intercept double"
+_LINE_SCHEMA = f"category string, n bigint, slope double, intercept double, moments {MOMENTS_TYPE}, {LAST_BATCH} bigint"
 _SCORED_SCHEMA = "update_id bigint, week date, rating_num double, reviews_num double, ridge double, isotonic double"
-_CENTER_SCHEMA = "step bigint, cluster int, center array<double>, weight double, as_of date, absorbed bigint"
+_CENTER_SCHEMA = (
+    "step bigint, period date, cluster int, center array<double>, weight double, as_of date, absorbed bigint, "
+    "anchor array<double>"
+)
 
 
 def _usable_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +44,14 @@ def _usable_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ridge(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Keep each category's rating line fitted to all usable updates so far. Its state is a handful of moments."""
     workspace = Workspace.at(spark, base_dir)
-    lines = KeyedTable(spark, workspace.model("category_lines"), _LINE_SCHEMA, ["category"], max_deltas=0)
-    observations = first_deliveries(_usable_updates(spark, data_dir), "category", *POINT)
-    fitted = with_line(observations.groupBy("category").agg(moments(REVIEWS, RATING)))
-    catch_up(fitted, workspace, "category_lines", lambda changed, _batch_id: lines.upsert(changed), "update")
-    return lines.read()
+    lines = KeyedTable(spark, workspace.model("category_lines"), _LINE_SCHEMA, ["category"], parts=1)
+
+    def store(updates: DataFrame, batch_id: int) -> None:
+        figures = updates.groupBy("category").agg(moments(REVIEWS, RATING))
+        accumulate(lines, figures, batch_id, lambda parts: with_line(pool_moments(parts, ["category"])))
+
+    follow_first_deliveries(_usable_updates(spark, data_dir), ["category", *POINT], workspace, "category_lines", store)
+    return lines.read().drop("moments", LAST_BATCH)
 
 
 def stream_model_error(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -71,7 +77,7 @@ def stream_model_error(spark: SparkSession, data_dir: str, base_dir: str | None
 
     dated = _usable_updates(spark, data_dir).where(F.col("crawled_at").isNotNull())
     weekly = dated.withColumn("week", F.trunc(F.col("crawled_at").cast("date"), "week"))
-    catch_up(first_deliveries(weekly, "week", *POINT), workspace, "scored_updates", store)
+    follow_first_deliveries(weekly, ["week", *POINT], workspace, "scored_updates", store)
     errors = [rmse(RATING, model).alias(f"{model}_rmse") for model in ("ridge", "isotonic")]
     return scored.read().dropna(subset="ridge").groupBy("week").agg(F.count("*").alias("n"), *errors)
 
@@ -79,22 +85,39 @@ def stream_model_error(spark: SparkSession, data_dir: str, base_dir: str | None
 def stream_online_kmeans(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Let the catalogue's three centres follow the updates. A listing's weight halves every 30 days.
 
-    Returns the path of the centres: ``step`` 0 is the fit on the catalogue, and each micro-batch adds a step.
-    ``weight`` is what the centre still remembers, as of the day ``as_of``; ``updates`` counts all it has taken in.
+    Returns the path of the centres: ``step`` 0 is the fit on the catalogue, and each month of arrival adds a step,
+    in which updates go to the centres as they stood when it began. So the path does not depend on how the feed is
+    cut into batches; an update of a month that is already over joins the current step. ``weight`` is what the
+    centre still remembers, as of the day ``as_of``; ``updates`` counts all it has taken in.
     """
     workspace = Workspace.at(spark, base_dir)
-    steps = BatchTable(spark, workspace.model("moving_centers"), _CENTER_SCHEMA)
-    if not steps.has(0):
+    states = BatchTable(spark, workspace.model("moving_centers"), _CENTER_SCHEMA)
+    if not states.has(0):
         listings = read_listings(spark, data_dir)
-        start = attach(fit_kmeans(listings, POINT), listings.agg(F.max("crawled_at").cast("date").alias("as_of")))
-        steps.append(start.withColumns({"step": F.lit(0), "weight": F.col("size"), "absorbed": F.lit(0)}), 0)
+        fitted = attach(fit_kmeans(listings, POINT), listings.agg(F.max("crawled_at").cast("date").alias("as_of")))
+        start = {"step": F.lit(0), "period": F.lit(None).cast("date"), "weight": F.col("size"), "absorbed": F.lit(0)}
+        states.append(begin_period(fitted).withColumns(start), 0)
 
     def store(updates: DataFrame, batch_id: int) -> None:
-        # A batch always starts from the step before it, so a replay cannot move the centres twice.
-        moved = absorb_points(steps.batch(batch_id), materialize(updates), POINT, "day", HALF_LIFE_DAYS)
-        steps.append(moved.withColumn("step", F.lit(batch_id + 1)), batch_id + 1)
-
-    dated = _usable_updates(spark, data_dir).withColumn("day", F.coalesce("crawled_at", "received_at").cast("date"))
-    catch_up(first_deliveries(dated, "day", *POINT), workspace, "moving_centers", store)
-    path = steps.read().withColumnRenamed("absorbed", "updates")
-    return path.select("step", "cluster", *center_columns(), "weight", "as_of", "updates")
+        # A batch always starts from the one before it, so a replay cannot move the centres twice.
+        states.append(_steps_after(states.batch(batch_id), materialize(updates)), batch_id + 1)
+
+    days = {"day": F.coalesce("crawled_at", "received_at").cast("date"), "period": F.trunc("received_at", "month")}
+    dated = _usable_updates(spark, data_dir).withColumns(days)
+    follow_first_deliveries(dated, [*days, *POINT], workspace, "moving_centers", store)
+    path = latest_per_key(states.read_with_batch_ids(), ["step", "cluster"], ["batch"])
+    return path.select("step", "cluster", *center_columns(), "weight", "as_of", F.col("absorbed").alias("updates"))
+
+
+def _steps_after(earlier: DataFrame, updates: DataFrame) -> DataFrame:
+    """The last of the ``earlier`` steps with the updates up to its period, and a new step for each later period."""
+    step, current = earlier.agg(F.max("step"), F.max("period")).first()
+    state = earlier.where(F.col("step") == step)
+    steps = {step: state}
+    counts_in = F.greatest("period", F.lit(current).cast("date"))
+    for period in sorted(updates.agg(F.collect_set(counts_in)).first()[0]) if step is not None else ():
+        if period != current:
+            step, state = step + 1, begin_period(state)
+        state = materialize(absorb_points(state, updates.where(counts_in == period), POINT, "day", HALF_LIFE_DAYS))
+        steps[step] = state.withColumns({"step": F.lit(step), "period": F.lit(period)})
+    return union_all(steps.values()).coalesce(1)

@@ -2,72 +2,28 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfscope.session import is_local
 from shelfscope.workspace import Workspace
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State that grows with the stream belongs on disk, and a batch should upload only what it changed.
-_DISK_BACKED_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_STARTING = threading.Lock()
+StoreBatch = Callable[[DataFrame, int], None]
 
 
-def catch_up(
-    stream: DataFrame,
-    workspace: Workspace,
-    name: str,
-    store_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def catch_up(stream: DataFrame, workspace: Workspace, name: str, store_batch: StoreBatch) -> None:
     """Hand every pending micro-batch of ``stream`` to ``store_batch``, and return when there is none left.
 
     After a stop, the unfinished batch comes again with the same id and rows, so ``store_batch`` must give the
     same outcome when repeated.
     """
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", workspace.state(f"{name}/progress"))
+    query = (
+        stream.writeStream.option("checkpointLocation", workspace.state(f"{name}/progress"))
         .foreachBatch(store_batch)
         .trigger(availableNow=True)
+        .start()
     )
-    with _STARTING, _applied(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Disk-backed state unless the session's owner has chosen otherwise, in no more stores than are of use."""
-    settings = {key: value for key, value in _DISK_BACKED_STATE.items() if spark.conf.get(key, None) is None}
-    if is_local(spark):
-        # State partitions are never coalesced, and each costs a store and a commit per batch.
-        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
-    return settings
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for a moment. A stream that starts meanwhile keeps its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

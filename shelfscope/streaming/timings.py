@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.operators.groups import broadcast_if_small, join_on
 from shelfscope.operators.scaling import step_metrics
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.sinks import BatchTable
+from shelfscope.sources.sinks import PartitionedLog
 from shelfscope.sources.tables import stream_table
 from shelfscope.streaming.runner import catch_up
 from shelfscope.workspace import Workspace, materialize
@@ -20,23 +21,29 @@ _METRICS_SCHEMA = (
     "run_id bigint, step_no int, cores int, samples bigint, median_s double, speedup double, efficiency double"
 )
 
+# Runs with neighbouring ids are logged at about the same time, so they share a part of the log.
+_RUNS_PER_PART_BITS = 10
+_LOG_PARTS = 4096
+
 
 def stream_scaling_metrics(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Keep median time, speedup and efficiency of every step current as timings are logged.
 
     An exact median needs all samples, and a late first step changes every speedup of its run. So timings are
     kept in a table, not in one task's state, and each run that a batch touches is worked out again from there.
+    The table is filed by run, and only the parts that hold those runs are read.
     """
     workspace = Workspace.at(spark, base_dir)
-    log = BatchTable(spark, workspace.state("scaling_metrics/timings"), _LOG_SCHEMA)
+    log = PartitionedLog(spark, workspace.state("scaling_metrics/timings"), _LOG_SCHEMA)
     metrics = KeyedTable(spark, workspace.output("scaling_metrics"), _METRICS_SCHEMA, ["run_id", "step_no", "cores"])
 
     def store(timings: DataFrame, batch_id: int) -> None:
-        runs = materialize(log.append(timings, batch_id).select("run_id").distinct())
-        touched = join_on(log.read_with_batch_ids(), broadcast_if_small(runs), ["run_id"], "semi")
-        # A run lies in a few batches. Finding them reads only the ids, and the rest of the log is then skipped.
-        in_batches = F.col("batch").isin(touched.agg(F.collect_set("batch")).first()[0])
-        metrics.upsert(step_metrics(touched.where(in_batches).drop("batch").distinct(), ["run_id"], ["step_no"]))
+        part = F.pmod(F.shiftright("run_id", _RUNS_PER_PART_BITS), _LOG_PARTS).cast("int")
+        arrived = materialize(timings.to(StructType.fromDDL(_LOG_SCHEMA)).distinct().withColumn(log.PART, part))
+        log.append(arrived, batch_id)
+        runs = broadcast_if_small(arrived.select("run_id"))
+        earlier = join_on(log.read_earlier(arrived, batch_id), runs, ["run_id"], "semi")
+        metrics.upsert(step_metrics(earlier.union(arrived.drop(log.PART)).distinct(), ["run_id"], ["step_no"]))
 
     catch_up(stream_table(spark, data_dir, "fit_timings"), workspace, "scaling_metrics", store)
     return metrics.read()

@@ -17,7 +17,7 @@ from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.sinks import BatchTable, replace_table
 from shelfscope.workspace import Workspace, shared_folder, temporary_table
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, tuples, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, table_rows, tuples, write_table
 
 KEYED = "key string, version int, value string"
 CELLS = st.none() | st.text(alphabet=" ,\"'#\t\r\n\\\x00a\u00a0\ufeff\u2028\U0001f680", max_size=5)
@@ -77,6 +77,16 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     assert [replace_table(spark.range(rows), f"{tmp_path}/table").count() for rows in (3, 2)] == [3, 2]
 
 
+def test_a_replacement_that_fails_leaves_the_earlier_output_readable(spark, tmp_path):
+    earlier = replace_table(spark.range(3), f"{tmp_path}/table")
+
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(earlier.withColumn("id", F.raise_error("made-up failure").cast("long")), f"{tmp_path}/table")
+
+    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/table"))) == [(0,), (1,), (2,)]
+    assert sorted(tuples(replace_table(earlier.where("id > 0"), f"{tmp_path}/table"))) == [(1,), (2,)]
+
+
 def test_working_storage_is_the_sessions_shared_folder(spark):
     first, second = Workspace.at(spark, None), Workspace.at(spark, None)
 
@@ -137,7 +147,33 @@ def test_a_table_removes_only_superseded_folders_of_its_own(spark, tmp_path):
     for version in range(1, 5):
         table.upsert(frame(spark, KEYED, [("a", version, "this run")]))
 
-    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [1, 4, 5]
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [1, 7, 9]
+    assert [int(Path(folder).name[:10]) for folder in table.superseded()] == [1, 7]
+
+
+def test_many_small_upserts_leave_the_files_of_other_parts_as_they_are(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], max_deltas=3, parts=8)
+    table.upsert(frame(spark, KEYED, [(str(key), 0, "first") for key in range(200)]))
+    first_files = set(table.read().inputFiles())
+
+    for version in range(1, 9):
+        table.upsert(frame(spark, KEYED, [("7", version, "changed")]))
+
+    files = set(table.read().inputFiles())
+    assert len({Path(name).parent.name for name in files ^ first_files}) == 1
+    assert len({Path(name).parent.name for name in files & first_files}) == 7
+    assert_same_rows(tuples(table.read().where("version > 0")), [("7", 8, "changed")])
+    assert table.read().count() == 200
+
+
+def test_rows_that_are_not_newer_are_not_written_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], newest=["version"])
+    table.upsert_newer(frame(spark, KEYED, [("a", 1, "kept"), ("b", None, "old"), (None, 2, "kept")]))
+
+    table.upsert_newer(frame(spark, KEYED, [("a", 1, "kept"), ("b", 0, "new"), (None, 1, "old"), ("c", None, "new")]))
+
+    assert sorted(row.key for row in spark.read.parquet(f"{tmp_path}/*-delta").collect()) == ["b", "c"]
+    assert sorted(row.value for row in table.read().collect()) == ["kept", "kept", "new", "new"]
 
 
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
@@ -161,3 +197,26 @@ def test_merging_updates_in_batches_in_any_order_or_twice_gives_the_same_catalog
     quarantined = updates.quarantined_updates(spark, Workspace(f"{tmp_path}/base")).read()
     undated = {row["update_id"] for row in newest_first if row["crawled_at"] is None}
     assert sorted(row.update_id for row in quarantined.collect()) == sorted(undated)
+
+
+def test_a_merge_after_the_catalogue_has_grown_equals_a_fresh_one(spark, odd_dir, tmp_path):
+    oldest_first = sorted(odd_tables.TABLES["app_listings"], key=lambda row: row["crawled_at"])
+    write_table(tmp_path / "data", "listing_updates", odd_tables.TABLES["listing_updates"])
+    for listings in (oldest_first[:40], oldest_first[40:]):
+        write_table(tmp_path / "data", "app_listings", listings)
+        merged = updates.merge_listing_updates(spark, f"{tmp_path}/data", f"{tmp_path}/base")
+
+    assert_matches_sql(merged, updates_sql.MERGED_CATALOG, odd_dir)
+
+
+@pytest.mark.parametrize("suffix", ["CSV", "JSON", "TXT"])
+def test_a_landed_catalogue_loads_with_inferred_types(spark, sample_dir, tmp_path, suffix):
+    names = ["app_id", "developer", "rating"]
+    land_files(spark.read.parquet(f"{sample_dir}/app_listings.parquet").select(*names), f"{tmp_path}/apps.{suffix}")
+
+    loaded = read_files(spark, f"{tmp_path}/apps.{suffix}")
+
+    assert [kind.removeprefix("big") for _, kind in loaded.dtypes] == ["int", "string", "string"]
+    rows = ([row[name] for name in names] for row in table_rows(sample_dir, "app_listings"))
+    expected = (tuple(None if cell == "" and suffix != "JSON" else cell for cell in row) for row in rows)
+    assert_same_rows(tuples(loaded), expected)

@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from shelfscope.jobs import JOBS
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.sinks import BatchTable
+from shelfscope.sources.sinks import BatchTable, PartitionedLog
 from tests import brute_force, odd_tables
 from tests.brute_force import Upload
-from tests.helpers import assert_matches_sql, assert_same_rows, table_rows, tuples, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, table_rows, tuples, write_table
 from tests.test_jobs_against_sql import EXPECTED
 
 SOURCES = {
@@ -135,7 +135,8 @@ def test_centres_follow_the_updates_and_forget_by_half_lives(feed, tmp_path):
 
     feed("stream_online_kmeans", "listing_updates", after_30_days + ignored)
     feed("stream_online_kmeans", "listing_updates", after_60_days + after_30_days, stop=True)
-    path = feed("stream_online_kmeans", "listing_updates", [update(7, rating="4", reviews_count="2020")])
+    late = update(7, rating="4", reviews_count="2020", received_at=datetime(2025, 4, 1))
+    path = feed("stream_online_kmeans", "listing_updates", [late])
 
     assert sorted(tuples(path.where("cluster = 0 and step < 3").drop("cluster"))) == [
         (0, 2.0, 0.0, 4.0, date(2025, 1, 1), 0),
@@ -153,3 +154,35 @@ def test_online_centres_take_in_every_usable_update_once(spark, data_dir):
 
     last_step = max((row.step for row in path), default=None)
     assert sum(row.updates for row in path if row.step == last_step) == len(brute_force.usable(updates.values()))
+
+
+def test_an_ordered_feed_moves_the_centres_alike_in_one_batch_or_many(spark, feed, sample_dir, tmp_path):
+    write_table(tmp_path / "data", "app_listings", table_rows(sample_dir, "app_listings"))
+    rows = sorted(table_rows(sample_dir, "listing_updates"), key=lambda row: row["received_at"])
+
+    for start, end in ((0, 5), (5, len(rows) * 2 // 5), (len(rows) * 2 // 5, None)):
+        path = feed("stream_online_kmeans", "listing_updates", rows[start:end])
+
+    assert path.select("step").distinct().count() > 4
+    assert_same_rows(tuples(path), tuples(JOBS["stream_online_kmeans"](spark, sample_dir)))
+
+
+def test_a_batch_reads_only_the_parts_of_the_log_that_it_touches(spark, tmp_path):
+    log = PartitionedLog(spark, f"{tmp_path}/log", "id bigint")
+
+    def rows(*pairs):
+        return frame(spark, f"id bigint, {log.PART} int", pairs)
+
+    for batch_id, batch in enumerate([rows((1, 10), (2, 20)), rows((3, 20), (4, 30)), rows((5, 20))]):
+        log.append(batch, batch_id)
+    earlier = log.read_earlier(rows((5, 20), (6, 40)), batch_id=2)
+
+    assert sorted(tuples(earlier)) == [(2,), (3,)]
+    assert all(f"{log.PART}=20/" in name for name in earlier.inputFiles())
+
+
+def test_streams_keep_no_state_store(spark, odd_dir, tmp_path):
+    JOBS["stream_daily_profile"](spark, odd_dir, str(tmp_path))
+
+    assert (tmp_path / "state/daily_profile/progress/offsets").exists()
+    assert not (tmp_path / "state/daily_profile/progress/state").exists()
