@@ -7,20 +7,21 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.ridge import PENALTY, moments, pool_moments, with_line
+from shelfscope.operators.ridge import PENALTY, moments, pooled_moments, with_line
 from shelfscope.operators.training import feature_at
-from shelfscope.workspace import temporary_table
+from shelfscope.session import max_rows_per_task
+from shelfscope.workspace import materialize
 
 CORE_COUNTS = (1, 2, 4, 8)
 REPEATS = 3
 
-_FILES_PER_TASK = 8
 _TIMING = pa.struct(
     {
         "step_no": pa.int32(),
+        "allowed_cores": pa.int32(),
         "cores": pa.int32(),
         "repeat_no": pa.int32(),
         "elapsed_s": pa.float64(),
@@ -34,37 +35,30 @@ def time_refits(
 ) -> DataFrame:
     """Fit the line of a one-feature training set ``repeats`` times at each core count, after an untimed warm-up.
 
-    The training set is stored once, so that only fitting is timed. A fit really is held to its cores: it goes
-    through the stored files in waves of that many tasks. Each task reads only a few files, so even on one core
-    no task takes on the whole of a large set, and a lost executor costs one wave at most.
+    The whole cluster first reduces the set to the moments of as many cells as one task may hold. That loses nothing
+    that the line depends on, so every fit covers every row, yet no raw row passes through the fit on one core.
+    Only the fit of the cells is timed, in as many tasks as it is allowed cores.
 
-    One row per fit: ``step_no``, ``cores``, ``repeat_no``, ``elapsed_s``, ``finished_at`` and the fitted
-    ``n``, ``slope`` and ``intercept``, which agree between all rows.
+    One row per fit: ``step_no``, ``allowed_cores``, the ``cores`` that the session could really give it,
+    ``repeat_no``, ``elapsed_s``, ``finished_at``, and ``n``, ``slope`` and ``intercept``, on which all fits agree.
     """
-    aggregate = moments("x", "y")
+    spark, part = training.sparkSession, F.col("moments")
+    points = training.select(feature_at(0).alias("x"), F.col("label").alias("y"))
+    cell = F.pmod(F.hash("x", "y"), max_rows_per_task(spark))
+    cells = materialize(points.groupBy(cell).agg(moments("x", "y")).select("moments").repartition(max(core_counts)))
+    means = (F.try_divide(F.sum(part.n * part[name]), F.sum(part.n)) for name in ("mean_x", "mean_y"))
+    aggregate = pooled_moments(*(F.lit(mean or 0.0) for mean in cells.agg(*means).first()))
+
+    cells.agg(aggregate).toArrow()
     log = []
-    with temporary_table(training.select(feature_at(0).alias("x"), F.col("label").alias("y"))) as prepared:
-        _fit(_waves(prepared, max(core_counts)), aggregate)
-        for step_no, cores in enumerate(core_counts, start=1):
-            waves = _waves(prepared, cores)
-            for repeat_no in range(1, repeats + 1):
-                started = time.perf_counter()
-                parts = _fit(waves, aggregate)
-                timing = (step_no, cores, repeat_no, time.perf_counter() - started, datetime.now(timezone.utc))
-                log.append(parts.append_column("timing", pa.array([timing] * len(waves), _TIMING)))
+    for step_no, allowed in enumerate(core_counts, start=1):
+        cores = min(allowed, spark.sparkContext.defaultParallelism)
+        for repeat_no in range(1, repeats + 1):
+            started = time.perf_counter()
+            fitted = cells.coalesce(cores).agg(aggregate).toArrow()
+            timing = (step_no, allowed, cores, repeat_no, time.perf_counter() - started, datetime.now(timezone.utc))
+            log.append(fitted.append_column("timing", pa.array([timing], _TIMING)))
 
-    lines = with_line(pool_moments(training.sparkSession.createDataFrame(pa.concat_tables(log)), ["timing"]), penalty)
+    lines = with_line(spark.createDataFrame(pa.concat_tables(log)), penalty)
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("finished_at").cast("timestamp_ntz"))
     return lines.select("timing.*", "n", "slope", "intercept").withColumn("finished_at", in_utc)
-
-
-def _waves(prepared: DataFrame, cores: int) -> list[DataFrame]:
-    """The stored table in parts that are each read by at most ``cores`` tasks."""
-    reader, files = prepared.sparkSession.read.schema(prepared.schema), sorted(prepared.inputFiles())
-    size = cores * _FILES_PER_TASK
-    return [reader.parquet(*files[first : first + size]).coalesce(cores) for first in range(0, len(files), size)]
-
-
-def _fit(waves: Sequence[DataFrame], aggregate: Column) -> pa.Table:
-    """One row of moments per wave, computed one wave after the other."""
-    return pa.concat_tables(wave.agg(aggregate).toArrow() for wave in waves)

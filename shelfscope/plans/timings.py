@@ -19,13 +19,14 @@ __all__ = ["timed_refits", "scaling_metrics", "performance_report", "serial_frac
 
 LINE_WORKLOAD = "linear_regression"
 
-_LOG_SCHEMA = f"{STREAM_SCHEMAS['fit_timings']}, n bigint, slope double, intercept double"
+_LOG_SCHEMA = f"{STREAM_SCHEMAS['fit_timings']}, allowed_cores int, n bigint, slope double, intercept double"
 
 
 def timed_refits(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Fit the rating line three times each on 1, 2, 4 and 8 cores, add the times to the log, and return them.
 
-    The log has the columns of ``fit_timings``, so the other jobs here can read it.
+    The log has the columns of ``fit_timings``, so the other jobs here can read it. Its ``cores`` are those that a
+    fit really had, which in a small session are fewer than its ``allowed_cores``.
     """
     training = to_training_set(spread(read_listings(spark, data_dir).select(*POINT)), [REVIEWS], RATING)
     run_id = time.time_ns() // 1000

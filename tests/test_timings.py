@@ -72,9 +72,10 @@ def test_timed_refits_log_twelve_fits_of_the_same_line(spark, data_dir, tmp_path
     fits = timings.timed_refits(spark, data_dir, str(tmp_path)).collect()
 
     xy = brute_force.points(table_rows(data_dir, "app_listings"))
-    plan = [(step, cores, repeat) for step, cores in enumerate((1, 2, 4, 8), start=1) for repeat in (1, 2, 3)]
+    steps = [(1, 1, 1), (2, 2, 2), (3, 4, 4), (4, 8, spark.sparkContext.defaultParallelism)]
+    plan = [(*step, repeat) for step in steps for repeat in (1, 2, 3)]
     assert_same_rows(
-        [(fit.step_no, fit.cores, fit.repeat_no, fit.n, fit.slope, fit.intercept) for fit in fits],
+        [(fit.step_no, fit.allowed_cores, fit.cores, fit.repeat_no, fit.n, fit.slope, fit.intercept) for fit in fits],
         [(*fit, len(xy), *brute_force.line(xy)) for fit in plan],
     )
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -83,7 +84,8 @@ def test_timed_refits_log_twelve_fits_of_the_same_line(spark, data_dir, tmp_path
     assert [row.samples for row in timings.scaling_metrics(spark, f"{tmp_path}/output").collect()] == [3] * 4
 
 
-def test_a_fit_in_several_waves_covers_all_rows(spark):
+def test_a_fit_of_fewer_cells_than_rows_covers_all_rows(spark, limits):
+    limits(rows=10)
     xy = RANDOM.normal(size=(400, 2))
     training = to_training_set(frame(spark, "x double, y double", xy.tolist()).repartition(20), ["x"], "y")
 
