@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.errors import ShelfscopeError
 from shelfscope.jobs import JOBS
 from shelfscope.operators.analysis import AnalysisSpec
-from shelfscope.plans.analyses import analyze_files
+from shelfscope.plans.data_sets import analyze_data_set
 from shelfscope.session import build_session
 from shelfscope.sources.sinks import replace_table
 from shelfscope.workspace import Workspace
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     spec = AnalysisSpec(**{name: getattr(args, name) for name in _SPEC_HELP})
-    report = analyze_files(spark, args.path, args.base, spec, args.schema, not args.single_line, args.time_cores)
+    _, report = analyze_data_set(spark, args.path, args.base, spec, args.schema, not args.single_line, args.time_cores)
     return report.orderBy("position").drop("report_time", "position")
 
 

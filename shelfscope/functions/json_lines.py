@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from shelfscope.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+STRING_TAG = "s"
 
 
-def parse_object(line: Column, value_type: str = "string") -> Column:
+def parse_object(line: Column) -> Column:
     """``line`` as a map from its keys, or null unless it is exactly one complete JSON object.
 
-    As ``string``, a value is a decoded string or else its JSON text. As ``variant``, which is slower, it keeps
-    its type.
+    A value is a decoded string or else its JSON text. To tell the two apart, see :func:`tag_strings`.
 
     Spark stops reading after the first value, so it would accept ``{"a": 1} trailing text``. The line is
     therefore parsed inside a list, followed by an end mark that has to come out as the second element.
@@ -25,6 +26,19 @@ def parse_object(line: Column, value_type: str = "string") -> Column:
     # Most bad lines are cut off. Seeing that is far cheaper than the parser's exception.
     is_closed = F.btrim(line, F.lit(" \t\r\n")).endswith("}")
     return let(
-        F.from_json(F.when(is_closed, marked), f"array<map<string, {value_type}>>", _STRICT),
+        F.from_json(F.when(is_closed, marked), "array<map<string, string>>", _STRICT),
         lambda parsed: F.when(F.get(F.map_keys(F.get(parsed, 1)), 0) == mark, F.get(parsed, 0)),
     )
+
+
+def tag_strings(line: Column) -> Column:
+    """JSON text with a tag at the start of every key and string, which makes it neither more nor less valid.
+
+    After parsing, the first character of a value then shows its kind, at any depth.
+    """
+    return F.regexp_replace(line, _STRING, f'"{STRING_TAG}$1')
+
+
+def untag(value: Column) -> Column:
+    """A key or value of tagged text as it would be without the tags."""
+    return F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2))).otherwise(value)

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import let
+from shelfscope.functions.json_lines import STRING_TAG
 from shelfscope.functions.numbers import prose_to_number, to_integer
 
 NO_VALUE, INTEGER, DOUBLE, BOOLEAN, ARRAY, OBJECT, STRING = 0, 1, 2, 4, 8, 16, 32
 
 NUMERIC_TYPES = ("integer", "double")
 
-# A whole number beyond 64 bits is held as a decimal of at least 19 digits.
-_WIDE_INTEGER = r"\ADECIMAL\((?:19|[23][0-9]),0\)"
-
 
 def cell_kind(cell: Column) -> Column:
     """The kind of a cell of delimited text. An empty cell holds no value."""
@@ -27,16 +24,15 @@ def cell_kind(cell: Column) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """The kind of a parsed JSON value. A number is an integer if it was written without fraction or exponent."""
-    return let(
-        F.schema_of_variant(value),
-        lambda name: F.when(name.isNull() | (name == "VOID"), NO_VALUE)
-        .when(name == "STRING", STRING)
-        .when(name == "BOOLEAN", BOOLEAN)
-        .when(name.startswith("ARRAY"), ARRAY)
-        .when(name.startswith("OBJECT"), OBJECT)
-        .when((name == "BIGINT") | name.rlike(_WIDE_INTEGER), INTEGER)
-        .otherwise(DOUBLE),
+    """The kind of a value of tagged JSON. A number is an integer if it was written without fraction or exponent."""
+    return (
+        F.when(value.isNull(), NO_VALUE)
+        .when(value.startswith(STRING_TAG), STRING)
+        .when(value.isin("true", "false"), BOOLEAN)
+        .when(value.startswith("["), ARRAY)
+        .when(value.startswith("{"), OBJECT)
+        .when(value.rlike(r"\A-?[0-9]++\z"), INTEGER)
+        .otherwise(DOUBLE)
     )
 
 

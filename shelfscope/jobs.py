@@ -10,6 +10,7 @@ from shelfscope.plans import (
     analyses,
     catalog,
     clustering,
+    data_sets,
     estimates,
     exports,
     mining,
@@ -27,6 +28,7 @@ from shelfscope.streaming import uploads as upload_streams
 
 _MODULES = (
     analyses,
+    data_sets,
     service,
     catalog,
     profiling,

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.value_kinds import ARRAY, BOOLEAN, DOUBLE, INTEGER, NO_VALUE, OBJECT, STRING, type_name
-from shelfscope.operators.in_task import map_batches
+from shelfscope.functions.binding import let, once
+from shelfscope.functions.json_lines import parse_object, tag_strings, untag
+from shelfscope.functions.value_kinds import NO_VALUE, json_kind, type_name
 from shelfscope.operators.prepare import column
 from shelfscope.workspace import materialize
 
-_KINDS = {type(None): NO_VALUE, int: INTEGER, float: DOUBLE, bool: BOOLEAN, list: ARRAY, dict: OBJECT, str: STRING}
-
-# The way to a value: the keys that lead to it, and None for each step into the elements of a list.
-_Steps = tuple[str | None, ...]
+_DEPTHS_PER_PASS = 3
+# The step into the elements of a list. No key can be mistaken for it, as keys are tagged.
+_ELEMENTS = "[]"
 
 
 def infer_nested_schema(df: DataFrame, line: str) -> DataFrame:
@@ -27,55 +22,58 @@ def infer_nested_schema(df: DataFrame, line: str) -> DataFrame:
     A path joins keys with ``.`` and appends ``[]`` for the elements of a list. ``records`` counts the lines with
     a non-null value at the path. Paths below a field of mixed kinds are left out, as that field reads as text.
 
-    No column expression can descend to an unknown depth, so lines are walked in Python. Each batch of them is
-    reduced to one row per path before anything is shuffled.
+    A pass descends a few levels and reduces what it has seen to one row per path before the shuffle. Containers
+    that lie deeper are left for another pass, so there is no limit on depth.
     """
-    tallies = map_batches(df.select(column(line)), _tally, "steps array<string>, kinds int, records bigint")
+    members = let(tag_strings(column(line)), lambda tagged: F.map_entries(parse_object(tagged)))
+    records = df.select(once(members).alias("members"), F.array().cast("array<string>").alias("steps"))
+    tallies = _tally(_by_key(records.withColumns({"kinds": F.lit(None).cast("int"), "lines": F.lit(1)})))
+    while not tallies.where(F.size("containers") > 0).isEmpty():
+        tallies = _tally(tallies)
+
+    filled = F.sum(F.when(F.col("kinds") != NO_VALUE, F.col("lines")).otherwise(0))
     fields = materialize(
-        tallies.groupBy("steps").agg(
-            type_name(F.bit_or("kinds")).alias("inferred_type"), F.sum("records").alias("records")
-        )
+        tallies.groupBy("steps").agg(type_name(F.bit_or("kinds")).alias("inferred_type"), filled.alias("records"))
     )
     text_fields = fields.where(F.col("inferred_type") == "string").select(F.col("steps").alias("ancestor"))
     ancestors = F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))
     hidden = fields.select("steps", F.explode(ancestors).alias("ancestor")).join(text_fields, "ancestor", "semi")
-    pieces = F.transform("steps", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+    pieces = F.transform("steps", lambda key: F.when(key == _ELEMENTS, key).otherwise(F.concat(F.lit("."), untag(key))))
     path = F.substr(F.array_join(pieces, ""), F.lit(2))
     return fields.join(hidden, "steps", "anti").select(path.alias("field_path"), "inferred_type", "records")
 
 
-def _tally(lines: pa.RecordBatch) -> dict[str, Iterable]:
-    kinds: defaultdict[_Steps, int] = defaultdict(int)
-    records: Counter[_Steps] = Counter()
-    for line in lines.column(0).to_pylist():
-        filled = set()
-        for steps, kind in _walk(_parse_object(line)):
-            kinds[steps] |= kind
-            if kind != NO_VALUE:
-                filled.add(steps)
-        records.update(filled)
-    # A key can spell half of a surrogate pair, which UTF-8 cannot hold.
-    encoded = [[None if key is None else key.encode(errors="replace") for key in steps] for steps in kinds]
-    return {"steps": encoded, "kinds": list(kinds.values()), "records": [records[steps] for steps in kinds]}
-
-
-def _parse_object(line: str | None) -> dict:
-    """``line`` as an object, or an empty one if it is anything else."""
-    try:
-        # JSON has no NaN or Infinity. Handing those words to int() rejects them.
-        parsed = json.loads(line or "", parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return parsed if isinstance(parsed, dict) else {}
-
-
-def _walk(record: dict) -> Iterator[tuple[_Steps, int]]:
-    pending = [((key,), value) for key, value in record.items()]
-    while pending:
-        steps, value = pending.pop()
-        kind = _KINDS[type(value)]
-        yield steps, kind
-        if kind == OBJECT:
-            pending += [((*steps, key), member) for key, member in value.items()]
-        elif kind == ARRAY:
-            pending += [((*steps, None), element) for element in value]
+def _tally(paths: DataFrame) -> DataFrame:
+    """Descend from rows that each stand for a path in so many ``lines``, with its ``kinds`` and ``containers``."""
+
+    def members_of(container: Column) -> Column:
+        elements = F.transform(
+            F.from_json(container, "array<string>"),
+            lambda value: F.struct(F.lit(_ELEMENTS).alias("key"), value.alias("value")),
+        )
+        fields = F.map_entries(F.from_json(container, "map<string, string>"))
+        return F.when(container.startswith("["), elements).otherwise(fields)
+
+    for _ in range(_DEPTHS_PER_PASS):
+        paths = _by_key(paths.withColumn("members", F.flatten(F.transform("containers", members_of))))
+    return materialize(paths.groupBy("steps", "kinds", "containers").agg(F.sum("lines").alias("lines")).dropna())
+
+
+def _by_key(paths: DataFrame) -> DataFrame:
+    """Each row without its containers, and a row for each key among its ``members``.
+
+    A line's values at one path stay together in one row, so lines are counted without a shuffle of their ids.
+    """
+
+    def child(key: Column, values: Column) -> Column:
+        kinds = F.aggregate(values, F.lit(NO_VALUE), lambda so_far, value: so_far.bitwiseOR(json_kind(value)))
+        containers = F.filter(values, lambda value: value.startswith("{") | value.startswith("["))
+        steps = F.array_append("steps", key)
+        return F.struct(steps.alias("steps"), kinds.alias("kinds"), containers.alias("containers"))
+
+    def child_at(key: Column) -> Column:
+        return let(F.filter("members", lambda member: member.key == key).value, lambda values: child(key, values))
+
+    itself = F.struct("steps", "kinds", F.array().cast("array<string>").alias("containers"))
+    children = F.transform(F.array_distinct("members.key"), child_at)
+    return paths.select("lines", F.inline_outer(F.concat(F.array(itself), children)))

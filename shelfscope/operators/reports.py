@@ -35,6 +35,20 @@ def centers_text(centers: Column) -> Column:
     return F.array_join(F.transform(by_position, text), ";")
 
 
+def performance_text(performance: Column) -> Column:
+    """Scaling figures as ``cores/time/speedup/efficiency``, joined by semicolons. An unknown figure is empty."""
+    return records_text(performance, "/", "cores", "time_s", "speedup", "efficiency")
+
+
+def records_text(records: Column, separator: str, *fields: str) -> Column:
+    """The ``fields`` of each record joined by ``separator``, and the records by semicolons."""
+
+    def text(record: Column) -> Column:
+        return F.array_join(F.array(*(record[field].cast("string") for field in fields)), separator, "")
+
+    return F.array_join(F.transform(records, text), ";")
+
+
 def result_documents(results: DataFrame, spec: AnalysisSpec, report_time: str, keep: Sequence[str] = ()) -> DataFrame:
     """Nest each row of ``analyze`` into a result document, after the columns ``keep``.
 
@@ -68,7 +82,13 @@ def result_documents(results: DataFrame, spec: AnalysisSpec, report_time: str, k
 
 
 def report_rows(documents: DataFrame, spec: AnalysisSpec) -> DataFrame:
-    """Flatten result documents to ``report_time``, ``position``, ``section``, ``item``, ``metric`` and a result.
+    """Flatten result documents to ``report_time``, ``position``, ``section``, ``item``, ``metric`` and a result."""
+    numbered = documents.select(F.col("timestamp").alias("report_time"), F.posexplode(report_entries(spec)))
+    return numbered.select("report_time", (F.col("pos") + 1).alias("position"), "col.*")
+
+
+def report_entries(spec: AnalysisSpec) -> Column:
+    """A result document's report, as a list of ``section``, ``item``, ``metric`` and a result.
 
     The result is the text ``value``, except for the size and the centres. Those may differ between correct runs
     on the same rows, and stand as the number ``estimate``.
@@ -97,15 +117,13 @@ def report_rows(documents: DataFrame, spec: AnalysisSpec) -> DataFrame:
         values = {"Time (s)": step.time_s, "Speedup": step.speedup, "Efficiency": step.efficiency}
         return F.array(*(_row("performance", metric, value, item=step.cores) for metric, value in values.items()))
 
-    rows = F.concat(
+    return F.concat(
         F.transform("summary", summary_row),
         model_rows({"linear_regression": models.linear_regression}),
         F.flatten(F.transform(models.kmeans_centers, center_rows)),
         model_rows({"fpgrowth": models.fpgrowth, "isotonic_rmse": fixed(models.isotonic_rmse, _ERROR_DECIMALS)}),
         F.flatten(F.transform("performance", performance_rows)),
     )
-    numbered = documents.select(F.col("timestamp").alias("report_time"), F.posexplode(rows))
-    return numbered.select("report_time", (F.col("pos") + 1).alias("position"), "col.*")
 
 
 def _center_fields(spec: AnalysisSpec) -> tuple[str, str]:

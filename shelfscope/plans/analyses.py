@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,19 @@ from shelfscope.operators.concurrency import concurrently
 from shelfscope.operators.groups import attach
 from shelfscope.operators.prepare import require_columns
 from shelfscope.operators.profile import schema_profile
-from shelfscope.operators.refits import time_refits
-from shelfscope.operators.reports import centers_text, performance_list, report_rows, result_documents
-from shelfscope.operators.training import to_training_set
+from shelfscope.operators.reports import (
+    centers_text,
+    performance_list,
+    performance_text,
+    records_text,
+    report_rows,
+    result_documents,
+)
 from shelfscope.plans.catalog import LANDED_CATALOG
-from shelfscope.plans.inputs import MEASURES, read_timings
+from shelfscope.plans.inputs import read_timings
 from shelfscope.plans.timings import LINE_WORKLOAD
-from shelfscope.sources.files import dataset_size, file_type_of, land_files, read_files
+from shelfscope.sources.files import dataset_size, file_type_of, land_files
+from shelfscope.sources.records import DERIVED_COLUMNS
 from shelfscope.sources.sinks import replace_documents, replace_table
 from shelfscope.sources.tables import read_table, spread
 from shelfscope.workspace import Workspace, materialize, temporary_table
@@ -32,62 +37,36 @@ REPORT_TABLE = "report"
 LISTINGS = AnalysisSpec()
 PARTS = AnalysisSpec(measure="p_retailprice", feature="p_size", text="p_name")
 
+RESULT_SCHEMA = (
+    "size_mb double, data_types string, min_rating double, max_rating double, total_rows bigint, total_columns int, "
+    "slope double, intercept double, centers string, top_pattern string, isotonic_rmse double"
+)
+
 _MODEL_COLUMNS = ("n", "slope", "intercept", "isotonic_rmse", "top_pattern")
 
 
 def full_analysis(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Land the catalogue as CSV, analyse what loads from there, and store the report and the result document."""
     workspace = Workspace.at(spark, base_dir)
-    catalog = read_table(spark, data_dir, "app_listings")
-    require_columns(catalog, LISTINGS.columns)
-    path = workspace.input(LANDED_CATALOG)
-    loaded = land_files(spread(catalog), path)
-    report = _report_on(loaded, path, workspace, LISTINGS, _line_timings(spark, data_dir))
+    report = publish_with_report(_catalog_document(spark, data_dir, workspace), workspace, LISTINGS)
     return report.drop("report_time", "position")
 
 
-def analyze_files(
-    spark: SparkSession,
-    path: str,
-    base_dir: str | None = None,
-    spec: AnalysisSpec = LISTINGS,
-    schema: str | None = None,
-    multi_line: bool = True,
-    core_counts: Sequence[int] = (),
-) -> DataFrame:
-    """Analyse CSV, JSON Lines or tab-separated files, and store the report and the result document.
-
-    For ``schema`` and ``multi_line``, see ``read_files``. The performance section comes from timing the fit at each
-    of ``core_counts``. There are none by default, as a large input takes very long on few cores.
-    """
-    loaded = read_files(spark, path, schema, multi_line=multi_line)
-    return _report_on(loaded, path, Workspace.at(spark, base_dir), spec, core_counts=core_counts)
-
-
 def publish_result_document(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
-    """Replace the stored result document with the catalogue's, and return it as read back, flattened to one row."""
-    catalog = read_table(spark, data_dir, "app_listings")
-    results = _analyze_with_timings(analysis_rows(catalog, LISTINGS), LISTINGS, _line_timings(spark, data_dir))
-    document = result_documents(results.withColumns(catalog_facts(catalog)), LISTINGS, time.ctime())
-    stored = publish(document, Workspace.at(spark, base_dir))
-
-    def joined(records: str, separator: str, *fields: str) -> Column:
-        def text(record: Column) -> Column:
-            return F.array_join(F.array(*(record[field].cast("string") for field in fields)), separator, "")
-
-        return F.array_join(F.transform(records, text), ";").alias(records)
-
+    """Replace the stored result document with the landed catalogue's, and return it as read back, in one flat row."""
+    workspace = Workspace.at(spark, base_dir)
     centers = F.col("machine_learning.kmeans_centers")
-    return stored.select(
+    return publish(_catalog_document(spark, data_dir, workspace), workspace).select(
         F.col("timestamp").alias("report_time"),
         "processed_file_type",
-        joined("summary", "=", "metric", "value"),
+        F.col("summary")[0].value.alias("size_text"),
+        records_text(F.slice("summary", 2, F.size("summary")), "=", "metric", "value").alias("summary"),
         "machine_learning.linear_regression",
         centers_text(centers).alias("kmeans_centers"),
         F.size(centers).alias("center_count"),
         "machine_learning.fpgrowth",
         "machine_learning.isotonic_rmse",
-        joined("performance", "/", "cores", "time_s", "speedup", "efficiency"),
+        performance_text(F.col("performance")).alias("performance"),
     )
 
 
@@ -109,48 +88,55 @@ def rating_range() -> list[Column]:
     return [F.col("min_measure").alias("min_rating"), F.col("max_measure").alias("max_rating")]
 
 
-def catalog_facts(catalog: DataFrame) -> dict[str, Column]:
-    """What a result document says about the catalogue when it is analysed without being landed."""
-    return {
-        **_layout(catalog),
-        "file_type": F.lit(file_type_of(LANDED_CATALOG)),
-        "size_mb": F.lit(None).cast("double"),
-    }
+def result_columns() -> list[Column | str]:
+    """A file's profile and models from the results of ``analyze``, flat, as in ``RESULT_SCHEMA``."""
+    return ["size_mb", "data_types", *rating_range(), "total_rows", "total_columns", *model_columns()]
 
 
-def publish(document: DataFrame, workspace: Workspace) -> DataFrame:
-    """Make ``document`` the one current result. It is computed first, so a failed analysis keeps the old one."""
-    return replace_documents(materialize(document).coalesce(1), workspace.output(RESULT_DOCUMENT))
+def model_columns() -> list[Column | str]:
+    """The four models from the results of ``analyze``, with the centres as text."""
+    return ["slope", "intercept", centers_text(F.col("centers")).alias("centers"), "top_pattern", "isotonic_rmse"]
 
 
-def _layout(table: DataFrame) -> dict[str, Column]:
-    return schema_profile(table, added_columns=len(MEASURES))
+def land_catalog(spark: SparkSession, data_dir: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Land the catalogue as CSV. Returns the ``analysis_rows`` that load from there, and its :func:`file_facts`."""
+    catalog, path = read_table(spark, data_dir, "app_listings"), workspace.input(LANDED_CATALOG)
+    require_columns(catalog, LISTINGS.columns)
+    loaded = land_files(spread(catalog), path)
+    return spread(analysis_rows(loaded, LISTINGS)), file_facts(spark, path).withColumns(layout_of(loaded))
+
+
+def file_facts(spark: SparkSession, path: str) -> DataFrame:
+    """One row: the ``size_mb`` and ``file_type`` of a stored data set."""
+    return dataset_size(spark, path).withColumn("file_type", F.lit(file_type_of(path)))
+
 
+def layout_of(table: DataFrame) -> dict[str, Column]:
+    """``data_types`` and ``total_columns`` of a table that has a schema."""
+    return schema_profile(table, added_columns=DERIVED_COLUMNS)
+
+
+def logged_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the ``performance`` of the line's fit, from all logged timings."""
+    return performance_list(read_timings(spark, data_dir, ["workload"]).where(F.col("workload") == LINE_WORKLOAD))
+
+
+def publish(document: DataFrame, workspace: Workspace) -> DataFrame:
+    """Make ``document`` the one current result, and return it as stored."""
+    return replace_documents(document.coalesce(1), workspace.output(RESULT_DOCUMENT))
 
-def _line_timings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_timings(spark, data_dir, ["workload"]).where(F.col("workload") == LINE_WORKLOAD)
 
+def publish_with_report(document: DataFrame, workspace: Workspace, spec: AnalysisSpec) -> DataFrame:
+    """Make ``document`` the one current result and its rows the one current report, and return those as stored."""
+    return replace_table(report_rows(publish(document, workspace), spec), workspace.output(REPORT_TABLE))
 
-def _analyze_with_timings(rows: DataFrame, spec: AnalysisSpec, timings: DataFrame | None) -> DataFrame:
-    if timings is None:
-        return analyze(rows, spec)
-    return attach(*concurrently(rows.sparkSession, lambda: analyze(rows, spec), lambda: performance_list(timings)))
 
+def _catalog_document(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
+    def analyze_landed() -> DataFrame:
+        loaded, facts = land_catalog(spark, data_dir, workspace)
+        # The text is parsed once, not once per model.
+        with temporary_table(loaded) as rows:
+            return materialize(analyze(rows, LISTINGS, facts=[facts]))
 
-def _report_on(
-    loaded: DataFrame,
-    path: str,
-    workspace: Workspace,
-    spec: AnalysisSpec,
-    timings: DataFrame | None = None,
-    core_counts: Sequence[int] = (),
-) -> DataFrame:
-    """Analyse what was ``loaded`` from ``path``, with logged ``timings`` or new ones at ``core_counts``."""
-    facts = {**_layout(loaded), "file_type": F.lit(file_type_of(path))}
-    # The text is parsed once, not once per model.
-    with temporary_table(spread(analysis_rows(loaded, spec))) as rows:
-        if core_counts:
-            timings = time_refits(to_training_set(rows, ["x"], "y"), core_counts, penalty=spec.penalty)
-        results = attach(_analyze_with_timings(rows, spec, timings), dataset_size(loaded.sparkSession, path))
-        document = publish(result_documents(results.withColumns(facts), spec, time.ctime()), workspace)
-    return replace_table(report_rows(document, spec), workspace.output(REPORT_TABLE))
+    results, performance = concurrently(spark, analyze_landed, lambda: materialize(logged_performance(spark, data_dir)))
+    return result_documents(attach(results, performance), LISTINGS, time.ctime())

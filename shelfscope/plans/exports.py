@@ -11,7 +11,7 @@ from shelfscope.plans.inputs import POINT, RATING, REVIEWS
 from shelfscope.sources.exports import EXPORT_COLUMNS, NESTED_COLUMNS, classify_lines, measure_as_files, parse_lines
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table, spread
-from shelfscope.workspace import Workspace, materialize
+from shelfscope.workspace import Workspace
 
 __all__ = ["scan_csv", "scan_tsv", "scan_json_lines", "infer_json_schema", "input_size", "ingest_exports"]
 
@@ -51,9 +51,9 @@ def input_size(spark: SparkSession, data_dir: str, base_dir: str | None = None)
 def ingest_exports(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Load the exports of all formats into one table, quarantine bad lines, and account for each file's lines.
 
-    Both tables are replaced as a whole, so a rerun loads no line twice.
+    Each line is parsed once and written to ``output/export_lines`` under its ``outcome``. The partition ``loaded``
+    is the table of listings and ``quarantined`` that of bad lines. A rerun replaces all, so it loads no line twice.
     """
-    workspace = Workspace.at(spark, base_dir)
     outcome = F.col("outcome")
     lines = parse_lines(classify_lines(spread(read_table(spark, data_dir, "export_lines")))).withColumn(
         "outcome",
@@ -62,23 +62,16 @@ def ingest_exports(spark: SparkSession, data_dir: str, base_dir: str | None = No
         .when(F.col("is_malformed"), "quarantined")
         .otherwise("loaded"),
     )
-    origin = ("file_name", "line_no", "line_id")
-    good = lines.where(outcome == "loaded").select(*origin, *EXPORT_COLUMNS, *NESTED_COLUMNS, RATING, REVIEWS)
-    loaded = replace_table(good, workspace.output("exported_listings"))
-
+    listing = (*EXPORT_COLUMNS, *NESTED_COLUMNS, RATING, REVIEWS)
+    values = (F.when(outcome == "loaded", F.col(name)).alias(name) for name in listing)
     bad_text = F.when(outcome == "quarantined", F.col("raw_line")).alias("raw_line")
-    set_aside = materialize(lines.where(outcome != "loaded").select(*origin, "outcome", bad_text))
-    replace_table(set_aside.where(outcome == "quarantined").drop("outcome"), workspace.quarantine("export_lines"))
+    sorted_out = lines.select("file_name", "line_no", "line_id", *values, bad_text, "outcome")
+    stored = replace_table(sorted_out, Workspace.at(spark, base_dir).output("export_lines"), partition_by="outcome")
 
-    ledger = loaded.select("file_name", F.lit("loaded").alias("outcome"), is_usable(POINT).alias("is_usable"))
     status = F.when(F.bool_or(outcome == "unsupported"), "unsupported_format").otherwise("loaded")
-    return (
-        ledger.unionByName(set_aside.select("file_name", "outcome"), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            status.alias("status"),
-            F.count("*").alias("total_lines"),
-            *(F.count_if(outcome == name).alias(name) for name in ("skipped", "quarantined", "loaded")),
-            F.count_if("is_usable").alias("usable"),
-        )
+    return stored.groupBy("file_name").agg(
+        status.alias("status"),
+        F.count("*").alias("total_lines"),
+        *(F.count_if(outcome == name).alias(name) for name in ("skipped", "quarantined", "loaded")),
+        F.count_if(is_usable(POINT)).alias("usable"),
     )

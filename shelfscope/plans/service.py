@@ -1,4 +1,4 @@
-"""The analysis as a service: run for every uploaded file, and for every press of the run button.
+"""The analysis as a service: run for every uploaded or staged file, and for every press of the run button.
 
 All inputs are analysed together, as groups of one table, so the number of Spark jobs does not grow with them.
 """
@@ -6,54 +6,89 @@ All inputs are analysed together, as groups of one table, so the number of Spark
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import filesystem
+from shelfscope.functions.formatting import LINE_DECIMALS, settle_rounding
 from shelfscope.operators.analysis import analysis_rows, analyze, center_lists
+from shelfscope.operators.concurrency import concurrently
 from shelfscope.operators.groups import attach, union_all
 from shelfscope.operators.prepare import drop_copies
-from shelfscope.operators.reports import centers_text, result_documents
-from shelfscope.plans.analyses import LISTINGS, RESULT_DOCUMENT, catalog_facts, publish, rating_range
+from shelfscope.operators.reports import report_entries, result_documents
+from shelfscope.plans.analyses import (
+    LISTINGS,
+    RESULT_DOCUMENT,
+    RESULT_SCHEMA,
+    land_catalog,
+    layout_of,
+    logged_performance,
+    model_columns,
+    publish,
+    publish_with_report,
+    rating_range,
+    result_columns,
+)
+from shelfscope.plans.catalog import LANDED_CATALOG
 from shelfscope.plans.inputs import RATING, REVIEWS
-from shelfscope.plans.uploads import REJECTION_COLUMNS
-from shelfscope.sources.sinks import replace_documents, replace_table
+from shelfscope.plans.uploads import REJECTION_COLUMNS, staged_files
+from shelfscope.sources.files import file_type_of
+from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.sinks import replace_rows
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.uploads import OK, inspect_files, parse_files, profiles_of
+from shelfscope.sources.uploads import OK, file_profiles, inspect_files, parse_files
 from shelfscope.workspace import Workspace, materialize, temporary_table
 
-__all__ = ["upload_analysis", "serve_requests"]
+__all__ = ["upload_analysis", "analyze_staged_files", "serve_requests", "request_reports"]
 
 _BY_FILE = ["upload_id"]
+_STAGED_RESULT_SCHEMA = f"staged_name string, upload_id bigint, status string, {RESULT_SCHEMA}, reason string"
+
+
+class _Files(NamedTuple):
+    """The ``analysis_rows`` of the files that can be analysed, frames that describe those, and the other files."""
+
+    rows: DataFrame
+    facts: list[DataFrame]
+    failures: DataFrame
 
 
 def upload_analysis(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
     """Validate, load, profile and model each upload on its own, and store one result document per analysed file.
 
-    A file that fails gets no results, and its reason is stored instead. A rerun replaces both outputs.
+    A file that fails gets no results, and its reason is stored instead. A rerun replaces what is stored for the
+    files that it reads, and leaves that of other files.
     """
     workspace = Workspace.at(spark, base_dir)
-    verdicts, parsed = _check_and_parse(read_table(spark, data_dir, "uploads"))
-    with temporary_table(parsed.drop("pricing_hint")) as stored:
-        facts = [verdicts.where(_is_ok()).drop("file_path", "reason"), _layouts(stored)]
-        results = materialize(analyze(_upload_rows(stored), LISTINGS, _BY_FILE, facts=facts))
-    failures = verdicts.where(~_is_ok()).select(*REJECTION_COLUMNS)
-    documents = result_documents(results, LISTINGS, time.ctime(), _BY_FILE)
-    replace_documents(documents, workspace.output("upload_results.json"))
-    replace_table(failures, workspace.output("failed_uploads"))
-    return union_all([results, failures]).select(
-        *_BY_FILE,
-        "status",
-        "total_rows",
-        *rating_range(),
-        "slope",
-        "intercept",
-        centers_text(F.col("centers")).alias("centers"),
-        "top_pattern",
-        "isotonic_rmse",
+    outcomes = _analyze_each(read_table(spark, data_dir, "uploads"))
+    documents = result_documents(outcomes.where(_is_ok()), LISTINGS, time.ctime(), _BY_FILE)
+    failures, files = outcomes.where(~_is_ok()).select(*REJECTION_COLUMNS), outcomes.select(*_BY_FILE)
+    concurrently(
+        spark,
+        lambda: replace_rows(documents, files, workspace.output("upload_results.json"), "json"),
+        lambda: replace_rows(failures, files, workspace.output("failed_uploads"), "parquet"),
     )
+    return outcomes.select(*_BY_FILE, "status", "total_rows", *rating_range(), *model_columns())
+
+
+def analyze_staged_files(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Stage the uploads by file name, and keep for each name the analysis of the file that is now stored under it.
+
+    Only files whose name has no result yet, or that of another upload, are read back and analysed. A file that
+    fails replaces its name's result too, by its status and the reason.
+    """
+    workspace = Workspace.at(spark, base_dir)
+    results = KeyedTable(spark, workspace.output("staged_results"), _STAGED_RESULT_SCHEMA, ["staged_name"])
+    pending = staged_files(spark, data_dir, workspace).join(results.read(), ["staged_name", *_BY_FILE], "anti")
+    outcomes = _analyze_each(pending.withColumnRenamed("staged_name", "file_path"))
+    staged_name = F.col("file_path").alias("staged_name")
+    results.upsert(outcomes.select(staged_name, *_BY_FILE, "status", *result_columns(), "reason"))
+    return results.read().drop("reason")
 
 
 def serve_requests(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -61,54 +96,99 @@ def serve_requests(spark: SparkSession, data_dir: str, base_dir: str | None = No
 
     The catalogue box wins over an attached file. Each input is analysed once, however many requests name it.
     Failed requests, and those older than the one already published, leave the stored result document alone.
+    The catalogue is not landed and no timings are read; :func:`request_reports` does both.
     """
     workspace = Workspace.at(spark, base_dir)
     requests, catalog = _read_requests(spark, data_dir), read_table(spark, data_dir, "app_listings")
-    wanted = read_table(spark, data_dir, "uploads").join(requests.select(*_BY_FILE).distinct(), _BY_FILE, "semi")
-    # The catalogue is analysed as one more input: the one without an upload id.
-    catalog_verdict = spark.range(1, numPartitions=1).drop("id")
-    catalog_verdict = catalog_verdict.withColumns({"status": F.lit(OK), **catalog_facts(catalog)})
-
-    verdicts, parsed = _check_and_parse(wanted)
-    with temporary_table(_upload_rows(parsed)) as upload_rows:
-        rows = union_all([upload_rows, analysis_rows(catalog, LISTINGS)])
-        facts = [verdicts.where(_is_ok()).drop("file_path", "reason"), catalog_verdict]
-        results = materialize(analyze(rows, LISTINGS, _BY_FILE, with_centers=False, facts=facts))
-        answers = _answers(requests, union_all([results, verdicts.where(~_is_ok())]))
-        latest = _latest_success(answers)
+    about_catalog = {"file_type": F.lit(file_type_of(LANDED_CATALOG)), **layout_of(catalog)}
+    catalog_facts = spark.range(1, numPartitions=1).withColumns(about_catalog).drop("id")
+
+    with _checked_and_parsed(_requested_uploads(requests, data_dir)) as files:
+        rows = union_all([files.rows, analysis_rows(catalog, LISTINGS)])
+        outcomes = _outcomes(files._replace(rows=rows), [catalog_facts], with_centers=False)
+        latest = _latest_success(requests, outcomes)
         if latest and not _is_superseded(spark, workspace, latest):
-            publish(_document_for(latest, results, rows, parsed), workspace)
+            # No answer shows centres, so only the published input is clustered.
+            centers = center_lists(rows.where(_is_input_of(latest)), LISTINGS)
+            publish(_document_for(latest, attach(outcomes, centers)), workspace)
 
+    not_found = F.when(F.col("source") == "none", "no_input").otherwise("file_not_found")
     is_published = F.col("request_id") == latest.request_id if latest else F.lit(False)
-    return answers.select(
+    results = ["total_rows", "slope", "intercept", "top_pattern", "isotonic_rmse"]
+    return _answers(requests, outcomes.select(*_BY_FILE, "status", *results)).select(
         "request_id",
         "source",
-        "status",
-        "total_rows",
-        "slope",
-        "intercept",
-        "top_pattern",
-        "isotonic_rmse",
+        F.coalesce("status", not_found).alias("status"),
+        *results,
         is_published.alias("is_published"),
     )
 
 
+def request_reports(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
+    """The full report of profile, models and performance for every request that succeeds.
+
+    The catalogue is landed as CSV and analysed from there. Each input is analysed and formatted once. The latest
+    successful request's report and result document replace the stored ones, unless those are of a later request.
+    """
+    workspace = Workspace.at(spark, base_dir)
+    requests, (catalog, catalog_facts), performance = concurrently(
+        spark,
+        lambda: _read_requests(spark, data_dir),
+        lambda: land_catalog(spark, data_dir, workspace),
+        lambda: materialize(logged_performance(spark, data_dir)),
+    )
+    with temporary_table(catalog) as catalog_rows, _checked_and_parsed(_requested_uploads(requests, data_dir)) as files:
+        outcomes = _outcomes(files._replace(rows=union_all([files.rows, catalog_rows])), [catalog_facts])
+
+    # In a small file a result often lies exactly on a tie or on zero, where rounding noise must not pick the text.
+    settled = {
+        name: F.when(_is_catalog(), F.col(name)).otherwise(settle_rounding(F.col(name), LINE_DECIMALS))
+        for name in ("slope", "intercept", "isotonic_rmse")
+    }
+    results = attach(outcomes.where(_is_ok()).withColumns(settled), performance)
+    latest = _latest_success(requests, outcomes)
+    if latest and not _is_superseded(spark, workspace, latest):
+        publish_with_report(_document_for(latest, results), workspace, LISTINGS)
+
+    documents = result_documents(results, LISTINGS, time.ctime(), _BY_FILE)
+    reports = materialize(documents.select(*_BY_FILE, report_entries(LISTINGS).alias("entries")))
+    return _answers(requests, reports).select("request_id", F.inline("entries"))
+
+
 def _is_ok() -> Column:
     return F.col("status") == OK
 
 
-def _check_and_parse(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The materialized verdict on every file, and the parsed rows of those that can be analysed."""
-    files = inspect_files(uploads)
-    return materialize(files.select(*REJECTION_COLUMNS, "file_type", "size_mb")), parse_files(files.where(_is_ok()))
+def _is_catalog() -> Column:
+    """The catalogue is analysed as one more input: the one without an upload id."""
+    return F.col("upload_id").isNull()
+
 
+def _is_input_of(request: Row) -> Column:
+    return F.col("upload_id").eqNullSafe(F.lit(request.upload_id))
 
-def _upload_rows(parsed: DataFrame) -> DataFrame:
-    return analysis_rows(parsed.where("is_record"), replace(LISTINGS, measure=RATING, feature=REVIEWS), _BY_FILE)
+
+@contextmanager
+def _checked_and_parsed(uploads: DataFrame) -> Iterator[_Files]:
+    """Inspect and parse the files in one scan. What is yielded lasts until the end of the block."""
+    verdict = ["file_path", "reason", "size_mb"]
+    parsed = parse_files(inspect_files(uploads), keep=["status"], only=_is_ok(), keep_once=verdict)
+    with temporary_table(parsed.drop("pricing_hint")) as stored:
+        verdicts = stored.where("is_first").select(*_BY_FILE, "file_type", "status", *verdict)
+        layouts = file_profiles(stored.where(_is_ok()), _BY_FILE).select(*_BY_FILE, "data_types", "total_columns")
+        rows = analysis_rows(stored.where("is_record"), replace(LISTINGS, measure=RATING, feature=REVIEWS), _BY_FILE)
+        yield _Files(rows, [verdicts.where(_is_ok()), layouts], verdicts.where(~_is_ok()).select(*REJECTION_COLUMNS))
 
 
-def _layouts(parsed: DataFrame) -> DataFrame:
-    return profiles_of(parsed).select(*_BY_FILE, "data_types", "total_columns")
+def _outcomes(files: _Files, more_facts: Sequence[DataFrame] = (), with_centers: bool = True) -> DataFrame:
+    """A materialized row per input: its ``status``, and its results or the ``reason`` why it has none."""
+    results = analyze(files.rows, LISTINGS, _BY_FILE, with_centers, [*files.facts, *more_facts])
+    return materialize(union_all([results.withColumn("status", F.lit(OK)), files.failures]))
+
+
+def _analyze_each(uploads: DataFrame) -> DataFrame:
+    with _checked_and_parsed(uploads) as files:
+        return _outcomes(files)
 
 
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,31 +197,35 @@ def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     use_catalog = F.coalesce("use_catalog", F.lit(True))
     source = F.when(use_catalog, "catalog").when(F.col("upload_id").isNotNull(), "upload").otherwise("none")
     resolved = logged.withColumns({"source": source, "upload_id": F.when(~use_catalog, F.col("upload_id"))})
-    return drop_copies(resolved, "request_id", ["requested_at", "source", "upload_id"])
+    return materialize(drop_copies(resolved, "request_id", ["requested_at", "source", "upload_id"]))
+
+
+def _requested_uploads(requests: DataFrame, data_dir: str) -> DataFrame:
+    uploads = read_table(requests.sparkSession, data_dir, "uploads")
+    return uploads.join(requests.select(*_BY_FILE).distinct(), _BY_FILE, "semi")
 
 
 def _answers(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each request with the status and results of its input."""
-    source = F.when(F.col("upload_id").isNull(), "catalog").otherwise("upload")
-    answers = attach(requests, outcomes.withColumn("source", source), ["source", *_BY_FILE])
-    not_found = F.when(F.col("source") == "none", "no_input").otherwise("file_not_found")
-    return answers.withColumn("status", F.coalesce("status", not_found))
+    """Each request with the row of its input in ``outcomes``, or nulls if there is none.
+
+    Most requests ask for the catalogue. They get its row where they lie, and so never meet on one join key.
+    """
+    source = F.col("source")
+    of_catalog = attach(requests.where(source == "catalog"), outcomes.where(_is_catalog()).drop(*_BY_FILE))
+    of_uploads = requests.where(source == "upload").join(outcomes, _BY_FILE, "left")
+    return union_all([of_catalog, of_uploads, requests.where(source == "none")])
 
 
-def _latest_success(answers: DataFrame) -> Row | None:
-    latest = answers.where(_is_ok()).orderBy(F.desc("requested_at"), F.desc("request_id")).limit(1)
+def _latest_success(requests: DataFrame, outcomes: DataFrame) -> Row | None:
+    successes = _answers(requests, outcomes.select(*_BY_FILE, "status")).where(_is_ok())
+    latest = successes.orderBy(F.desc("requested_at"), F.desc("request_id")).limit(1)
     return latest.select(F.col("requested_at").cast("string"), "request_id", *_BY_FILE).first()
 
 
-def _document_for(request: Row, results: DataFrame, rows: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The full result document of one request. Only its input is clustered, as no answer shows centres."""
-    is_input = F.col("upload_id").eqNullSafe(F.lit(request.upload_id))
-    result = attach(results.where(is_input), center_lists(rows.where(is_input), LISTINGS))
-    if request.upload_id is not None:
-        layout = _layouts(parsed.where(is_input)).drop(*_BY_FILE)
-        result = attach(result.drop(*layout.columns), layout)
+def _document_for(request: Row, results: DataFrame) -> DataFrame:
     origin = {"request_id": F.lit(request.request_id), "requested_at": F.lit(request.requested_at)}
-    return result_documents(result.withColumns(origin), LISTINGS, time.ctime(), list(origin))
+    result = results.where(_is_input_of(request)).withColumns(origin)
+    return result_documents(result, LISTINGS, time.ctime(), list(origin))
 
 
 def _is_superseded(spark: SparkSession, workspace: Workspace, request: Row) -> bool:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.file_names import base_name
 from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.records import columns_of
 from shelfscope.sources.sinks import replace_table
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.uploads import OK, columns_of, inspect_files, parse_files, profiles_of, records_of, verdicts_of
+from shelfscope.sources.uploads import OK, file_profiles, inspect_files, parse_files, records_of, verdicts_of
 from shelfscope.workspace import Workspace
 
 __all__ = ["stage_uploads", "validate_uploads", "load_uploads", "describe_uploads", "infer_upload_schemas"]
@@ -19,13 +20,21 @@ REJECTION_COLUMNS = ("upload_id", "file_path", "status", "reason")
 _STAGING_SCHEMA = "staged_name string, upload_id bigint, uploaded_at timestamp_ntz, file_text string"
 
 
-def stage_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
-    """Upsert the uploads into the staging area by file name, the latest winning, and list what is staged."""
-    folder = Workspace.at(spark, base_dir).input("staged_uploads")
+def staged_files(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Upsert the uploads into the staging area by file name, the latest winning, and return all that it then holds.
+
+    A file that is already staged, or older than the one that is, is not written again.
+    """
+    folder = workspace.input("staged_uploads")
     staging = KeyedTable(spark, folder, _STAGING_SCHEMA, ["staged_name"], newest=["uploaded_at", "upload_id"])
     arrived = read_table(spark, data_dir, "uploads").where(F.col("file_text").isNotNull())
-    staging.upsert(arrived.withColumn("staged_name", base_name(F.col("file_path"))))
-    return staging.read().select(
+    staging.upsert_newer(arrived.withColumn("staged_name", base_name(F.col("file_path"))))
+    return staging.read()
+
+
+def stage_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Upsert the uploads into the staging area by file name, the latest winning, and list what is staged."""
+    return staged_files(spark, data_dir, Workspace.at(spark, base_dir)).select(
         "staged_name",
         "upload_id",
         "uploaded_at",
@@ -44,19 +53,29 @@ def validate_uploads(spark: SparkSession, data_dir: str, base_dir: str | None =
 
 
 def load_uploads(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
-    """The records of all uploads that have both measures, in one table. Skipped files are listed with reasons."""
+    """The records of all uploads that have both measures, in one table. Skipped files are listed with reasons.
+
+    One pass writes both, to the partitions ``outcome=loaded`` and ``outcome=skipped`` of ``output/uploads``.
+    """
+    is_loadable = F.col("is_loadable")
     files = inspect_files(read_table(spark, data_dir, "uploads"))
-    skipped = files.where(~F.col("is_loadable")).select(*REJECTION_COLUMNS)
-    replace_table(skipped, Workspace.at(spark, base_dir).output("skipped_uploads"))
-    return records_of(parse_files(files.where("is_loadable")))
+    rejection = REJECTION_COLUMNS[1:]
+    parsed = parse_files(files, ["is_loadable"], only=is_loadable, keep_once=rejection)
+    rows = parsed.where(F.col("is_record") | ~is_loadable).select(
+        *records_of(parsed).columns,
+        *(F.when(~is_loadable, F.col(name)).alias(name) for name in rejection),
+        F.when(is_loadable, "loaded").otherwise("skipped").alias("outcome"),
+    )
+    stored = replace_table(rows, Workspace.at(spark, base_dir).output("uploads"), partition_by="outcome")
+    return stored.where(F.col("outcome") == "loaded").drop(*rejection, "outcome")
 
 
 def describe_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, kind of columns, rating range, and row and column counts of every upload that loads."""
     files = inspect_files(read_table(spark, data_dir, "uploads")).where("is_loadable")
-    return profiles_of(parse_files(files, keep=["size_mb"]), keep=["size_mb"])
+    return file_profiles(parse_files(files, keep=["size_mb"]), ["upload_id", "size_mb"])
 
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every upload in a supported format, each with the type that all of its values allow."""
-    return columns_of(parse_files(read_table(spark, data_dir, "uploads")))
+    return columns_of(parse_files(read_table(spark, data_dir, "uploads")), ["upload_id"])

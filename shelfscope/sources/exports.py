@@ -14,6 +14,7 @@ from shelfscope.functions.file_names import SEPARATORS, by_separator, suffix, su
 from shelfscope.functions.json_lines import parse_object
 from shelfscope.functions.numbers import to_integer, to_number
 from shelfscope.sources.files import BYTES_PER_MB, stored_files
+from shelfscope.sources.line_files import SOURCE_FILE
 from shelfscope.sources.sinks import replace_files
 
 # The cells of a delimited line, in order. JSON lines have the same keys.
@@ -75,7 +76,7 @@ def measure_as_files(lines: DataFrame, folder: str) -> DataFrame:
     """
     typed = lines.withColumn("file_type", suffix(F.col("file_name")))
     keyed = typed.withColumn("type_key", F.concat(F.lit("t"), F.sha2("file_type", 256)))
-    texts = keyed.select("type_key", F.coalesce("raw_line", F.lit("")))
+    texts = keyed.select("type_key", F.coalesce("raw_line", F.lit("")).alias("line"))
     replace_files(texts, folder, "text", partition_by="type_key", compression="none")
 
     type_key = F.regexp_extract("path", r"/type_key=(\w+)/[^/]+\z", 1).alias("type_key")
@@ -86,6 +87,21 @@ def measure_as_files(lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def write_as_files(lines: DataFrame, folder: str) -> None:
+    """Write the lines as uncompressed text, in order, each export file as a subfolder named by a digest of its path.
+
+    The lines are cut into ranges, so a huge export file is written in parts by many tasks.
+    """
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        order = [SOURCE_FILE, "line_no"]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+
+    source = F.concat(F.lit("f"), F.sha2("file_name", 256)).alias(SOURCE_FILE)
+    texts = lines.select(source, "line_no", F.coalesce("raw_line", F.lit("")).alias("line"))
+    replace_files(texts, folder, "text", partition_by=SOURCE_FILE, arrange=in_order, compression="none")
+
+
 def _nested_values(fields: Column) -> list[Column]:
     support = F.from_json(fields["support"], "site string, languages array<string>")
     plans = F.from_json(fields["plans"], "array<struct<price double>>")

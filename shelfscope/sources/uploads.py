@@ -1,6 +1,6 @@
 """Uploaded files, held as a table of ``upload_id``, ``file_path`` and ``file_text``.
 
-Every file has its own format and its own choice, order and case of columns. All of them are read in one stage:
+Every file has its own format and its own choice, order and case of columns. All of them are read in one scan:
 a file is cut into records, each record takes its file's header along, and cells are then looked up by name.
 """
 
@@ -12,14 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import let, once
-from shelfscope.functions.delimited import cell_at, first_record, split_cells, split_lines, split_records
+from shelfscope.functions.delimited import first_record, split_cells, split_lines, split_records
 from shelfscope.functions.file_names import by_separator, supported_type
 from shelfscope.functions.json_lines import parse_object
 from shelfscope.functions.numbers import finite_positive, to_number
-from shelfscope.functions.value_kinds import NO_VALUE, NUMERIC_TYPES, cell_kind, json_kind, type_name
-from shelfscope.operators.profile import pooled_range, type_class
 from shelfscope.sources.files import BYTES_PER_MB
-from shelfscope.sources.tables import is_small_input, spread
+from shelfscope.sources.records import folded, parse_records, profiles_of
 from shelfscope.workspace import materialize
 
 # A file loads if it has the measures, and can be fully analysed if it also has the text column.
@@ -28,7 +26,7 @@ REQUIRED_COLUMNS = ("developer", *MEASURE_COLUMNS)
 
 OK, NO_DEVELOPER, UNLOADABLE, UNSUPPORTED = "ok", "no_developer", "unloadable", "unsupported_format"
 
-_LARGE_FILE_BYTES = 1024 * 1024
+_CHUNK_LINES = 1024
 
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
     required = F.lit(list(REQUIRED_COLUMNS))
 
     def without(wanted: Column, names: Column) -> Column:
-        return F.coalesce(F.array_except(wanted, _folded(names)), wanted)
+        return F.coalesce(F.array_except(wanted, folded(names)), wanted)
 
     def without_keys_of(wanted: Column, line: Column) -> Column:
         return F.when(F.size(wanted) > 0, without(wanted, F.map_keys(parse_object(line)))).otherwise(wanted)
@@ -80,46 +78,39 @@ def verdicts_of(files: DataFrame, with_text: Column) -> DataFrame:
     return materialize(files.withColumn("file_text", F.when(with_text, F.col("file_text"))))
 
 
-def parse_files(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record of every supported file, and one for each header, which has ``is_record`` false.
+def parse_files(
+    uploads: DataFrame, keep: Sequence[str] = (), only: Column | None = None, keep_once: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``parse_records`` for every supported file, or for ``only`` some, from a single scan.
 
-    A row has its file's ``upload_id`` and columns ``keep``; the ``names`` of its own columns and the ``kinds`` of
-    their values; and ``developer``, ``pricing_hint``, ``rating_num`` and ``reviews_num``. A JSON line that is no
-    complete object is a record without values. Parsing that the selected columns do not need is left out.
+    A row also has its file's ``upload_id``, ``file_type`` and columns ``keep``, and its own ``developer``,
+    ``pricing_hint``, ``rating_num`` and ``reviews_num``. Every file, also one that is not parsed, has exactly one
+    row with ``is_first``, which holds the columns ``keep_once``.
+
+    Lines are dealt out in chunks before they are parsed, so that no task is left alone with a large file.
     """
-    file_type, line, header, cells, fields = map(F.col, ("file_type", "line", "header", "cells", "fields"))
-    is_json = file_type == "json"
-    parsed = (
-        _balanced_lines(_typed(uploads), keep)
-        .withColumn("is_record", is_json | (F.col("position") > 0))
-        .withColumns(
-            {
-                "cells": F.when(F.col("is_record"), by_separator(file_type, lambda sep: split_cells(line, sep))),
-                "fields": F.when(is_json, parse_object(line)),
-                "typed_fields": F.when(is_json, parse_object(line, "variant")),
-            }
-        )
-        .withColumn("folded", _folded(F.coalesce(header, F.map_keys(fields))))
+    file_type, text, line = F.col("file_type"), F.col("file_text"), F.col("line")
+    records = F.when(file_type == "json", split_lines(text)).otherwise(
+        by_separator(file_type, lambda separator: split_records(text, separator))
     )
 
-    def value(name: str) -> Column:
-        index = (F.array_position("folded", name) - 1).cast("int")
-        return F.when(is_json, F.get(F.map_values(fields), index)).otherwise(cell_at(cells, index))
-
-    kinds = F.when(is_json, F.transform(F.map_values("typed_fields"), json_kind)).otherwise(
-        F.transform(header, lambda _, index: cell_kind(F.get(cells, index)))
-    )
-    return parsed.select(
-        "upload_id",
-        *keep,
-        "is_record",
-        F.coalesce(header, F.map_keys("typed_fields")).alias("names"),
-        kinds.alias("kinds"),
-        value("developer").alias("developer"),
-        value("pricing_hint").alias("pricing_hint"),
-        to_number(value("rating")).alias("rating_num"),
-        to_number(value("reviews_count")).alias("reviews_num"),
-    )
+    def in_chunks(lines: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.array_size(lines), F.lit(1)), F.lit(_CHUNK_LINES))
+        return F.transform(starts, lambda start: F.slice(lines, start, _CHUNK_LINES))
+
+    file = ["upload_id", "file_type", *keep]
+    chunks = F.posexplode_outer(let(records if only is None else F.when(only, records), in_chunks))
+    chunked = _typed(uploads).withColumn("header", once(_header())).select(*file, *keep_once, "header", chunks)
+    is_first_chunk = F.col("pos") == 0
+    dealt = chunked.withColumns({name: F.when(is_first_chunk, F.col(name)) for name in keep_once}).hint("rebalance")
+    lines = dealt.select(*file, *keep_once, "header", "pos", F.posexplode_outer("col").alias("place", "line"))
+    is_first = is_first_chunk & (F.coalesce("place", F.lit(0)) == 0)
+    marks = {"is_first": is_first, "is_record": line.isNotNull() & ((file_type == "json") | ~is_first)}
+    marked = lines.withColumns(marks | {name: F.when(is_first, F.col(name)) for name in keep_once})
+    measures = dict(zip(("rating_num", "reviews_num"), MEASURE_COLUMNS))
+    wanted = {"developer": "developer", "pricing_hint": "pricing_hint", **measures}
+    parsed = parse_records(marked, [*file, *keep_once, "is_first"], wanted)
+    return parsed.withColumns({name: to_number(F.col(name)) for name in measures})
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -127,48 +118,9 @@ def records_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_record").select("upload_id", "developer", "pricing_hint", "rating_num", "reviews_num")
 
 
-def columns_of(parsed: DataFrame) -> DataFrame:
-    """Per file and ``column_name``: the ``inferred_type`` over all its values, and how many are ``filled``."""
-    cells = parsed.select("upload_id", F.inline(F.arrays_zip("names", "kinds")).alias("column_name", "kind"))
-    return cells.groupBy("upload_id", "column_name").agg(
-        type_name(F.bit_or("kind")).alias("inferred_type"), F.count_if(F.col("kind") != NO_VALUE).alias("filled")
-    )
-
-
-def profiles_of(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per file: ``keep``, ``data_types``, ``min_rating``, ``max_rating``, ``total_rows`` and ``total_columns``.
-
-    The column count includes the two numeric copies. Cells are summed up by column and then by file, in one pass.
-    """
-    file, kinds = ["upload_id", *keep], F.col("kinds")
-    cells = parsed.select(*file, "is_record", "rating_num", F.posexplode_outer(F.arrays_zip("names", "kinds")))
-    rating = finite_positive(F.col("rating_num"))
-    columns = cells.groupBy(*file, F.col("col.names").alias("name")).agg(
-        F.bit_or("col.kinds").alias("kinds"),
-        # A record counts at its first cell, or under the null name if it has none.
-        F.count_if(F.col("is_record") & (F.coalesce("pos", F.lit(0)) == 0)).alias("records"),
-        F.min(rating).alias("min_rating"),
-        F.max(rating).alias("max_rating"),
-    )
-    return columns.groupBy(*file).agg(
-        type_class(F.count_if(type_name(kinds).isin(*NUMERIC_TYPES)), F.count("name")).alias("data_types"),
-        *pooled_range("rating"),
-        F.sum("records").alias("total_rows"),
-        (F.count("name") + len(MEASURE_COLUMNS)).cast("int").alias("total_columns"),
-    )
-
-
-def _balanced_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The files cut into lines, dealt out so that no task is left to parse a large file alone."""
-    file_type, text = F.col("file_type"), F.col("file_text")
-    records = by_separator(file_type, lambda separator: split_records(text, separator))
-    lines = F.posexplode(F.when(file_type == "json", split_lines(text)).otherwise(records)).alias("position", "line")
-    columns = ["upload_id", *keep, "file_type", "header", lines]
-    headed = files.withColumn("header", _header())
-    if is_small_input(files):
-        return spread(headed.select(*columns))
-    is_large = F.octet_length(text) > _LARGE_FILE_BYTES
-    return headed.where(~is_large).select(*columns).union(headed.where(is_large).select(*columns).hint("rebalance"))
+def file_profiles(parsed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``data_types``, ``min_rating``, ``max_rating``, ``total_rows`` and ``total_columns`` of each parsed file."""
+    return profiles_of(parsed, by, finite_positive(F.col("rating_num"))).drop("names")
 
 
 def _typed(uploads: DataFrame) -> DataFrame:
@@ -182,7 +134,3 @@ def _header() -> Column:
         return let(first_record(F.col("file_text"), separator), lambda record: split_cells(record, separator))
 
     return by_separator(F.col("file_type"), cells)
-
-
-def _folded(names: Column) -> Column:
-    return F.transform(names, lambda name: F.lower(name))

@@ -9,9 +9,9 @@ from shelfscope.operators.prepare import is_usable
 from shelfscope.plans.inputs import POINT
 from shelfscope.sources.sinks import BatchTable
 from shelfscope.sources.tables import stream_table
-from shelfscope.sources.uploads import inspect_files, parse_files, records_of, verdicts_of
+from shelfscope.sources.uploads import inspect_files, parse_files, records_of
 from shelfscope.streaming.runner import catch_up
-from shelfscope.workspace import Workspace
+from shelfscope.workspace import Workspace, temporary_table
 
 __all__ = ["stream_upload_ingest"]
 
@@ -28,10 +28,12 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str, base_dir: str | Non
 
     def store(files: DataFrame, batch_id: int) -> None:
         is_loadable = F.col("is_loadable")
-        records.append(records_of(parse_files(files.where(is_loadable))), batch_id)
-        verdicts = verdicts_of(files, with_text=~is_loadable)
-        loaded.append(verdicts.where(is_loadable), batch_id)
-        rejected.append(verdicts.where(~is_loadable), batch_id)
+        refused = files.withColumn("refused_text", F.when(~is_loadable, F.col("file_text")))
+        verdict = ["is_loadable", "file_path", "status", "reason", "refused_text"]
+        with temporary_table(parse_files(refused, only=is_loadable, keep_once=verdict).drop("names", "kinds")) as rows:
+            records.append(records_of(rows), batch_id)
+            loaded.append(rows.where(is_loadable), batch_id)
+            rejected.append(rows.where(~is_loadable).withColumnRenamed("refused_text", "file_text"), batch_id)
 
     catch_up(inspect_files(stream_table(spark, data_dir, "uploads")), workspace, "uploaded_records", store)
 

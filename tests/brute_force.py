@@ -203,3 +203,10 @@ class Upload:
     def data_types(self):
         numeric = [kind in ("integer", "double") for kind in self.types.values()]
         return "Numeric" if all(numeric) else "Numeric & Text" if any(numeric) else "Text"
+
+    @property
+    def results(self):
+        """The profile, the line, the top pattern and the curve's error."""
+        xy = points(self.records)
+        profile = (self.data_types, *rating_range(self.records), len(self.rows), len(self.columns) + 2)
+        return len(self.text.encode()) / 1048576, *profile, *line(xy), top_pattern(self.records), isotonic_rmse(xy)

@@ -9,7 +9,8 @@ from shelfscope import cli
 from shelfscope.errors import MissingColumnError, StorageError, UnsupportedFormatError
 from shelfscope.jobs import JOBS
 from shelfscope.operators.analysis import AnalysisSpec
-from shelfscope.plans import analyses, clustering, timings
+from shelfscope.plans import analyses, clustering, data_sets, timings
+from shelfscope.sources.line_files import read_lines
 from tests import brute_force
 from tests.helpers import assert_same_rows, stored_documents, table_rows, tuples
 
@@ -53,12 +54,14 @@ def test_the_report_holds_the_results_of_all_parts(spark, data_dir, expected, tm
     assert_same_rows(tuples(report), rows, tolerance=0)
 
 
-def test_the_published_document_reads_back_flat(spark, data_dir, expected):
-    [(report_time, *fields)] = tuples(analyses.publish_result_document(spark, data_dir))
+def test_the_published_document_reads_back_flat(spark, data_dir, expected, tmp_path):
+    [(report_time, *fields)] = tuples(analyses.publish_result_document(spark, data_dir, str(tmp_path)))
 
     assert report_time
+    landed_mb = sum(part.stat().st_size for part in tmp_path.glob("input/catalog.csv/part-*")) / 1048576
     wanted = (
         "csv",
+        f"{landed_mb:.2f}",
         ";".join(f"{metric}={value}" for metric, value in expected["summary"].items()),
         expected["line"],
         ";".join(f"{rating:.2f}/{reviews:.1f}" for _, rating, reviews in expected["centers"]),
@@ -114,12 +117,13 @@ def test_own_files_are_analysed_under_their_own_column_names(spark, tmp_path):
     assert document["performance"][0]["speedup"] == "1.00x"
 
 
-def test_files_without_a_usable_row_still_get_a_summary_and_a_pattern(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_without_a_usable_row_still_get_a_summary_and_a_pattern(spark, tmp_path, multi_line):
     (tmp_path / "apps.json").write_text('{"rating": {"stars": 4}, "reviews_count": [1], "developer": 7}\n')
 
-    report = analyses.analyze_files(spark, f"{tmp_path}/apps.json").orderBy("position").select("metric", "value")
+    _, report = data_sets.analyze_data_set(spark, f"{tmp_path}/apps.json", multi_line=multi_line, core_counts=[1])
 
-    assert tuples(report)[1:] == [
+    assert tuples(report.orderBy("position").select("metric", "value"))[1:] == [
         ("Data Types", "Numeric & Text"),
         ("Min Rating", "0.0"),
         ("Max Rating", "5.0"),
@@ -129,16 +133,55 @@ def test_files_without_a_usable_row_still_get_a_summary_and_a_pattern(spark, tmp
     ]
 
 
+def test_the_exports_of_each_format_are_analysed_as_one_data_set(spark, data_dir, tmp_path):
+    lines = sorted(table_rows(data_dir, "export_lines"), key=lambda line: line["line_no"])
+
+    def expected(kind):
+        own = [line for line in lines if brute_force.file_type(line["file_name"]) == kind]
+        as_one_file = own if kind == "json" else own[:1] + [line for line in own if line["line_no"] > 1]
+        text = "\n".join(line["raw_line"] or "" for line in as_one_file)
+        file = brute_force.Upload.read({"upload_id": 0, "file_path": f"all.{kind}", "file_text": text})
+        size_mb = sum(len((line["raw_line"] or "").encode()) + 1 for line in own) / 1048576
+        texts = [{"developer": row.get("pricing_hint" if kind == "txt" else "developer")} for row in file.records]
+        _, *profile_and_line, _, rmse = file.results
+        return kind, size_mb, *profile_and_line, brute_force.top_pattern(texts), rmse
+
+    found = data_sets.analyze_files(spark, data_dir, str(tmp_path))
+
+    kinds = {brute_force.file_type(line["file_name"]) for line in lines} - {None}
+    assert_same_rows(tuples(found.drop("centers", "performance")), map(expected, kinds))
+    for row in found.collect():
+        output = tmp_path / f"output/data_sets/{row.file_type}/output"
+        [document] = stored_documents(output / "result.json")
+        assert re.fullmatch(";".join(rf"{n}/\d+\.\d{{3}}/[\d.]+x/[\d.]+%" for n in (1, 2, 4, 8)), row.performance)
+        assert [step["cores"] for step in document["performance"]] == [1, 2, 4, 8]
+        assert set(pq.read_table(output / "timings")["cores"].to_pylist()) == {1, 2, 4}
+        assert "performance" in pq.read_table(output / "report")["section"].to_pylist()
+
+
+def test_a_header_counts_once_per_file_and_as_a_record_where_it_is_repeated(spark, tmp_path):
+    (tmp_path / "my apps.txt").mkdir()
+    (tmp_path / "my apps.txt/a").write_text("")
+    (tmp_path / "my apps.txt/b [1]").write_bytes(b"\r\nx\ty\r\n1\t2\r\n\t\r\n  \r\nx\ty")
+    (tmp_path / "my apps.txt/c").write_text("x\ty\n3\t4\n")
+
+    lines = read_lines(spark, f"{tmp_path}/my apps.txt").where("is_record").collect()
+
+    assert sorted(row.line for row in lines) == ["\t", "1\t2", "3\t4", "x\ty"]
+    assert all(row.header == ["x", "y"] for row in lines)
+
+
 def test_unsupported_suffixes_and_missing_columns_fail_clearly_before_anything_is_written(spark, odd_dir, tmp_path):
     (tmp_path / "data.csv").write_text("rating,title\n4,a\n")
 
     with pytest.raises(UnsupportedFormatError, match=re.escape("data.xlsx")):
-        analyses.analyze_files(spark, f"{tmp_path}/data.xlsx", str(tmp_path))
+        data_sets.analyze_data_set(spark, f"{tmp_path}/data.xlsx", str(tmp_path))
     with pytest.raises(MissingColumnError, match="reviews_count, developer"):
-        analyses.analyze_files(spark, f"{tmp_path}/data.csv", str(tmp_path))
+        data_sets.analyze_data_set(spark, f"{tmp_path}/data.csv", str(tmp_path))
     with pytest.raises(MissingColumnError, match="p_weight"):
         analyses.analyze_any_table(spark, odd_dir, "part", AnalysisSpec("p_retailprice", "p_weight", "p_name"))
     assert cli.main(["analyze", f"{tmp_path}/data.csv", "--base", str(tmp_path)]) == 2
+    assert cli.main(["analyze", f"{tmp_path}/data.csv", "--base", str(tmp_path), "--single-line"]) == 2
     assert not (tmp_path / "output").exists()
 
 

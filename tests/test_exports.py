@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.json_lines import parse_object
+from shelfscope.operators.json_schema import infer_nested_schema
 from shelfscope.plans import exports
 from tests import brute_force, odd_tables
 from tests.brute_force import file_type, integer, is_finite, json_object, number
@@ -89,6 +90,20 @@ def test_inferred_json_schema(spark, data_dir):
     assert_same_rows(tuples(exports.infer_json_schema(spark, data_dir)), expected)
 
 
+def test_the_json_schema_is_followed_to_any_depth_and_goes_by_the_written_token(spark):
+    deep = '{"a":[' * 9 + "1.0, null" + "]}" * 9
+    lines = [deep, deep, '{"[]": "[1]", "big": 1%s, "far": 1e999, "e": {}, "m": [[1], [2, 3]]}' % ("0" * 40)]
+
+    found = infer_nested_schema(frame(spark, "line string", zip(lines)), "line")
+
+    expected = [("[]", "string", 1), ("big", "integer", 1), ("far", "double", 1), ("e", "object", 1)]
+    expected += [("m", "array", 1), ("m[]", "array", 1), ("m[][]", "integer", 1)]
+    for depth in range(9):
+        path = "a[]." * depth + "a"
+        expected += [(path, "array", 2), (f"{path}[]", "object" if depth < 8 else "double", 2)]
+    assert_same_rows(tuples(found), expected)
+
+
 def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, data_dir, tmp_path):
     expected, bad_lines = [], []
     for name, lines in brute_force.grouped(table_rows(data_dir, "export_lines"), "file_name").items():
@@ -107,8 +122,10 @@ def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, data_dir
     ledger = exports.ingest_exports(spark, data_dir, str(tmp_path))
 
     assert_same_rows(tuples(ledger), expected)
-    assert spark.read.parquet(f"{tmp_path}/output/exported_listings").count() == sum(row[5] for row in expected)
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/export_lines")
+    schema = "file_name string, line_no int, raw_line string, outcome string"
+    stored = spark.read.schema(schema).parquet(f"{tmp_path}/output/export_lines")
+    assert stored.where("outcome = 'loaded'").count() == sum(row[5] for row in expected)
+    quarantine = stored.where("outcome = 'quarantined'")
     assert_same_rows(tuples(quarantine.select("file_name", "line_no", "raw_line")), bad_lines)
 
 

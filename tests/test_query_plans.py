@@ -51,6 +51,8 @@ def settings(spark):
         ("ridge_by_developer", "developer_id rating reviews_count", 1),
         ("approx_measure_quantiles", "category rating reviews_count", 1),
         ("developer_top_pattern", "developer", 3),
+        ("infer_upload_schemas", "upload_id file_path file_text", 2),
+        ("describe_uploads", "upload_id file_path file_text", 3),
     ],
 )
 def test_one_pruned_scan_few_shuffles_and_no_python(spark, sample_dir, plan_of, name, columns, shuffles):
@@ -62,6 +64,33 @@ def test_one_pruned_scan_few_shuffles_and_no_python(spark, sample_dir, plan_of,
     assert not re.search("Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "fits_models"),
+    [
+        ("load_uploads", "file_text", False),
+        ("upload_analysis", "file_text", True),
+        ("serve_requests", "file_text", True),
+        ("ingest_exports", "raw_line", False),
+        ("infer_json_schema", "raw_line", False),
+    ],
+)
+def test_text_in_many_files_is_scanned_once_and_parsed_in_the_jvm(spark, odd_dir, settings, name, column, fits_models):
+    settings({"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"})
+    history = spark._jsparkSession.sharedState().statusStore()
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    events.waitUntilEmpty()
+    first = history.executionsList().last().executionId() + 1
+
+    JOBS[name](spark, odd_dir).collect()
+
+    events.waitUntilEmpty()
+    executions = (history.execution(key) for key in range(first, history.executionsList().last().executionId() + 1))
+    plans = [run.get().physicalPlanDescription().split("== Initial Plan")[0] for run in executions if run.isDefined()]
+    assert len(re.findall(rf"FileScan.*ReadSchema.*{column}", "\n".join(plans))) == 1
+    assert fits_models or not re.search("Python|Arrow", "".join(plans))
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "join"), [(None, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_facts_are_broadcast_only_if_measured_small(spark, limits, plan_of, broadcast_bytes, join):
     limits(broadcast_bytes=broadcast_bytes)
@@ -123,7 +152,7 @@ def test_only_a_large_upload_is_spread_over_tasks(spark, settings):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [None, 0])
-def test_a_keyed_table_bypasses_the_shuffle_only_for_small_deltas(spark, limits, plan_of, tmp_path, broadcast_bytes):
+def test_a_keyed_table_folds_deltas_that_are_too_large_to_broadcast(spark, limits, plan_of, tmp_path, broadcast_bytes):
     limits(broadcast_bytes=broadcast_bytes)
     table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
     table.upsert(spark.range(3).withColumn("value", F.lit(0)))

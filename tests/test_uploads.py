@@ -48,7 +48,8 @@ def test_loading_returns_all_records_and_reports_the_skipped_files(spark, data_d
         for row in file.records
     ]
     assert_same_rows(tuples(loaded), expected, tolerance=0)
-    skipped = spark.read.parquet(f"{tmp_path}/output/skipped_uploads").select("upload_id", "status")
+    stored = spark.read.schema("upload_id long, status string, outcome string").parquet(f"{tmp_path}/output/uploads")
+    skipped = stored.where("outcome = 'skipped'").drop("outcome")
     assert_same_rows(tuples(skipped), [(file.upload_id, file.status) for file in files if not file.loads])
 
 
@@ -77,6 +78,26 @@ def test_inferred_schemas(spark, data_dir, files):
     assert_same_rows(tuples(uploads.infer_upload_schemas(spark, data_dir)), expected)
 
 
+def test_columns_come_from_what_loads_and_number_types_from_how_they_are_written(spark, tmp_path):
+    texts = {
+        "nested.json": '{"rating":4,"reviews_count":1,"developer":"x","n":{"a":1,"a":2}}',
+        "numbers.json": '{"rating":1234567890123456789.0,"reviews_count":%s,"e":1e2,"s":"7"}' % ("9" * 40),
+        "blank.csv": "rating,reviews_count,developer,,\n1,2,3,4,5",
+    }
+    rows = [{"upload_id": key, "file_path": name, "file_text": texts[name]} for key, name in enumerate(texts)]
+    write_table(tmp_path, "uploads", rows)
+
+    columns = uploads.infer_upload_schemas(spark, str(tmp_path)).where("upload_id < 2").drop("filled")
+    described = uploads.describe_uploads(spark, str(tmp_path)).select("upload_id", "data_types", "total_columns")
+
+    types = [
+        {"rating": "integer", "reviews_count": "integer", "developer": "string", "n": "object"},
+        {"rating": "double", "reviews_count": "integer", "e": "double", "s": "string"},
+    ]
+    assert_same_rows(tuples(columns), [(key, *column) for key, own in enumerate(types) for column in own.items()])
+    assert sorted(tuples(described)) == [(0, "Numeric & Text", 6), (1, "Numeric & Text", 6), (2, "Numeric", 7)]
+
+
 def test_staging_in_batches_in_any_order_or_twice_gives_the_same_area(spark, odd_dir, tmp_path):
     rows = odd_tables.TABLES["uploads"]
     stale = {"upload_id": 99, "file_path": "data.csv", "uploaded_at": datetime(2020, 1, 1), "file_text": "old"}
