@@ -19,7 +19,8 @@ PROSE_TAGS = HEADINGS | frozenset(
 )
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | frozenset("address center details div fieldset hgroup main summary td".split())
+_BOX_TAGS = frozenset("address center details div fieldset hgroup main summary td".split())
+_BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _BOX_TAGS
 _VOID_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -34,7 +35,9 @@ _ENDED_BY = {
     **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
 }
 # ARIA roles, and words in class names and ids, by which authors mark what surrounds an article.
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "masthead menu nav navbar navigation newsletter notice pagination popup promo related reply share sidebar "
@@ -47,7 +50,8 @@ _MAX_DEPTH = 128
 _MOST_LAYOUT_SIBLINGS = 12
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -163,7 +167,8 @@ class _Reader:
         elif tag == "a" or not attributes.endswith("/"):
             is_unread |= role == FURNITURE and top.element.label[0] != "pre"
             if tag == "a" or is_unread:
-                self._stack.append(_Open(tag, top.element, False, top.in_link or "href" in attributes.lower(), is_unread))
+                in_link = top.in_link or "href" in attributes.lower()
+                self._stack.append(_Open(tag, top.element, False, in_link, is_unread))
 
     def close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that is open within it. An inline tag ends no block."""
@@ -203,7 +208,8 @@ def _fold(instances: list[_Element], parent: int, nodes: list[Node]) -> None:
     counts = Counter(child.label for child in children) if len(children) > _MOST_LAYOUT_SIBLINGS else {}
     groups: dict[object, list[_Element]] = {}
     for child in children:
-        repeats = len(instances) > 1 or child.label[0] in PROSE_TAGS or counts.get(child.label, 0) > _MOST_LAYOUT_SIBLINGS
+        is_one_of_many = len(instances) > 1 or counts.get(child.label, 0) > _MOST_LAYOUT_SIBLINGS
+        repeats = is_one_of_many or child.label[0] in PROSE_TAGS
         groups.setdefault(child.label if repeats else child, []).append(child)
     for group in groups.values():
         _fold(group, number, nodes)
@@ -213,7 +219,8 @@ def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, str, bo
     """An element's name, the role that its markup declares, and whether it is hidden."""
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words = {word for name in names if not name.startswith(_DESCRIBING_PREFIXES) for word in re.split(r"[-_]|\d+$", name)}
+    telling = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
+    words = {word for name in telling for word in re.split(r"[-_]|\d+$", name)}
     kind = values.get("role") if values.get("role") in (ARTICLE, MAIN) else tag
     if kind == MAIN:
         role = MAIN

@@ -28,7 +28,9 @@ class DomainModel:
     weights: DataFrame
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, domains: Collection[str], rows_per_domain: int = 2000) -> DomainModel:
+def fit_domains(
+    docs: DataFrame, labels: DataFrame, domains: Collection[str], rows_per_domain: int = 2000
+) -> DomainModel:
     """Learn ``domains`` from the documents that ``labels``, with ``doc_id`` and ``label``, assigns to them.
 
     At most ``rows_per_domain`` documents of each are read, chosen by hash. Null labels and those of other domains
@@ -68,8 +70,9 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     # Words are far from independent. Letting evidence grow only with the root of their number keeps mixed and
     # short documents soft, where plain naive Bayes would be certain of everything.
     scale = F.col("rows") * F.sqrt(F.greatest(n_tokens, F.lit(1)))
-    evidence = F.array(*(F.coalesce(f"sum_{number}", F.lit(0.0)) / scale + model.log_priors[number] for number in numbers))
-    judged = summed.select(*IDENTITY, "rows", n_tokens.alias("n_tokens"), evidence.cast("array<double>").alias("evidence"))
+    scores = (F.coalesce(f"sum_{number}", F.lit(0.0)) / scale + model.log_priors[number] for number in numbers)
+    evidence = F.array(*scores).cast("array<double>")
+    judged = summed.select(*IDENTITY, "rows", n_tokens.alias("n_tokens"), evidence.alias("evidence"))
     odds = judged.withColumn("odds", F.transform("evidence", lambda value: F.exp(value - F.array_max("evidence"))))
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)
     return odds.withColumn("posteriors", F.transform("odds", lambda value: value / total)).drop("evidence", "odds")

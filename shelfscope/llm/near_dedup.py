@@ -155,6 +155,6 @@ def _name_components(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> Dat
     grouped = materialize(rooted.select("digest", "least_id", F.coalesce("root", "node").alias("root")))
     names = materialize(grouped.groupBy("root").agg(F.min("least_id").alias("name")))
     component_id = F.coalesce("name", "doc_id")
-    return rows.join(grouped.join(names, "root"), "digest", "left").select(
-        *IDENTITY, "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    named = rows.join(grouped.join(names, "root"), "digest", "left")
+    kept = component_id.eqNullSafe(F.col("doc_id"))
+    return named.select(*IDENTITY, "n_shingles", component_id.alias("component_id"), kept.alias("kept"))

@@ -98,8 +98,8 @@ def pack_pieces(pieces: DataFrame, rules: PackingRules = PackingRules(), shard_p
 
     def pack_shard(shard: pa.Table) -> Columns:
         shard = shard.sort_by([("length", "descending"), ("lot", "ascending")])
-        sequences, offsets = best_fit(shard["length"].to_numpy(), rules)
-        return {"piece": shard["piece"], "sequence_id": sequences * shards + shard["shard"][0].as_py(), "offset": offsets}
+        bins, offsets = best_fit(shard["length"].to_numpy(), rules)
+        return {"piece": shard["piece"], "sequence_id": bins * shards + shard["shard"][0].as_py(), "offset": offsets}
 
     schema = f"{distinct.select('piece').schema.toNullable().toDDL()}, sequence_id long, offset long"
     return map_groups(dealt, ["shard"], pack_shard, schema).select("piece.*", "sequence_id", "offset")

@@ -54,7 +54,9 @@ def write_token_files(docs: DataFrame, tokenizer: SharedTokenizer, folder: str,
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         chunks = (
-            (batch["doc_id"][rows], texts) for batch in batches for rows, texts in text_chunks(batch["text"], ENCODE_BYTES)
+            (batch["doc_id"][rows], texts)
+            for batch in batches
+            for rows, texts in text_chunks(batch["text"], ENCODE_BYTES)
         )
         first = next(chunks, None)
         if first is None:

@@ -83,7 +83,8 @@ def top_inner_products(
     cells = dealt(queries, "block", blocks, "shard", shards).unionByName(
         dealt(candidates, "shard", shards, "block", blocks)
     )
-    found = map_groups(cells, ["block", "shard"], lambda cell: _search(cell, k), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    found = map_groups(cells, ["block", "shard"], lambda cell: _search(cell, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -85,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
         size = stored.agg(F.sum(F.octet_length("text") + 256)).first()[0] or 1
         shards = math.ceil(size / settings.shard_bytes)
         dealt = stored.withColumn("shard", F.pmod(F.hash("doc_id"), shards))
-        learned = map_groups(dealt, ["shard"], lambda shard: _train_shard(shard, settings), "feature long, weight double")
+        learned = map_groups(dealt, ["shard"], lambda rows: _train_shard(rows, settings), "feature long, weight double")
         # Decimals add up to the same sum in any order.
         mean = F.sum(F.col("weight").cast("decimal(20,10)")).cast("double") / shards
         averaged = learned.groupBy("feature").agg(mean.alias("weight"))

@@ -51,7 +51,8 @@ class Slot:
         return self.pages_with_text[text] >= max(_PAGES_FOR_PROSE, _CONSTANT_SHARE * self.pages)
 
     def is_menu(self) -> bool:
-        return self.linked > _MENU_LINK_SHARE * self.characters and not (self.tag in HEADINGS or self._is_article_prose())
+        may_be_links = self.tag in HEADINGS or self._is_article_prose()
+        return self.linked > _MENU_LINK_SHARE * self.characters and not may_be_links
 
     def _is_article_prose(self) -> bool:
         return self.tag in PROSE_TAGS and bool(self.within(ARTICLE))

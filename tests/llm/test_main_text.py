@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows, table_rows, tuples
 from tests.llm.corpus import documents, prose
 
 PAGES = "page_id long, url string, html string"
+SCRAPS = '<p> </p> <div> </div> <li> <td> <a <b> </b> <h1> <!-- > " = & x y'.split()
 
 
 def texts_of(*pages):
@@ -58,7 +59,8 @@ def test_declared_furniture_goes_even_from_the_only_page_of_a_host():
     page = f"""<!DOCTYPE html><html><head><title>No</title><style>p {{}}</style></head><body class="sidebar">
         <header><h1>Site</h1></header><nav>Home</nav><div id="cookie-notice">We use cookies</div>
         <form><main><article><header><h1>Head&shy;line</h1></header>
-        <p title="a > b">One &amp;  <b>two</b>,&nbsp;<a href=x>three</a> &lt;p&gt; &#x1F680; 1 < 2<script>"</p>"</script>
+        <p title="a > b">One &amp;  <b>two</b>,&nbsp;<a href=x>three</a> &lt;p&gt; &#x1F680; 1 < 2
+        <script>"</p>"</script>
         <div class="ad-slot">Buy</div><p hidden>Secret</p><!-- <p>gone --><P>Four<span class=ad>Buy</span><br>five
         <ul><li>six<li><a href=y>seven</a></ul><button>Like</button><footer>Tags</footer></article>
         <section id="comments"><article><p>{prose(0, 300)}</article></section></main></form>
@@ -81,7 +83,7 @@ def test_tree_matching_keeps_order_and_ancestry():
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a <b> </b> <h1> <!-- > \" = & x y".split()))))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_no_markup_breaks_the_extraction(pages):
     assert len(texts_of("", *map("".join, pages))) == len(pages) + 1
 

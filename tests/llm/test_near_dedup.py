@@ -48,7 +48,9 @@ def brute_force(rows, size):
 def hard_texts():
     """A family around the threshold, a long chain, texts that only share a passage, and exact copies."""
     chance, words = random.Random(0), [f"w{number}" for number in range(400)]
-    family = [[f"x{chance.randrange(9)}" if chance.random() < 0.04 else word for word in words[:90]] for _ in range(150)]
+    family = [
+        [f"x{chance.randrange(9)}" if chance.random() < 0.04 else word for word in words[:90]] for _ in range(150)
+    ]
     chain = [words[start : start + 60] for start in range(100, 300, 5)]
     sharing = [[*words[330:], *prose(number, 4 + number % 12).split()] for number in range(100)]
     at_the_threshold = [list("abcdefghijk"), list("ABCDEFGHI"), list("mnopqrstuvw"), list("mnopqrst")]
@@ -80,7 +82,8 @@ def test_components_of_paths_stars_and_random_graphs(spark, limits, task_rows):
     limits(rows=task_rows)
     chance = random.Random(1)
     links = list(itertools.pairwise(chance.sample(range(500), 500)))
-    links += [(999, leaf) for leaf in range(500, 800)] + [tuple(chance.sample(range(1000, 1600), 2)) for _ in range(300)]
+    links += [(999, leaf) for leaf in range(500, 800)]
+    links += [tuple(chance.sample(range(1000, 1600), 2)) for _ in range(300)]
 
     found = connected_components(frame(spark, "left long, right long", links + links[::7]))
 

@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 
 HEX = "0123456789abcdef" * 2
 
+TEXTS = st.lists(st.sampled_from(["a", "b", "B", "ab", "abc", "cAb", "é", " "]), max_size=7).map("".join)
 ATOMS = st.sampled_from(["a", "B", "ab", "abc", "cAb", "é", "[ab]", "[a-c]", "[^a]", ".", r"\w", r"(?:\b)", "(?!ab)"])
 PATTERNS = st.recursive(
     ATOMS,
@@ -37,9 +38,9 @@ def base_spans(text):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "b", "B", "ab", "abc", "cAb", "é", " "]), max_size=7), min_size=20))
-def test_the_index_finds_every_text_that_a_pattern_matches(pattern, pieces):
-    texts, query = list(map("".join, pieces)), trigram_query(pattern)
+@given(PATTERNS, st.lists(TEXTS, min_size=20))
+def test_the_index_finds_every_text_that_a_pattern_matches(pattern, texts):
+    query = trigram_query(pattern)
 
     candidates = TrigramIndex(pa.array(texts), query.trigrams()).candidates(query)
 

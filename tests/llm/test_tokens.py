@@ -40,7 +40,8 @@ def as_bytes(ids):
 
 def awkward_texts(count):
     chance = random.Random(count)
-    pieces = [*"   \n\n\t\r.,!'\"=<|aAsZ09éßΣİ中あ\x00\x1c\x85\xa0̸́  　\U0001f680", "'ll", "<|endoftext|>"]
+    unusual = "\x00\x1c\x85\xa0\u0301\u030c\u0338\u2003\u2029\u3000\U0001f680"
+    pieces = [*"   \n\n\t\r.,!'\"=<|aAsJ09éßΣİ中あ", *unusual, "'ll", " Word", "<|endoftext|>", "<|EndOfText|>"]
     return ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(count)]
 
 
@@ -92,11 +93,11 @@ def test_bins_are_chosen_as_by_trying_each_under_every_constraint(choice):
     scale, rooms, expected = np.divide(rules.weights, rules.capacities), [], []
     for length in lengths:
         demand = np.array([length, 1, length**2])
-        costs = {
-            number: -(room * scale) @ (demand * scale) if choice == "dot_product" else sum(((room - demand) * scale) ** 2)
-            for number, room in enumerate(rooms)
-            if all(room >= demand)
-        }
+        fitting = {number: room for number, room in enumerate(rooms) if all(room >= demand)}
+        if choice == "dot_product":
+            costs = {number: -(room * scale) @ (demand * scale) for number, room in fitting.items()}
+        else:
+            costs = {number: sum(((room - demand) * scale) ** 2) for number, room in fitting.items()}
         chosen = min(costs, key=costs.get, default=len(rooms))
         rooms += [np.array(rules.capacities)] * (not costs)
         expected.append((chosen, 64 - rooms[chosen][0]))
