@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +31,10 @@ _SPEC_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
+    args = _parser(jobs).parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     try:
@@ -52,13 +52,13 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = JOBS[args.job]
+    job = args.jobs[args.job]
     folders = [args.data, args.base] if "base_dir" in inspect.signature(job).parameters else [args.data]
     result = job(spark, *folders)
     return replace_table(result, Workspace.at(spark, args.base).output(f"results/{args.job}")) if args.save else result
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--base", required=True, help="the folder for input, output, models and stream state")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -69,10 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", parents=[common], help="run a job on the service's Parquet tables")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that 'list' prints")
+    run.add_argument("job", choices=jobs, metavar="JOB", help="one of the names that 'list' prints")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--save", action="store_true", help="also store the result in BASE/output/results/JOB")
-    run.set_defaults(run=_run_job)
+    run.set_defaults(run=_run_job, jobs=jobs)
 
     analyze = commands.add_parser("analyze", parents=[common], help="run the whole analysis on your own files")
     analyze.add_argument("path", help="a file, folder or pattern that ends in .csv, .json or .txt")
