@@ -105,6 +105,23 @@ def stored_tokens(
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        secret_spans,
+        toxicity_scores,
+        document_languages,
+        exact_duplicates,
+        near_duplicates,
+        nearest_vectors,
+        mixture_rates,
+        packed_pieces,
+        stored_tokens,
+    )
+}
+
+
 def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs`` by the default rules. A checksum stands in for each piece's ids, so that they need not move."""
     rules = PackingRules()
