@@ -56,21 +56,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each longest run of word bytes, as a ragged array with a row per text.
-
-    The hash is a polynomial in the word's bytes, so one running sum over the batch gives those of all words.
-    A space must not be a word byte.
-    """
-    data, offsets = to_ragged(pc.binary_join_element_wise(texts, "", " "))
-    edges = np.flatnonzero(np.diff(is_word_byte.take(data), prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. It is a polynomial in them, so one running sum gives those of all spans."""
     powers = np.cumprod(np.full(len(data) + 1, GOLDEN))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * powers[:-1], out=sums[1:])
     undo_position = powers[len(data) - starts] * np.uint64(pow(int(GOLDEN), -len(data), 2**64))
-    hashes = (sums[ends] - sums[starts]) * undo_position + (ends - starts).astype(np.uint64)
-    return scramble(hashes), np.searchsorted(starts, offsets)
+    return scramble((sums[ends] - sums[starts]) * undo_position + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each longest run of word bytes, as a ragged array with a row per text. A space must be none."""
+    data, offsets = to_ragged(pc.binary_join_element_wise(texts, "", " "))
+    edges = np.flatnonzero(np.diff(is_word_byte.take(data), prepend=False))
+    return span_hashes(data, edges[0::2], edges[1::2]), np.searchsorted(edges[0::2], offsets)
 
 
 def gram_hashes(words: np.ndarray, starts: np.ndarray, pattern: Sequence[int]) -> np.ndarray:

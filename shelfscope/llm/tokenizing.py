@@ -10,8 +10,9 @@ import array
 import itertools
 import json
 import os
+import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfscope.llm.arrays import byte_set, offsets_of, to_binaries, to_ragged
+from shelfscope.llm.arrays import byte_set, offsets_of, span_hashes, to_binaries, to_ragged
 
 TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 * 1024**2
 
-_CACHE_BYTES = 48 * 1024**2
+_CACHE_BYTES = 64 * 1024**2
+_CACHE_SLOT_BITS = 22
 _BYTES_PER_CALL = 4096
 
 # The normalizers and pre-tokenizers for which the cuts of `_fragment_starts` are known to change no id.
@@ -98,18 +100,38 @@ class SharedTokenizer:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _Cache:
+    """The ids of fragments, in slots by hash. A later fragment takes over a slot, and a full cache starts afresh."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(1 << _CACHE_SLOT_BITS, np.int32)
+        self._fragments = self._ids = pa.nulls(1, pa.large_binary())
+
+    def fill(self, fragments: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of ``fragments``, from ``tokenize`` for those that are not known."""
+        if self._fragments.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._slots[:], self._fragments, self._ids = 0, self._fragments[:1], self._ids[:1]
+        data, offsets = to_ragged(fragments)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]) >> np.uint64(64 - _CACHE_SLOT_BITS)
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._fragments.take(places), fragments).fill_null(True).to_numpy(zero_copy_only=False)
+        new = fragments.filter(is_new)
+        places[is_new] = self._slots[slots[is_new]] = len(self._fragments) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, tokenize(new)])
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        return self._ids.take(places)
+
+
 class _Encoder:
-    """Encodes through a bounded cache of fragments if the tokenizer allows that, and otherwise text by text."""
+    """Encodes fragment by fragment if the tokenizer allows that, and otherwise text by text."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core, so threads of the library would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._cache = Tokenizer.from_str(definition), _Cache()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_cuttable = _is_cuttable(json.loads(definition))
-        self._fragments = self._fragment_ids = pa.array([], pa.large_binary())
-        self._idle_calls = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = to_ragged(texts)
@@ -117,29 +139,22 @@ class _Encoder:
         is_start[offsets] = True
         cuts = np.flatnonzero(is_start)
         fragments = to_binaries(data, cuts).dictionary_encode()
-        ids, byte_offsets = to_ragged(self._look_up(fragments.dictionary).take(fragments.indices))
+        distinct = fragments.dictionary
+        if self._is_cuttable and self._tokenizer.normalizer is not None:
+            distinct = _fold_words(distinct)
+        ids, byte_offsets = to_ragged(self._cache.fill(distinct, self._tokenize).take(fragments.indices))
         return ids.view(TOKEN_ID), byte_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each distinct fragment, as bytes."""
-        if self._fragments.nbytes + self._fragment_ids.nbytes > _CACHE_BYTES:
-            recent = np.argsort(self._idle_calls, kind="stable")[: len(self._idle_calls) // 2]
-            self._fragments, self._fragment_ids = self._fragments.take(recent), self._fragment_ids.take(recent)
-            self._idle_calls = self._idle_calls[recent]
-        wanted_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        missing = np.flatnonzero(places < 0)
-        is_word = pc.match_substring_regex(distinct.take(missing).cast(pa.large_string()), r"^ \pL+$")
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment, as bytes."""
+        is_word = pc.match_substring_regex(fragments.view(pa.large_string()), r"^ \pL+$")
         is_word = is_word.to_numpy(zero_copy_only=False) & self._is_cuttable
-        words, others = missing[is_word], missing[~is_word]
-        places[np.concatenate([words, others])] = len(self._fragments) + np.arange(len(missing))
-        words, others = distinct.take(words), distinct.take(others)
-        ids = [*map(self._tokenize_words, _portions(words)), *map(self._tokenize_each, _portions(others))]
-        self._fragments = pa.concat_arrays([self._fragments, words, others])
-        self._fragment_ids = pa.concat_arrays([self._fragment_ids, *ids])
-        self._idle_calls = np.pad(np.where(wanted_as >= 0, 0, self._idle_calls + 1), (0, len(missing)))
-        return self._fragment_ids.take(places)
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        ids = [
+            *map(self._tokenize_words, _portions(fragments.take(words))),
+            *map(self._tokenize_each, _portions(fragments.take(others))),
+        ]
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(np.concatenate([words, others]).argsort())
 
     def _tokenize_each(self, texts: list[str]) -> pa.Array:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -154,6 +169,13 @@ class _Encoder:
         return to_binaries(_to_array(encoding.ids), offsets_of(lengths))
 
 
+def _fold_words(fragments: pa.Array) -> pa.Array:
+    """One spelling for the words that the normalizer makes equal: after a space, and with A to Z lower-cased."""
+    texts = fragments.view(pa.large_string())
+    folded = pc.binary_replace_slice(pc.ascii_lower(texts).view(fragments.type), 0, 1, " ")
+    return pc.if_else(pc.match_substring_regex(texts, r"^[ \n]\pL+$"), folded, fragments)
+
+
 def _to_array(numbers: list[int]) -> np.ndarray:
     return np.asarray(array.array("I", numbers), TOKEN_ID)
 
@@ -166,8 +188,8 @@ def _portions(fragments: pa.Array) -> Iterator[list[str]]:
 
 
 def _is_cuttable(definition: dict) -> bool:
-    added_tokens_stay_whole = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_MARKS + " \n")
+    added_tokens_stay_whole = all(
+        re.fullmatch(r"<[\w|/]+>", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in definition["added_tokens"]
     )
     is_known = (definition["normalizer"], definition["pre_tokenizer"]) in _CUTTABLE
