@@ -18,14 +18,16 @@ from shelfscope.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` that ``links`` joins to another by ``left`` and ``right``, the least one reachable: ``root``.
 
-    Edges point from a node to a lesser one. In each pass, the edges of a node meet in one task, which replaces all
-    that it holds by stars; then every edge skips to its target's least target, which halves the length of paths.
-    Edges are never gathered by their target, so the root of a huge component is no hot key but in one join, where
-    adaptive execution splits it. The result is materialized.
+    Edges point from a node to a lesser one. In each pass, every task replaces the edges that it holds by stars.
+    If stars still touch, every edge skips to its target's least target, which halves the length of paths, and the
+    edges of each node are brought together. They are never gathered by their target, so the root of a huge
+    component is no hot key but in one join, where adaptive execution splits it. The result is materialized.
     """
     task_rows = max_rows_per_task(links.sparkSession)
-    edges = materialize(links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("target")))
+    edges = materialize(links.select(F.greatest("left", "right"), F.least("left", "right")).toDF("node", "target"))
     partitions = max(1, math.ceil(edges.count() / task_rows))
+    # Links that were found together lie together, so the first pass needs no shuffle.
+    edges = edges.coalesce(partitions)
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         held: list[pa.RecordBatch] = []
@@ -38,14 +40,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             yield _stars(pa.Table.from_batches(held))
 
     while True:
-        stars = materialize(map_partitions(edges.repartition(partitions, "node"), contract, "node long, target long"))
+        stars = materialize(map_partitions(edges, contract, "node long, target long"))
         # A target is listed as its own, so a node has one distinct target only if it is a root or a leaf of one star.
         ends = stars.select(F.explode(F.array("node", "target")).alias("node"), "target")
         roots = materialize(ends.groupBy("node").agg(F.min("target").alias("root"), F.max("target").alias("rival")))
         if roots.where(F.col("root") != F.col("rival")).isEmpty():
             return roots.drop("rival")
         skipped = stars.join(roots.select(F.col("node").alias("target"), "root"), "target")
-        edges = skipped.select("node", F.col("root").alias("target"))
+        edges = skipped.select("node", F.col("root").alias("target")).repartition(partitions, "node")
 
 
 def _stars(edges: pa.Table) -> Columns:
