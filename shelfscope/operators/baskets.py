@@ -43,8 +43,9 @@ def is_frequent(freq: Column, baskets: Column, min_support: float) -> Column:
 
 def frequent_words(baskets: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:
     """Each group's frequent words: ``word``, ``freq`` and the group's number of ``baskets``."""
-    totals = baskets.groupBy(*by).agg(F.sum("weight").alias("baskets"))
-    counts = _count_words(baskets, F.col("items"), by).where(F.col("word").isNotNull())
+    with_totals = materialize(_count_words(baskets, by))
+    totals = with_totals.where(F.col("word").isNull()).select(*by, F.col("freq").alias("baskets"))
+    counts = with_totals.where(F.col("word").isNotNull())
     return attach(counts, totals, by).where(is_frequent(F.col("freq"), F.col("baskets"), min_support))
 
 
@@ -54,8 +55,7 @@ def top_pattern(baskets: DataFrame, min_support: float, by: Sequence[str] = ())
     No word set is more frequent than its words, and ties go to fewer words and then to code point order.
     The leader is therefore a single word, and one pass of counting finds it without any mining.
     """
-    # Every basket also holds the null word, whose count is the number of baskets.
-    counts = _count_words(baskets, F.array_append("items", F.lit(None).cast("string")), by)
+    counts = _count_words(baskets, by)
     word, freq = F.col("word"), F.col("freq")
     leaders = counts.groupBy(*by).agg(
         F.coalesce(F.max(freq), F.lit(0)).alias("baskets"),
@@ -76,7 +76,9 @@ def match_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     return candidates.where(contains_all(F.col("items"), F.col("itemset"))).drop("word")
 
 
-def _count_words(baskets: DataFrame, words: Column, by: Sequence[str]) -> DataFrame:
+def _count_words(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``freq`` per group and ``word``. Every basket also holds the null word, whose count is their number."""
+    words = F.array_append("items", F.lit(None).cast("string"))
     # The outer form keeps Catalyst from adding a non-empty filter, which would split every text twice more.
     occurrences = baskets.select(*by, "weight", F.explode_outer(words).alias("word"))
     return occurrences.groupBy(*by, "word").agg(F.sum("weight").alias("freq"))

@@ -3,7 +3,7 @@
 MLlib's FP-growth mines one data set, takes no weights and cannot stop at a set size. Here, baskets are first
 cut down to their group's frequent words and equal ones are merged, which leaves few of them where texts are
 short. A group that is then small is mined in one task. A large one is counted level by level on the whole
-cluster: its baskets stay where they are, and only counts are shuffled.
+cluster: up to sets of three words its baskets stay where they are, and only counts are shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def frequent_itemsets(
     """Every word set, of up to ``max_size`` words, in at least the share ``min_support`` of a group's baskets.
 
     Returns ``items`` in code point order, ``freq`` and the group's number of ``baskets``. The baskets are read
-    three times, so materialize them if they are costly to compute.
+    twice, so materialize them if they are costly to compute.
     """
     return by_group_size(
         _reduced(baskets, min_support, by),
@@ -124,6 +124,9 @@ def _mine_level_by_level(baskets: DataFrame, by: Sequence[str], min_support: flo
             branches = join_on(branches, broadcast_if_small(extensions), keys).withColumn(
                 "items", F.sort_array(F.array_intersect("extensions", "items"))
             )
+            if size > 2:
+                # Few branches get this far, and each later level would otherwise repeat all earlier joins.
+                branches = materialize(branches.groupBy(*keys, "items").agg(F.sum("weight").alias("weight")))
         branches = _branch(branches, by)
     return union_all(levels)
 

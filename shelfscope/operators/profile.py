@@ -17,6 +17,8 @@ from shelfscope.operators.prepare import column
 FALLBACK_RANGE = (0.0, 5.0)
 SIZE_METRIC = "Dataset Size (MB)"
 
+_LONG_TEXT_BYTES = 128
+
 
 def positive_range(measure: Column, name: str, fallback: tuple[float, float] = FALLBACK_RANGE) -> list[Column]:
     """Aggregates ``min_<name>`` and ``max_<name>``: the extremes of the finite values above zero, else ``fallback``."""
@@ -87,14 +89,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: ``type_class``, ``nulls`` and exact ``distinct_values``.
 
     String columns also get ``empties``, ``numbers`` (finite ones) and ``max_length``. All cells are counted by
-    value in one shuffle, so each distinct text is examined only once.
+    value in one shuffle, so each distinct short text is examined only once. A long one is examined where it lies,
+    and only its SHA-256 digest is shuffled.
     """
     fields = df.schema.fields
     cells = df.select(F.posexplode(F.array(*map(_cell_text, fields))).alias("position", "value"))
-    counted = cells.groupBy("position", "value").agg(F.count("*").alias("rows"))
-    every_column = df.sparkSession.range(len(fields), numPartitions=1).select(F.col("id").cast("int").alias("position"))
-
     value = F.col("value")
+    facts = F.struct(F.length(value).alias("length"), is_finite(prose_to_number(value)).alias("is_number"))
+    is_long = F.octet_length(value) > _LONG_TEXT_BYTES
+    stand_in = F.when(is_long, F.sha2(value, 256)).otherwise(value).alias("value")
+    counted = cells.groupBy("position", stand_in, F.when(is_long, facts).alias("facts")).agg(F.count("*").alias("rows"))
+    every_column = df.sparkSession.range(len(fields), numPartitions=1).select(F.col("id").cast("int").alias("position"))
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
@@ -105,7 +110,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     is_string = of_column([isinstance(field.dataType, StringType) for field in fields])
     numeric = of_column([int(isinstance(field.dataType, NumericType)) for field in fields])
     return (
-        union_all([counted, every_column])
+        union_all([counted.withColumn("facts", F.coalesce("facts", facts)), every_column])
         .groupBy("position")
         .agg(
             of_column(df.columns).alias("column_name"),
@@ -113,8 +118,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
             rows_where(value.isNull()).alias("nulls"),
             F.count(value).alias("distinct_values"),
             F.when(is_string, rows_where(value == "")).alias("empties"),
-            F.when(is_string, rows_where(is_finite(prose_to_number(value)))).alias("numbers"),
-            F.when(is_string, F.max(F.length(value))).alias("max_length"),
+            F.when(is_string, rows_where(F.col("facts.is_number"))).alias("numbers"),
+            F.when(is_string, F.max("facts.length")).alias("max_length"),
         )
         .drop("position")
     )
