@@ -22,6 +22,8 @@ _SPACE = np.uint32(ord(" "))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A row number and a bucket share 32 bits, and a chunk has about a thousand rows at most.
 _MOST_BUCKET_BITS = 20
+# The prior odds that a text is in none of the learned languages.
+_UNKNOWN_ODDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,9 @@ def fit_languages(docs: DataFrame, max_order: int = 4, bucket_bits: int = 17, sm
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
     """A struct of ``lang``, the likeliest language of the whole text, and ``score``, its posterior from 0 to 1.
 
+    The languages also compete with an unknown one, in which all n-grams are equally likely. So gibberish and foreign
+    scripts score near 0, where the least unlikely language would otherwise win with certainty.
+
     A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no language.
     A tie goes to the language that sorts first.
     """
@@ -95,8 +100,10 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
             sums = [np.add.reduceat(row.take(found.buckets) * found.counts, starts) for row in shared.value]
             # Every order describes the same characters again, so their evidence is averaged and not added.
             evidence = np.column_stack(sums) / max_order + log_priors
+            unknown = np.log(_UNKNOWN_ODDS) - np.add.reduceat(found.counts, starts) * np.log(2**bucket_bits) / max_order
+            total = np.logaddexp(np.logaddexp.reduce(evidence, axis=1), unknown)
             best[found.rows[starts]] = evidence.argmax(axis=1)
-            scores[found.rows[starts]] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            scores[found.rows[starts]] = np.exp(evidence.max(axis=1) - total)
         return pa.StructArray.from_arrays([names[best], scores], ["lang", "score"])
 
     return over_texts(text, predict, "struct<lang string, score double>")

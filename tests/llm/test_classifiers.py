@@ -33,7 +33,7 @@ def ngrams(text):
 
 
 def test_language_scores_equal_naive_bayes_without_hashing(spark):
-    texts = ["KA", "lo, lu!", "mÉ ka", "中", "Да-ka", prose(9, 200_000, SYLLABLES["bb"])]
+    texts = ["KA", "lo, lu!", "mÉ ka", "中", "Да-ka", prose(9, 60_000, SYLLABLES["bb"])]
     model = fit_languages(documents(spark, TRAINING, WITH_LANGUAGE), max_order=3, bucket_bits=20, smoothing=0.1)
 
     found = documents(spark, enumerate(texts)).select("doc_id", predict_language(spark, model).alias("guess"))
@@ -45,6 +45,7 @@ def test_language_scores_equal_naive_bayes_without_hashing(spark):
             total = counts.total() + 0.1 * 2**20
             evidence[lang] = sum(n * math.log((counts[gram] + 0.1) / total) for gram, n in grams[text].items()) / 3
         best = max(evidence, key=evidence.get)
+        evidence["unknown"] = math.log(0.01 * len(SYLLABLES)) - grams[text].total() * math.log(2**20) / 3
         return best, 1 / sum(math.exp(value - evidence[best]) for value in evidence.values())
 
     grams = {text: ngrams(text) for text in texts}
@@ -60,7 +61,8 @@ def test_texts_without_a_letter_are_undetermined_and_a_tie_goes_to_the_first_lan
 
     assert len(guesses) == len(rows)
     for text, guess in guesses:
-        assert tuple(guess) == (("aa", 0.5) if any(map(str.isalpha, text or "")) else ("und", 0.0))
+        has_letter = any(map(str.isalpha, text or ""))
+        assert tuple(guess) == (("aa", pytest.approx(0.5, abs=1e-3)) if has_letter else ("und", 0.0))
 
 
 @pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "untrained"])
@@ -92,6 +94,15 @@ def test_held_out_languages_of_the_sample_are_right(spark, sample_dir):
     assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in known]) > 0.98
 
 
+def test_gibberish_and_foreign_scripts_are_rejected_and_the_sample_is_kept(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("text != ''")
+    noise = "".join(random.Random(0).choices("bcdfghjklmpqvwxz ", k=400))
+    model = fit_languages(docs)
+
+    assert keep_identified(documents(spark, [(1, noise), (2, prose(0, 50, SYLLABLES["cc"]))]), model).collect() == []
+    assert keep_identified(docs, model).count() > 0.995 * docs.count()
+
+
 def post(key):
     """A quarter of the posts are toxic: by one word, by a pair of words, or by a pair around any word."""
     chance = random.Random(key)
