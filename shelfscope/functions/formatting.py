@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import let
-from shelfscope.functions.numbers import is_finite
 from shelfscope.functions.words import join_words
 
 # Wording of the model results, which readers of the stored reports match on.
@@ -21,8 +19,28 @@ NO_PHRASE_PATTERN = "No patterns found"
 LABEL_WORDS = 3
 LINE_DECIMALS = 4
 
-# The largest double has 309 digits, which fit in this many limbs of this many digits.
-_LIMBS = _LIMB_DIGITS = 18
+# These are SQL text because it reaches the JVM in one call, where building the same columns takes hundreds.
+# A double of 2**62 or more: its leading bits as an integer, doubled as often as needed in 18 limbs of 18 digits.
+_ALL_DIGITS = f"""
+    trim(LEADING '0' FROM aggregate(
+        sequence(1L, floor(log2(abs(value))) - 56),
+        array_append(array_repeat(0L, 17), bigint(abs(value) / pow(2, floor(log2(abs(value))) - 56))),
+        (limbs, doubling) -> transform(
+            limbs, (limb, place) -> limb * 2 % {10**18} + if(get(limbs, place + 1) >= {10**18 // 2}, 1, 0)),
+        limbs -> array_join(transform(limbs, limb -> lpad(string(limb), 18, '0')), '')))"""
+# Java shows only some 17 digits exactly, so it is given just what lies above the last even number. It also takes
+# half of the last place for an exact tie, even where the double lies just above it.
+_REST = "format_number(if(abs(value) % 2 = {half_place}D, {shown}D, abs(value) % 2), {decimals})"
+_FIXED = f"""
+    value -> if(
+        abs(value) < double('inf'),
+        concat(
+            if(startswith(string(value), '-'), '-', ''),
+            if(abs(value) < {2**62}D,
+                string(bigint(abs(value) - abs(value) % 2) + int(left({_REST}, 1))),
+                {_ALL_DIGITS}),
+            substr({_REST}, 2)),
+        format_number(value, {{decimals}}))"""
 
 
 def fixed(number: Column, decimals: int) -> Column:
@@ -31,35 +49,9 @@ def fixed(number: Column, decimals: int) -> Column:
     The exact binary value is rounded, ties to even, so 4.25 gives 4.2 and 4.35 gives 4.3. A negative
     number keeps its sign even if it shows as zero. A large number shows all digits of its exact value.
     """
-    # Java takes half of the last place for an exact tie even where the double lies just above it.
     half_place = float(f"5e-{decimals + 1}")
-    shown = float(f"{half_place:.{decimals}f}")
-
-    def text(value: Column) -> Column:
-        # Java shows only some 17 digits exactly, so it is given just what lies above the last even number.
-        size, rest = F.abs(value), F.abs(value) % 2
-        tail = F.format_number(F.when(rest == half_place, shown).otherwise(rest), decimals)
-        whole = (size - rest).cast("long") + F.substring(tail, 1, 1).cast("long")
-        digits = F.when(size < 2.0**62, whole.cast("string")).otherwise(_all_digits(size))
-        sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-        exact = F.concat(sign, digits, F.substr(tail, F.lit(2)))
-        return F.when(is_finite(value), exact).otherwise(F.format_number(value, decimals))
-
-    return let(number.cast("double"), text)
-
-
-def _all_digits(size: Column) -> Column:
-    """A double of 2**62 or more in decimal: its leading bits as an integer, doubled as often as needed."""
-    base, doublings = 10**_LIMB_DIGITS, F.floor(F.log2(size)) - 56
-    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), (size / F.pow(2, doublings)).cast("long"))
-
-    def doubled(limbs: Column, _: Column) -> Column:
-        return F.transform(
-            limbs, lambda limb, at: limb * 2 % base + F.when(F.get(limbs, at + 1) >= base // 2, 1).otherwise(0)
-        )
-
-    limbs = F.aggregate(F.sequence(F.lit(1), doublings), start.cast("array<long>"), doubled)
-    return F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb, _LIMB_DIGITS, "0")), ""), F.lit("0"))
+    text = _FIXED.format(decimals=decimals, half_place=half_place, shown=f"{half_place:.{decimals}f}")
+    return F.call_function("transform", F.array(number.cast("double")), F.expr(text))[0]
 
 
 def settle_rounding(number: Column, decimals: int, noise: float = 1e-10) -> Column:
