@@ -56,7 +56,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. It is a polynomial in them, so one running sum gives those of all spans."""
     powers = np.cumprod(np.full(len(data) + 1, GOLDEN))
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -69,7 +69,7 @@ def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[np.ndarray,
     """The hash of each longest run of word bytes, as a ragged array with a row per text. A space must be none."""
     data, offsets = to_ragged(pc.binary_join_element_wise(texts, "", " "))
     edges = np.flatnonzero(np.diff(is_word_byte.take(data), prepend=False))
-    return span_hashes(data, edges[0::2], edges[1::2]), np.searchsorted(edges[0::2], offsets)
+    return _span_hashes(data, edges[0::2], edges[1::2]), np.searchsorted(edges[0::2], offsets)
 
 
 def gram_hashes(words: np.ndarray, starts: np.ndarray, pattern: Sequence[int]) -> np.ndarray:

@@ -36,6 +36,7 @@ from shelfscope.sources.sinks import MARK_SUCCESS
 _OFFSET = np.dtype("<u8")
 _DOC_ID = np.dtype("<i8")
 _TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_READER = 1 << 26
 
 
 def write_token_files(docs: DataFrame, tokenizer: SharedTokenizer, folder: str, shards: int | None = None) -> None:
@@ -103,9 +104,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _read_shard(folder, shard["stem"], shard["token_bytes"], shard["first_token"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    shards = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
+    tokens = manifest.agg(F.sum("tokens")).first()[0] or 0
+    readers = max(tokens // _TOKENS_PER_READER, spark.sparkContext.defaultParallelism)
     schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_partitions(manifest.repartitionById(shards, "shard"), read_shards, schema)
+    return map_partitions(manifest.repartitionById(readers, F.col("shard") % readers), read_shards, schema)
 
 
 def _read_shard(folder: str, stem: str, token_bytes: int, first_token: int) -> Iterator[Columns]:

@@ -7,6 +7,7 @@ wherever the pre-tokenizer is certain to cut, and the ids of its fragments put e
 from __future__ import annotations
 
 import array
+import functools
 import itertools
 import json
 import os
@@ -19,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from shelfscope.llm.arrays import byte_set, offsets_of, span_hashes, to_binaries, to_ragged
+from shelfscope.llm.arrays import byte_set, offsets_of, scramble, to_binaries, to_ragged
 
 TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 * 1024**2
@@ -57,6 +58,7 @@ _CUTTABLE = (
     ),
 )
 
+_WORD, _PLAIN_WORD = r" \pL+", " [a-zß-öø-ÿ]+"
 _MARKS = ".,;:!?)\"#$%&*"
 _VISIBLE = string.ascii_letters + string.digits + string.punctuation
 # In UTF-8, white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
@@ -105,16 +107,16 @@ class _Cache:
 
     def __init__(self) -> None:
         self._slots = np.zeros(1 << _CACHE_SLOT_BITS, np.int32)
-        self._fragments = self._ids = pa.nulls(1, pa.large_binary())
+        # Unused slots point at the empty fragment.
+        self._fragments = self._ids = pa.array([b""], pa.large_binary())
 
     def fill(self, fragments: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of each of ``fragments``, from ``tokenize`` for those that are not known."""
         if self._fragments.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._slots[:], self._fragments, self._ids = 0, self._fragments[:1], self._ids[:1]
-        data, offsets = to_ragged(fragments)
-        slots = span_hashes(data, offsets[:-1], offsets[1:]) >> np.uint64(64 - _CACHE_SLOT_BITS)
+        slots = _hash_ends(fragments) >> np.uint64(64 - _CACHE_SLOT_BITS)
         places = self._slots[slots]
-        is_new = pc.not_equal(self._fragments.take(places), fragments).fill_null(True).to_numpy(zero_copy_only=False)
+        is_new = pc.not_equal(self._fragments.take(places), fragments).to_numpy(zero_copy_only=False)
         new = fragments.filter(is_new)
         places[is_new] = self._slots[slots[is_new]] = len(self._fragments) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, tokenize(new)])
@@ -132,6 +134,14 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_cuttable = _is_cuttable(json.loads(definition))
+        self._folds_words = self._is_cuttable and self._tokenizer.normalizer is not None
+        self._for_plain_words = self._tokenizer
+        if self._folds_words:
+            # A third of the time goes into normalizing and cutting, which leave such words as they are.
+            self._for_plain_words = Tokenizer(self._tokenizer.model)
+            self._for_plain_words.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = to_ragged(texts)
@@ -139,41 +149,53 @@ class _Encoder:
         is_start[offsets] = True
         cuts = np.flatnonzero(is_start)
         fragments = to_binaries(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary
-        if self._is_cuttable and self._tokenizer.normalizer is not None:
-            distinct = _fold_words(distinct)
+        distinct = _fold_words(fragments.dictionary) if self._folds_words else fragments.dictionary
         ids, byte_offsets = to_ragged(self._cache.fill(distinct, self._tokenize).take(fragments.indices))
         return ids.view(TOKEN_ID), byte_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
     def _tokenize(self, fragments: pa.Array) -> pa.Array:
         """The ids of each fragment, as bytes."""
-        is_word = pc.match_substring_regex(fragments.view(pa.large_string()), r"^ \pL+$")
-        is_word = is_word.to_numpy(zero_copy_only=False) & self._is_cuttable
-        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
-        ids = [
-            *map(self._tokenize_words, _portions(fragments.take(words))),
-            *map(self._tokenize_each, _portions(fragments.take(others))),
-        ]
-        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(np.concatenate([words, others]).argsort())
+        is_word, is_plain = (_matches(fragments, pattern) & self._is_cuttable for pattern in (_WORD, _PLAIN_WORD))
+        routes = (
+            (np.flatnonzero(is_plain), functools.partial(self._tokenize_words, self._for_plain_words)),
+            (np.flatnonzero(is_word & ~is_plain), functools.partial(self._tokenize_words, self._tokenizer)),
+            (np.flatnonzero(~is_word), self._tokenize_each),
+        )
+        ids = [tokenize(portion) for rows, tokenize in routes for portion in _portions(fragments.take(rows))]
+        order = np.concatenate([rows for rows, _ in routes]).argsort()
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(order)
 
     def _tokenize_each(self, texts: list[str]) -> pa.Array:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return to_binaries(_to_array(list(itertools.chain.from_iterable(ids))), offsets_of(list(map(len, ids))))
 
-    def _tokenize_words(self, words: list[str]) -> pa.Array:
+    def _tokenize_words(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
         """Words that each start with a space, as one text, which costs half as much as a text for each."""
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        encoding = tokenizer.encode("".join(words), add_special_tokens=False)
         lengths = np.bincount(_to_array(encoding.word_ids))
         if len(lengths) != len(words):
             return self._tokenize_each(words)
         return to_binaries(_to_array(encoding.ids), offsets_of(lengths))
 
 
+def _hash_ends(fragments: pa.Array) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each fragment, which tells nearly all words apart."""
+    data, offsets = to_ragged(fragments)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    foreign_bits = (64 - 8 * lengths).clip(0, 63).astype(np.uint64)
+    first, last = (eight_from[at] << foreign_bits for at in (starts, starts + (lengths - 8).clip(0)))
+    return scramble(scramble(first) + last + lengths.astype(np.uint64))
+
+
 def _fold_words(fragments: pa.Array) -> pa.Array:
     """One spelling for the words that the normalizer makes equal: after a space, and with A to Z lower-cased."""
-    texts = fragments.view(pa.large_string())
-    folded = pc.binary_replace_slice(pc.ascii_lower(texts).view(fragments.type), 0, 1, " ")
-    return pc.if_else(pc.match_substring_regex(texts, r"^[ \n]\pL+$"), folded, fragments)
+    lowered = pc.ascii_lower(fragments.view(pa.large_string())).view(fragments.type)
+    return pc.if_else(_matches(fragments, r"[ \n]\pL+"), pc.binary_replace_slice(lowered, 0, 1, " "), fragments)
+
+
+def _matches(fragments: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(fragments.view(pa.large_string()), f"^{pattern}$").to_numpy(zero_copy_only=False)
 
 
 def _to_array(numbers: list[int]) -> np.ndarray:
