@@ -8,7 +8,7 @@ First each member of a circle is compared with the pivot, which settles a family
 may remain are links between members that are not yet connected. Those members are cut into blocks, and each pair
 of blocks is searched on its own, so no link is lost and no task holds more than two blocks at a time.
 
-Both searches look at sketches first. Only a node with a plausible partner has its text sent after it.
+Both searches estimate from the sketches first, and build the shingle sets only of pairs that may be linked.
 """
 
 from __future__ import annotations
@@ -142,11 +142,8 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_shingles: int)
 
 def _search(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The confirmed links of ``tiles``, as ``left`` and ``right`` nodes: fewer than the tiles have members."""
-    sketched = tiles.join(candidates.drop("text"), "node")
-    schema = sketched.schema.toNullable().toDDL()
-    plausible = map_groups(sketched, _TILE, lambda tile: Tile(tile, similarity).plausible_members(), schema)
-    with_texts = plausible.join(candidates.select("node", "text"), "node")
-    return map_groups(with_texts, _TILE, lambda tile: Tile(tile, similarity).confirmed_links(), "left long, right long")
+    members = tiles.join(candidates, "node")
+    return map_groups(members, _TILE, lambda tile: Tile(tile, similarity).confirmed_links(), "left long, right long")
 
 
 def _name_components(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:

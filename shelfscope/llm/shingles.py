@@ -88,13 +88,6 @@ class Tile:
         self._roots, self._sizes = members["root"].to_numpy().copy(), members["n_shingles"].to_numpy()
         self._sketches = to_ragged(members["sketch"].combine_chunks())[0].view(REGISTER).reshape(len(members), -1)
 
-    def plausible_members(self) -> pa.Table:
-        """The members that have a partner with whom, by their sketches, they may be linked."""
-        has_partner = np.zeros(len(self._members), bool)
-        for left, right in self._plausible_pairs():
-            has_partner[left] = has_partner[right] = True
-        return self._members if has_partner.all() else self._members.filter(has_partner)
-
     def confirmed_links(self) -> Columns:
         """Enough true links, checked on the full shingle sets of ``text``, to connect all that the tile connects."""
         nodes, roots, texts = self._members["node"].to_numpy(), self._roots, self._members["text"].cast(pa.binary())
