@@ -191,8 +191,9 @@ class _Reader:
         for element in self._elements:
             # A form or a "sidebar-left" container around the headline and most of the text is layout.
             wraps_article = element.has_headline and element.has_paragraph and 2 * element.characters > root.characters
-            if wraps_article and element.label[2] == FURNITURE and element.label[0] in ("div", "form", "section"):
-                element.label = (*element.label[:2], "")
+            tag, name, role = element.label
+            if wraps_article and role == FURNITURE and tag in (ARTICLE, "div", "form", "section"):
+                element.label = (tag, name, ARTICLE if tag == ARTICLE else "")
         nodes: list[Node] = []
         _fold([root], -1, nodes)
         return Outline(nodes, [Block(element.node, text, linked) for element, text, linked in self._blocks])
@@ -218,7 +219,8 @@ def _fold(instances: list[_Element], parent: int, nodes: list[Node]) -> None:
 def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, str, bool]:
     """An element's name, the role that its markup declares, and whether it is hidden."""
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    # The id of a heading repeats its words, as in "related-work", and says nothing about its role.
+    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
     telling = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
     words = {word for name in telling for word in re.split(r"[-_]|\d+$", name)}
     kind = values.get("role") if values.get("role") in (ARTICLE, MAIN) else tag

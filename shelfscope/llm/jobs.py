@@ -98,7 +98,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(
     spark: SparkSession, data_dir: str, base_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as token files in ``output/tokens``, and report each document's place and checksum in them."""
+    """Write the corpus as token files in ``output/tokens``, and report each document's place and checksum in them.
+
+    A corpus that is already there is never replaced, as a training job may have it mapped; use a new base.
+    """
     folder = Workspace.at(spark, base_dir).output("tokens")
     tokenizer = SharedTokenizer(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder)

@@ -69,6 +69,12 @@ def test_declared_furniture_goes_even_from_the_only_page_of_a_host():
     assert texts_of(page) == ["Head\xadline\nOne & two, three <p> \U0001f680 1 < 2\nFour\nfive\nsix\nseven"]
 
 
+def test_names_that_only_sound_like_furniture_cost_no_text():
+    page = f"<article class='comments-open'><h1>Title</h1><h2 id=related-work>Related work</h2><p>{prose(0, 20)}"
+
+    assert texts_of(f"<div class=sidebar-left>{page}") == [f"Title\nRelated work\n{prose(0, 20)}"]
+
+
 def test_tree_matching_keeps_order_and_ancestry():
     def tree(label, *children):
         node = Slot((label, "", ""), None)
