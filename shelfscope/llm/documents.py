@@ -6,10 +6,12 @@ id and ``text_hash``, so that it never hits another text that came with the same
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.groups import join_on
+from shelfscope.operators.groups import join_on, union_all
 from shelfscope.workspace import materialize
 
 IDENTITY = ("doc_id", "text_hash")
@@ -30,20 +32,19 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``rows_per_label`` documents for each label, chosen by hash.
+def labelled_sample(docs: DataFrame, labels: DataFrame, classes: Collection, rows_per_label: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of at most ``rows_per_label`` documents for each of ``classes``, by hash.
 
-    ``labels`` has ``doc_id`` and ``label``, which must have few distinct values. Its rows with a null in either
-    are ignored. An id counts once, with its greatest label and its least text.
+    ``labels`` has ``doc_id`` and ``label``. Its rows with another label or no id are ignored. An id counts once,
+    with its greatest label and its least text.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    draw = uniform_draw(0, "doc_id")
-    # Thinning first leaves the ranking about twice the sample to sort, however frequent a label is.
-    thinned = known.join(F.broadcast(known.groupBy("label").count()), "label").where(
-        draw * F.col("count") < 2 * rows_per_label + 100
-    )
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")))
-    chosen = ranked.where(F.col("rank") <= rows_per_label).select("doc_id", "label")
+    label, draw = F.col("label"), uniform_draw(0, "doc_id")
+    known = labels.where(label.isin(list(classes))).groupBy("doc_id").agg(F.max(label).alias("label")).dropna()
+    # Thinning first leaves about twice the sample to choose from, however frequent a label is.
+    is_early = draw * F.col("count") < 2 * rows_per_label + 100
+    thinned = materialize(known.join(F.broadcast(known.groupBy(label).count()), "label").where(is_early))
+    firsts = (thinned.where(label == name).orderBy(draw, "doc_id").limit(rows_per_label) for name in classes)
+    chosen = union_all(firsts).select("doc_id", "label")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 

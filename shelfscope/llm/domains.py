@@ -37,7 +37,7 @@ def fit_domains(
     are ignored, and a domain without a labelled document is left out of the model.
     """
     labels = labels.where(F.col("label").isin(list(domains)))
-    words = labelled_sample(docs, labels, rows_per_domain).select("label", _words())
+    words = labelled_sample(docs, labels, domains, rows_per_domain).select("label", _words())
     counts = materialize(words.groupBy("label", _bucket().alias("bucket")).count().dropna())
     totals = dict(sorted(counts.groupBy("label").agg(F.sum("count")).collect()))
     labelled = dict(labels.groupBy("label").count().collect())

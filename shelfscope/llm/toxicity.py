@@ -80,7 +80,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
     follow from hashes of the ids, so the model does not depend on partitioning or retries. Other labels and null
     ids are ignored; an id counts once, and as toxic if its labels disagree. Without labels, every score is 0.5.
     """
-    sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), settings.rows_per_label)
+    sample = labelled_sample(docs, labels, (0, 1), settings.rows_per_label)
     with temporary_table(sample) as stored:
         size = stored.agg(F.sum(F.octet_length("text") + 256)).first()[0] or 1
         shards = math.ceil(size / settings.shard_bytes)

@@ -139,8 +139,9 @@ def test_odd_rows_and_labels_give_every_row_a_score(spark, labels):
 
 def test_the_training_sample_is_bounded_for_each_label(spark):
     labels = frame(spark, LABELS, [(key, int(key < 7)) for key in range(2000)])
+    docs = documents(spark, [(key, "text") for key in range(2000)] * 2)
 
-    sample = labelled_sample(documents(spark, [(key, "text") for key in range(2000)] * 2), labels, rows_per_label=50)
+    sample = labelled_sample(docs, labels, (0, 1), rows_per_label=50)
 
     assert Counter(row.label for row in sample.collect()) == {0: 50, 1: 7}
 
