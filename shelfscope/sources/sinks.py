@@ -113,7 +113,9 @@ class PartitionedLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         logged = rows.withColumn("batch", F.lit(batch_id)).to(StructType.fromDDL(f"{self._schema}, {self.PART} int"))
-        logged.hint("rebalance", self.PART).write.partitionBy(self.PART).parquet(self._folder, mode="append")
+        # Ranges keep all cores busy with few files, whether a batch lies in one part or in hundreds.
+        ranges = logged.repartitionByRange(self._spark.sparkContext.defaultParallelism, self.PART, logged.columns[0])
+        ranges.write.partitionBy(self.PART).parquet(self._folder, mode="append")
 
     def read_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What batches before ``batch_id`` have logged in the parts of ``rows``. Other parts are not even listed."""

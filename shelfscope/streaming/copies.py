@@ -29,7 +29,7 @@ def follow_first_deliveries(
 
     def store_unseen(batch: DataFrame, batch_id: int) -> None:
         delivered = materialize(batch.distinct())
-        unseen = delivered.join(seen.read_earlier(delivered, batch_id), "update_id", "anti")
+        unseen = materialize(delivered.join(seen.read_earlier(delivered, batch_id), "update_id", "anti"))
         seen.append(unseen, batch_id)
         store(unseen.drop(PartitionedLog.PART), batch_id)
 
