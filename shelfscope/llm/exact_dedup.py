@@ -18,8 +18,6 @@ from shelfscope.llm.documents import IDENTITY, identity, keep_documents, whole_t
 from shelfscope.llm.hash_directory import KEY_BITS, plan_buckets, route
 from shelfscope.workspace import Workspace
 
-BUCKET_BYTES = 64 * 1024**2
-
 _ENTRY_BYTES = 64
 _INDEX_SCHEMA = (
     "owner int, key long, link int, doc_id long, text_hash long, text_sha256 string, is_head boolean, "
@@ -39,12 +37,14 @@ def drop_exact_copies(docs: DataFrame, index_folder: str | None = None) -> DataF
     return keep_documents(docs, find_exact_copies(docs, index_folder))
 
 
-def build_index(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS) -> None:
+def build_index(docs: DataFrame, folder: str, bucket_bytes: int | None = None, key_bits: int = KEY_BITS) -> None:
     """Write the index of ``docs`` to ``folder``, which must not exist. Columns but ``doc_id`` and ``text`` are ignored.
 
     Texts are equal if they are identical once each run of ASCII white space is one space; null counts as empty.
-    A task gets about ``bucket_bytes`` of text. Fewer ``key_bits`` make longer chains, but the same result.
+    A task gets up to ``bucket_bytes`` of text, by default as much as ``spark.sql.files.maxPartitionBytes`` gives a
+    task that reads files. Fewer ``key_bits`` make longer chains, but the same result.
     """
+    bucket_bytes = bucket_bytes or docs.sparkSession._jconf.filesMaxPartitionBytes()
     # A lone space is left alone, which saves most of the replacing.
     content = F.regexp_replace(whole_text(), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
     key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("content"), 64 - key_bits), KEY_BITS - key_bits)
