@@ -65,11 +65,17 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scramble((sums[ends] - sums[starts]) * undo_position + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each longest run of word bytes, as a ragged array with a row per text. A space must be none."""
+def word_hashes(texts: pa.Array, is_word_byte: np.ndarray, most_bytes: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each longest run of word bytes, as a ragged array with a row per text. A space must be none.
+
+    With ``most_bytes``, words that begin with the same so many bytes get the same hash.
+    """
     data, offsets = to_ragged(pc.binary_join_element_wise(texts, "", " "))
     edges = np.flatnonzero(np.diff(is_word_byte.take(data), prepend=False))
-    return _span_hashes(data, edges[0::2], edges[1::2]), np.searchsorted(edges[0::2], offsets)
+    starts, ends = edges[0::2], edges[1::2]
+    if most_bytes:
+        ends = np.minimum(ends, starts + most_bytes)
+    return _span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def gram_hashes(words: np.ndarray, starts: np.ndarray, pattern: Sequence[int]) -> np.ndarray:

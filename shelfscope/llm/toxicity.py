@@ -3,6 +3,9 @@
 It is trained by FTRL-Proximal (McMahan et al., 2013), which gives each feature a learning rate of its own and
 keeps the weight of nearly all of them at exactly zero. Only the others are stored, by their hash, so the hash can
 be long enough for an innocent phrase almost never to share the weight of an insult.
+
+While training, a feature's value is its log-count ratio between the classes (Wang and Manning, 2012). Otherwise the
+thousands of neutral features of a long text would share the blame with its one insult.
 """
 
 from __future__ import annotations
@@ -29,25 +32,38 @@ _ROW_BITS = np.uint64(20)
 _ROW_MASK = np.uint64(2**20 - 1)
 _BIAS = -1
 _FILTER_MASK = 2**20 - 1
+# Added to a feature's count in both classes, which draws the ratios of rare features towards 1.
+_RATIO_SMOOTHING = 4
 _IS_WORD_BYTE = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 
-Patterns = tuple[tuple[int, ...], ...]
+
+class Grams(NamedTuple):
+    """The kinds of features of a text.
+
+    ``patterns`` list the word distances of each kind: words, pairs, and pairs that skip a word. Each word also counts
+    by its first ``stem_bytes``, unless that is 0, so that a form which no labelled text has is judged like its kin.
+    """
+
+    patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
+    stem_bytes: int = 6
 
 
 @dataclass(frozen=True)
 class FtrlSettings:
     """How the model is trained.
 
-    ``patterns`` list the word distances of each kind of feature: words, pairs, and pairs that skip a word.
+    A feature gets a weight only if the log of how much more often toxic texts have it reaches ``min_log_ratio``,
+    so harmless text around an insult does not outweigh it.
     ``alpha`` and ``beta`` set the learning rates; ``l1`` is the sparsity penalty per epoch and ``l2`` the ridge
     penalty. At most ``rows_per_label`` documents of each class are read, a task trains on about ``shard_bytes`` of
     them, and the model keeps at most the ``max_weights`` largest weights, which bounds the broadcast.
     """
 
-    patterns: Patterns = ((0,), (0, 1), (0, 2))
-    alpha: float = 10.0
+    grams: Grams = Grams()
+    min_log_ratio: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.1
     l2: float = 0.0
     epochs: int = 10
     rows_per_label: int = 10_000
@@ -59,7 +75,7 @@ class FtrlSettings:
 class ToxicityModel:
     """The ascending hashes of the features whose weight is not zero, and those weights."""
 
-    patterns: Patterns
+    grams: Grams
     features: np.ndarray
     weights: np.ndarray
     bias: float
@@ -93,7 +109,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
         kept = largest.limit(settings.max_weights + 1).toArrow().sort_by("feature")
     features, weights = kept["feature"].to_numpy(), kept["weight"].to_numpy()
     is_bias = features == _BIAS
-    return ToxicityModel(settings.patterns, features[~is_bias], weights[~is_bias], float(weights[is_bias].sum()))
+    return ToxicityModel(settings.grams, features[~is_bias], weights[~is_bias], float(weights[is_bias].sum()))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -101,26 +117,27 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str
     may_have_weight = np.zeros(_FILTER_MASK + 1, bool)
     may_have_weight[model.features & _FILTER_MASK] = True
     shared = spark.sparkContext.broadcast((may_have_weight, model.features, model.weights))
-    patterns, bias = model.patterns, model.bias
-    return over_texts(text, lambda texts: _sigmoid(bias + _margins(texts, patterns, *shared.value)), "double")
+    grams, bias = model.grams, model.bias
+    return over_texts(text, lambda texts: _sigmoid(bias + _margins(texts, grams, *shared.value)), "double")
 
 
 def _margins(
-    texts: pa.Array, patterns: Patterns, may_have_weight: np.ndarray, known: np.ndarray, weights: np.ndarray
+    texts: pa.Array, grams: Grams, may_have_weight: np.ndarray, known: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    occurrences = _occurrences(texts, patterns)
+    occurrences = _occurrences(texts, grams)
     likely = occurrences[may_have_weight[(occurrences >> _ROW_BITS).astype(np.int64) & _FILTER_MASK]]
     features, rows = _distinct(likely)
     places = np.searchsorted(known, features).clip(max=len(known) - 1)
     return np.bincount(rows, weights[places] * (known[places] == features), len(texts))
 
 
-def _occurrences(texts: pa.Array, patterns: Patterns) -> np.ndarray:
+def _occurrences(texts: pa.Array, grams: Grams) -> np.ndarray:
     """Every occurrence of a feature, as its hash above the number of its text."""
-    words, offsets = word_hashes(pc.utf8_lower(texts), _IS_WORD_BYTE)
+    texts = pc.utf8_lower(texts)
+    words, offsets = word_hashes(texts, _IS_WORD_BYTE)
     rows = row_numbers(offsets, np.uint64)
-    found = []
-    for pattern in patterns:
+    found = [word_hashes(texts, _IS_WORD_BYTE, grams.stem_bytes)[0] & ~_ROW_MASK | rows] if grams.stem_bytes else []
+    for pattern in grams.patterns:
         reach = min(max(pattern), len(rows))
         starts = np.flatnonzero(rows[: len(rows) - reach] == rows[reach:])
         found.append(gram_hashes(words, starts, pattern) & ~_ROW_MASK | rows[starts])
@@ -134,9 +151,9 @@ def _distinct(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (distinct >> _ROW_BITS).view(np.int64), (distinct & _ROW_MASK).astype(np.int32)
 
 
-def _examples(texts: pa.Array, patterns: Patterns) -> _Examples:
+def _examples(texts: pa.Array, grams: Grams) -> _Examples:
     """The features of each text, less those that occur only once in all of them and so could teach nothing."""
-    occurrences = np.concatenate([_occurrences(chunk, patterns) + rows.start for rows, chunk in text_chunks(texts)])
+    occurrences = np.concatenate([_occurrences(chunk, grams) + rows.start for rows, chunk in text_chunks(texts)])
     occurrences.sort()
     recurs = (occurrences[1:] ^ occurrences[:-1]) <= _ROW_MASK
     occurrences = occurrences[(np.append(recurs, False) | np.insert(recurs, 0, False))[: len(occurrences)]]
@@ -146,9 +163,24 @@ def _examples(texts: pa.Array, patterns: Patterns) -> _Examples:
     return _Examples(features[starts], columns, offsets_of(np.bincount(rows, minlength=len(texts))))
 
 
+def _telling(examples: _Examples, labels: np.ndarray, min_log_ratio: float) -> tuple[_Examples, np.ndarray]:
+    """The examples with only the features that several toxic texts have and that favour them, and their log ratios."""
+    rows, size = row_numbers(examples.offsets, np.int32), len(examples.features)
+    is_toxic = (labels == 1)[rows]
+    toxic, clean = (np.bincount(examples.columns[chosen], minlength=size) for chosen in (is_toxic, ~is_toxic))
+    share = (toxic.sum() + 1) / (len(rows) + 2)
+    ratios = np.log((toxic / share + _RATIO_SMOOTHING) / (clean / (1 - share) + _RATIO_SMOOTHING))
+    tells = (ratios >= min_log_ratio) & (toxic > 1)
+    stays = tells[examples.columns]
+    columns = (np.cumsum(tells) - 1)[examples.columns[stays]]
+    offsets = offsets_of(np.bincount(rows[stays], minlength=len(labels)))
+    return _Examples(examples.features[tells], columns, offsets), ratios[tells]
+
+
 def _train_shard(shard: pa.Table, settings: FtrlSettings) -> Columns:
     shard = shard.sort_by("doc_id")
-    labels, examples = shard["label"].to_numpy(), _examples(shard["text"].combine_chunks(), settings.patterns)
+    labels, examples = shard["label"].to_numpy(), _examples(shard["text"].combine_chunks(), settings.grams)
+    examples, ratios = _telling(examples, labels, settings.min_log_ratio)
     spans = [slice(start, end) for start, end in itertools.pairwise(examples.offsets)]
     learner, bias = _Ftrl(len(examples.features), settings), _Ftrl(1, settings)
     order, everything = np.random.default_rng(0), slice(None)
@@ -158,10 +190,11 @@ def _train_shard(shard: pa.Table, settings: FtrlSettings) -> Columns:
         for row in order.permutation(len(labels)):
             columns = examples.columns[spans[row]]
             weights, intercept = learner.weights(columns, l1), bias.weights(everything, 0.0)
-            error = _sigmoid(intercept + weights.sum()) - labels[row]
-            learner.update(columns, weights, error)
+            error = _sigmoid(intercept + (weights * ratios[columns]).sum()) - labels[row]
+            learner.update(columns, weights, error * ratios[columns])
             bias.update(everything, intercept, error)
-    weights = learner.weights(everything, settings.l1 * settings.epochs)
+    # With the ratios folded into the weights, scoring only has to add up those of the features that are present.
+    weights = learner.weights(everything, settings.l1 * settings.epochs) * ratios
     return {
         "feature": np.append(examples.features[weights != 0], _BIAS),
         "weight": np.append(weights[weights != 0], bias.weights(everything, 0.0)),

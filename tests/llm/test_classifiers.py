@@ -124,6 +124,17 @@ def test_words_pairs_and_skip_grams_are_learned_into_few_weights_on_any_partitio
     assert np.array_equal(fit_toxicity(docs.repartition(5), labels, settings).weights, model.weights)
 
 
+def test_unseen_forms_of_an_insult_are_caught_also_in_a_long_harmless_text(spark):
+    posts = [(key, f"{prose(key, 30)} {'' if key % 4 else f'snarfbag{key}'}") for key in range(1200)]
+    labels = frame(spark, LABELS, [(key, int(key % 4 == 0)) for key, _ in posts])
+    unseen = ["Snarfbaggery!", f"{prose(-1, 20_000)} snarfbags", "snarl", prose(-1, 20_000)]
+
+    score = toxicity_score(spark, fit_toxicity(documents(spark, posts), labels))
+
+    found = documents(spark, enumerate(unseen)).select("doc_id", score >= 0.7)
+    assert dict(found.collect()) == {0: True, 1: True, 2: False, 3: False}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(4, 0), (5, 1), (5, 0), (6, None), (None, 1), (2, 7), (99, 1)]])
 def test_odd_rows_and_labels_give_every_row_a_score(spark, labels):
     docs = documents(spark, [*ODD_ROWS, (7, prose(0, 200_000))])
