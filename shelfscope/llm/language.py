Train document_languages without sorting n-grams

Symptom: document_languages spends about 85% of its CPU in Python, and training takes two fifths of its task time.
Evidence: Sorting n-grams into counts per text is the largest item in a profile, yet training only needs totals per language.
Fix: Training adds each hashed n-gram straight to its language's totals. The model is unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 286 -> 206 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1391 -> 914 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 198 -> 182 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -62,13 +62,19 @@ def fit_languages(docs: DataFrame, max_order: int = 4, bucket_bits: int = 17, sm
     languages = tuple(documents)
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(len(languages) << bucket_bits, np.int64)
+        # The extra column takes the n-grams that are cut off, and is not sent on.
+        width = (1 << bucket_bits) + 1
+        totals = np.zeros((len(languages), width), np.int64)
         for batch in batches:
-            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.uint32)
             for rows, texts in text_chunks(batch["text"]):
-                found = _ngram_counts(texts, max_order, bucket_bits)
-                np.add.at(totals, (numbers[rows] << bucket_bits)[found.rows] + found.buckets, found.counts)
-        yield {"cell": np.flatnonzero(totals), "count": totals[totals > 0]}
+                cells, offsets = _ngram_buckets(texts, max_order, bucket_bits)
+                cells += np.repeat(numbers[rows] * width, np.diff(offsets))
+                for of_one_order in cells:
+                    np.add.at(totals.ravel(), of_one_order, 1)
+        for number, by_bucket in enumerate(totals[:, :-1]):
+            buckets = np.flatnonzero(by_bucket)
+            yield {"cell": (number << bucket_bits) + buckets, "count": by_bucket[buckets]}
 
     partial = map_partitions(labelled, count_partition, "cell long, count long")
     cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
@@ -121,23 +127,39 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _ngram_counts(texts: pa.Array, max_order: int, bucket_bits: int) -> _SparseCounts:
-    """Count the n-grams of each text, lower-cased and with a single space around each run of letters."""
+    """Count the n-grams of each text, so that every language looks up each of them only once."""
+    keys, offsets = _ngram_buckets(texts, max_order, bucket_bits)
+    is_whole = keys < (1 << bucket_bits)
+    keys |= row_numbers(offsets, np.uint32) << bucket_bits
+    ordered = np.sort(keys[is_whole])
+    starts, counts = runs(ordered)
+    cells = ordered[starts].astype(np.int64)
+    return _SparseCounts(cells >> bucket_bits, cells & ((1 << bucket_bits) - 1), counts)
+
+
+def _ngram_buckets(texts: pa.Array, max_order: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of the n-gram at each character of ``_letters``, with a row per order, and the texts' offsets.
+
+    An n-gram that the end of its text cuts off gets ``2**bucket_bits``, which is one past the last bucket.
+    """
+    points, offsets = _letters(texts)
+    buckets, hashes = np.empty((max_order, len(points)), np.uint32), np.zeros(len(points), np.uint32)
+    for reach in range(min(max_order, len(points))):
+        size = len(points) - reach
+        hashes = ((hashes[:size] ^ (hashes[:size] >> 15)) + points[reach:]) * _MULTIPLIER
+        np.right_shift(hashes, 32 - bucket_bits, out=buckets[reach, :size])
+    for reach in range(1, max_order):
+        buckets[reach:, offsets[offsets >= reach] - reach] = 1 << bucket_bits
+    return buckets, offsets
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as a ragged array of code points, lower-cased and with a single space around each run of letters."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
     points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32)
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
     is_letter = np.char.isalpha(points.view("<U1"))
     stays = is_letter | np.roll(is_letter, 1)
     stays[offsets[:-1]] = np.logical_or.reduceat(is_letter, offsets[:-1])
-    points = np.where(is_letter, points, _SPACE)[stays]
-    row_bits = (row_numbers(offsets, np.uint32) << bucket_bits)[stays]
-
-    keys, hashes = [], np.zeros(len(points), np.uint32)
-    for reach in range(min(max_order, len(points))):
-        size = len(points) - reach
-        hashes = ((hashes[:size] ^ (hashes[:size] >> 15)) + points[reach:]) * _MULTIPLIER
-        in_one_text = row_bits[:size] == row_bits[reach:]
-        keys.append((row_bits[:size] | (hashes >> (32 - bucket_bits)))[in_one_text])
-    ordered = np.sort(np.concatenate(keys or [hashes]))
-    starts, counts = runs(ordered)
-    cells = ordered[starts].astype(np.int64)
-    return _SparseCounts(cells >> bucket_bits, cells & ((1 << bucket_bits) - 1), counts)
+    lengths = np.add.reduceat(stays, offsets[:-1], dtype=np.int32)
+    return np.where(is_letter, points, _SPACE)[stays], offsets_of(lengths)
