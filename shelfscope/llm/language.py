Sort n-grams text by text when scoring document_languages

Symptom: Scoring is the costliest stage of document_languages, and holds several copies of a text's n-grams.
Evidence: It copies the n-grams of many texts into one array and sorts that whole, the largest item in a profile, though they come grouped by order and text.
Fix: Sort each order of each text in place, short texts together, and add up the orders afterwards. Scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 286 -> 206 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1391 -> 914 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 198 -> 182 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,8 +21,10 @@ UNDETERMINED = "und"
 
 _SPACE = np.uint32(ord(" "))
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# A row number and a bucket share 32 bits, and a chunk has about a thousand rows at most.
+# A row number, a bucket and the mark of a cut-off n-gram share 32 bits, and a chunk has about a thousand rows at most.
 _MOST_BUCKET_BITS = 20
+# Short texts are sorted together, about this many characters at a time, to spare a call for each.
+_SORT_CHARACTERS = 512
 # The prior odds that a text is in none of the learned languages.
 _UNKNOWN_ODDS = 0.01
 
@@ -38,7 +41,7 @@ class LanguageModel:
 
 
 class _SparseCounts(NamedTuple):
-    """The non-zero cells of a matrix of texts by buckets, in order of row."""
+    """For one order of n-grams after the other, the non-zero cells of a matrix of texts by buckets, row by row."""
 
     rows: np.ndarray
     buckets: np.ndarray
@@ -102,14 +105,19 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
         found = _ngram_counts(texts, max_order, bucket_bits)
         starts, _ = runs(found.rows)
-        if len(starts) and len(log_priors):
-            sums = [np.add.reduceat(row.take(found.buckets) * found.counts, starts) for row in shared.value]
+        scored, text_of_run = np.unique(found.rows[starts], return_inverse=True)
+
+        def sum_by_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text_of_run, weights=np.add.reduceat(values, starts))
+
+        if len(scored) and len(log_priors):
+            sums = [sum_by_text(row.take(found.buckets) * found.counts) for row in shared.value]
             # Every order describes the same characters again, so their evidence is averaged and not added.
             evidence = np.column_stack(sums) / max_order + log_priors
-            unknown = np.log(_UNKNOWN_ODDS) - np.add.reduceat(found.counts, starts) * np.log(2**bucket_bits) / max_order
+            unknown = np.log(_UNKNOWN_ODDS) - sum_by_text(found.counts) * np.log(2**bucket_bits) / max_order
             total = np.logaddexp(np.logaddexp.reduce(evidence, axis=1), unknown)
-            best[found.rows[starts]] = evidence.argmax(axis=1)
-            scores[found.rows[starts]] = np.exp(evidence.max(axis=1) - total)
+            best[scored] = evidence.argmax(axis=1)
+            scores[scored] = np.exp(evidence.max(axis=1) - total)
         return pa.StructArray.from_arrays([names[best], scores], ["lang", "score"])
 
     return over_texts(text, predict, "struct<lang string, score double>")
@@ -129,12 +137,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def _ngram_counts(texts: pa.Array, max_order: int, bucket_bits: int) -> _SparseCounts:
     """Count the n-grams of each text, so that every language looks up each of them only once."""
     keys, offsets = _ngram_buckets(texts, max_order, bucket_bits)
-    is_whole = keys < (1 << bucket_bits)
-    keys |= row_numbers(offsets, np.uint32) << bucket_bits
-    ordered = np.sort(keys[is_whole])
-    starts, counts = runs(ordered)
-    cells = ordered[starts].astype(np.int64)
-    return _SparseCounts(cells >> bucket_bits, cells & ((1 << bucket_bits) - 1), counts)
+    cut_off, row_shift = 1 << bucket_bits, bucket_bits + 1
+    keys |= row_numbers(offsets, np.uint32) << row_shift
+    # The keys are already grouped by order and text, and many short sorts cost less than a long one.
+    firsts, _ = runs(offsets // _SORT_CHARACTERS)
+    for start, end in itertools.pairwise([*offsets[firsts], offsets[-1]]):
+        keys[:, start:end].sort()
+    starts, counts = runs(keys.ravel())
+    cells = keys.take(starts)
+    is_whole = (cells & cut_off) == 0
+    cells, counts = cells[is_whole], counts[is_whole]
+    return _SparseCounts(cells >> row_shift, (cells & (cut_off - 1)).astype(np.int64), counts)
 
 
 def _ngram_buckets(texts: pa.Array, max_order: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,14 @@
 """The n-gram counts behind language identification, against plain Python. All texts are made up for the test."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import language
+from shelfscope.llm.tasks import text_chunks
 from tests.llm.corpus import DOCS, ODD_ROWS, documents, prose
 
 WITH_LANGUAGE = f"{DOCS}, lang string"
@@ -46,3 +49,31 @@ def test_training_does_not_sort_ngrams_into_counts_per_text(spark, monkeypatch):
     monkeypatch.setattr(language, "_ngram_counts", refuse)
 
     assert language.fit_languages(documents(spark, [(1, "kalo mi", "aa")], WITH_LANGUAGE)).languages == ("aa",)
+
+
+@SETTINGS
+@pytest.mark.parametrize(
+    "texts",
+    [[text for _, text in ROWS] * 2, [None, "", "42"], ["a"], ["a", "", "b"] * 1000],
+    ids=["odd", "letterless", "one letter", "full chunks"],
+)
+def test_each_text_gets_the_counts_of_its_own_ngrams(texts, max_order, bucket_bits):
+    for rows, chunk in text_chunks(pa.array(texts)):
+        found = [Counter() for _ in chunk]
+        for row, bucket, count in zip(*language._ngram_counts(chunk, max_order, bucket_bits)):
+            found[row][bucket] += count
+
+        assert found == [hashed_ngrams(text, max_order, bucket_bits) for text in texts[rows]]
+
+
+def test_a_long_text_is_counted_without_copying_its_ngrams():
+    texts = pa.array([prose(0, 100_000)])
+
+    tracemalloc.start()
+    try:
+        found = language._ngram_counts(texts, max_order=4, bucket_bits=17)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak_bytes < 2 * np.dtype(np.uint32).itemsize * found.counts.sum()
