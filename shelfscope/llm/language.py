Classify each distinct character once in document_languages

Symptom: Training and scoring in document_languages both spend much Python CPU telling letters from other characters.
Evidence: The Unicode letter test runs on every character and is the largest item of text clean-up in a profile, though texts repeat few characters.
Fix: Test the distinct characters of each chunk of texts, and blank the non-letters with one lookup. Results are unchanged in every script.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 286 -> 206 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1391 -> 914 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 198 -> 182 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -169,10 +169,19 @@ def _ngram_buckets(texts: pa.Array, max_order: int, bucket_bits: int) -> tuple[n
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts as a ragged array of code points, lower-cased and with a single space around each run of letters."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
-    points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32)
+    points = _blank_non_letters(np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32))
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
-    is_letter = np.char.isalpha(points.view("<U1"))
+    is_letter = points != _SPACE
     stays = is_letter | np.roll(is_letter, 1)
     stays[offsets[:-1]] = np.logical_or.reduceat(is_letter, offsets[:-1])
     lengths = np.add.reduceat(stays, offsets[:-1], dtype=np.int32)
-    return np.where(is_letter, points, _SPACE)[stays], offsets_of(lengths)
+    return points[stays], offsets_of(lengths)
+
+
+def _blank_non_letters(points: np.ndarray) -> np.ndarray:
+    """The code points, with a space for each that is no letter. The slow Unicode test runs once per distinct one."""
+    distinct = np.flatnonzero(np.bincount(points) > 0).astype(np.uint32)
+    letters = distinct[np.char.isalpha(distinct.view("<U1"))]
+    replacements = np.full(distinct[-1] + 1, _SPACE)
+    replacements[letters] = letters
+    return replacements.take(points)

@@ -1,7 +1,9 @@
 """The n-gram counts behind language identification, against plain Python. All texts are made up for the test."""
 
+import sys
 import tracemalloc
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -77,3 +79,20 @@ def test_a_long_text_is_counted_without_copying_its_ngrams():
         tracemalloc.stop()
 
     assert peak_bytes < 2 * np.dtype(np.uint32).itemsize * found.counts.sum()
+
+
+def test_the_letters_of_every_script_are_told_from_other_characters():
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+
+    blanked = language._blank_non_letters(points)
+
+    assert np.array_equal(blanked, [point if chr(point).isalpha() else ord(" ") for point in points.tolist()])
+
+
+def test_a_repeated_character_is_classified_once(monkeypatch):
+    isalpha = Mock(wraps=np.char.isalpha)
+    monkeypatch.setattr(np.char, "isalpha", isalpha)
+
+    language._ngram_counts(pa.array(["да, ab " * 100] * 10), max_order=4, bucket_bits=17)
+
+    assert sum(len(call.args[0]) for call in isalpha.call_args_list) == len(set("да, ab "))
